@@ -36,7 +36,8 @@ def last_good_weather(responses: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("batch_id", "location_id")
         .agg(F.min("response_id").alias("response_id"))
     )
-    success = F.when(F.col("response_id").isNotNull(), F.struct("batch_id", "response_id", "run_utc"))
+    source = F.struct("batch_id", "response_id", "run_utc")
+    success = F.when(F.col("response_id").isNotNull(), source)
     so_far = Window.partitionBy("location_id").orderBy("batch_id")
     return (
         for_every_run(locations.select("location_id"), run_times(responses))

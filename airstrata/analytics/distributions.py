@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airstrata.functions import let
 from airstrata.functions.labels import DANGEROUS_PM25
 from airstrata.functions.numbers import finite
-from airstrata.operators.joins import salted_join
+from airstrata.operators.joins import lookup_join
 from airstrata.operators.ordered import quantiles, value_counts
 from airstrata.session import materialize
 
@@ -37,13 +37,13 @@ def temperature_outliers(silver: DataFrame, max_deviations: float = 5) -> DataFr
     median, mad = F.col("city_median"), F.col("city_mad")
     counts = materialize(value_counts(silver, ["city"], temperature))
     medians = quantiles(counts, ["city"], {"city_median": 0.5}).drop("total")
-    deviations = salted_join(counts, medians, ["city"], spread_by="value")
-    deviations = materialize(deviations.withColumn("value", F.abs(F.col("value") - median)))
+    deviations = lookup_join(counts, medians, ["city"])
+    deviations = deviations.withColumn("value", F.abs(F.col("value") - median))
     norms = quantiles(deviations, ["city", "city_median"], {"city_mad": 0.5}).drop("total")
 
     rows = silver.select("record_id", "city", "processed_timestamp", "temperature_c")
     return (
-        salted_join(rows, norms.where(mad > 0), ["city"], spread_by="record_id")
+        lookup_join(rows, norms.where(mad > 0), ["city"])
         .where(F.abs(temperature - median) > mad * max_deviations)
         .withColumn("score", (temperature - median) / mad)
     )
@@ -60,11 +60,13 @@ def clipped_baseline(
     A city whose distinct values fit in one row does all its passes there, without further
     shuffles. For any other city, every pass is a distributed aggregation.
     """
-    counts = materialize(value_counts(silver, ["city"], finite("pm2_5_level")))
+    values = silver.select("city", finite("pm2_5_level").alias("value")).dropna(subset="value")
+    counts = materialize(value_counts(values, ["city"], F.col("value")))
     large = counts.groupBy("city").count().where(F.col("count") > max_values_in_one_row)
     if large.isEmpty():
         return _clip_in_one_row(counts, max_deviations, max_passes)
-    few, many = (salted_join(counts, large, ["city"], how) for how in ("left_anti", "left_semi"))
+    few = lookup_join(counts, large, ["city"], "left_anti")
+    many = materialize(lookup_join(values, large, ["city"], "left_semi"))
     return _clip_in_one_row(few, max_deviations, max_passes).unionByName(
         _clip_by_aggregation(many, max_deviations, max_passes)
     )
@@ -81,7 +83,8 @@ def _clip_in_one_row(counts: DataFrame, max_deviations: float, max_passes: int)
 
         def add(sums: Column, item: Column) -> Column:
             offset, weight = item["value"] - origin, item["weight"]
-            return F.array(sums[0] + weight, sums[1] + weight * offset, sums[2] + weight * offset**2)
+            moment = weight * offset
+            return F.array(sums[0] + weight, sums[1] + moment, sums[2] + moment * offset)
 
         def finish(sums: Column) -> Column:
             count, shift = sums[0], sums[1] / sums[0]
@@ -113,32 +116,36 @@ def _clip_in_one_row(counts: DataFrame, max_deviations: float, max_passes: int)
     return cities.select("city", "readings", F.inline(F.array(final))).select(*BASELINE_COLUMNS)
 
 
-def _clip_by_aggregation(counts: DataFrame, max_deviations: float, max_passes: int) -> DataFrame:
-    value, weight = F.col("value"), F.col("weight")
-    origins = counts.groupBy("city").agg(F.min(value).alias("origin"))
-    remaining = materialize(salted_join(counts, origins, ["city"]))
-    offset = value - F.col("origin")
-    count, total, squares = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset**2)
-    variance = F.try_divide(F.greatest(squares - total * total / count, F.lit(0.0)), count - 1)
-    is_constant = F.min(value) == F.max(value)
-    description = (
-        count.alias("kept"),
-        F.when(is_constant, F.min(value)).otherwise(F.min("origin") + total / count).alias("baseline"),
-        F.when(is_constant, variance * 0).otherwise(F.sqrt(variance)).alias("spread"),
-    )
+def _clip_by_aggregation(values: DataFrame, max_deviations: float, max_passes: int) -> DataFrame:
+    """What remains of a city is always a range of values, so only its two ends are carried on."""
+    value = F.col("value")
+
+    def describe(remaining: DataFrame) -> DataFrame:
+        state = remaining.groupBy("city").agg(
+            F.count("*").alias("kept"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+            F.avg(value).alias("baseline"),
+            F.stddev_samp(value).alias("spread"),
+        )
+        return materialize(state)
+
+    def stays(candidate: Column) -> Column:
+        return _is_near(candidate, F.col("baseline"), F.col("spread"), max_deviations)
 
-    states = latest = materialize(remaining.groupBy("city").agg(*description))
+    low, high = F.col("low"), F.col("high")
+    states = latest = describe(values)
     for _ in range(max_passes):
-        near = _is_near(value, F.col("baseline"), F.col("spread"), max_deviations)
-        kept = materialize(salted_join(remaining, latest, ["city"]).where(near).select(remaining.columns))
-        if kept.count() == remaining.count():
+        unsettled = latest.where((low < high) & ~(stays(low) & stays(high)))
+        if unsettled.isEmpty():
             break
-        remaining, latest = kept, materialize(kept.groupBy("city").agg(*description))
+        joined = lookup_join(values, unsettled, ["city"])
+        latest = describe(joined.where(value.between(low, high) & stays(value)))
         states = states.unionByName(latest)
     return states.groupBy("city").agg(
         F.max("kept").alias("readings"),
         F.min("kept").alias("kept"),
-        (F.count_distinct("kept") - 1).cast("int").alias("rounds"),
+        (F.count("*") - 1).cast("int").alias("rounds"),
         F.min_by("baseline", "kept").alias("baseline"),
         F.min_by("spread", "kept").alias("spread"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.geo import AXES, chord_km, on_earth, position
 from airstrata.operators.components import connected_components
-from airstrata.operators.joins import salted_join
+from airstrata.operators.joins import lookup_join
 from airstrata.session import materialize
 
 # Cubes are matched within blocks of this many cubes to a side.
@@ -42,8 +42,8 @@ def duplicate_groups(locations: DataFrame, within_km: float = 0.5) -> DataFrame:
         )
     )
     sizes = labelled.groupBy("group_id").agg(F.sum("size").alias("group_size"))
-    groups = salted_join(labelled, sizes, ["group_id"])
-    placed = salted_join(points.select("location_id", "box"), groups, ["box"])
+    groups = lookup_join(labelled, sizes, ["group_id"])
+    placed = lookup_join(points.select("location_id", "box"), groups, ["box"])
     unplaced = locations.where(~on_earth()).select(
         "location_id", F.col("location_id").alias("group_id"), F.lit(1).alias("group_size")
     )
@@ -67,7 +67,8 @@ def _describe_boxes(points: DataFrame, *keys: str) -> DataFrame:
 def _linked_cubes(points: DataFrame, cubes: DataFrame, reach: float, side: float) -> DataFrame:
     """The edges `a`, `b` between linked cubes, each named by its lowest location id."""
     sample_distance = _length([F.col(f"p.sample_{c}") - F.col(f"q.sample_{c}") for c in AXES])
-    gap = _length([F.expr(f"greatest(p.low_{c} - q.high_{c}, q.low_{c} - p.high_{c}, 0)") for c in AXES])
+    apart = "greatest(p.low_{0} - q.high_{0}, q.low_{0} - p.high_{0}, 0)"
+    gap = _length([F.expr(apart.format(axis)) for axis in AXES])
 
     pairs, edges = _nearby_cubes(cubes, reach, side), None
     while True:
@@ -107,7 +108,7 @@ def _split_boxes(points: DataFrame, unsettled: DataFrame) -> DataFrame:
         "", *(F.expr(f"int({axis} * 2 > low_{axis} + high_{axis})") for axis in AXES)
     )
     part = F.when(F.col("size") <= FEW_LOCATIONS, F.col("location_id").cast("string"))
-    return salted_join(points.drop("parent"), boxes, ["box"], spread_by="location_id").select(
+    return lookup_join(points.drop("parent"), boxes, ["box"]).select(
         "location_id",
         *AXES,
         F.col("box").alias("parent"),

@@ -52,7 +52,7 @@ def hotspot_regions(cells: DataFrame, above: float = HARMFUL_PM25) -> DataFrame:
             anchor["cell_x"].alias("anchor_x"),
             F.count("*").alias("cells"),
             F.sum("readings").alias("readings"),
-            (F.sum(F.col("mean_pm2_5") * F.col("readings")) / F.sum("readings")).alias("mean_pm2_5"),
+            F.expr("sum(mean_pm2_5 * readings) / sum(readings)").alias("mean_pm2_5"),
             F.max("peak_pm2_5").alias("peak_pm2_5"),
         )
         .drop("region")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import ColumnOrName
 from airstrata.functions.text import strip
-from airstrata.operators.joins import salted_join
+from airstrata.operators.joins import lookup_join
 from airstrata.session import materialize
 
 
@@ -39,8 +39,10 @@ def name_variants(locations: DataFrame) -> DataFrame:
     families = (
         spellings.where(F.col("folded_name") != "")
         .groupBy("folded_name")
-        .agg(F.count("*").alias("spellings"), F.min_by("name", "preference").alias("preferred_name"))
+        .agg(
+            F.count("*").alias("spellings"), F.min_by("name", "preference").alias("preferred_name")
+        )
         .where(F.col("spellings") > 1)
     )
-    variants = salted_join(spellings.drop("preference"), families, ["folded_name"])
-    return salted_join(named, variants, ["name"])
+    variants = lookup_join(spellings.drop("preference"), families, ["folded_name"])
+    return lookup_join(named, variants, ["name"])

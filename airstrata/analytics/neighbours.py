@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.geo import AXES, distance_km, on_earth, position, wrap_longitude, z_order
-from airstrata.operators.joins import salted_join
+from airstrata.operators.joins import lookup_join, salted_join
 from airstrata.operators.rows import top_per_key
 from airstrata.session import materialize
 
@@ -35,7 +35,7 @@ def nearest_neighbours(locations: DataFrame, within_km: float = 50) -> DataFrame
         _nearest_other_point(points, within_km), "first_id", "left"
     )
     return (
-        salted_join(placed, answers, ["lat", "lon"])
+        lookup_join(placed, answers, ["lat", "lon"])
         .withColumn("nearest", nearest)
         .select("location_id", "nearest.*")
     )

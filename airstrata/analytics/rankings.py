@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.labels import PM25
 from airstrata.functions.numbers import finite, nan_to_null, round_scaled
-from airstrata.operators.joins import salted_join
+from airstrata.operators.joins import lookup_join
 from airstrata.operators.ordered import value_counts, with_weight_before
 from airstrata.operators.reports import by_report_date, most_polluted, with_labels
 from airstrata.operators.rows import with_country
@@ -30,7 +30,7 @@ def daily_city_places(silver: DataFrame) -> DataFrame:
     )
     day_before = Window.partitionBy("city").orderBy(F.unix_date("report_date")).rangeBetween(-1, -1)
     return (
-        salted_join(means, places, ["report_date", "mean_pm2_5"], spread_by="city")
+        lookup_join(means, places, ["report_date", "mean_pm2_5"])
         .select(
             "report_date",
             "city",

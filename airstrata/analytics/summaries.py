@@ -44,7 +44,7 @@ def whole_day_rollup(silver: DataFrame) -> DataFrame:
 
 def label_distribution(silver: DataFrame) -> DataFrame:
     """Per date and country, the share of rows under each label of each rated measure."""
-    labels = (RATINGS[column][1].label(column).alias(name) for column, name in MEASURE_NAMES.items())
+    labels = (scale.label(name).alias(MEASURE_NAMES[name]) for name, (_, scale) in RATINGS.items())
     keys = ["report_date", "country"]
     combinations = with_country(by_report_date(silver)).groupBy(*keys, *labels).count()
     all_rows = F.sum("row_count").over(Window.partitionBy(*keys, "measure"))
@@ -102,9 +102,10 @@ def daily_weather(silver: DataFrame) -> DataFrame:
         )
     )
     usual = F.when(F.col("weather_desc") != "", F.struct(-F.col("row_count"), "weather_desc"))
+    batch_ids = F.array_distinct(F.flatten(F.collect_set("batch_ids")))
     return by_description.groupBy("report_date", "city").agg(
         F.sum("row_count").alias("row_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("batch_ids")))).cast("long").alias("batches"),
+        F.size(batch_ids).cast("bigint").alias("batches"),
         F.min("coldest").alias("min_temperature_c"),
         (-F.min("warmest.chill")).alias("max_temperature_c"),
         _pooled_mean("temperature_c").alias("mean_temperature_c"),

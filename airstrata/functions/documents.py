@@ -8,7 +8,7 @@ the text exactly one value. A *document* is the variant that holds this array.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airstrata.functions import ColumnOrName, column
+from airstrata.functions import ColumnOrName, column, let
 from airstrata.functions.clock import ISO_FORMAT
 from airstrata.functions.numbers import to_number
 
@@ -57,6 +57,29 @@ def json_at(document: ColumnOrName, path: str) -> Column:
     return F.to_json(lookup(document, path, "variant"))
 
 
+def array_elements(text: ColumnOrName) -> Column:
+    """The elements of a JSON array, each as JSON text; null unless the text is one array.
+
+    Splitting with `from_json` is several times faster than writing out variants, but strips the
+    quotes from strings. So it serves only arrays that hold nothing but objects.
+    """
+    marked = F.concat(F.lit('{"items":'), text, F.lit(f',"{END_MARKER}":[]}}'))
+    outline = F.from_json(marked, "map<string, array<struct<>>>", STRICT_JSON)
+
+    def only_objects(parts: Column) -> Column:
+        is_one_value = F.map_keys(parts) == F.lit(["items", END_MARKER])
+        return is_one_value & F.forall(parts["items"], lambda item: item.isNotNull())
+
+    def written_out(document: Column) -> Column:
+        elements = F.transform(lookup(document, "", "array<variant>"), lambda v: F.to_json(v))
+        return F.when(is_valid(document), elements)
+
+    split = F.from_json(text, "array<string>", STRICT_JSON)
+    return F.when(let(outline, only_objects), split).otherwise(
+        let(parse_document(text), written_out)
+    )
+
+
 def json_number(variant: ColumnOrName) -> Column:
     """A finite JSON number as a double; a string of digits is not a number."""
     return to_number(F.to_json(variant))
@@ -83,5 +106,6 @@ def json_object(fields: Column, **verbatim: ColumnOrName) -> Column:
     options = {"ignoreNullFields": "false", "timestampNTZFormat": ISO_FORMAT}
     parts = [F.regexp_replace(F.to_json(fields, options), r"\}\z", "")]
     for name, text in verbatim.items():
-        parts += [F.lit(f',"{name}":'), F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))]
+        one_line = F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
+        parts += [F.lit(f',"{name}":'), F.ltrim(one_line, F.lit(" \t"))]
     return F.concat(*parts, F.lit("}"))

@@ -2,26 +2,22 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.numbers import finite, round_scaled
-from airstrata.models.linear import DECIMALS, presence_pattern, present_in, product_sums
-from airstrata.operators.joins import salted_join
+from airstrata.functions.numbers import finite
+from airstrata.models.linear import DECIMALS, present_in, product_sums
+from airstrata.operators.joins import lookup_join
 from airstrata.schemas import POLLUTANTS
-from airstrata.session import materialize
 
-# The measures scored, each with the least spread it is assumed to have within a city.
-# Pollutants are scored on a logarithmic scale, so theirs is a ratio.
-LEAST_SPREAD = {"temperature_c": 0.5, "humidity_pct": 2.0, **dict.fromkeys(POLLUTANTS, 0.05)}
-MEASURES = list(LEAST_SPREAD)
+# The measures scored, each with the noise it is assumed to have at least, which also keeps their
+# covariance invertible. Pollutants are scored on a logarithmic scale, so theirs is a ratio.
+NOISE = {"temperature_c": 0.5, "humidity_pct": 2.0, **dict.fromkeys(POLLUTANTS, 0.05)}
+MEASURES = list(NOISE)
 
 # An hour's norm leans on the city's overall mean as if that were so many more readings.
 PRIOR_READINGS = 2
 
-# Keeps the correlation matrix invertible where two measures move as one.
-SHRINKAGE = 0.02
-
 
 def observation_scores(silver: DataFrame, unusual_above: float = 3.0) -> DataFrame:
     """Score every row; typical ones score about 1.
@@ -39,67 +35,58 @@ def observation_scores(silver: DataFrame, unusual_above: float = 3.0) -> DataFra
         F.hour("processed_timestamp").alias("hour_of_day"),
         *(value.alias(name) for name, value in zip(MEASURES, scaled)),
     )
-    deviations = (
-        salted_join(rows, materialize(_norms(rows)), ["city", "hour_of_day"], spread_by="record_id")
-        .withColumns({name: F.expr(f"({name} - norm_{name}) / spread_{name}") for name in MEASURES})
-        .select(*rows.columns, presence_pattern(MEASURES).alias("pattern"))
+    deviations = lookup_join(rows, _norms(rows), ["city", "hour_of_day"]).withColumns(
+        {name: F.col(name) - F.col(f"norm_{name}") for name in MEASURES}
     )
-    deviations = materialize(deviations.fillna(0.0, MEASURES))
-    precisions = silver.sparkSession.createDataFrame(_precision_by_pattern(deviations))
-
-    def share(row: int) -> str:
-        terms = (f"precision[{row * len(MEASURES) + i}] * {name}" for i, name in enumerate(MEASURES))
-        return f"{MEASURES[row]} * ({' + '.join(terms)})"
-
-    shares = {f"share_{name}": F.expr(share(row)) for row, name in enumerate(MEASURES)}
-    length = F.expr(f"sqrt(greatest({' + '.join(shares)}, 0) / greatest(bit_count(pattern), 1))")
-    position = F.array_position(F.array(*shares), F.greatest(*shares))
     return (
-        deviations.join(F.broadcast(precisions), "pattern")
-        .withColumns(shares)
-        .select(
-            "record_id",
-            "city",
-            "processed_timestamp",
-            round_scaled(length, 3).alias("score"),
-            F.lit(MEASURES)[position - 1].alias("suspect"),
-        )
+        deviations.withColumn("verdict", _score(_precision_by_pattern(deviations)))
+        .select("record_id", "city", "processed_timestamp", "verdict.*")
         .withColumn("is_unusual", F.col("score") > unusual_above)
     )
 
 
 def _norms(rows: DataFrame) -> DataFrame:
-    """Per city and hour of day, each measure's expected value and its spread within an hour."""
+    """Per city and hour of day, each measure's expected value."""
     hours = rows.groupBy("city", "hour_of_day").agg(
         *(F.count(name).alias(f"count_{name}") for name in MEASURES),
         *(F.sum(name).alias(f"sum_{name}") for name in MEASURES),
-        *(F.sum(F.col(name) ** 2).alias(f"squares_{name}") for name in MEASURES),
     )
-    city, norms = Window.partitionBy("city"), []
-    for name, least_spread in LEAST_SPREAD.items():
-        count, total, squares = (F.col(f"{part}_{name}") for part in ("count", "sum", "squares"))
+    city = Window.partitionBy("city")
+
+    def norm(name: str) -> Column:
+        count, total = F.col(f"count_{name}"), F.col(f"sum_{name}")
         city_mean = F.try_divide(F.sum(total).over(city), F.sum(count).over(city))
-        norm = (F.zeroifnull(total) + city_mean * PRIOR_READINGS) / (count + PRIOR_READINGS)
-        scatter = F.sum(squares - F.try_divide(total * total, count)).over(city)
-        variance = F.try_divide(scatter, F.sum(F.greatest(count - 1, F.lit(0))).over(city))
-        spread = F.sqrt(F.greatest(variance, F.lit(least_spread**2)))
-        # Until some hour has been seen twice, nothing is known about the spread.
-        known = F.when(variance.isNotNull(), spread)
-        norms += [norm.alias(f"norm_{name}"), known.alias(f"spread_{name}")]
-    return hours.select("city", "hour_of_day", *norms)
-
-
-def _precision_by_pattern(deviations: DataFrame) -> pa.Table:
-    """For each of the 128 sets of present measures, the inverse of their correlation matrix."""
+        return (F.zeroifnull(total) + city_mean * PRIOR_READINGS) / (count + PRIOR_READINGS)
+
+    return hours.select("city", "hour_of_day", *(norm(m).alias(f"norm_{m}") for m in MEASURES))
+
+
+def _precision_by_pattern(deviations: DataFrame) -> np.ndarray:
+    """For each of the 128 sets of present measures, the inverse of their covariance matrix."""
     size = len(MEASURES)
-    products = product_sums(deviations, MEASURES).get(0, np.zeros((size + 1, size + 1)))[1:, 1:]
-    scale = np.sqrt(np.maximum(products.diagonal(), 1.0))
-    correlation = np.nan_to_num(products / np.outer(scale, scale)) * (1 - SHRINKAGE)
-    np.fill_diagonal(correlation, 1.0)
+    covariance = np.diag(list(NOISE.values())) ** 2
+    for products in product_sums(deviations.dropna(subset=MEASURES), MEASURES).values():
+        covariance += products[1:, 1:] / products[0, 0]
 
     precisions = np.zeros((2**size, size, size))
     for pattern, precision in enumerate(precisions):
         present = np.ix_(present_in(pattern), present_in(pattern))
-        precision[present] = np.linalg.inv(correlation[present])
-    flat = precisions.reshape(2**size, -1).round(DECIMALS)
-    return pa.table({"pattern": pa.array(range(2**size), pa.int32()), "precision": flat.tolist()})
+        precision[present] = np.linalg.inv(covariance[present])
+    return precisions.round(DECIMALS)
+
+
+def _score(precisions: np.ndarray) -> Column:
+    names = np.array(MEASURES)
+
+    @F.arrow_udf("score double, suspect string")
+    def score(*columns: pa.Array) -> pa.Array:
+        deviations = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+        present = np.isfinite(deviations)
+        deviations[~present] = 0
+        patterns = present @ (1 << np.arange(len(names)))
+        shares = deviations * np.einsum("nij,nj->ni", precisions[patterns], deviations)
+        length = np.sqrt(shares.sum(axis=1).clip(0) / present.sum(axis=1).clip(1)).round(3)
+        suspect = pa.array(names).take(pa.array(shares.argmax(axis=1), mask=length == 0))
+        return pa.StructArray.from_arrays([length, suspect], ["score", "suspect"])
+
+    return score(*MEASURES)

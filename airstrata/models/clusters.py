@@ -42,7 +42,7 @@ def city_clusters(silver: DataFrame, clusters: int = 5) -> DataFrame:
 
 def standardised_profiles(silver: DataFrame) -> DataFrame:
     """The cities that have all seven means, each mean scaled across cities to unit variance."""
-    usable = {name: concentration(name) if name in POLLUTANTS else finite(name) for name in MEASURES}
+    usable = {name: (concentration if name in POLLUTANTS else finite)(name) for name in MEASURES}
     means = (F.avg(value).alias(name) for name, value in usable.items())
     profiles = materialize(silver.groupBy("city").agg(*means).dropna())
     scales = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()

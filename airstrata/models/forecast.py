@@ -87,7 +87,8 @@ def next_day_danger(silver: DataFrame) -> DataFrame:
             _log_level(F.avg("pm2_5_level")).alias("mean"),
             (F.max("pm2_5_level") > DANGEROUS_PM25).cast("double").alias("label"),
         )
-        .withColumns(features | {"days_apart": F.datediff("batch_date", F.lag("batch_date").over(by_date))})
+        .withColumns(features)
+        .withColumn("days_apart", F.datediff("batch_date", F.lag("batch_date").over(by_date)))
         .where(F.col("days_apart") == 1)
     )
     (last_date,) = silver.agg(F.max("batch_date")).first()

@@ -45,6 +45,7 @@ def weather_regressions(silver: DataFrame, min_readings: int = 30) -> DataFrame:
     then solved in its row by Cramer's rule, on correlations so that units do not matter.
     """
     names = [*SLOPES, "pm2_5_level"]
+    pairs = list(combinations(range(len(names)), 2))
     moments = (
         with_country(silver)
         .select("country", *(finite(name).alias(name) for name in names))
@@ -54,13 +55,13 @@ def weather_regressions(silver: DataFrame, min_readings: int = 30) -> DataFrame:
             F.count("*").alias("readings"),
             *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)),
             *(_spread(F.col(name)).alias(f"spread_{i}") for i, name in enumerate(names)),
-            *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in combinations(range(4), 2)),
+            *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs),
         )
         .where(F.col("readings") >= min_readings)
     )
     correlations = {
         f"r{i}{j}": F.expr(f"coalesce(try_divide(c{i}{j}, spread_{i} * spread_{j}), 0)")
-        for i, j in combinations(range(4), 2)
+        for i, j in pairs
     }
 
     def determinant(*columns: int) -> str:
@@ -72,7 +73,10 @@ def weather_regressions(silver: DataFrame, min_readings: int = 30) -> DataFrame:
     whole = determinant(0, 1, 2)
     is_unique = f"least(spread_0, spread_1, spread_2) > 0 AND {whole} > {SINGULAR}"
     replaced = (determinant(3, 1, 2), determinant(0, 3, 2), determinant(0, 1, 3))
-    effects = {f"effect_{i}": F.expr(f"if({is_unique}, {d} / {whole}, NULL)") for i, d in enumerate(replaced)}
+    effects = {
+        f"effect_{i}": F.expr(f"if({is_unique}, {numerator} / {whole}, NULL)")
+        for i, numerator in enumerate(replaced)
+    }
     slopes = {
         name: F.expr(f"try_divide(effect_{i} * spread_3, spread_{i})")
         for i, name in enumerate(SLOPES.values())
@@ -105,7 +109,8 @@ def principal_components(silver: DataFrame) -> DataFrame:
     if all(spreads):
         upper = np.zeros((size, size))
         upper[np.triu_indices(size, 1)] = covariances
-        values, vectors = np.linalg.eigh((upper + upper.T) / np.outer(spreads, spreads) + np.eye(size))
+        correlation = (upper + upper.T) / np.outer(spreads, spreads) + np.eye(size)
+        values, vectors = np.linalg.eigh(correlation)
         for number, (value, vector) in enumerate(zip(values[::-1], vectors.T[::-1]), 1):
             oriented = vector * np.sign(vector[np.abs(vector).argmax()])
             loadings += [(number, *entry, value / size) for entry in zip(POLLUTANTS, oriented)]

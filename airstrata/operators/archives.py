@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airstrata.functions import documents
 from airstrata.functions.clock import to_wall_time
 from airstrata.functions.numbers import to_number, whole
-from airstrata.operators.rows import first_per_key, with_costly_column
+from airstrata.operators.rows import first_per_key, spread, with_costly_column
 from airstrata.schemas import DOUBLE, LONG, OBSERVATION, TEXT, TIME
 
 SILVER_PATH = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/clean_weather_data_[^/]*\.csv\z"
@@ -35,7 +35,7 @@ def newest_files(files: DataFrame, keys: Sequence[str], *first: Column) -> DataF
     """
     order = [*first, F.desc("modified_utc"), F.desc("path")]
     chosen = first_per_key(files.drop("content"), keys, *order).select("path")
-    return files.join(chosen, "path", "left_semi")
+    return spread(files).join(chosen, "path", "left_semi")
 
 
 def bronze_files(files: DataFrame) -> DataFrame:
@@ -48,11 +48,8 @@ def parse_arrays(files: DataFrame) -> DataFrame:
 
     A file is a batch, and the time it was modified is that batch's `run_utc`.
     """
-    parsed = with_costly_column(files, "document", documents.parse_document("content"))
-    elements = F.transform(documents.lookup("document", "", "array<variant>"), lambda v: F.to_json(v))
-    readable = F.when(documents.is_valid("document"), elements)
-    added = {"elements": readable, "run_utc": F.col("modified_utc")}
-    return parsed.withColumns(added).drop("content", "document")
+    parsed = with_costly_column(files, "elements", documents.array_elements("content"))
+    return parsed.withColumn("run_utc", F.col("modified_utc")).drop("content")
 
 
 def unreadable(arrays: DataFrame) -> DataFrame:
@@ -62,9 +59,8 @@ def unreadable(arrays: DataFrame) -> DataFrame:
 
 def array_records(arrays: DataFrame) -> DataFrame:
     """One row per element of the parsed files: its `record_pos` from 0 and its `envelope`."""
-    return arrays.select("*", F.posexplode("elements").alias("record_pos", "envelope")).drop(
-        "elements"
-    )
+    elements = F.posexplode("elements").alias("record_pos", "envelope")
+    return arrays.select("*", elements).drop("elements")
 
 
 def with_batch_date(files: DataFrame) -> DataFrame:

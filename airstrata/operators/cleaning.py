@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import DEFAULT_ZONE, local_time, to_wall_time
 from airstrata.functions.numbers import to_number
 from airstrata.functions.text import capitalize, country_or_unknown, strip
-from airstrata.operators.joins import broadcast_if_small, drop_listed, salted_join
+from airstrata.operators.joins import drop_listed, lookup_join
 from airstrata.operators.rows import first_per_key, without_nan
 
 TEXT_MEASURES = ("temperature_c", "humidity_pct", "wind_speed_ms")
@@ -97,8 +97,8 @@ def cleaning_rejects(flat: DataFrame) -> DataFrame:
     )
     is_duplicate = F.col("reason") == "duplicate"
     return (
-        salted_join(rows, repeated_keys, DUPLICATE_KEY, "left", spread_by="record_id")
-        .join(broadcast_if_small(failed), "batch_id", "left")
+        lookup_join(rows, repeated_keys, DUPLICATE_KEY, "left")
+        .transform(lookup_join, failed, ["batch_id"], "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .withColumn("first_record_id", F.when(is_duplicate, F.col("first_record_id")))
@@ -128,7 +128,8 @@ def to_silver(
 def outcome_counts(inspected: DataFrame) -> DataFrame:
     """Per batch, how many inspected records reach silver and how many each rule removes."""
     malformed = F.col("reason").isNotNull().alias("is_malformed")
-    places = inspected.groupBy("batch_id", malformed, strip("city").alias("city"), "lat", "lon").agg(
+    city = strip("city").alias("city")
+    places = inspected.groupBy("batch_id", malformed, city, "lat", "lon").agg(
         F.count("*").alias("copies"), F.min_by("temperature_c", "record_id").alias("temperature_c")
     )
     fault, copies, is_malformed = F.col("fault"), F.col("copies"), F.col("is_malformed")

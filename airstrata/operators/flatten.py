@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from airstrata.functions import documents, let
 from airstrata.functions.numbers import finite, to_number, whole
+from airstrata.operators.rows import spread, with_costly_column
 from airstrata.schemas import DOUBLE, LONG, TEXT, schema
 
 W = "weather_raw_data"
@@ -74,17 +75,15 @@ def inspect(records: DataFrame, columns: Sequence[str] = tuple(FIELDS)) -> DataF
     The reason is null for well-formed records. Only malformed ones keep their envelope.
     """
     fields = {name: (FIELDS | EXTRA_FIELDS)[name] for name in columns}
-    envelope = F.col("envelope")
-
-    def flat_row(parsed: Column) -> Column:
-        sections = _typed_sections(parsed)
-        irregular = let(documents.parse_document(envelope), lambda d: _from_document(d, fields))
-        regular = _from_sections(sections, fields)
-        return F.when(_fits_exactly(parsed, sections), regular).otherwise(irregular)
-
-    flat = F.transform(F.array(_typed_parse(envelope, fields)), flat_row)
-    return records.select("*", F.inline(flat)).withColumn(
-        "envelope", F.when(F.col("reason").isNotNull(), envelope)
+    envelope, parsed = F.col("envelope"), F.col("parsed")
+    sections = _typed_sections(parsed)
+    regular = F.when(_fits_exactly(parsed, sections), _from_sections(sections, fields))
+    irregular = let(documents.parse_document(envelope), lambda d: _from_document(d, fields))
+    return (
+        with_costly_column(spread(records), "parsed", _typed_parse(envelope, fields))
+        .withColumn("regular", regular)
+        .select(*records.columns, F.inline(F.array(F.coalesce("regular", irregular))))
+        .withColumn("envelope", F.when(F.col("reason").isNotNull(), envelope))
     )
 
 
@@ -147,7 +146,7 @@ def _from_sections(sections: Mapping[str, Column], fields: Mapping[str, Field])
 def _from_document(document: Column, fields: Mapping[str, Field]) -> Column:
     def value(field: Field) -> Column:
         read = documents.json_at if field.strict else documents.lookup
-        return _convert(read(document, field.path), field, to_number)
+        return let(read(document, field.path), lambda text: _convert(text, field, to_number))
 
     values = (value(field).alias(name) for name, field in fields.items())
     return F.struct(*values, _first_fault(document).alias("reason"))

@@ -20,7 +20,7 @@ def unloaded_batches(silver: DataFrame, history: DataFrame) -> DataFrame:
 def unloaded_rows(silver: DataFrame, history: DataFrame) -> DataFrame:
     """The silver rows that history lacks, each once. Only their own batches are looked up."""
     loaded = keep_listed(history, silver.select("batch_id")).select(*ROW_KEY).distinct()
-    fresh = silver.join(loaded, ROW_KEY, "left_anti")
+    fresh = silver.join(loaded.hint("merge"), ROW_KEY, "left_anti")
     return first_per_key(fresh, ROW_KEY, "processed_timestamp").select(silver.columns)
 
 
@@ -37,7 +37,7 @@ def merge(history: DataFrame, silver: DataFrame) -> DataFrame:
     """
     source = first_per_key(silver.dropna(subset=MERGE_KEY), MERGE_KEY, "record_id")
     stored_keys = history.select(*MERGE_KEY, F.lit("replaced").alias("outcome")).distinct()
-    merged = source.join(stored_keys, MERGE_KEY, "left").fillna("inserted", "outcome")
+    merged = source.join(stored_keys.hint("merge"), MERGE_KEY, "left").fillna("inserted", "outcome")
 
     # Copies are equal in every column, so a hot key is spread by the partition it was read in.
     silver_keys = silver.select(*MERGE_KEY).dropna().distinct()

@@ -7,16 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions import ColumnOrName
+from airstrata.session import materialize
 
 MAX_LISTED_KEYS = 2_000
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 200
 MIN_ROWS_PER_SLICE = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark rows of fixed width for broadcast if they are few; else the join will shuffle."""
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether rows of numbers and text, measured and not estimated, are fit to broadcast."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    (size,) = rows.agg(F.sum(sum(texts, F.lit(16 + 8 * len(rows.columns))))).first()
+    return (size or 0) <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if they are small; otherwise their join will shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, max_keys: int = MAX_LISTED_KEYS) -> DataFrame:
@@ -43,6 +51,20 @@ def _filter_by_list(rows: DataFrame, listed: DataFrame, max_keys: int, keep: boo
     return rows.where(is_listed if keep else ~is_listed)
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """As `salted_join`, but a lookup that turns out small is broadcast and `rows` stay put."""
+    lookup = materialize(lookup)
+    if is_small(lookup, max_broadcast_bytes):
+        return _join(rows, lookup, keys, how, "broadcast")
+    return salted_join(rows, lookup, keys, how)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -68,9 +90,16 @@ def salted_join(
         lookup = lookup.withColumns(same_types)
         lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(1), slices)))
         keys = [*keys, "_slice"]
+    return _join(rows, lookup, keys, how, "merge").drop("_slice")
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, strategy: str
+) -> DataFrame:
     twins = {key: f"_lookup_{key}" for key in keys}
     match = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(lookup.withColumnsRenamed(twins), match, how).drop("_slice", *twins.values())
+    joined = rows.join(lookup.withColumnsRenamed(twins).hint(strategy), match, how)
+    return joined.drop(*twins.values())
 
 
 def _hot_key_slices(rows: DataFrame, key_hash: Column, min_rows_per_slice: int) -> dict[int, int]:

@@ -49,7 +49,8 @@ def with_weight_before(
 
     inside = Window.partitionBy("bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     before = start + F.sum("weight").over(inside) - F.col("weight")
-    return rows.join(buckets, "bucket").select(*counts.columns, "total", before.alias("before"))
+    joined = rows.join(buckets.hint("merge"), "bucket")
+    return joined.select(*counts.columns, "total", before.alias("before"))
 
 
 def values_at(counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:

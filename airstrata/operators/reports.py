@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.labels import RATINGS
 from airstrata.functions.numbers import nan_to_null, round_scaled
-from airstrata.operators.joins import keep_listed
 from airstrata.operators.rows import top_per_key, with_country, without_nan
-from airstrata.session import materialize
 
 BY_DATE = ("report_date",)
 RANKING_SIZE = 5
@@ -36,22 +34,6 @@ SUMMARY_MEASURES = (
 )
 
 
-def newest_batch_ids(silver: DataFrame) -> DataFrame:
-    """One row per date with the greatest `batch_id` that has rows on it."""
-    return silver.groupBy("batch_date").agg(F.max("batch_id").alias("batch_id"))
-
-
-def last_snapshots(silver: DataFrame) -> DataFrame:
-    """The rows of each date's newest batch.
-
-    The ids first go to the scan as a filter, so the other batches are never read. With one row
-    per calendar day, the list is always small enough to broadcast.
-    """
-    newest = materialize(newest_batch_ids(silver))
-    candidates = keep_listed(silver, newest.select("batch_id"))
-    return candidates.join(F.broadcast(newest), newest.columns, "left_semi").select(silver.columns)
-
-
 def by_report_date(rows: DataFrame) -> DataFrame:
     """A row is reported on the date on which its run started."""
     return rows.withColumnRenamed("batch_date", "report_date")

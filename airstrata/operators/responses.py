@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.documents import is_empty_value, is_valid, json_object, parse_document
 from airstrata.operators.joins import broadcast_if_small, for_every_run
-from airstrata.operators.rows import with_costly_column
+from airstrata.operators.rows import spread, with_costly_column
 
 WEATHER = "weather"
 POLLUTION = "air_pollution"
@@ -26,7 +26,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(is_empty_value("body"), "empty_body")
         .otherwise(ACCEPTED)
     )
-    return with_costly_column(responses, "outcome", outcome)
+    return with_costly_column(spread(responses), "outcome", outcome)
 
 
 def classify(responses: DataFrame, *columns: str) -> DataFrame:

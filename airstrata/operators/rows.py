@@ -38,6 +38,18 @@ def with_country(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("country") != "")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal scanned rows out to all cores if the scan would keep at most half of them busy.
+
+    JSON and CSV text compresses so well that a file too small to split can take minutes to
+    parse. A large input has splits enough and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 
@@ -49,4 +61,5 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_valid_document(rows: DataFrame, text: str) -> DataFrame:
     """The rows whose column `text` is valid JSON, with its parsed `document`."""
-    return with_costly_column(rows, "document", parse_document(text)).where(is_valid("document"))
+    parsed = with_costly_column(spread(rows), "document", parse_document(text))
+    return parsed.where(is_valid("document"))

@@ -5,15 +5,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airstrata.functions.clock import DEFAULT_ZONE
+from airstrata.operators.batches import Partition, in_batches, partitions_of
 from airstrata.operators.cleaning import stamp_run_time
 from airstrata.operators.history import unloaded_batches
 from airstrata.operators.responses import run_times
 from airstrata.plans import ingest, load, report, transform
 from airstrata.sources.lake import Lake
-from airstrata.sources.silver import Partition, partitions_of
 from airstrata.sources.stored import Table
 
 log = logging.getLogger(__name__)
@@ -41,7 +40,7 @@ class HourlyRun:
     def run(self, batch_ids: Collection[int] | None = None, stop_after: str = STAGES[-1]) -> None:
         """Run the unfinished stages of some batches, or of all. A stage that fails ends the run."""
         steps = dict(zip(STAGES, (self._ingest, self._transform, self._load, self._report)))
-        responses = self.responses if batch_ids is None else _of(self.responses, batch_ids)
+        responses = self.responses if batch_ids is None else in_batches(self.responses, batch_ids)
         batches = sorted(partitions_of(stamp_run_time(run_times(responses), self.zone)))
         for stage in STAGES[: STAGES.index(stop_after) + 1]:
             waiting = set(self.lake.progress.unfinished(stage, _ids(batches)))
@@ -51,13 +50,13 @@ class HourlyRun:
                 self.lake.progress.finish(stage, waiting)
 
     def _ingest(self, batches: list[Partition]) -> None:
-        ingest.ingest(_of(self.responses, _ids(batches)), self.locations, self.lake)
+        ingest.ingest(in_batches(self.responses, _ids(batches)), self.locations, self.lake)
 
     def _transform(self, batches: list[Partition]) -> None:
         transform.transform(self.lake.bronze.read(_ids(batches)), self.lake, self.zone)
 
     def _load(self, batches: list[Partition]) -> None:
-        loaded = _of(self.history.read(), _ids(batches))
+        loaded = in_batches(self.history.read(), _ids(batches))
         load.append(unloaded_batches(self.lake.silver.read(batches), loaded), self.history)
 
     def _report(self, batches: list[Partition]) -> None:
@@ -66,7 +65,3 @@ class HourlyRun:
 
 def _ids(batches: list[Partition]) -> list[int]:
     return [batch_id for _, batch_id in batches]
-
-
-def _of(rows: DataFrame, batch_ids: Collection[int]) -> DataFrame:
-    return rows.where(F.col("batch_id").isin(list(batch_ids)))

@@ -41,6 +41,7 @@ def fetch(
 
 def ingest(responses: DataFrame, locations: DataFrame, lake: Lake) -> None:
     """Store an envelope per run and location whose two calls succeeded, and report the rest."""
-    with cached(run_times(responses)) as runs, cached(settle_calls(with_outcome(responses))) as calls:
+    runs = materialize(run_times(responses))
+    with cached(settle_calls(with_outcome(responses))) as calls:
         lake.bronze.write(to_bronze_records(complete_pairs(calls, locations), runs))
         lake.quarantine.write("skipped_locations", skipped_locations(calls, locations, runs))

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from airstrata.operators import reports
+from airstrata.operators.batches import Partition, in_partitions, last_snapshots, newest_partitions
 from airstrata.session import cached
 from airstrata.sources.gold import GoldStore
 from airstrata.sources.lake import Lake
-from airstrata.sources.silver import Partition
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def report(silver: DataFrame, gold: GoldStore, days: Collection[date] | None = N
     """
     if days is not None:
         silver = silver.where(silver["batch_date"].isin(list(days)))
-    publish(reports.last_snapshots(silver), gold)
+    publish(last_snapshots(silver), gold)
 
 
 def report_stored(lake: Lake, days: Iterable[date]) -> None:
@@ -58,10 +58,9 @@ def report_stored(lake: Lake, days: Iterable[date]) -> None:
 def refresh(silver: DataFrame, rebuilt: Collection[Partition], gold: GoldStore) -> list[date]:
     """Rewrite the reports of the dates whose newest batch was rebuilt, and return those dates."""
     touched = silver.where(silver["batch_date"].isin([day for day, _ in rebuilt]))
-    newest = {tuple(row) for row in reports.newest_batch_ids(touched).collect()}
-    stale = sorted(day for day, _ in newest.intersection(rebuilt))
-    report(silver, gold, stale)
-    return stale
+    stale = newest_partitions(touched).intersection(rebuilt)
+    publish(in_partitions(silver, stale), gold)
+    return sorted(day for day, _ in stale)
 
 
 def _log_table(title: str, rows: DataFrame) -> None:

@@ -5,12 +5,12 @@ Sites are many and small, so outputs name the site in a column and not in a fold
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from airstrata.functions.clock import DEFAULT_ZONE, date_keys
-from airstrata.functions.documents import json_object
+from airstrata.functions.documents import json_object, kind_of
 from airstrata.operators import archives, cleaning, flatten
 from airstrata.operators.joins import keep_listed
+from airstrata.operators.rows import spread
 from airstrata.plans import load, report
 from airstrata.schemas import INT, OBSERVATION, SITE_SILVER, TEXT, schema
 from airstrata.session import cached
@@ -22,7 +22,7 @@ from airstrata.sources.stored import Table
 SOURCE = {"site": TEXT, "path": TEXT, "record_pos": INT}
 DAY_KEYS = {"year": TEXT, "month": TEXT, "day": TEXT}
 SITE_CSV = schema(**OBSERVATION, **SOURCE, **DAY_KEYS)
-ARCHIVED_RECORD = schema(**SOURCE, envelope=VariantType())
+ARCHIVED_RECORD = schema(**SOURCE, json_kind=TEXT, envelope=TEXT)
 
 
 def transform_newest_files(
@@ -75,18 +75,23 @@ def report_from_files(archive: DataFrame, folder: str) -> GoldStore:
 def migrate_bronze(archive: DataFrame, folder: str, quarantine: Quarantine) -> DataFrame:
     """Convert all bronze arrays to JSON lines in the new `folder`, and return what it holds.
 
-    Every element is kept, however malformed, with its file and position.
+    Every element is kept, however malformed, with its file, its position and its kind.
     """
-    with cached(archives.parse_arrays(archives.bronze_files(archive))) as arrays:
-        line = json_object(F.struct(*SOURCE), envelope="envelope")
-        archives.array_records(arrays).select(line).write.text(folder)
+    with cached(archives.parse_arrays(spread(archives.bronze_files(archive)))) as arrays:
+        header = F.struct(*SOURCE, kind_of("envelope").alias("json_kind"))
+        lines = archives.array_records(arrays).select(json_object(header, envelope="envelope"))
+        lines.write.text(folder)
         quarantine.write("unreadable_files", archives.unreadable(arrays))
-    return files.read_folder(archive.sparkSession, folder, ARCHIVED_RECORD, "json")
+
+    # Read as text, a JSON string loses its quotes and JSON null becomes null.
+    envelope = F.when(F.col("json_kind") == "string", F.to_json(F.col("envelope").cast("variant")))
+    stored = files.read_folder(archive.sparkSession, folder, ARCHIVED_RECORD, "json")
+    return stored.withColumn("envelope", F.coalesce(envelope, "envelope", F.lit("null")))
 
 
 def migrate_silver(archive: DataFrame, folder: str, quarantine: Quarantine) -> DataFrame:
     """Compact all silver files into one Parquet table partitioned by date, and return it."""
-    records = archives.csv_records(archives.silver_files(archive))
+    records = archives.csv_records(spread(archives.silver_files(archive)))
     files.replace_partitions(records.select(SITE_SILVER.names), folder, ["batch_date"])
     quarantine.write("stray_files", archives.stray_files(archive))
     return files.read_folder(archive.sparkSession, folder, SITE_SILVER)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import DEFAULT_ZONE
 from airstrata.operators import cleaning, flatten
+from airstrata.operators.batches import Partition, partitions_of
 from airstrata.schemas import SILVER, TEXT
 from airstrata.session import cached
 from airstrata.sources.lake import Lake
 from airstrata.sources.quarantine import Quarantine
-from airstrata.sources.silver import Partition, SilverStore, partitions_of
+from airstrata.sources.silver import SilverStore
 
 
 @contextmanager
@@ -31,14 +32,6 @@ def transform(records: DataFrame, lake: Lake, zone: str = DEFAULT_ZONE) -> None:
         lake.silver.write(rows)
 
 
-def newest_batch(records: DataFrame) -> DataFrame:
-    """The records of the newest batch. Fails if bronze is empty."""
-    (batch_id,) = records.agg(F.max("batch_id")).first()
-    if batch_id is None:
-        raise FileNotFoundError("Bronze holds no batch.")
-    return records.where(F.col("batch_id") == batch_id)
-
-
 def backfill(records: DataFrame, lake: Lake, zone: str = DEFAULT_ZONE) -> set[Partition]:
     """Rebuild every bronze batch in silver, and return the partitions written.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.documents import kind_of
+from airstrata.functions import let
 from airstrata.operators import archives
 from airstrata.operators.reports import with_country_mean
+from airstrata.operators.rows import spread
 from airstrata.plans import sites
 from airstrata.schemas import SITE_SILVER
 from airstrata.session import scratch_folder
@@ -22,7 +23,7 @@ def latest_bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every readable bronze file, with its position."""
-    files = archives.bronze_files(read_table(spark, data_dir, "bronze_files"))
+    files = spread(archives.bronze_files(read_table(spark, data_dir, "bronze_files")))
     return archives.array_records(archives.parse_arrays(files)).select(*sites.SOURCE, "envelope")
 
 
@@ -51,14 +52,9 @@ def migrate_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all bronze files to JSON lines, and return each line's kind, city and text."""
     archive = read_table(spark, data_dir, "bronze_files")
     records = sites.migrate_bronze(archive, scratch_folder(spark), Lake.scratch(spark).quarantine)
-    name = F.try_variant_get("envelope", "$.city_metadata.name", "variant")
-    described = {
-        "city_name": F.when(F.schema_of_variant(name) == "STRING", name.cast("string")),
-        "envelope": F.coalesce(F.to_json("envelope"), F.lit("null")),
-    }
-    return records.withColumns(described).select(
-        *sites.SOURCE, kind_of("envelope").alias("json_kind"), "city_name", "envelope"
-    )
+    name = F.try_variant_get(F.try_parse_json("envelope"), "$.city_metadata.name", "variant")
+    text = let(name, lambda v: F.when(F.schema_of_variant(v) == "STRING", v.cast("string")))
+    return records.select(*sites.SOURCE, "json_kind", text.alias("city_name"), "envelope")
 
 
 def migrate_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def _elements(files: str) -> str:
         unnest(list_transform(items, lambda item: coalesce(item::VARCHAR, 'null'))) AS envelope
     FROM (
         SELECT *, json_extract(doc, '$[*]') AS items
-        FROM (SELECT *, {document("content")} AS doc FROM {files}) WHERE json_type(doc) = 'ARRAY'))"""
+        FROM (SELECT *, {document("content")} AS doc FROM {files})
+        WHERE json_type(doc) = 'ARRAY'))"""
 
 
 def _typed_field(position: int, name: str) -> str:

@@ -8,6 +8,7 @@ from airstrata.functions.clock import ISO_FORMAT, format_wall_time
 from airstrata.functions.documents import lookup
 from airstrata.functions.numbers import to_number
 from airstrata.operators import cleaning, flatten
+from airstrata.operators.batches import newest_batch
 from airstrata.operators.rows import with_valid_document
 from airstrata.plans import transform
 from airstrata.schemas import OBSERVATION, POLLUTANTS
@@ -44,7 +45,7 @@ def nested_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_element(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading weather condition of each valid envelope, null if its array is absent or empty."""
+    """The leading weather condition of each valid envelope; null if it lists none."""
     return with_valid_document(_records(spark, data_dir), "envelope").select(
         "record_id",
         lookup("document", "weather_raw_data.weather[0].id", "bigint").alias("condition_id"),
@@ -79,7 +80,7 @@ def batch_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform the newest bronze batch, and return the silver CSV that was written."""
     lake = Lake.scratch(spark)
-    transform.transform(transform.newest_batch(_records(spark, data_dir)), lake)
+    transform.transform(newest_batch(_records(spark, data_dir)), lake)
     return lake.silver.read()
 
 

@@ -1,6 +1,13 @@
 """The results of the queries on flat observations, stated in DuckDB's SQL."""
 
-from airstrata.queries.sql_parts import IS_VALID, TIDY_TEXT, number, stripped, wall_time, without_nan
+from airstrata.queries.sql_parts import (
+    IS_VALID,
+    TIDY_TEXT,
+    number,
+    stripped,
+    wall_time,
+    without_nan,
+)
 
 _TYPED = f"""(
 SELECT * REPLACE ({TIDY_TEXT},

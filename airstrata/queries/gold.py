@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airstrata.analytics.quality import count_rows
 from airstrata.operators import reports
+from airstrata.operators.batches import last_snapshots, partitions_of
 from airstrata.operators.cleaning import stamp_run_time
 from airstrata.operators.joins import drop_listed
 from airstrata.operators.responses import run_times
@@ -14,7 +15,6 @@ from airstrata.plans.hourly import HourlyRun
 from airstrata.session import materialize, scratch_folder
 from airstrata.sources.database import open_table
 from airstrata.sources.lake import Lake
-from airstrata.sources.silver import partitions_of
 from airstrata.sources.tables import read_table
 
 
@@ -137,7 +137,7 @@ def _new_hourly_run(spark: SparkSession, data_dir: str) -> HourlyRun:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.by_report_date(reports.last_snapshots(_silver(spark, data_dir)))
+    return reports.by_report_date(last_snapshots(_silver(spark, data_dir)))
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

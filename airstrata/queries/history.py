@@ -4,10 +4,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from airstrata.functions.numbers import finite
 from airstrata.operators.history import reconcile
 from airstrata.plans import load
+from airstrata.schemas import LONG, SILVER, TEXT, schema
 from airstrata.session import runs_in_one_process, scratch_folder
 from airstrata.sources.database import open_table
 from airstrata.sources.lake import Lake
@@ -18,10 +20,12 @@ from airstrata.sources.tables import read_table
 SCRATCH_DATABASE = "spark.airstrata.scratchDatabase"
 
 
-def copy_of_history(spark: SparkSession, data_dir: str) -> Table:
-    """A new target table that holds the rows of `weather_history`."""
-    table = _new_table(spark, spark.conf.get(SCRATCH_DATABASE, None) or scratch_folder(spark))
-    load.append(read_table(spark, data_dir, "weather_history"), table)
+def copy_of_history(spark: SparkSession, data_dir: str, **extra_columns: DataType) -> Table:
+    """A new target table that holds the rows of `weather_history`, with null in extra columns."""
+    target = spark.conf.get(SCRATCH_DATABASE, None) or scratch_folder(spark)
+    table = _new_table(spark, target, StructType([*SILVER, *schema(**extra_columns)]))
+    nulls = {name: F.lit(None).cast(data_type) for name, data_type in extra_columns.items()}
+    load.append(read_table(spark, data_dir, "weather_history").withColumns(nulls), table)
     return table
 
 
@@ -66,12 +70,16 @@ def load_missing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table after silver is merged into it by city and processing time."""
-    return load.upsert(_silver(spark, data_dir), copy_of_history(spark, data_dir))
+    table = copy_of_history(spark, data_dir, outcome=TEXT)
+    load.upsert(_silver(spark, data_dir), table)
+    return table.read()
 
 
 def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table with each row once, and the number of copies it had."""
-    return load.remove_copies(copy_of_history(spark, data_dir), Lake.scratch(spark).quarantine)
+    table = copy_of_history(spark, data_dir, copies=LONG)
+    load.remove_copies(table, Lake.scratch(spark).quarantine)
+    return table.read()
 
 
 def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +93,8 @@ def _load_latest(silver: DataFrame, table: Table) -> DataFrame:
     return table.read()
 
 
-def _new_table(spark: SparkSession, target: str) -> Table:
-    return open_table(spark, target, name=f"history_{uuid.uuid4().hex}")
+def _new_table(spark: SparkSession, target: str, columns: StructType = SILVER) -> Table:
+    return open_table(spark, target, columns, name=f"history_{uuid.uuid4().hex}")
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

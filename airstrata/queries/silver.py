@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.functions import clock
 from airstrata.operators import reports
+from airstrata.operators.batches import last_snapshots
 from airstrata.operators.rows import without_nan
 from airstrata.plans.transform import export_csv
 from airstrata.schemas import OBSERVATION
@@ -29,7 +30,7 @@ def silver_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each date's newest batch."""
-    return without_nan(reports.last_snapshots(_silver(spark, data_dir)))
+    return without_nan(last_snapshots(_silver(spark, data_dir)))
 
 
 def date_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def whole(value: str) -> str:
 def wall_time(text: str, separators: str) -> str:
     """The timestamp that a text spells in full."""
     pattern = rf"\d{{4}}-\d\d-\d\d[{separators}]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS TIMESTAMP) END)"
+    time = f"TRY_CAST({text} AS TIMESTAMP)"
+    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN {time} END)"
 
 
 def stripped(text: str) -> str:

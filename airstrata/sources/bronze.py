@@ -3,19 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
-from airstrata.functions.documents import json_object
+from airstrata.functions.documents import json_at, json_object, parse_document
 from airstrata.schemas import BRONZE, DOUBLE, LONG, TEXT, schema
 from airstrata.sources import files
 
 ENVELOPE = schema(
     city_metadata=schema(name=TEXT, lat=DOUBLE, lon=DOUBLE),
     ingestion_timestamp=TEXT,
-    weather_raw_data=VariantType(),
-    pollution_raw_data=VariantType(),
+    weather_raw_data=TEXT,
+    pollution_raw_data=TEXT,
 )
 
 
@@ -41,22 +40,25 @@ class BronzeStore:
         subfolders = None if batch_ids is None else [f"batch_id={batch}" for batch in batch_ids]
         return files.read_folder(self.spark, self.folder, BRONZE, "json", subfolders)
 
-    def newest_batch(self) -> DataFrame:
-        """The records of the newest batch, without opening any other."""
-        return self.read(self.batch_ids()[-1:])
-
     def stream(self) -> DataFrame:
         """The records as a stream that picks up each new file."""
         return self.spark.readStream.schema(BRONZE).json(self.folder)
 
     def read_envelopes(self) -> DataFrame:
         """Every stored envelope opened up: its location, time and both payloads as JSON text."""
-        lines = schema(record_id=LONG, batch_id=LONG, envelope=ENVELOPE)
-        stored = files.read_folder(self.spark, self.folder, lines, "json")
-        return stored.select(
+
+        def payload(name: str) -> Column:
+            # Read as text, a payload that is a JSON string would lose its quotes.
+            may_be_string = F.col("envelope").contains(f'"{name}":"')
+            exact = F.when(may_be_string, json_at(parse_document("envelope"), name))
+            return F.coalesce(exact, name).alias(name)
+
+        opened = self.read().select("*", F.inline(F.array(F.from_json("envelope", ENVELOPE))))
+        return opened.select(
             "batch_id",
             F.col("record_id").alias("location_id"),
-            "envelope.city_metadata.*",
-            "envelope.ingestion_timestamp",
-            *(F.to_json(f"envelope.{name}").alias(name) for name in ENVELOPE.names[2:]),
+            "city_metadata.*",
+            "ingestion_timestamp",
+            payload("weather_raw_data"),
+            payload("pollution_raw_data"),
         )

@@ -11,7 +11,7 @@ from airstrata.schemas import SITE_FILES
 
 # CSV that other tools can read and that loses nothing: doubled quotes, padding kept, line breaks
 # inside quotes, and timestamps to the microsecond.
-CSV_WRITE_OPTIONS = {
+CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -19,11 +19,12 @@ CSV_WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+CSV_WRITE_OPTIONS = CSV_DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 # Null is written as nothing and empty text as "". Reading keeps them apart only if the reader's
 # spelling of null is something else, here a Unicode noncharacter.
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "nullValue": "\ufdd0"}
+CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": "true", "nullValue": "\ufdd0"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -98,8 +99,7 @@ def read_site_files(spark: SparkSession, root: str, layer: str) -> DataFrame:
     file_system, location = _resolve(spark, root)
     depth = file_system.makeQualified(location).depth()
     files = spark.read.load(pattern, "binaryFile", recursiveFileLookup="true")
-    below_root = F.regexp_replace("path", rf"^[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
-    path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace("path", rf"^[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
     since_1970 = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("modificationTime")
     return files.select(
         path,

@@ -32,7 +32,8 @@ class GoldStore:
 
     def write_rankings(self, rankings: DataFrame) -> None:
         """Replace the rankings of the dates given. A row's place is its position in the file."""
-        self._write("ranking", self._in_order(rankings, "place").select(*RANKING_COLUMNS, *self.keys))
+        rows = self._in_order(rankings, "place")
+        self._write("ranking", rows.select(*RANKING_COLUMNS, *self.keys))
 
     def write_summaries(self, summaries: DataFrame) -> None:
         """Replace the summaries of the dates given."""

@@ -5,7 +5,7 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.operators.rows import with_costly_column
+from airstrata.operators.rows import spread, with_costly_column
 
 PARSED = "problem string, entries array<struct<entry_pos int, name string, lat double, lon double>>"
 
@@ -13,7 +13,7 @@ PARSED = "problem string, entries array<struct<entry_pos int, name string, lat d
 def read_configs(spark: SparkSession, pattern: str) -> DataFrame:
     """YAML files as a table of `site` and `content`. A file's path stands for its site."""
     documents = spark.read.text(pattern, wholetext=True)
-    return documents.select(F.col("_metadata.file_path").alias("site"), F.col("value").alias("content"))
+    return documents.select("_metadata.file_path", "value").toDF("site", "content")
 
 
 def parse_configs(configs: DataFrame) -> DataFrame:
@@ -37,9 +37,10 @@ def parse_configs(configs: DataFrame) -> DataFrame:
             cities = document.get("cities") if isinstance(document, dict) else None
             if not isinstance(cities, list):
                 return {"problem": "missing" if document is None else "no_cities_list"}
-            return {"entries": [entry(*item) for item in enumerate(cities) if type(item[1]) is dict]}
+            mappings = ((i, item) for i, item in enumerate(cities) if isinstance(item, dict))
+            return {"entries": [entry(position, item) for position, item in mappings]}
         except (yaml.YAMLError, ValueError, LookupError, AttributeError, OverflowError):
-            # Scalars that do not fit their type, such as the date 2026-13-45, raise the plain errors.
+            # A scalar that does not fit its type, like the date 2026-13-45, raises a plain error.
             return {"problem": "invalid"}
 
     entry_type = pa.struct(
@@ -51,13 +52,18 @@ def parse_configs(configs: DataFrame) -> DataFrame:
     def parse_all(contents: pa.Array) -> pa.Array:
         return pa.array(map(parse, contents.to_pylist()), parsed_type)
 
-    return with_costly_column(configs, "parsed", parse_all("content")).select("site", "parsed.*")
+    parsed = with_costly_column(spread(configs), "parsed", parse_all("content"))
+    return parsed.select("site", "parsed.*")
 
 
 def listed_locations(parsed: DataFrame) -> DataFrame:
-    """One row per list entry. Its id is a hash of site and position, so reruns agree."""
+    """One row per list entry.
+
+    Ids count up in list order from a 63-bit hash of the site, so they are the same on a rerun
+    and do not move when another site's list changes.
+    """
     entries = parsed.select("site", F.inline("entries"))
-    location_id = F.xxhash64("site", "entry_pos").alias("location_id")
+    location_id = (F.shiftright(F.xxhash64("site"), 1) + F.col("entry_pos")).alias("location_id")
     return entries.select("site", "entry_pos", location_id, "name", "lat", "lon")
 
 

@@ -9,22 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import date_keys
+from airstrata.operators.batches import Partition, partitions_of
 from airstrata.operators.rows import without_nan
-from airstrata.schemas import DATE, LONG, OBSERVATION, SILVER, TEXT, schema
+from airstrata.schemas import LONG, OBSERVATION, SILVER, TEXT, schema
 from airstrata.sources import files
 
 FOLDER_KEYS = {"year": TEXT, "month": TEXT, "day": TEXT, "batch_id": LONG}
 STORED = schema(**OBSERVATION, record_id=LONG, **FOLDER_KEYS)
 BATCH_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)/batch_id=(-?\d+)$")
 
-# The date and batch that name one folder.
-Partition = tuple[date, int]
-
-
-def partitions_of(rows: DataFrame) -> set[Partition]:
-    """The folders that rows belong in, of which there is one per run."""
-    return {tuple(row) for row in rows.select("batch_date", "batch_id").distinct().collect()}
-
 
 @dataclass(frozen=True)
 class SilverStore:
@@ -42,7 +35,7 @@ class SilverStore:
         """
         rows = without_nan(rows.select(SILVER.names))
         if emptied:
-            blanks = self.spark.createDataFrame(list(emptied), schema(batch_date=DATE, batch_id=LONG))
+            blanks = self.spark.createDataFrame(list(emptied), "batch_date date, batch_id bigint")
             rows = rows.unionByName(blanks, allowMissingColumns=True)
         keyed = rows.withColumns(date_keys("batch_date")).select(STORED.names)
         files.replace_partitions(keyed, self.folder, list(FOLDER_KEYS), self.file_format)

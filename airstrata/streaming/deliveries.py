@@ -1,6 +1,6 @@
 """What all streams share: starting one, and keeping what earlier deliveries brought."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from airstrata.operators.batches import batch_ids_of, in_batches
 from airstrata.operators.rows import first_per_key
 from airstrata.schemas import LONG
-from airstrata.session import cached
 from airstrata.sources import files
 from airstrata.sources.stored import StoredTable
 
@@ -28,16 +28,10 @@ def start(
     With an interval such as `5 minutes` the query keeps running. Without one it takes what has
     arrived and ends. Either way the next start goes on from the progress in `state_folder`.
     """
-
-    def handle_once(rows: DataFrame, delivery: int) -> None:
-        with cached(rows):
-            if rows.count():
-                handle(rows, delivery)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle_once)
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{state_folder}/checkpoint")
         .trigger(**trigger)
         .start()
@@ -46,30 +40,51 @@ def start(
 
 @dataclass(frozen=True)
 class Inbox:
-    """The rows received so far, filed by batch.
+    """The rows received so far, one folder per delivery, indexed by its range of batches.
 
     Without a limit on lateness, Spark's state store would have to hold every batch forever.
-    Here old batches rest on disk, and a delivery reopens only those it touches.
+    Here old rows rest on disk, and only deliveries that can hold a wanted batch are reopened.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
 
-    def add(self, rows: DataFrame, delivery: int) -> None:
-        """File a delivery, in place of an earlier attempt at the same one."""
+    def add(self, rows: DataFrame, delivery: int) -> list[int]:
+        """File a delivery in place of an earlier attempt at it, and return its batches."""
         numbered = rows.select(*self.schema.names, F.lit(delivery).alias(DELIVERY.name))
-        files.replace_partitions(numbered, self.folder, ["batch_id", DELIVERY.name])
-
-    def batch_ids(self) -> list[int]:
-        """The batches of which any row has arrived."""
-        return files.numbered_subfolders(self.spark, self.folder, "batch_id")
-
-    def read(self, batch_ids: Iterable[int]) -> DataFrame:
+        files.write_arranged(numbered, f"{self.folder}/rows", [DELIVERY.name], "parquet")
+        batch_ids = batch_ids_of(self._read([delivery]))
+        if batch_ids:
+            entry = f"{delivery}_{batch_ids[0]}_{batch_ids[-1]}"
+            files.touch(self.spark, f"{self.folder}/index/{entry}")
+        return batch_ids
+
+    def read(self, batch_ids: Collection[int]) -> DataFrame:
         """All that has arrived of these batches, with each row's `delivery`."""
+        return in_batches(self._read(self.deliveries_with(batch_ids)), batch_ids)
+
+    def read_from(self, batch_id: int) -> DataFrame:
+        """All that has arrived of this batch and of newer ones."""
+        deliveries = [delivery for delivery, _, last in self._index() if last >= batch_id]
+        return self._read(deliveries).where(F.col("batch_id") >= batch_id)
+
+    def deliveries_with(self, batch_ids: Collection[int]) -> list[int]:
+        """The deliveries that may hold rows of these batches."""
+        return [
+            delivery
+            for delivery, first, last in self._index()
+            if any(first <= batch_id <= last for batch_id in batch_ids)
+        ]
+
+    def _index(self) -> list[tuple[int, ...]]:
+        entries = files.matching(self.spark, f"{self.folder}/index/*")
+        return [tuple(map(int, entry.rpartition("/")[2].split("_"))) for entry in entries]
+
+    def _read(self, deliveries: list[int]) -> DataFrame:
         stored = StructType([*self.schema, DELIVERY])
-        subfolders = [f"batch_id={batch_id}" for batch_id in sorted(set(batch_ids))]
-        return files.read_folder(self.spark, self.folder, stored, subfolders=subfolders)
+        subfolders = [f"{DELIVERY.name}={delivery}" for delivery in deliveries]
+        return files.read_folder(self.spark, f"{self.folder}/rows", stored, subfolders=subfolders)
 
 
 class KeyedTable:

@@ -1,19 +1,20 @@
 """Streams that carry data from one layer to the next."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.functions.clock import DEFAULT_ZONE
-from airstrata.operators import cleaning, flatten, reports, responses
+from airstrata.operators import cleaning, flatten, responses
+from airstrata.operators.batches import in_partitions, newest_partitions, partitions_of
 from airstrata.operators.rows import first_per_key
 from airstrata.plans import load, report
 from airstrata.schemas import DOUBLE, LONG, SILVER, TEXT, TIME, schema
-from airstrata.session import cached
 from airstrata.sources import files
 from airstrata.sources.gold import GoldStore
 from airstrata.sources.lake import Lake
-from airstrata.sources.silver import partitions_of
 from airstrata.sources.stored import Table
 from airstrata.streaming.deliveries import DELIVERY, Inbox, start
 
@@ -40,16 +41,15 @@ def pair_responses(
 ) -> StreamingQuery:
     """Store both bodies of a run and location as soon as both endpoints have answered well."""
     columns = ["response_id", "batch_id", "location_id", "endpoint", "received_at", "body"]
-    usable = responses.accepted(stream).select(*columns, "outcome")
-    inbox = Inbox(stream.sparkSession, f"{state_folder}/inbox", usable.schema)
 
     def handle(rows: DataFrame, delivery: int) -> None:
-        inbox.add(rows, delivery)
-        touched = [row.batch_id for row in rows.select("batch_id").distinct().collect()]
-        pairs = responses.complete_pairs(responses.settle_calls(inbox.read(touched)), locations)
+        usable = responses.accepted(rows).select(*columns, "outcome")
+        inbox = Inbox(stream.sparkSession, f"{state_folder}/inbox", usable.schema)
+        received = inbox.read(inbox.add(usable, delivery))
+        pairs = responses.complete_pairs(responses.settle_calls(received), locations)
         files.replace_partitions(pairs, pairs_folder, ["batch_id"])
 
-    return start(usable, handle, state_folder, every)
+    return start(stream, handle, state_folder, every)
 
 
 def read_pairs(spark: SparkSession, pairs_folder: str) -> DataFrame:
@@ -69,21 +69,21 @@ def bronze_to_silver(
     A late record can displace a stored repeat and then fail the checks itself, so a batch may
     shrink, even to nothing.
     """
-    inspected = flatten.inspect(stream)
-    inbox = Inbox(stream.sparkSession, f"{state_folder}/inbox", inspected.schema)
 
     def handle(rows: DataFrame, delivery: int) -> None:
-        inbox.add(rows, delivery)
-        touched = {row.batch_id for row in rows.select("batch_id").distinct().collect()}
-        with (
-            cached(_latest_copies(inbox.read(touched))) as records,
-            cached(cleaning.to_silver(flatten.well_formed(records), zone)) as survivors,
-        ):
-            lake.quarantine.write("malformed_records", flatten.malformed(records))
-            stored = {partition for partition in lake.silver.partitions() if partition[1] in touched}
-            lake.silver.write(survivors, emptied=stored and stored - partitions_of(survivors))
+        inspected = flatten.inspect(rows)
+        inbox = Inbox(stream.sparkSession, f"{state_folder}/inbox", inspected.schema)
+        touched = set(inbox.add(inspected, delivery))
+        records = inbox.read(touched)
+        if len(inbox.deliveries_with(touched)) > 1:
+            records = _latest_copies(records)
+        lake.quarantine.write("malformed_records", flatten.malformed(records).distinct())
+
+        survivors = cleaning.to_silver(flatten.well_formed(records), zone)
+        stored = {partition for partition in lake.silver.partitions() if partition[1] in touched}
+        lake.silver.write(survivors, emptied=stored - partitions_of(survivors) if stored else ())
 
-    return start(inspected, handle, state_folder, every)
+    return start(stream, handle, state_folder, every)
 
 
 def silver_to_gold(
@@ -96,18 +96,16 @@ def silver_to_gold(
     spark = stream.sparkSession
     inbox = Inbox(spark, f"{state_folder}/inbox", SILVER)
 
+    def is_newest_so_far(day: date, batch_id: int) -> bool:
+        seen = f"{state_folder}/seen/{day}"
+        files.touch(spark, f"{seen}/batch_id={batch_id}")
+        return batch_id == files.numbered_subfolders(spark, seen, "batch_id")[-1]
+
     def handle(rows: DataFrame, delivery: int) -> None:
-        leading = []
-        for day, batch_id in reports.newest_batch_ids(rows).collect():
-            seen = f"{state_folder}/seen/{day}"
-            files.touch(spark, f"{seen}/batch_id={batch_id}")
-            if batch_id == files.numbered_subfolders(spark, seen, "batch_id")[-1]:
-                leading.append((day, batch_id))
+        leading = [newest for newest in newest_partitions(rows) if is_newest_so_far(*newest)]
         if leading:
-            is_leading = F.concat_ws("/", "batch_date", "batch_id").isin([f"{d}/{b}" for d, b in leading])
-            inbox.add(rows.where(is_leading), delivery)
-            received = inbox.read(batch_id for _, batch_id in leading).where(is_leading)
-            report.publish(_latest_copies(received), gold)
+            received = inbox.read(inbox.add(in_partitions(rows, leading), delivery))
+            report.publish(in_partitions(_latest_copies(received), leading), gold)
 
     return start(stream, handle, state_folder, every)
 

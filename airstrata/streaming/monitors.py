@@ -61,7 +61,8 @@ class MovingMeans:
     def __init__(self, spark: SparkSession, folder: str, hours: int = 6) -> None:
         self._folder = folder
         self._hours = hours
-        self._table = KeyedTable(spark, f"{folder}/table", MOVING_MEANS, ["country", "period_start"])
+        keys = ["country", "period_start"]
+        self._table = KeyedTable(spark, f"{folder}/table", MOVING_MEANS, keys)
 
     def follow(self, silver: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream that delivers each silver row once."""
@@ -107,16 +108,17 @@ class DangerAlerts:
         return self._table.read()
 
     def _revise(self, readings: DataFrame, delivery: int) -> None:
-        self._levels.add(batch_levels(readings), delivery)
-        (earliest,) = readings.agg(F.min("batch_id")).first()
+        batch_ids = self._levels.add(readings, delivery)
+        if not batch_ids:
+            return
+        earliest = batch_ids[0]
         is_settled = F.coalesce(F.col("cleared_batch_id") < earliest, F.lit(False))
         stored = self.read()
         resumed = stored.where(~is_settled & (F.col("raised_batch_id") < earliest))
         (oldest,) = resumed.agg(F.coalesce(F.min("raised_batch_id"), F.lit(earliest))).first()
 
-        received = self._levels.read(b for b in self._levels.batch_ids() if b >= oldest)
         reopened = (
-            batch_levels(received)
+            batch_levels(self._levels.read_from(oldest))
             .join(resumed.select("city", "raised_batch_id"), "city", "left")
             .where(F.col("batch_id") >= F.coalesce("raised_batch_id", F.lit(earliest)))
             .drop("raised_batch_id")

@@ -54,11 +54,21 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str):
     assert_same_rows(actual, expected)
 
 
+def lowest_linked(edges: list[tuple[int, int]]) -> dict[int, int]:
+    """For each node of the edges, the lowest node that a chain of edges leads to."""
+    lowest = {node: node for edge in edges for node in edge}
+    while any(lowest[a] != lowest[b] for a, b in edges):
+        for a, b in edges:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    return lowest
+
+
 def _canonical_json(text: str | None) -> str | None:
     try:
-        return json.dumps(json.loads(text, parse_int=float, parse_float=_unsigned_zero), sort_keys=True)
+        value = json.loads(text, parse_int=_unsigned_zero, parse_float=_unsigned_zero)
     except (TypeError, ValueError):
         return text
+    return json.dumps(value, sort_keys=True)
 
 
 def _unsigned_zero(literal: str) -> float:
