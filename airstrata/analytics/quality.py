@@ -118,28 +118,27 @@ def replayed_batches(silver: DataFrame) -> DataFrame:
 
 
 def stuck_readings(silver: DataFrame, min_hours: int = 4) -> DataFrame:
-    """Each stretch of consecutive hours in which a city had the very same reading."""
+    """Each stretch of consecutive hours in which a city had the very same reading.
+
+    Session windows find them with one shuffle, ahead of which each hour's rows are combined.
+    """
     reading = ["city", *READING_MEASURES]
     rows = silver.select(
         "record_id",
         "city",
         *(finite(measure).alias(measure) for measure in READING_MEASURES),
-        hour_number("processed_timestamp").alias("hour"),
+        hour_start(hour_number("processed_timestamp")).alias("hour"),
     )
-    in_order = Window.partitionBy(*reading).orderBy("hour")
     return (
         rows.dropna()
-        .groupBy(*reading, "hour")
-        .agg(F.count("*").alias("row_count"), F.min("record_id").alias("record_id"))
-        .withColumn("stretch", F.col("hour") - F.row_number().over(in_order))
-        .groupBy(*reading, "stretch")
+        .groupBy(*reading, F.session_window("hour", "90 minutes"))
         .agg(
             F.min("record_id").alias("first_record_id"),
-            hour_start(F.min("hour")).alias("first_hour"),
-            hour_start(F.max("hour")).alias("last_hour"),
-            F.count("*").cast("int").alias("hours"),
-            F.sum("row_count").alias("row_count"),
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.count("*").alias("row_count"),
         )
+        .withColumn("hours", (hour_number("last_hour") - hour_number("first_hour") + 1).cast("int"))
         .where(F.col("hours") >= min_hours)
         .select("first_record_id", *reading, "first_hour", "last_hour", "hours", "row_count")
     )

@@ -57,6 +57,11 @@ def date_keys(date: ColumnOrName) -> dict[str, Column]:
     }
 
 
+def date_from_keys() -> Column:
+    """The date that the columns `year`, `month` and `day` name."""
+    return F.make_date(*(F.col(key).cast("int") for key in ("year", "month", "day")))
+
+
 def date_folder(date: ColumnOrName) -> Column:
     """A date's folders as a relative path, such as `year=2026/month=01/day=05`."""
     parts = [F.concat(F.lit(f"{name}="), key) for name, key in date_keys(date).items()]

@@ -11,6 +11,7 @@ from airstrata.schemas import POLLUTANTS
 from airstrata.session import materialize
 
 CITIES_PER_PARTITION = 100_000
+MIN_PARTITIONS = 4
 SEEDS = range(10)
 
 
@@ -23,7 +24,7 @@ def city_clusters(silver: DataFrame, clusters: int = 5) -> DataFrame:
 
     # Seeding samples by partition and position, so both are fixed, and the last bits are cut off.
     features = array_to_vector(F.array(*(round_scaled(name, 9) for name in MEASURES)))
-    ordered = profiles.repartition(cities // CITIES_PER_PARTITION + 1, "city")
+    ordered = profiles.repartition(cities // CITIES_PER_PARTITION + MIN_PARTITIONS, "city")
     ordered = ordered.sortWithinPartitions("city").withColumn("features", features)
     wanted = min(clusters, different)
     for seed in SEEDS:

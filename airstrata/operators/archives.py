@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airstrata.functions import documents
 from airstrata.functions.clock import to_wall_time
 from airstrata.functions.numbers import to_number, whole
+from airstrata.operators.joins import lookup_join
 from airstrata.operators.rows import first_per_key, spread, with_costly_column
 from airstrata.schemas import DOUBLE, LONG, OBSERVATION, TEXT, TIME
 
@@ -35,7 +36,7 @@ def newest_files(files: DataFrame, keys: Sequence[str], *first: Column) -> DataF
     """
     order = [*first, F.desc("modified_utc"), F.desc("path")]
     chosen = first_per_key(files.drop("content"), keys, *order).select("path")
-    return spread(files).join(chosen, "path", "left_semi")
+    return lookup_join(spread(files), chosen, ["path"], "left_semi")
 
 
 def bronze_files(files: DataFrame) -> DataFrame:

@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 # A batch's rows on one date: the unit in which silver is stored and reported.
 Partition = tuple[date, int]
 
+# Over a century of hourly runs.
+MAX_BATCHES = 1_000_000
+
 
 def batch_ids_of(rows: DataFrame) -> list[int]:
     """The batches that have rows, oldest first."""
-    return sorted(batch_id for (batch_id,) in rows.select("batch_id").distinct().collect())
+    return sorted(batch_id for (batch_id,) in _collect(rows.select("batch_id").distinct()))
 
 
 def partitions_of(rows: DataFrame) -> set[Partition]:
     """The partitions that have rows."""
-    return {tuple(row) for row in rows.select("batch_date", "batch_id").distinct().collect()}
+    return _collect(rows.select("batch_date", "batch_id").distinct())
 
 
 def newest_partitions(silver: DataFrame) -> set[Partition]:
     """Each date with the greatest `batch_id` that has rows on it."""
-    return {tuple(row) for row in silver.groupBy("batch_date").max("batch_id").collect()}
+    return _collect(silver.groupBy("batch_date").max("batch_id"))
 
 
 def in_batches(rows: DataFrame, batch_ids: Collection[int]) -> DataFrame:
@@ -48,3 +51,10 @@ def newest_batch(rows: DataFrame) -> DataFrame:
 def last_snapshots(silver: DataFrame) -> DataFrame:
     """The rows of each date's newest batch."""
     return in_partitions(silver, newest_partitions(silver))
+
+
+def _collect(per_batch: DataFrame) -> set[tuple]:
+    rows = per_batch.take(MAX_BATCHES + 1)
+    if len(rows) > MAX_BATCHES:
+        raise ValueError(f"Found over {MAX_BATCHES} batches; batch_id must name a whole run.")
+    return set(map(tuple, rows))

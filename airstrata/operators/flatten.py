@@ -6,10 +6,8 @@ but takes over twice as long. So every envelope gets the typed parse, and only t
 fit it exactly are parsed again as variants.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +73,8 @@ def inspect(records: DataFrame, columns: Sequence[str] = tuple(FIELDS)) -> DataF
     The reason is null for well-formed records. Only malformed ones keep their envelope.
     """
     fields = {name: (FIELDS | EXTRA_FIELDS)[name] for name in columns}
-    envelope, parsed = F.col("envelope"), F.col("parsed")
-    sections = _typed_sections(parsed)
-    regular = F.when(_fits_exactly(parsed, sections), _from_sections(sections, fields))
+    envelope = F.col("envelope")
+    regular = F.when(_fits_exactly(), _from_typed_parse(fields))
     irregular = let(documents.parse_document(envelope), lambda d: _from_document(d, fields))
     return (
         with_costly_column(spread(records), "parsed", _typed_parse(envelope, fields))
@@ -119,52 +116,61 @@ def _typed_parse(envelope: Column, fields: Mapping[str, Field]) -> Column:
     return F.from_json(text, schema(items=ArrayType(root), misfit=TEXT), options)
 
 
-def _typed_sections(parsed: Column) -> dict[str, Column]:
-    sections = {"": F.get(parsed["items"], 0)}
-    for section in SECTIONS:
-        parent, _, step = section.rpartition(".")
-        member = sections[parent][step.removesuffix("[0]")]
-        sections[section] = F.get(member, 0) if step.endswith("[0]") else member
-    return sections
+def _typed(path: str) -> str:
+    """SQL for the value at a path of the typed parse."""
+    expression = "parsed"
+    for step in f"items[0].{path}".split("."):
+        expression += "." + step.removesuffix("[0]")
+        if step.endswith("[0]"):
+            expression = f"get({expression}, 0)"
+    return expression
 
 
-def _fits_exactly(parsed: Column, sections: Mapping[str, Column]) -> Column:
-    ended = F.get(parsed["items"], 1)[documents.END_MARKER].isNotNull()
-    present = (section.isNotNull() for section in sections.values())
-    return reduce(and_, present, parsed["misfit"].isNull() & ended)
+def _fits_exactly() -> Column:
+    required = [f"get(parsed.items, 1).{documents.END_MARKER}", *map(_typed, SECTIONS)]
+    return F.expr(" AND ".join(["parsed.misfit IS NULL", *(f"{r} IS NOT NULL" for r in required)]))
 
 
-def _from_sections(sections: Mapping[str, Column], fields: Mapping[str, Field]) -> Column:
-    def value(field: Field) -> Column:
-        parent, _, key = field.path.rpartition(".")
-        return _convert(sections[parent][key], field, finite)
-
-    values = (value(field).alias(name) for name, field in fields.items())
-    return F.struct(*values, F.lit(None).cast(TEXT).alias("reason"))
+def _from_typed_parse(fields: Mapping[str, Field]) -> Column:
+    values = {name: F.expr(_typed(field.path)) for name, field in fields.items()}
+    numbers = {name: finite(values[name]) for name in _numeric(fields)}
+    return _flat_row(fields, values | numbers, F.lit(None).cast(TEXT))
 
 
 def _from_document(document: Column, fields: Mapping[str, Field]) -> Column:
-    def value(field: Field) -> Column:
-        read = documents.json_at if field.strict else documents.lookup
-        return let(read(document, field.path), lambda text: _convert(text, field, to_number))
+    texts = {
+        name: (documents.json_at if field.strict else documents.lookup)(document, field.path)
+        for name, field in fields.items()
+    }
+    numeric = _numeric(fields)
 
-    values = (value(field).alias(name) for name, field in fields.items())
-    return F.struct(*values, _first_fault(document).alias("reason"))
+    def flat_row(numbers: Column) -> Column:
+        values = texts | {name: numbers[index] for index, name in enumerate(numeric)}
+        return _flat_row(fields, values, _first_fault(document))
 
+    return let(F.transform(F.array(*(texts[name] for name in numeric)), to_number), flat_row)
 
-def _convert(value: Column, field: Field, as_number: Callable[[Column], Column]) -> Column:
-    if field.data_type == TEXT:
-        return value
-    return whole(as_number(value)) if field.data_type == LONG else as_number(value)
+
+def _numeric(fields: Mapping[str, Field]) -> list[str]:
+    return [name for name, field in fields.items() if field.data_type != TEXT]
+
+
+def _flat_row(fields: Mapping[str, Field], values: Mapping[str, Column], reason: Column) -> Column:
+    columns = (
+        (whole(values[name]) if field.data_type == LONG else values[name]).alias(name)
+        for name, field in fields.items()
+    )
+    return F.struct(*columns, reason.alias("reason"))
 
 
 def _first_fault(document: Column) -> Column:
     def is_no_object(path: str) -> Column:
-        return documents.lookup(document, path, "struct<>").isNull()
+        return F.isnull(documents.lookup(document, path, "struct<>"))
 
-    fault = F.when(~documents.is_valid(document), "not_json").when(is_no_object(""), "not_object")
+    faults = [F.when(~documents.is_valid(document), "not_json")]
+    faults.append(F.when(is_no_object(""), "not_object"))
     for section in SECTIONS:
         key = section.removesuffix("[0]")
-        present = documents.lookup(document, key, "variant").isNotNull()
-        fault = fault.when(is_no_object(section) & present, key)
-    return fault
+        present = F.isnotnull(documents.lookup(document, key, "variant"))
+        faults.append(F.when(is_no_object(section) & present, key))
+    return F.coalesce(*faults)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.joins import drop_listed, keep_listed, salted_join
+from airstrata.operators.joins import keep_listed, salted_join
 from airstrata.operators.rows import first_per_key, without_nan
 from airstrata.schemas import OBSERVATION
 
@@ -12,11 +12,6 @@ MERGE_KEY = ["city", "processed_timestamp"]
 DIFFERENCES = ("missing", "unmatched", "surplus", "changed")
 
 
-def unloaded_batches(silver: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows of the silver batches of which history has no row at all."""
-    return drop_listed(silver, history.select("batch_id"))
-
-
 def unloaded_rows(silver: DataFrame, history: DataFrame) -> DataFrame:
     """The silver rows that history lacks, each once. Only their own batches are looked up."""
     loaded = keep_listed(history, silver.select("batch_id")).select(*ROW_KEY).distinct()

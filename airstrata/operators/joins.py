@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions import ColumnOrName
+from airstrata.operators.rows import spread
 from airstrata.session import materialize
 
 MAX_LISTED_KEYS = 2_000
@@ -118,4 +119,4 @@ def for_every_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     and not with the number of locations.
     """
     calendar = runs.agg(F.collect_list(F.struct(*runs.columns))).scalar()
-    return rows.withColumn("_runs", calendar).select(*rows.columns, F.inline("_runs"))
+    return spread(rows).withColumn("_runs", calendar).select(*rows.columns, F.inline("_runs"))

@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airstrata.functions.clock import DEFAULT_ZONE
-from airstrata.operators.batches import Partition, in_batches, partitions_of
+from airstrata.operators.batches import Partition, batch_ids_of, in_batches, partitions_of
 from airstrata.operators.cleaning import stamp_run_time
-from airstrata.operators.history import unloaded_batches
 from airstrata.operators.responses import run_times
 from airstrata.plans import ingest, load, report, transform
 from airstrata.sources.lake import Lake
@@ -56,8 +55,9 @@ class HourlyRun:
         transform.transform(self.lake.bronze.read(_ids(batches)), self.lake, self.zone)
 
     def _load(self, batches: list[Partition]) -> None:
-        loaded = in_batches(self.history.read(), _ids(batches))
-        load.append(unloaded_batches(self.lake.silver.read(batches), loaded), self.history)
+        loaded = set(batch_ids_of(in_batches(self.history.read(), _ids(batches))))
+        missing = [(day, batch_id) for day, batch_id in batches if batch_id not in loaded]
+        load.append(self.lake.silver.read(missing), self.history)
 
     def _report(self, batches: list[Partition]) -> None:
         report.report_stored(self.lake, (day for day, _ in batches))

@@ -6,7 +6,7 @@ Sites are many and small, so outputs name the site in a column and not in a fold
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import DEFAULT_ZONE, date_keys
+from airstrata.functions.clock import DEFAULT_ZONE, date_from_keys, date_keys
 from airstrata.functions.documents import json_object, kind_of
 from airstrata.operators import archives, cleaning, flatten
 from airstrata.operators.joins import keep_listed
@@ -54,8 +54,7 @@ def transform_newest_files(
 def read_site_silver(spark: SparkSession, folder: str) -> DataFrame:
     """What `transform_newest_files` has stored."""
     rows = files.read_folder(spark, folder, SITE_CSV, "csv")
-    batch_date = F.concat_ws("-", *DAY_KEYS).cast("date")
-    return rows.withColumn("batch_date", batch_date).select(SITE_SILVER.names)
+    return rows.withColumn("batch_date", date_from_keys()).select(SITE_SILVER.names)
 
 
 def load_newest_files(archive: DataFrame, table: Table) -> int:

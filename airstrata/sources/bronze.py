@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.functions.documents import json_at, json_object, parse_document
-from airstrata.schemas import BRONZE, DOUBLE, LONG, TEXT, schema
+from airstrata.schemas import BRONZE, DOUBLE, TEXT, schema
 from airstrata.sources import files
 
 ENVELOPE = schema(

@@ -51,9 +51,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame of that schema."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    """An empty frame of that schema. The limit tells the optimizer so, which then runs no task."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_folder(

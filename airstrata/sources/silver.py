@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import date_keys
+from airstrata.functions.clock import date_from_keys, date_keys
 from airstrata.operators.batches import Partition, partitions_of
 from airstrata.operators.rows import without_nan
 from airstrata.schemas import LONG, OBSERVATION, SILVER, TEXT, schema
@@ -86,5 +86,4 @@ def _day_folder(day: date) -> str:
 
 
 def _as_silver(stored: DataFrame) -> DataFrame:
-    batch_date = F.concat_ws("-", "year", "month", "day").cast("date")
-    return stored.withColumn("batch_date", batch_date).select(SILVER.names)
+    return stored.withColumn("batch_date", date_from_keys()).select(SILVER.names)

@@ -77,7 +77,8 @@ def _silver(pick) -> list[dict]:
                     "processed_timestamp": time + timedelta(microseconds=pick([0, 0, 1, 500])),
                 }
             )
-        frozen = {"city": "Frozen", "temperature_c": 1.0, "humidity_pct": 2.0, "pm2_5_level": 60.0}
+        zero = -0.0 if batch_id % 3 else 0.0
+        frozen = {"city": "Frozen", "temperature_c": zero, "humidity_pct": 2.0, "pm2_5_level": 60.0}
         rows.append(rows[-1] | frozen | {"record_id": len(rows) - 9, "o3_level": 64.0})
     return rows
 

@@ -74,7 +74,8 @@ def test_duplicate_groups(locations, distances):
 
 
 def test_name_variants(spark, data_dir):
-    names = ["Ñu", "N\u0303u", " ÑU\x1f", " ÑU\x1f", "Solo", "Solo", None, "", " ", "\u0301", "İl", "il"]
+    names = ["Ñu", "N\u0303u", " ÑU\x1f", " ÑU\x1f", "İl", "il"]
+    names += ["Solo", "Solo", None, "", " ", "\u0301"]
     extra = frame(spark, [(-i, name, None, None) for i, name in enumerate(names, 1)], LOCATIONS)
     locations = read_table(spark, data_dir, "locations").union(extra)
 
