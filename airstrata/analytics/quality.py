@@ -14,9 +14,10 @@ from airstrata.functions.clock import (
     local_time,
 )
 from airstrata.functions.numbers import finite
-from airstrata.operators.joins import broadcast_if_small
+from airstrata.operators.batches import batch_ids_of, calendar
 from airstrata.operators.rows import without_nan
 from airstrata.schemas import DOUBLE, LONG, OBSERVATION
+from airstrata.session import materialize
 
 NUMERIC_COLUMNS = [name for name, data_type in OBSERVATION.items() if data_type in (DOUBLE, LONG)]
 CONTENT_COLUMNS = [name for name in OBSERVATION if name != "processed_timestamp"]
@@ -51,33 +52,21 @@ def audit_runs(runs: DataFrame, zone: str = DEFAULT_ZONE, **layers: DataFrame) -
 
 def coverage_gaps(silver: DataFrame, runs: DataFrame) -> DataFrame:
     """Each stretch of consecutive runs that lack a city, from its first appearance on."""
-    newest = silver.agg(F.max("batch_id")).scalar()
-    calendar = Window.orderBy("batch_id")
-    run = F.struct("number", "batch_id")
-    neighbours = (
-        runs.where(F.col("batch_id") <= newest)
-        .select("batch_id", F.row_number().over(calendar).alias("number"))
-        .withColumns(
-            {
-                "run_before": F.lag(run).over(calendar),
-                "next_batch_id": F.lead("batch_id").over(calendar),
-                "last_run": F.max(run).over(Window.partitionBy()),
-            }
-        )
-    )
-    gap_end = F.lead("run_before").over(Window.partitionBy("city").orderBy("number"))
-    last_missed = F.coalesce("gap_end", "last_run")
+    (newest,) = silver.agg(F.max("batch_id")).first()
+    batch_ids = batch_ids_of(runs.where(F.col("batch_id") <= newest))
+    appearances = Window.partitionBy("city").orderBy("number")
+    back_at = F.lead("number").over(appearances)
+    last_missed = F.lead("previous_batch_id", 1, max(batch_ids, default=None)).over(appearances)
     return (
         silver.select("city", "batch_id")
         .distinct()
-        .join(broadcast_if_small(neighbours), "batch_id")
-        .withColumn("gap_end", gap_end)
+        .join(calendar(silver.sparkSession, batch_ids), "batch_id")
         .select(
             "city",
             F.col("next_batch_id").alias("first_batch_id"),
-            last_missed["batch_id"].alias("last_batch_id"),
-            (last_missed["number"] - F.col("number")).cast("bigint").alias("runs_missed"),
-            F.col("gap_end").isNull().alias("still_open"),
+            last_missed.alias("last_batch_id"),
+            (F.coalesce(back_at, F.lit(len(batch_ids))) - F.col("number") - 1).alias("runs_missed"),
+            back_at.isNull().alias("still_open"),
         )
         .where(F.col("runs_missed") > 0)
     )
@@ -89,32 +78,22 @@ def replayed_batches(silver: DataFrame) -> DataFrame:
     Contents are compared in full, not by hash. Each looks back to the last batch that had it.
     """
     appearances = Window.partitionBy(*CONTENT_COLUMNS).orderBy("batch_id")
-    shared = (
+    in_previous = F.when(F.col("last_seen_in") == F.col("previous_batch_id"), F.col("common"))
+    shared_rows = F.zeroifnull(F.sum(in_previous))
+    batches = materialize(
         without_nan(silver)
         .groupBy("batch_id", *CONTENT_COLUMNS)
         .count()
-        .select(
-            "batch_id",
-            F.lag("batch_id").over(appearances).alias("previous_batch_id"),
-            F.least("count", F.lag("count").over(appearances)).alias("shared"),
-        )
+        .withColumn("last_seen_in", F.lag("batch_id").over(appearances))
+        .withColumn("common", F.least("count", F.lag("count").over(appearances)))
+        .join(calendar(silver.sparkSession, batch_ids_of(silver)), "batch_id")
         .groupBy("batch_id", "previous_batch_id")
-        .agg(F.sum("shared").alias("shared_rows"))
-    )
-    calendar = Window.orderBy("batch_id")
-    batches = (
-        silver.groupBy("batch_id")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("previous_batch_id", F.lag("batch_id").over(calendar))
-        .withColumn("previous_count", F.lag("row_count").over(calendar))
+        .agg(F.sum("count").alias("row_count"), shared_rows.alias("shared_rows"))
     )
+    sizes = batches.select("batch_id", "row_count").toDF("previous_batch_id", "previous_count")
     is_replay = F.col("shared_rows") == F.greatest("row_count", "previous_count")
-    return (
-        batches.join(shared, ["batch_id", "previous_batch_id"], "left")
-        .fillna(0, "shared_rows")
-        .withColumn("is_replay", is_replay)
-        .drop("previous_count")
-    )
+    compared = batches.join(sizes, "previous_batch_id", "left")
+    return compared.select(*batches.columns, is_replay.alias("is_replay"))
 
 
 def stuck_readings(silver: DataFrame, min_hours: int = 4) -> DataFrame:

@@ -107,5 +107,5 @@ def json_object(fields: Column, **verbatim: ColumnOrName) -> Column:
     parts = [F.regexp_replace(F.to_json(fields, options), r"\}\z", "")]
     for name, text in verbatim.items():
         one_line = F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
-        parts += [F.lit(f',"{name}":'), F.ltrim(one_line, F.lit(" \t"))]
+        parts += [F.lit(f',"{name}":'), F.btrim(one_line, F.lit(" \t"))]
     return F.concat(*parts, F.lit("}"))

@@ -1,9 +1,10 @@
 """Choosing whole batches. There is one per run, so their ids are few however large they are."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A batch's rows on one date: the unit in which silver is stored and reported.
@@ -53,6 +54,21 @@ def last_snapshots(silver: DataFrame) -> DataFrame:
     return in_partitions(silver, newest_partitions(silver))
 
 
+def calendar(spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
+    """A frame of sorted batch ids with each one's `number` and its two neighbours.
+
+    It is marked for broadcast, as lists of batch ids are checked against `MAX_BATCHES`.
+    """
+    columns = {
+        "batch_id": batch_ids,
+        "number": range(len(batch_ids)),
+        "previous_batch_id": [None, *batch_ids][:-1],
+        "next_batch_id": [*batch_ids, None][1:],
+    }
+    table = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def _collect(per_batch: DataFrame) -> set[tuple]:
     rows = per_batch.take(MAX_BATCHES + 1)
     if len(rows) > MAX_BATCHES:

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import ColumnOrName
 from airstrata.operators.rows import spread
-from airstrata.session import materialize
+from airstrata.session import broadcast_threshold, materialize
 
 MAX_LISTED_KEYS = 2_000
-MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 200
 MIN_ROWS_PER_SLICE = 10_000
 
 
-def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether rows of numbers and text, measured and not estimated, are fit to broadcast."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows of numbers and text are within the session's broadcast threshold.
+
+    Spark itself would estimate their size, or learn it only after shuffling the other side.
+    """
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
     (size,) = rows.agg(F.sum(sum(texts, F.lit(16 + 8 * len(rows.columns))))).first()
-    return (size or 0) <= max_bytes
+    return (size or 0) <= broadcast_threshold(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -53,15 +55,11 @@ def _filter_by_list(rows: DataFrame, listed: DataFrame, max_keys: int, keep: boo
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """As `salted_join`, but a lookup that turns out small is broadcast and `rows` stay put."""
     lookup = materialize(lookup)
-    if is_small(lookup, max_broadcast_bytes):
+    if is_small(lookup):
         return _join(rows, lookup, keys, how, "broadcast")
     return salted_join(rows, lookup, keys, how)
 

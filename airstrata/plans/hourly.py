@@ -36,13 +36,22 @@ class HourlyRun:
     history: Table
     zone: str = DEFAULT_ZONE
 
-    def run(self, batch_ids: Collection[int] | None = None, stop_after: str = STAGES[-1]) -> None:
-        """Run the unfinished stages of some batches, or of all. A stage that fails ends the run."""
+    def run(
+        self,
+        batch_ids: Collection[int] | None = None,
+        stop_after: str = STAGES[-1],
+        redo: bool = False,
+    ) -> None:
+        """Run the unfinished stages of some batches, or of all. A stage that fails ends the run.
+
+        With `redo`, finished stages run again too, but no batch is loaded into history twice.
+        """
         steps = dict(zip(STAGES, (self._ingest, self._transform, self._load, self._report)))
         responses = self.responses if batch_ids is None else in_batches(self.responses, batch_ids)
         batches = sorted(partitions_of(stamp_run_time(run_times(responses), self.zone)))
+        every_id = set(_ids(batches))
         for stage in STAGES[: STAGES.index(stop_after) + 1]:
-            waiting = set(self.lake.progress.unfinished(stage, _ids(batches)))
+            waiting = every_id if redo else set(self.lake.progress.unfinished(stage, every_id))
             log.info("Stage %s has %d of %d batches to do", stage, len(waiting), len(batches))
             if waiting:
                 steps[stage]([batch for batch in batches if batch[1] in waiting])

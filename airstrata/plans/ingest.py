@@ -44,4 +44,5 @@ def ingest(responses: DataFrame, locations: DataFrame, lake: Lake) -> None:
     runs = materialize(run_times(responses))
     with cached(settle_calls(with_outcome(responses))) as calls:
         lake.bronze.write(to_bronze_records(complete_pairs(calls, locations), runs))
-        lake.quarantine.write("skipped_locations", skipped_locations(calls, locations, runs))
+        skipped = skipped_locations(calls, locations, runs)
+        lake.quarantine.write_batches("skipped_locations", skipped, runs)

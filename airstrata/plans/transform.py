@@ -22,7 +22,7 @@ def refined(
 ) -> Iterator[DataFrame]:
     """Set malformed records aside and give the silver rows of the rest, parsing each once."""
     with cached(flatten.inspect(records)) as inspected:
-        quarantine.write("malformed_records", flatten.malformed(inspected))
+        quarantine.write_batches("malformed_records", flatten.malformed(inspected), inspected)
         yield cleaning.to_silver(flatten.well_formed(inspected), zone).select(SILVER.names)
 
 

@@ -67,7 +67,7 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed records, and return them with their reasons."""
     quarantine = Lake.scratch(spark).quarantine
     inspected = flatten.inspect(_records(spark, data_dir), columns=())
-    quarantine.write("malformed_records", flatten.malformed(inspected))
+    quarantine.write_batches("malformed_records", flatten.malformed(inspected), inspected)
     return quarantine.read("malformed_records")
 
 

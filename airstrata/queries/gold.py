@@ -106,7 +106,7 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     job.run(stop_after="transform")
     job.run(stop_after="load")
     job.run()
-    job.run()
+    job.run(redo=True)
 
     lake = job.lake
     runs = reports.by_report_date(stamp_run_time(run_times(job.responses)))

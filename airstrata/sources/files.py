@@ -24,7 +24,8 @@ CSV_WRITE_OPTIONS = CSV_DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SS
 
 # Null is written as nothing and empty text as "". Reading keeps them apart only if the reader's
 # spelling of null is something else, here a Unicode noncharacter.
-CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": "true", "nullValue": "\ufdd0"}
+CSV_NULL = "\ufdd0"
+CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": "true", "nullValue": CSV_NULL}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -93,7 +94,10 @@ def write_arranged(
 
 
 def read_site_files(spark: SparkSession, root: str, layer: str) -> DataFrame:
-    """The files below `<root>/<site>/<layer>` as a table, with paths relative to `root`."""
+    """The files below `<root>/<site>/<layer>` as a table, with paths relative to `root`.
+
+    Spark does not list files of zero bytes.
+    """
     pattern = f"{root}/*/{layer}"
     file_system, location = _resolve(spark, root)
     depth = file_system.makeQualified(location).depth()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstrata.operators.reports import RANKING_COLUMNS, SUMMARY_MEASURES
-from airstrata.schemas import DATE, INT, OBSERVATION, TEXT, schema
+from airstrata.schemas import DATE, OBSERVATION, TEXT, schema
 from airstrata.sources import files
 
 # A summary file starts with its row numbers, under an empty header name.
@@ -49,9 +49,11 @@ class GoldStore:
         return numbered.select(*self.keys, place.alias("place"), *RANKING_COLUMNS)
 
     def read_summaries(self) -> DataFrame:
-        """Every stored summary."""
-        columns = ("row_index", "country", *SUMMARY_MEASURES)
-        return self._read("summary", columns).select(*self.keys, *columns)
+        """Every stored summary. The reader takes the empty header name for its null."""
+        columns = ("country", *SUMMARY_MEASURES)
+        rows = self._read("summary", (files.CSV_NULL, *columns))
+        index = F.col(files.CSV_NULL).cast("int").alias("row_index")
+        return rows.select(*self.keys, index, *columns)
 
     def _in_order(self, rows: DataFrame, position: str) -> DataFrame:
         return rows.repartition(*self.keys).sortWithinPartitions(*reversed(self.keys), position)
@@ -61,6 +63,6 @@ class GoldStore:
         files.write_arranged(rows, folder, ["report_date"], "csv", emptyValue=empty_text)
 
     def _read(self, report: str, columns: tuple[str, ...]) -> DataFrame:
-        types = OBSERVATION | {"row_index": INT, "report_date": DATE}
+        types = OBSERVATION | {"report_date": DATE}
         stored = schema(**{name: types.get(name, TEXT) for name in (*columns, *self.keys)})
         return files.read_folder(self.spark, f"{self.folder}/{report}", stored, "csv")

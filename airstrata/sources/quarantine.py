@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.operators.batches import in_batches
 from airstrata.schemas import INT, LONG, TEXT, TIME, schema
 from airstrata.sources import files
 from airstrata.sources.stored import StoredTable
@@ -37,19 +38,30 @@ class Quarantine:
     folder: str
 
     def write(self, report: str, rows: DataFrame) -> None:
-        """Store a report in full."""
-        if report in BATCH_REPORTS:
-            rows = rows.select(BATCH_REPORTS[report].names)
-            files.replace_partitions(rows, self._folder(report), ["batch_id"])
-            log.info("Stored the %s in %s", report.replace("_", " "), self._folder(report))
-        elif entries := self._table(report).replace(rows):
+        """Store a report on a job's whole input."""
+        if entries := self._table(report).replace(rows):
             log.warning("The report %s has %d entries", self._folder(report), entries)
 
+    def write_batches(self, report: str, rows: DataFrame, checked: DataFrame) -> None:
+        """Store a report on the batches that have rows in `checked`.
+
+        A batch reported before also gets a blank row, which reads leave out. So its old entries
+        are replaced even if it has no new ones.
+        """
+        folder = self._folder(report)
+        rows = rows.select(BATCH_REPORTS[report].names)
+        if reported := files.numbered_subfolders(self.spark, folder, "batch_id"):
+            blanks = in_batches(checked, reported).select("batch_id").distinct()
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
+        files.replace_partitions(rows, folder, ["batch_id"])
+        log.info("Stored the %s in %s", report.replace("_", " "), folder)
+
     def read(self, report: str) -> DataFrame:
         """A stored report; empty if it was never written."""
-        if report in BATCH_REPORTS:
-            return files.read_folder(self.spark, self._folder(report), BATCH_REPORTS[report])
-        return self._table(report).read()
+        if report in JOB_REPORTS:
+            return self._table(report).read()
+        rows = files.read_folder(self.spark, self._folder(report), BATCH_REPORTS[report])
+        return rows.dropna("all", subset=rows.drop("batch_id").columns)
 
     def _folder(self, report: str) -> str:
         return f"{self.folder}/{report}"

@@ -77,7 +77,8 @@ def bronze_to_silver(
         records = inbox.read(touched)
         if len(inbox.deliveries_with(touched)) > 1:
             records = _latest_copies(records)
-        lake.quarantine.write("malformed_records", flatten.malformed(records).distinct())
+        malformed = flatten.malformed(records).distinct()
+        lake.quarantine.write_batches("malformed_records", malformed, records)
 
         survivors = cleaning.to_silver(flatten.well_formed(records), zone)
         stored = {partition for partition in lake.silver.partitions() if partition[1] in touched}

@@ -61,3 +61,6 @@ def test_a_run_that_dies_in_every_stage_is_completed_by_restarts(job, monkeypatc
     reports = data_files(job.lake.gold.folder)
     job.run()
     assert data_files(job.lake.gold.folder) == reports
+    job.run(redo=True)
+    assert data_files(job.lake.gold.folder).keys().isdisjoint(reports)
+    assert_complete(job)

@@ -39,10 +39,13 @@ def test_a_hot_key_is_spread_over_the_join_partitions(spark):
     assert max(sizes) < 2 * 9000 / len(sizes)
 
 
-def test_a_large_lookup_is_not_broadcast(spark, skewed, capsys):
-    lookup = frame(spark, [(7, "x" * 500)], "key long, v string")
-    joins.lookup_join(skewed, lookup, ["key"], max_broadcast_bytes=400).explain()
-    assert "Broadcast" not in capsys.readouterr().out
+@pytest.mark.parametrize(("threshold", "fits"), [("1KB", True), ("400", False), ("-1", False)])
+def test_a_lookup_fits_only_within_the_threshold(spark, capsys, threshold, fits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lookup = frame(session, [(7, "x" * 500)], "id long, v string")
+    joins.lookup_join(session.range(9), lookup, ["id"]).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == fits
 
 
 @pytest.mark.parametrize("max_keys", [0, 10])

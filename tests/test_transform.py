@@ -35,6 +35,12 @@ def test_a_rerun_replaces_only_its_own_batch(spark, lake):
     assert_same_rows(lake.silver.read().select("batch_id", "city"), [(1, "New"), (2, "Alba")])
 
 
+def test_a_rerun_without_faults_clears_the_batchs_quarantine(spark, lake):
+    transform.transform(bronze(spark, "3").union(bronze(spark, "3", batch_id=2)), lake)
+    transform.transform(bronze(spark, envelope()), lake)
+    assert [row.batch_id for row in lake.quarantine.read("malformed_records").collect()] == [2]
+
+
 def test_nothing_is_written_if_no_row_survives(spark, lake):
     transform.transform(bronze(spark, envelope(temp=99)), lake)
     assert data_files(lake.silver.folder) == {}
