@@ -61,7 +61,8 @@ def array_elements(text: ColumnOrName) -> Column:
     """The elements of a JSON array, each as JSON text; null unless the text is one array.
 
     Splitting with `from_json` is several times faster than writing out variants, but strips the
-    quotes from strings. So it serves only arrays that hold nothing but objects.
+    quotes from strings. So it serves only arrays that hold nothing but objects. Either way a
+    fraction is kept to a double's precision, and one beyond its range becomes `"Infinity"`.
     """
     marked = F.concat(F.lit('{"items":'), text, F.lit(f',"{END_MARKER}":[]}}'))
     outline = F.from_json(marked, "map<string, array<struct<>>>", STRICT_JSON)

@@ -13,7 +13,7 @@ from airstrata.operators.rows import with_valid_document
 from airstrata.plans import transform
 from airstrata.schemas import OBSERVATION, POLLUTANTS
 from airstrata.sources.lake import Lake
-from airstrata.sources.tables import read_table
+from airstrata.sources.tables import read_silver, read_table
 
 POLLUTION_COLUMNS = ("aqi", *POLLUTANTS)
 WEATHER_COLUMNS = tuple(OBSERVATION)[: tuple(OBSERVATION).index("aqi")]
@@ -87,7 +87,7 @@ def transform_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all bronze batches in a copy of silver, and return that silver."""
     lake = Lake.scratch(spark, silver_format="parquet")
-    lake.silver.write(read_table(spark, data_dir, "silver_observations"))
+    lake.silver.write(read_silver(spark, data_dir))
     rebuilt = [batch_id for _, batch_id in transform.backfill(_records(spark, data_dir), lake)]
     return lake.silver.read().withColumn("rebuilt", F.col("batch_id").isin(rebuilt))
 

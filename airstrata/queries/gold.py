@@ -15,12 +15,12 @@ from airstrata.plans.hourly import HourlyRun
 from airstrata.session import materialize, scratch_folder
 from airstrata.sources.database import open_table
 from airstrata.sources.lake import Lake
-from airstrata.sources.tables import read_table
+from airstrata.sources.tables import read_silver, read_table
 
 
 def top_polluted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rows with the highest PM2.5 in every batch."""
-    top = reports.most_polluted(_silver(spark, data_dir), ["batch_id"])
+    top = reports.most_polluted(read_silver(spark, data_dir), ["batch_id"])
     return without_nan(top.select("batch_id", "place", "record_id", "city", "pm2_5_level"))
 
 
@@ -31,7 +31,7 @@ def ranking_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded means per country of every batch."""
-    return reports.country_means(_silver(spark, data_dir), ["batch_id"])
+    return reports.country_means(read_silver(spark, data_dir), ["batch_id"])
 
 
 def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +71,14 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = Lake.scratch(spark).gold
     runs = stamp_run_time(read_table(spark, data_dir, "ingest_runs"))
     days = reports.by_report_date(runs).select("report_date").distinct()
-    report.report(_silver(spark, data_dir), gold, [day for (day,) in days.collect()])
+    report.report(read_silver(spark, data_dir), gold, [day for (day,) in days.collect()])
     written = count_rows("report_date", ranking=gold.read_rankings(), summary=gold.read_summaries())
     return days.join(written, "report_date", "left").fillna(0)
 
 
 def refresh_gold_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the reports that a backfill makes stale, and return their summaries, old and new."""
-    lake, silver = Lake.scratch(spark), _silver(spark, data_dir)
+    lake, silver = Lake.scratch(spark), read_silver(spark, data_dir)
     report.report(silver, lake.gold)
     old_level = F.col("pm2_5_level").alias("previous_pm2_5_level")
     previous = materialize(lake.gold.read_summaries().select("report_date", "country", old_level))
@@ -137,8 +137,4 @@ def _new_hourly_run(spark: SparkSession, data_dir: str) -> HourlyRun:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.by_report_date(last_snapshots(_silver(spark, data_dir)))
-
-
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "silver_observations")
+    return reports.by_report_date(last_snapshots(read_silver(spark, data_dir)))

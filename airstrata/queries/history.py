@@ -14,7 +14,7 @@ from airstrata.session import runs_in_one_process, scratch_folder
 from airstrata.sources.database import open_table
 from airstrata.sources.lake import Lake
 from airstrata.sources.stored import Table
-from airstrata.sources.tables import read_table
+from airstrata.sources.tables import read_silver, read_table
 
 # The JDBC URL of a database in which queries may create tables of their own.
 SCRATCH_DATABASE = "spark.airstrata.scratchDatabase"
@@ -31,7 +31,7 @@ def copy_of_history(spark: SparkSession, data_dir: str, **extra_columns: DataTyp
 
 def load_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table after the newest batch of the latest date is appended."""
-    return _load_latest(_silver(spark, data_dir), copy_of_history(spark, data_dir))
+    return _load_latest(read_silver(spark, data_dir), copy_of_history(spark, data_dir))
 
 
 def jdbc_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def jdbc_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     embedded = "jdbc:derby:memory:airstrata;create=true"
     fallback = embedded if runs_in_one_process(spark) else scratch_folder(spark)
     table = _new_table(spark, spark.conf.get(SCRATCH_DATABASE, fallback))
-    return _load_latest(_silver(spark, data_dir), table)
+    return _load_latest(read_silver(spark, data_dir), table)
 
 
 def load_missing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch that history lacks, and return what became of each batch."""
-    silver, table = _silver(spark, data_dir), copy_of_history(spark, data_dir)
+    silver, table = read_silver(spark, data_dir), copy_of_history(spark, data_dir)
     before = read_table(spark, data_dir, "weather_history")
     load.load_missing_batches(silver, table)
 
@@ -71,7 +71,7 @@ def load_missing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table after silver is merged into it by city and processing time."""
     table = copy_of_history(spark, data_dir, outcome=TEXT)
-    load.upsert(_silver(spark, data_dir), table)
+    load.upsert(read_silver(spark, data_dir), table)
     return table.read()
 
 
@@ -84,7 +84,7 @@ def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, how the history table differs from silver."""
-    return reconcile(_silver(spark, data_dir), read_table(spark, data_dir, "weather_history"))
+    return reconcile(read_silver(spark, data_dir), read_table(spark, data_dir, "weather_history"))
 
 
 def _load_latest(silver: DataFrame, table: Table) -> DataFrame:
@@ -95,7 +95,3 @@ def _load_latest(silver: DataFrame, table: Table) -> DataFrame:
 
 def _new_table(spark: SparkSession, target: str, columns: StructType = SILVER) -> Table:
     return open_table(spark, target, columns, name=f"history_{uuid.uuid4().hex}")
-
-
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "silver_observations")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.analytics import quality
-from airstrata.sources.tables import read_table
+from airstrata.sources.tables import read_silver, read_table
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,27 +11,27 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_runs(
         read_table(spark, data_dir, "ingest_runs"),
         bronze=read_table(spark, data_dir, "bronze_records"),
-        silver=read_table(spark, data_dir, "silver_observations"),
+        silver=read_silver(spark, data_dir),
         history=read_table(spark, data_dir, "weather_history"),
     )
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of runs in which a city went unobserved."""
-    silver = read_table(spark, data_dir, "silver_observations")
+    silver = read_silver(spark, data_dir)
     return quality.coverage_gaps(silver, read_table(spark, data_dir, "ingest_runs"))
 
 
 def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batches merely repeat the one before."""
-    return quality.replayed_batches(read_table(spark, data_dir, "silver_observations"))
+    return quality.replayed_batches(read_silver(spark, data_dir))
 
 
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that stayed the same for hours on end."""
-    return quality.stuck_readings(read_table(spark, data_dir, "silver_observations"))
+    return quality.stuck_readings(read_silver(spark, data_dir))
 
 
 def silver_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness and range of every numeric column, day by day."""
-    return quality.numeric_profile(read_table(spark, data_dir, "silver_observations"))
+    return quality.numeric_profile(read_silver(spark, data_dir))

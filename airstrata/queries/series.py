@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.analytics import series
-from airstrata.sources.tables import read_table
+from airstrata.sources.tables import read_silver
 
 
 def rolling_pm25_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour moving mean of PM2.5."""
-    return series.rolling_pm25(read_table(spark, data_dir, "silver_observations"))
+    return series.rolling_pm25(read_silver(spark, data_dir))
 
 
 def ozone_8h_daily_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's highest 8-hour mean of ozone."""
-    return series.daily_ozone_peaks(read_table(spark, data_dir, "silver_observations"))
+    return series.daily_ozone_peaks(read_silver(spark, data_dir))
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken stretch of hours with dangerous PM2.5."""
-    return series.dangerous_episodes(read_table(spark, data_dir, "silver_observations"))
+    return series.dangerous_episodes(read_silver(spark, data_dir))
 
 
 def pm25_label_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of label changes as validity periods."""
-    return series.label_periods(read_table(spark, data_dir, "silver_observations"))
+    return series.label_periods(read_silver(spark, data_dir))
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly PM2.5 series with short gaps bridged."""
-    return series.fill_gaps(read_table(spark, data_dir, "silver_observations"))
+    return series.fill_gaps(read_silver(spark, data_dir))

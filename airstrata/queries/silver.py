@@ -11,37 +11,37 @@ from airstrata.schemas import OBSERVATION
 from airstrata.session import scratch_folder
 from airstrata.sources.lake import Lake
 from airstrata.sources.silver import FOLDER_KEYS
-from airstrata.sources.tables import read_table
+from airstrata.sources.tables import read_silver
 
 
 def export_silver_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all of silver as date-partitioned CSV, and return what is read back."""
-    store = export_csv(_silver(spark, data_dir), scratch_folder(spark))
+    store = export_csv(read_silver(spark, data_dir), scratch_folder(spark))
     return store.read_stored().select(*FOLDER_KEYS, "record_id", *OBSERVATION)
 
 
 def silver_day_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all of silver as CSV, and read its latest date from that date's folders alone."""
     store = Lake.scratch(spark).silver
-    store.write(_silver(spark, data_dir))
+    store.write(read_silver(spark, data_dir))
     partitions = store.partitions()
     return store.read_day(partitions[-1][0]) if partitions else store.read()
 
 
 def latest_silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each date's newest batch."""
-    return without_nan(last_snapshots(_silver(spark, data_dir)))
+    return without_nan(last_snapshots(read_silver(spark, data_dir)))
 
 
 def date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder keys of each row's date, and the file stamps of its processing time."""
     keys = clock.date_keys("batch_date") | clock.file_stamps("processed_timestamp")
-    return _silver(spark, data_dir).withColumns(keys).select("record_id", *keys)
+    return read_silver(spark, data_dir).withColumns(keys).select("record_id", *keys)
 
 
 def label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its temperature and four pollutants rated."""
-    labelled = reports.with_labels(_silver(spark, data_dir))
+    labelled = reports.with_labels(read_silver(spark, data_dir))
     return labelled.select("record_id", "batch_id", *reports.RANKING_COLUMNS)
 
 
@@ -71,8 +71,4 @@ def label_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _label_one(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    return reports.with_labels(_silver(spark, data_dir).select("record_id", measure), [measure])
-
-
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "silver_observations")
+    return reports.with_labels(read_silver(spark, data_dir).select("record_id", measure), [measure])

@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.analytics import distributions, sketches
-from airstrata.sources.tables import read_table
+from airstrata.sources.tables import read_silver
 
 
 def city_pm25_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's exact PM2.5 percentiles and days with dangerous air."""
-    return distributions.pm25_percentiles(read_table(spark, data_dir, "silver_observations"))
+    return distributions.pm25_percentiles(read_silver(spark, data_dir))
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures that are implausible for their own city."""
-    return distributions.temperature_outliers(read_table(spark, data_dir, "silver_observations"))
+    return distributions.temperature_outliers(read_silver(spark, data_dir))
 
 
 def clipped_pm25_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's background PM2.5, with extreme readings set aside."""
-    return distributions.clipped_baseline(read_table(spark, data_dir, "silver_observations"))
+    return distributions.clipped_baseline(read_silver(spark, data_dir))
 
 
 def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of every pollutant per country."""
-    return sketches.pollutant_quantiles(read_table(spark, data_dir, "silver_observations"))
+    return sketches.pollutant_quantiles(read_silver(spark, data_dir))
 
 
 def approx_cities_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of cities under each label, per day and so far."""
-    return sketches.cities_by_label(read_table(spark, data_dir, "silver_observations"))
+    return sketches.cities_by_label(read_silver(spark, data_dir))
 
 
 def approx_frequent_danger_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities estimated to account for most of each day's dangerous readings."""
-    return sketches.frequent_danger_cities(read_table(spark, data_dir, "silver_observations"))
+    return sketches.frequent_danger_cities(read_silver(spark, data_dir))

@@ -3,49 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.analytics import rankings, summaries
-from airstrata.sources.tables import read_table
+from airstrata.sources.tables import read_silver
 
 
 def whole_day_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country means over all of a day's batches, with subtotals."""
-    return summaries.whole_day_rollup(read_table(spark, data_dir, "silver_observations"))
+    return summaries.whole_day_rollup(read_silver(spark, data_dir))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each label per date and country."""
-    return summaries.label_distribution(read_table(spark, data_dir, "silver_observations"))
+    return summaries.label_distribution(read_silver(spark, data_dir))
 
 
 def worst_pollutant_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's overall air label per day, and the pollutant responsible."""
-    return summaries.worst_pollutant(read_table(spark, data_dir, "silver_observations"))
+    return summaries.worst_pollutant(read_silver(spark, data_dir))
 
 
 def city_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weather record per city and day."""
-    return summaries.daily_weather(read_table(spark, data_dir, "silver_observations"))
+    return summaries.daily_weather(read_silver(spark, data_dir))
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's typical cycle by hour of day."""
-    return summaries.diurnal_profile(read_table(spark, data_dir, "silver_observations"))
+    return summaries.diurnal_profile(read_silver(spark, data_dir))
 
 
 def aqi_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's index against the PM2.5 label, per country."""
-    return summaries.aqi_against_labels(read_table(spark, data_dir, "silver_observations"))
+    return summaries.aqi_against_labels(read_silver(spark, data_dir))
 
 
 def city_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cities by each day's mean PM2.5, and how far each moved."""
-    return rankings.daily_city_places(read_table(spark, data_dir, "silver_observations"))
+    return rankings.daily_city_places(read_silver(spark, data_dir))
 
 
 def country_batch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's own top five in every batch."""
-    return rankings.country_rankings(read_table(spark, data_dir, "silver_observations"))
+    return rankings.country_rankings(read_silver(spark, data_dir))
 
 
 def ranking_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each city stood in an hourly top five."""
-    return rankings.top_five_appearances(read_table(spark, data_dir, "silver_observations"))
+    return rankings.top_five_appearances(read_silver(spark, data_dir))

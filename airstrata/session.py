@@ -9,15 +9,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     # JSON allows an object to repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression makes plans slow to build.
+    # A run is dozens of short Spark jobs. These cut what each spends on recording call sites,
+    # describing its plan and compiling code again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -64,5 +64,6 @@ class StoredTable:
         part = f"{self.folder}/{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}-{kind}"
         rows.select(self.schema.names).to(self.schema).write.parquet(part)
         written = self.spark.read.schema(self.schema).parquet(part).count()
-        files.touch(self.spark, f"{part}/{COMMITTED}")
+        if written or kind == "full":
+            files.touch(self.spark, f"{part}/{COMMITTED}")
         return written

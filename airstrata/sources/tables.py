@@ -10,6 +10,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the table that most queries start from."""
+    return read_table(spark, data_dir, "silver_observations")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_delivery: int = 2**38
 ) -> DataFrame:

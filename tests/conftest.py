@@ -5,15 +5,17 @@ import pytest
 from airstrata.schemas import POLLUTANTS
 from airstrata.session import build_session
 from airstrata.sources.lake import Lake
-from airstrata.sources.tables import read_table
-from tests.samples import INF, NAN, silver
+from airstrata.sources.tables import read_silver
+from tests.samples import INF, NAN, silver, smoggy_days, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
+    # Many tiny queries finish sooner with only the JVM's quick compiler.
+    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
-    os.environ["SPARK_SUBMIT_OPTS"] = f"-Dderby.stream.error.file={derby_log}"
+    os.environ["SPARK_SUBMIT_OPTS"] = f"{quick_jvm} -Dderby.stream.error.file={derby_log}"
     settings = {
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
@@ -37,16 +39,20 @@ def lake(spark, tmp_path):
     return Lake.under(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture(scope="session")
-def odd_silver(spark, data_dir):
-    """The sample's silver rows, and a few earlier ones with missing and impossible values."""
+@pytest.fixture(scope="module", params=["built", "sample"])
+def odd_silver(request, spark, tmp_path_factory):
+    """A built or the sample history, and a few earlier rows with missing and impossible values."""
+    if request.param == "built":
+        folder = write_tables(tmp_path_factory.mktemp("built"), silver_observations=smoggy_days())
+    else:
+        folder = request.getfixturevalue("data_dir")
     values = (None, NAN, INF, -INF, -1.0, 0.0)
     measures = ("humidity_pct", "wind_speed_ms", *POLLUTANTS)
-    odd = silver(spark, *({"city": ""} | dict.fromkeys(measures, value) for value in values))
-    return read_table(spark, data_dir, "silver_observations").union(odd)
+    odd = ({"city": "", "record_id": -i} | dict.fromkeys(measures, v) for i, v in enumerate(values))
+    return read_silver(spark, folder).union(silver(spark, *odd).coalesce(1))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def odd_rows(odd_silver):
     """The same rows in pandas."""
     return odd_silver.toArrow().to_pandas()

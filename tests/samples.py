@@ -1,6 +1,8 @@
 """Builders of small input. All places, readings and payloads are made up for the tests."""
 
 import json
+import math
+import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airstrata.schemas import BRONZE, RESPONSES, SILVER, TABLES
+from airstrata.schemas import BRONZE, POLLUTANTS, RESPONSES, SILVER, TABLES
 
 DAY = date(2026, 1, 5)
 NOON = datetime(2026, 1, 5, 12)
@@ -56,6 +58,33 @@ def silver(spark: SparkSession, *changes: dict) -> DataFrame:
     return frame(spark, observations(*changes), SILVER)
 
 
+def smoggy_days(cities: int = 50, days: int = 5) -> list[dict]:
+    """Hourly silver rows in which each city has its own level, a daily cycle and slow swings."""
+    chance, rows = random.Random(0), []
+    for city in range(cities):
+        usual, warmth, swing = chance.gauss(2.7, 0.8), chance.uniform(0, 25), 0.0
+        for hour in range(days * 24):
+            time = datetime(2026, 2, 1) + hour * HOUR
+            cycle, swing = math.sin(hour * math.pi / 12), 0.9 * swing + chance.gauss(0, 0.1)
+            level = math.exp(usual + swing + cycle / 2)
+            typical = (level * 40, level, 60 - 20 * cycle, level, level * 1.5)
+            row = {
+                "batch_id": hour,
+                "batch_date": time.date(),
+                "processed_timestamp": time,
+                "city": f"City {city}",
+                "country": f"X{city % 4}",
+                "temperature_c": chance.gauss(warmth - 4 * cycle, 1),
+                "humidity_pct": chance.gauss(80 - warmth, 5),
+                "wind_speed_ms": chance.expovariate(0.3),
+                "aqi": 1 + sum(level > bound for bound in (10, 25, 50, 75)),
+                **dict(zip(POLLUTANTS, (x * chance.lognormvariate(0, 0.07) for x in typical))),
+            }
+            gaps = {name: None for name in ("aqi", *POLLUTANTS) if chance.random() < 0.03}
+            rows += [row | gaps] * chance.choices([0, 1, 2], [3, 95, 2])[0]
+    return observations(*rows)
+
+
 def envelope(changes: dict | None = None, city: object = "Alba", temp: object = 25.0) -> str:
     """A well-formed envelope, with values at dotted paths replaced or `ABSENT`."""
     record = {
