@@ -29,13 +29,9 @@ def texts():
     return [damage(whole) for _ in range(2000)] + [damage(damage(whole)) for _ in range(2000)]
 
 
-def parse(text):
-    def as_double(literal):
-        """Spark writes a number beyond the range of doubles as text."""
-        return float(literal) if math.isfinite(float(literal)) else json.dumps(float(literal))
-
+def parse(text, parse_float=float):
     try:
-        return json.loads(text, parse_float=as_double)
+        return json.loads(text, parse_float=parse_float)
     except ValueError:
         return INVALID
 
@@ -55,10 +51,15 @@ def test_both_ways_of_flattening_agree(spark, texts, monkeypatch):
 
 
 def test_arrays_split_into_equal_elements(spark, texts):
+    def as_written(literal):
+        """Spark writes a number beyond the range of doubles as text."""
+        return float(literal) if math.isfinite(float(literal)) else json.dumps(float(literal))
+
     arrays = [f"[{text}]" for text in texts]
     split = bronze(spark, *arrays).select(array_elements("envelope")).collect()
     for text, (elements,) in zip(arrays, split):
-        assert (INVALID if elements is None else list(map(parse, elements))) == parse(text)
+        parsed = INVALID if elements is None else list(map(parse, elements))
+        assert parsed == parse(text, as_written)
 
 
 def test_the_inventory_equals_a_walk_of_every_envelope(spark, texts):
