@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.analytics.neighbours import nearest_neighbours
 from airstrata.functions.clock import seconds_between
-from airstrata.operators.joins import for_every_run
+from airstrata.operators.joins import for_every_run, lookup_join
 from airstrata.operators.ordered import discrete_percentiles, value_counts
-from airstrata.operators.responses import ACCEPTED, WEATHER, accepted, classify, run_times
+from airstrata.operators.responses import (
+    ACCEPTED,
+    WEATHER,
+    accepted,
+    both_accepted,
+    classify,
+    run_times,
+    settle_calls,
+    skipped_locations,
+    with_outcome,
+)
 from airstrata.session import materialize
 
 TOO_MANY_REQUESTS = 429
@@ -51,3 +62,23 @@ def last_good_weather(responses: DataFrame, locations: DataFrame) -> DataFrame:
             seconds_between("source.run_utc", "run_utc").alias("age_seconds"),
         )
     )
+
+
+def stand_ins(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each skipped location with its nearest neighbour's responses from the same run.
+
+    The response ids are null if there is no neighbour near enough, or it was skipped as well.
+    """
+    calls = materialize(settle_calls(with_outcome(responses), keep=["response_id"]))
+    usable = calls.where(both_accepted()).select(
+        "batch_id",
+        F.col("location_id").alias("nearest_id"),
+        F.col("weather.response_id").alias("weather_response_id"),
+        F.col("pollution.response_id").alias("pollution_response_id"),
+    )
+    skipped = (
+        skipped_locations(calls, locations, run_times(responses))
+        .join(nearest_neighbours(locations), "location_id", "left")
+        .select("batch_id", "location_id", "nearest_id", "distance_km")
+    )
+    return lookup_join(skipped, usable, ["batch_id", "nearest_id"], "left")

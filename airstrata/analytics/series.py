@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import hour_number, hour_start
-from airstrata.functions.labels import DANGEROUS_PM25, O3, PM25
+from airstrata.functions.labels import DANGEROUS_PM25, HARMFUL_PM25, O3, PM25
 from airstrata.functions.numbers import finite
 
+# A daily mean counts only if three quarters of the day's hours have a value.
+MIN_HOURS_PER_DAY = 18
+
 
 def hourly_values(silver: DataFrame, measure: str = "pm2_5_level") -> DataFrame:
     """Per `city` and `hour` number, the mean `value` of a measure's finite readings."""
@@ -115,3 +118,51 @@ def fill_gaps(silver: DataFrame, max_gap_hours: int = 6) -> DataFrame:
             origin.alias("origin"),
         )
     )
+
+
+def daily_values(silver: DataFrame, measure: str) -> DataFrame:
+    """Per `city` and well-observed calendar `day`, the mean `value` of its hourly values."""
+    return (
+        hourly_values(silver, measure)
+        .groupBy("city", hour_start("hour").cast("date").alias("day"))
+        .agg(F.count("*").alias("hours"), F.avg("value").alias("value"))
+        .where(F.col("hours") >= MIN_HOURS_PER_DAY)
+    )
+
+
+def limit_exceedances(silver: DataFrame, limit: float = HARMFUL_PM25) -> DataFrame:
+    """On how many days each city's daily mean PM2.5 broke a limit, and on how many in a row."""
+    is_over = F.col("value") > limit
+    same_side = Window.partitionBy("city", is_over).orderBy("day")
+    days_over = F.when(F.col("is_over"), F.col("days")).otherwise(0)
+    return (
+        daily_values(silver.where(F.col("pm2_5_level") >= 0), "pm2_5_level")
+        .repartition("city")
+        .withColumn("streak", F.unix_date("day") - F.row_number().over(same_side))
+        .groupBy("city", is_over.alias("is_over"), "streak")
+        .agg(F.count("*").alias("days"), F.max("value").alias("highest"))
+        .groupBy("city")
+        .agg(
+            F.sum("days").alias("valid_days"),
+            F.sum(days_over).alias("days_over_limit"),
+            F.max(days_over).alias("longest_streak"),
+            F.max("highest").alias("highest_daily_pm2_5"),
+        )
+    )
+
+
+def degree_days(silver: DataFrame, base_c: float = 18.0) -> DataFrame:
+    """Each city's daily need for heating or cooling, and its running totals.
+
+    Heating is a main source of winter smog, so these are what PM2.5 is compared against.
+    """
+    needs = {"heating": base_c - F.col("value"), "cooling": F.col("value") - base_c}
+    degrees = {kind: F.greatest(need, F.lit(0.0)) for kind, need in needs.items()}
+    so_far = Window.partitionBy("city").orderBy("day")
+    return daily_values(silver, "temperature_c").select(
+        "city",
+        F.col("day").alias("report_date"),
+        F.col("value").alias("mean_temperature_c"),
+        *(need.alias(f"{kind}_degrees") for kind, need in degrees.items()),
+        *(F.sum(need).over(so_far).alias(f"{kind}_so_far") for kind, need in degrees.items()),
+    )

@@ -25,7 +25,8 @@ def observation_scores(silver: DataFrame, unusual_above: float = 3.0) -> DataFra
     Each measure is compared with its norm for the city and hour of day. The score is the
     Mahalanobis length of those deviations per measure present. So smog, which lifts all
     pollutants together, scores lower than one value that is off on its own. `suspect` names
-    the measure that adds most to the score.
+    the measure that adds most to the score. Rows with a negative level are scored, but nothing
+    is learnt from them.
     """
     scaled = (F.asinh(finite(name)) if name in POLLUTANTS else finite(name) for name in MEASURES)
     rows = silver.select(
@@ -33,15 +34,18 @@ def observation_scores(silver: DataFrame, unusual_above: float = 3.0) -> DataFra
         "city",
         "processed_timestamp",
         F.hour("processed_timestamp").alias("hour_of_day"),
+        F.coalesce(F.least(*POLLUTANTS) >= 0, F.lit(True)).alias("is_possible"),
         *(value.alias(name) for name, value in zip(MEASURES, scaled)),
     )
-    deviations = lookup_join(rows, _norms(rows), ["city", "hour_of_day"]).withColumns(
+    norms = _norms(rows.where("is_possible"))
+    deviations = lookup_join(rows, norms, ["city", "hour_of_day"], "left").withColumns(
         {name: F.col(name) - F.col(f"norm_{name}") for name in MEASURES}
     )
+    precisions = _precision_by_pattern(deviations.where("is_possible"))
     return (
-        deviations.withColumn("verdict", _score(_precision_by_pattern(deviations)))
-        .select("record_id", "city", "processed_timestamp", "verdict.*")
-        .withColumn("is_unusual", F.col("score") > unusual_above)
+        deviations.withColumn("verdict", _score(precisions))
+        .withColumn("is_unusual", (F.col("verdict.score") > unusual_above) | ~F.col("is_possible"))
+        .select("record_id", "city", "processed_timestamp", "verdict.*", "is_unusual")
     )
 
 

@@ -36,6 +36,7 @@ def city_clusters(silver: DataFrame, clusters: int = 5) -> DataFrame:
             break
 
     squares = ((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in MEASURES)
+    # There is one centre per cluster, so the broadcast is a handful of rows.
     return assigned.join(F.broadcast(centres), "cluster").select(
         "city", "cluster", F.sqrt(sum(squares)).alias("distance")
     )

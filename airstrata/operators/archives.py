@@ -90,7 +90,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     records = F.regexp_extract_all("content", F.lit(CSV_RECORD), 0)
     as_text = ", ".join(f"{name} string" for name in OBSERVATION)
-    fields = F.from_csv("record", as_text, {"escape": '"'})
+    fields = F.from_csv("record", as_text, {"escape": '"', "charToEscapeQuoteEscaping": '"'})
     return (
         files.select(*kept, F.posexplode(records).alias("line", "record"))
         .where(F.col("line") > 0)

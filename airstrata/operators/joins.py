@@ -70,7 +70,6 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: ColumnOrName | None = None,
-    min_rows_per_slice: int = MIN_ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` with few rows per key.
 
@@ -79,7 +78,7 @@ def salted_join(
     Null keys match. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     key_hash = F.xxhash64(*keys)
-    slices_by_hash = _hot_key_slices(rows, key_hash, min_rows_per_slice)
+    slices_by_hash = _hot_key_slices(rows, key_hash)
     if slices_by_hash:
         entries = ", ".join(f"{key}L, {count}" for key, count in slices_by_hash.items())
         slices = F.coalesce(F.expr(f"map({entries})")[key_hash], F.lit(1))
@@ -101,12 +100,12 @@ def _join(
     return joined.drop(*twins.values())
 
 
-def _hot_key_slices(rows: DataFrame, key_hash: Column, min_rows_per_slice: int) -> dict[int, int]:
+def _hot_key_slices(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """How many slices each hot key needs for none to fill over a quarter of a partition."""
     frequent = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS})")
     total, counted = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), frequent).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(total / partitions / 4, min_rows_per_slice)
+    slice_rows = max(total / partitions / 4, MIN_ROWS_PER_SLICE)
     return {key: math.ceil(count / slice_rows) for key, count in counted if count > slice_rows}
 
 

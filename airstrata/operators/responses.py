@@ -69,7 +69,7 @@ def settle_calls(
 def complete_pairs(calls: DataFrame, locations: DataFrame) -> DataFrame:
     """The settled calls of listed locations for which both endpoints succeeded."""
     return (
-        calls.where(_both_accepted())
+        calls.where(both_accepted())
         .join(locations, "location_id")
         .select(
             "batch_id",
@@ -94,7 +94,7 @@ def skipped_locations(calls: DataFrame, locations: DataFrame, runs: DataFrame) -
     return (
         for_every_run(locations.select("location_id", "name"), runs.select("batch_id"))
         .join(outcomes, ["batch_id", "location_id"], "left")
-        .where(~_both_accepted())
+        .where(~both_accepted())
         .select(
             "batch_id",
             "location_id",
@@ -116,6 +116,7 @@ def to_bronze_records(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _both_accepted() -> Column:
+def both_accepted() -> Column:
+    """Whether both of a row's settled calls succeeded. Never null."""
     weather, pollution = (F.col(f"{side}.outcome").eqNullSafe(ACCEPTED) for side in SIDES)
     return weather & pollution

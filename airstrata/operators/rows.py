@@ -50,6 +50,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def is_clustered(rows: DataFrame, key: str) -> bool:
+    """Whether scanned rows fill most cores, and each partition holds only a few keys.
+
+    Then they can be written to one folder per key without a shuffle, and yet in few files.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("partition"), key).distinct()
+    counts = pieces.agg(F.count("*"), F.count_distinct("partition"), F.count_distinct(key))
+    files, partitions, keys = counts.first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return partitions * 2 > cores and files <= 4 * (partitions + keys)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row.
 

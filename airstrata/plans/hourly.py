@@ -61,7 +61,8 @@ class HourlyRun:
         ingest.ingest(in_batches(self.responses, _ids(batches)), self.locations, self.lake)
 
     def _transform(self, batches: list[Partition]) -> None:
-        transform.transform(self.lake.bronze.read(_ids(batches)), self.lake, self.zone)
+        records = self.lake.bronze.read(_ids(batches))
+        transform.transform(records, self.lake, self.zone, one_batch=len(batches) == 1)
 
     def _load(self, batches: list[Partition]) -> None:
         loaded = set(batch_ids_of(in_batches(self.history.read(), _ids(batches))))

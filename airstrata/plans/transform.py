@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import DEFAULT_ZONE
 from airstrata.operators import cleaning, flatten
-from airstrata.operators.batches import Partition, partitions_of
+from airstrata.operators.batches import Partition, newest_batch, partitions_of
 from airstrata.schemas import SILVER, TEXT
 from airstrata.session import cached
 from airstrata.sources.lake import Lake
@@ -26,10 +26,17 @@ def refined(
         yield cleaning.to_silver(flatten.well_formed(inspected), zone).select(SILVER.names)
 
 
-def transform(records: DataFrame, lake: Lake, zone: str = DEFAULT_ZONE) -> None:
-    """Turn whole bronze batches into silver batches."""
+def transform(
+    records: DataFrame, lake: Lake, zone: str = DEFAULT_ZONE, one_batch: bool = False
+) -> None:
+    """Turn whole bronze batches into silver. Knowing that there is `one_batch` saves a shuffle."""
     with refined(records, lake.quarantine, zone) as rows:
-        lake.silver.write(rows)
+        lake.silver.write(rows, clustered=one_batch)
+
+
+def transform_newest(records: DataFrame, lake: Lake, zone: str = DEFAULT_ZONE) -> None:
+    """Turn the newest bronze batch into silver, never an older one. Fails if bronze is empty."""
+    transform(newest_batch(records), lake, zone, one_batch=True)
 
 
 def backfill(records: DataFrame, lake: Lake, zone: str = DEFAULT_ZONE) -> set[Partition]:
@@ -54,7 +61,7 @@ def clean_flat(flat: DataFrame, quarantine: Quarantine) -> DataFrame:
 
 def export_csv(silver: DataFrame, folder: str) -> SilverStore:
     """Publish silver as CSV for other tools, to which empty text is a missing value."""
-    text_columns = [field.name for field in SILVER if field.dataType == TEXT]
+    texts = {f.name: F.nullif(f.name, F.lit("")) for f in SILVER if f.dataType == TEXT}
     store = SilverStore(silver.sparkSession, folder, "csv")
-    store.write(silver.withColumns({name: F.nullif(name, F.lit("")) for name in text_columns}))
+    store.copy_from(silver.withColumns(texts))
     return store

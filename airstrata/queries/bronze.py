@@ -8,7 +8,6 @@ from airstrata.functions.clock import ISO_FORMAT, format_wall_time
 from airstrata.functions.documents import lookup
 from airstrata.functions.numbers import to_number
 from airstrata.operators import cleaning, flatten
-from airstrata.operators.batches import newest_batch
 from airstrata.operators.rows import with_valid_document
 from airstrata.plans import transform
 from airstrata.schemas import OBSERVATION, POLLUTANTS
@@ -80,14 +79,14 @@ def batch_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform the newest bronze batch, and return the silver CSV that was written."""
     lake = Lake.scratch(spark)
-    transform.transform(newest_batch(_records(spark, data_dir)), lake)
+    transform.transform_newest(_records(spark, data_dir), lake)
     return lake.silver.read()
 
 
 def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all bronze batches in a copy of silver, and return that silver."""
     lake = Lake.scratch(spark, silver_format="parquet")
-    lake.silver.write(read_silver(spark, data_dir))
+    lake.silver.copy_from(read_silver(spark, data_dir))
     rebuilt = [batch_id for _, batch_id in transform.backfill(_records(spark, data_dir), lake)]
     return lake.silver.read().withColumn("rebuilt", F.col("batch_id").isin(rebuilt))
 

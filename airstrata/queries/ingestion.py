@@ -74,6 +74,12 @@ def last_good_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.last_good_weather(log, read_table(spark, data_dir, "locations"))
 
 
+def neighbour_stand_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skipped locations can borrow their nearest neighbour's responses of the same run."""
+    log = read_table(spark, data_dir, "api_responses")
+    return calls.stand_ins(log, read_table(spark, data_dir, "locations"))
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = responses.accepted(read_table(spark, data_dir, "api_responses"))
     locations = read_table(spark, data_dir, "locations")

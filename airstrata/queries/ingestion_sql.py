@@ -1,5 +1,6 @@
 """The results of the queries on service responses, stated in DuckDB's SQL."""
 
+from airstrata.queries.places_sql import NEAREST_LOCATION
 from airstrata.queries.sql_parts import document
 
 _JUDGED = f"""(
@@ -83,3 +84,9 @@ SELECT asked.batch_id, asked.location_id, found.batch_id AS source_batch_id, res
 FROM (SELECT * FROM {RUNS}, locations) asked
 ASOF LEFT JOIN (SELECT * FROM usable JOIN {RUNS} USING (batch_id)) found
     ON asked.location_id = found.location_id AND asked.batch_id >= found.batch_id"""
+
+NEIGHBOUR_STAND_INS = f"""
+SELECT s.batch_id, s.location_id, nearest_id, distance_km, weather_response_id,
+    pollution_response_id
+FROM ({SKIPPED_LOCATIONS}) s LEFT JOIN ({NEAREST_LOCATION}) USING (location_id)
+LEFT JOIN {_PAIRS} p ON p.batch_id = s.batch_id AND p.location_id = nearest_id"""

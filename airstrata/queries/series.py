@@ -29,3 +29,13 @@ def pm25_label_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly PM2.5 series with short gaps bridged."""
     return series.fill_gaps(read_silver(spark, data_dir))
+
+
+def pm25_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and for how long in a row, each city's daily mean PM2.5 was harmful."""
+    return series.limit_exceedances(read_silver(spark, data_dir))
+
+
+def city_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's heating and cooling degree days, daily and so far."""
+    return series.degree_days(read_silver(spark, data_dir))

@@ -66,3 +66,30 @@ SELECT city, hour_start,
     CASE WHEN span = 0 THEN 'observed' WHEN span <= 7 THEN 'interpolated'
         ELSE 'missing' END AS origin
 FROM framed"""
+
+
+def _daily(measure: str, condition: str = "true") -> str:
+    return f"""daily AS (
+    SELECT city, hour_start::DATE AS report_date, avg(level) AS mean FROM (
+        SELECT city, date_trunc('hour', processed_timestamp) AS hour_start, avg({measure}) AS level
+        FROM silver_observations WHERE isfinite({measure}) AND {condition} GROUP BY 1, 2)
+    GROUP BY 1, 2 HAVING count(*) >= 18)"""
+
+
+PM25_LIMIT_EXCEEDANCES = f"""
+WITH RECURSIVE {_daily("pm2_5_level", "pm2_5_level >= 0")}, streaks AS (
+    SELECT city, report_date, 1::BIGINT AS days FROM daily WHERE mean > 35
+    UNION ALL
+    SELECT d.city, d.report_date, days + 1 FROM streaks s JOIN daily d
+        ON d.city = s.city AND d.report_date = s.report_date + 1 AND mean > 35)
+SELECT city, count(*) AS valid_days, count(*) FILTER (mean > 35) AS days_over_limit,
+    (SELECT coalesce(max(days), 0) FROM streaks WHERE city = daily.city) AS longest_streak,
+    max(mean) AS highest_daily_pm2_5
+FROM daily GROUP BY city"""
+
+CITY_DEGREE_DAYS = f"""
+WITH {_daily("temperature_c")}
+SELECT city, report_date, mean AS mean_temperature_c, greatest(18 - mean, 0) AS heating_degrees,
+    greatest(mean - 18, 0) AS cooling_degrees, sum(heating_degrees) OVER w AS heating_so_far,
+    sum(cooling_degrees) OVER w AS cooling_so_far
+FROM daily WINDOW w AS (PARTITION BY city ORDER BY report_date)"""

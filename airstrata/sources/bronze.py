@@ -42,7 +42,7 @@ class BronzeStore:
 
     def stream(self) -> DataFrame:
         """The records as a stream that picks up each new file."""
-        return self.spark.readStream.schema(BRONZE).json(self.folder)
+        return files.stream_folder(self.spark, self.folder, BRONZE, ["batch_id"], "json")
 
     def read_envelopes(self) -> DataFrame:
         """Every stored envelope opened up: its location, time and both payloads as JSON text."""

@@ -73,6 +73,21 @@ def read_folder(
     return rows.select(schema.names)
 
 
+def stream_folder(
+    spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], file_format: str
+) -> DataFrame:
+    """Read a folder partitioned by `keys` as a stream, which may start before the first file.
+
+    Spark fixes a stream's column order at its start but puts partition columns last in every
+    delivery, so they are declared last.
+    """
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    stored = StructType([*(f for f in schema if f.name not in keys), *(schema[k] for k in keys)])
+    options = CSV_READ_OPTIONS if file_format == "csv" else {}
+    return spark.readStream.load(folder, file_format, stored, **options).select(schema.names)
+
+
 def replace_partitions(
     rows: DataFrame, folder: str, keys: Sequence[str], file_format: str = "parquet"
 ) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import date_from_keys, date_keys
 from airstrata.operators.batches import Partition, partitions_of
-from airstrata.operators.rows import without_nan
+from airstrata.operators.rows import is_clustered, without_nan
 from airstrata.schemas import LONG, OBSERVATION, SILVER, TEXT, schema
 from airstrata.sources import files
 
@@ -27,18 +27,26 @@ class SilverStore:
     folder: str
     file_format: str = "csv"
 
-    def write(self, rows: DataFrame, emptied: Collection[Partition] = ()) -> None:
+    def write(
+        self, rows: DataFrame, emptied: Collection[Partition] = (), clustered: bool = False
+    ) -> None:
         """Store whole batches in place of their earlier versions. No rows, no files.
 
         `emptied` are stored partitions whose new version has no rows. Each gets one blank row,
-        without a `record_id`, which every read leaves out.
+        without a `record_id`, which every read leaves out. Rows that are `clustered` by batch
+        already, as those of a single batch are, need no shuffle.
         """
         rows = without_nan(rows.select(SILVER.names))
         if emptied:
             blanks = self.spark.createDataFrame(list(emptied), "batch_date date, batch_id bigint")
             rows = rows.unionByName(blanks, allowMissingColumns=True)
         keyed = rows.withColumns(date_keys("batch_date")).select(STORED.names)
-        files.replace_partitions(keyed, self.folder, list(FOLDER_KEYS), self.file_format)
+        store = files.write_arranged if clustered else files.replace_partitions
+        store(keyed, self.folder, list(FOLDER_KEYS), self.file_format)
+
+    def copy_from(self, stored: DataFrame) -> None:
+        """As `write` for the rows of another table, which mostly lie batch by batch."""
+        self.write(stored, clustered=is_clustered(stored, "batch_id"))
 
     def partitions(self, day: date | None = None) -> list[Partition]:
         """The stored partitions of one date or of all, oldest first, from the folder names."""
@@ -76,8 +84,8 @@ class SilverStore:
 
     def stream(self) -> DataFrame:
         """The rows as a stream that picks up each new file."""
-        options = files.CSV_READ_OPTIONS if self.file_format == "csv" else {}
-        rows = self.spark.readStream.load(self.folder, self.file_format, STORED, **options)
+        keys = list(FOLDER_KEYS)
+        rows = files.stream_folder(self.spark, self.folder, STORED, keys, self.file_format)
         return _as_silver(rows.where(F.col("record_id").isNotNull()))
 
 

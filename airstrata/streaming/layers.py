@@ -13,6 +13,7 @@ from airstrata.operators.rows import first_per_key
 from airstrata.plans import load, report
 from airstrata.schemas import DOUBLE, LONG, SILVER, TEXT, TIME, schema
 from airstrata.sources import files
+from airstrata.sources.bronze import BronzeStore
 from airstrata.sources.gold import GoldStore
 from airstrata.sources.lake import Lake
 from airstrata.sources.stored import Table
@@ -40,12 +41,9 @@ def pair_responses(
     every: str | None = None,
 ) -> StreamingQuery:
     """Store both bodies of a run and location as soon as both endpoints have answered well."""
-    columns = ["response_id", "batch_id", "location_id", "endpoint", "received_at", "body"]
 
     def handle(rows: DataFrame, delivery: int) -> None:
-        usable = responses.accepted(rows).select(*columns, "outcome")
-        inbox = Inbox(stream.sparkSession, f"{state_folder}/inbox", usable.schema)
-        received = inbox.read(inbox.add(usable, delivery))
+        received = _usable_so_far(rows, delivery, state_folder)
         pairs = responses.complete_pairs(responses.settle_calls(received), locations)
         files.replace_partitions(pairs, pairs_folder, ["batch_id"])
 
@@ -57,6 +55,23 @@ def read_pairs(spark: SparkSession, pairs_folder: str) -> DataFrame:
     return files.read_folder(spark, pairs_folder, PAIRS)
 
 
+def responses_to_bronze(
+    stream: DataFrame,
+    locations: DataFrame,
+    bronze: BronzeStore,
+    state_folder: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """As `pair_responses`, but storing each pair as an envelope for the next stream to pick up."""
+
+    def handle(rows: DataFrame, delivery: int) -> None:
+        received = _usable_so_far(rows, delivery, state_folder)
+        pairs = responses.complete_pairs(responses.settle_calls(received), locations)
+        bronze.write(responses.to_bronze_records(pairs, responses.run_times(received)))
+
+    return start(stream, handle, state_folder, every)
+
+
 def bronze_to_silver(
     stream: DataFrame,
     lake: Lake,
@@ -118,6 +133,13 @@ def silver_to_history(
     return start(stream, lambda rows, _: load.load_missing_rows(rows, table), state_folder, every)
 
 
+def _usable_so_far(rows: DataFrame, delivery: int, state_folder: str) -> DataFrame:
+    """File a delivery's accepted responses, and return all that their batches have so far."""
+    usable = responses.accepted(rows).drop("elapsed_ms", "status", "error")
+    inbox = Inbox(rows.sparkSession, f"{state_folder}/inbox", usable.schema)
+    return inbox.read(inbox.add(usable, delivery))
+
+
 def _latest_copies(received: DataFrame) -> DataFrame:
     """A batch that is rewritten upstream arrives again; each record counts as last delivered."""
     return first_per_key(received, ["batch_id", "record_id"], F.desc(DELIVERY.name))

@@ -12,7 +12,7 @@ from airstrata.schemas import LOCATION_CONFIGS, LOCATIONS
 from airstrata.sources.service import Service, http_get
 from airstrata.sources.tables import read_table
 from tests.compare import assert_same_rows
-from tests.samples import NOON_UTC, both, data_files, frame, responses
+from tests.samples import INF, NAN, NOON_UTC, both, data_files, frame, responses
 
 # Made up for the tests: no service has this address or accepts this key.
 URL, KEY = "https://weather.invalid/data", "made up/key"
@@ -125,3 +125,10 @@ def test_only_complete_pairs_reach_bronze_and_the_rest_is_reported(spark, lake,
 def test_a_batch_without_envelopes_writes_nothing(spark, lake, locations):
     ingest.ingest(responses(spark, {"status": None}), locations, lake)
     assert lake.bronze.batch_ids() == []
+
+
+def test_coordinates_that_are_not_finite_come_back_from_bronze(spark, lake):
+    locations = frame(spark, [(1, "Alba", NAN, -INF)], LOCATIONS)
+    ingest.ingest(responses(spark, *both()), locations, lake)
+    stored = lake.bronze.read_envelopes().first()
+    assert (str(stored.lat), stored.lon) == ("nan", -INF)

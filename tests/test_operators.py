@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 
 from airstrata.operators import joins, ordered
 from airstrata.operators.components import connected_components
+from airstrata.operators.rows import is_clustered
 from tests.compare import assert_same_rows, lowest_linked
 from tests.samples import frame
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SLICE", 10)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have key 7 and a third have none."""
@@ -23,7 +29,7 @@ def test_salted_and_broadcast_joins_equal_a_plain_join(spark, skewed, how):
     lookup = frame(spark, entries, "key int, v string")
     other = lookup.withColumnRenamed("key", "other")
     expected = skewed.join(other, F.expr("key <=> other"), how).drop("other")
-    salted = joins.salted_join(skewed, lookup, ["key"], how, min_rows_per_slice=10)
+    salted = joins.salted_join(skewed, lookup, ["key"], how)
     assert_same_rows(salted, expected)
     assert_same_rows(joins.lookup_join(skewed, lookup, ["key"], how), expected)
 
@@ -33,7 +39,7 @@ def test_a_hot_key_is_spread_over_the_join_partitions(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(9000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     lookup = session.range(9000).toDF("key")
-    joined = joins.salted_join(rows, lookup, ["key"], min_rows_per_slice=10)
+    joined = joins.salted_join(rows, lookup, ["key"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9000
     assert max(sizes) < 2 * 9000 / len(sizes)
@@ -55,6 +61,12 @@ def test_listed_and_unlisted_rows_make_up_the_whole(spark, max_keys):
     assert_same_rows(joins.drop_listed(rows, listed, max_keys), [(0,), (2,), (3,), (5,)])
 
 
+def test_rows_are_clustered_only_if_their_keys_lie_together(spark):
+    rows = spark.range(20_000, numPartitions=spark.sparkContext.defaultParallelism * 8)
+    assert is_clustered(rows.selectExpr("id div 200 AS key"), "key")
+    assert not is_clustered(rows.selectExpr("id % 100 AS key"), "key")
+
+
 def test_quantiles_equal_numpy(spark):
     random = np.random.default_rng(1)
     groups = {

@@ -17,7 +17,16 @@ from airstrata.streaming import layers
 from airstrata.streaming.deliveries import KeyedTable
 from airstrata.streaming.monitors import DangerAlerts, LatestConditions, MovingMeans
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import arrow_table, data_files, envelope, frame, observations, records
+from tests.samples import (
+    DAY,
+    arrow_table,
+    bronze,
+    data_files,
+    envelope,
+    frame,
+    observations,
+    records,
+)
 
 
 class Feed:
@@ -143,6 +152,23 @@ def test_a_late_batch_splits_an_open_alert(spark, silver_feed):
     assert_same_rows(alerts.read(), [("Alba", 2, 4, 2, 60.0), ("Alba", 5, None, 1, 70.0)])
 
 
+def test_running_streams_pick_up_batches_written_after_their_start(spark, lake, tmp_path):
+    conditions, every = LatestConditions(spark, str(tmp_path / "conditions")), "200 milliseconds"
+    queries = [
+        layers.bronze_to_silver(lake.bronze.stream(), lake, str(tmp_path / "state"), every),
+        conditions.follow(lake.silver.stream(), every),
+    ]
+    try:
+        for batch_id in (1, 2):
+            lake.bronze.write(bronze(spark, envelope(), batch_id=batch_id))
+            for query in queries:
+                query.processAllAvailable()
+            assert_same_rows(conditions.read().select("batch_date", "batch_id"), [(DAY, batch_id)])
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_a_keyed_table_is_compacted_without_loss(spark, tmp_path):
     columns = schema(key=LONG, value=LONG)
     table = KeyedTable(spark, str(tmp_path), columns, ["key"], max_parts=3)
