@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airstrata.schemas import BRONZE, POLLUTANTS, RESPONSES, SILVER, TABLES
+from airstrata.sources.tables import stream_table
 
 DAY = date(2026, 1, 5)
 NOON = datetime(2026, 1, 5, 12)
@@ -160,3 +161,18 @@ def data_files(folder: str) -> dict[str, str]:
     """The text of each data file below a folder, by its relative path."""
     files = sorted(Path(folder).rglob("part-*"))
     return {str(path.relative_to(folder)): path.read_bytes().decode() for path in files}
+
+
+class Feed:
+    """Delivers rows of one table in pieces, starting the stream anew for each."""
+
+    def __init__(self, spark, folder, table):
+        self.table, self.state = table, str(folder / "state")
+        self.files = folder / f"{table}.parquet"
+        self.files.mkdir()
+        self.stream = stream_table(spark, str(folder), table)
+
+    def deliver(self, rows, start):
+        rows = arrow_table(rows, TABLES[self.table]) if isinstance(rows, list) else rows
+        pq.write_table(rows, self.files / f"{len(list(self.files.iterdir()))}.parquet")
+        start().awaitTermination()

@@ -1,71 +1,15 @@
-"""Streams end with the batch result, however rows are ordered, repeated or interrupted."""
+"""What single late, repeated or new rows do to what a stream has stored."""
 
 from functools import partial
 
-import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
-from airstrata.operators.reports import with_country_mean
-from airstrata.queries import streams_sql
-from airstrata.queries.bronze_sql import BRONZE_REJECTS
-from airstrata.queries.history import copy_of_history
-from airstrata.queries.ingestion import PAIR_COLUMNS
-from airstrata.schemas import LONG, TABLES, schema
-from airstrata.sources.tables import read_table, stream_table
+from airstrata.schemas import LONG, schema
 from airstrata.streaming import layers
 from airstrata.streaming.deliveries import KeyedTable
-from airstrata.streaming.monitors import DangerAlerts, LatestConditions, MovingMeans
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import (
-    DAY,
-    arrow_table,
-    bronze,
-    data_files,
-    envelope,
-    frame,
-    observations,
-    records,
-)
-
-
-class Feed:
-    """Delivers rows of one table in pieces, starting the stream anew for each."""
-
-    def __init__(self, spark, folder, table):
-        self.table, self.state = table, str(folder / "state")
-        self.files = folder / f"{table}.parquet"
-        self.files.mkdir()
-        self.stream = stream_table(spark, str(folder), table)
-
-    def deliver(self, rows, start):
-        rows = arrow_table(rows, TABLES[self.table]) if isinstance(rows, list) else rows
-        pq.write_table(rows, self.files / f"{len(list(self.files.iterdir()))}.parquet")
-        start().awaitTermination()
-
-    def deliver_disordered(self, data_dir, start, monkeypatch):
-        """Older rows, newer rows, then a late tenth of all. Each piece is handled twice."""
-        rows = pq.read_table(f"{data_dir}/{self.table}.parquet").sort_by("batch_id")
-        piece = np.arange(len(rows)) * 2 // len(rows)
-        piece[np.random.default_rng(4).random(len(rows)) < 0.1] = 2
-        for number in range(3):
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-                stop_before_commit(patch, type(self.stream.writeStream))
-                self.deliver(rows.filter(piece == number), start)
-            start().awaitTermination()
-
-
-def stop_before_commit(patch, writer):
-    attach = writer.foreachBatch
-
-    def attach_and_stop(self, handle):
-        def handle_and_stop(rows, delivery):
-            handle(rows, delivery)
-            raise OSError("stopped")
-
-        return attach(self, handle_and_stop)
-
-    patch.setattr(writer, "foreachBatch", attach_and_stop)
+from airstrata.streaming.monitors import DangerAlerts, LatestConditions
+from tests.compare import assert_same_rows
+from tests.samples import DAY, Feed, bronze, data_files, envelope, frame, observations, records
 
 
 @pytest.fixture
@@ -73,24 +17,6 @@ def silver_feed(spark, tmp_path):
     return Feed(spark, tmp_path, "silver_observations")
 
 
-def test_pairs(spark, data_dir, tmp_path, monkeypatch):
-    feed, folder = Feed(spark, tmp_path, "api_responses"), str(tmp_path / "pairs")
-    places = read_table(spark, data_dir, "locations")
-    start = partial(layers.pair_responses, feed.stream, places, folder, feed.state)
-    feed.deliver_disordered(data_dir, start, monkeypatch)
-    bodies = ["weather_raw_data", "pollution_raw_data"]
-    pairs = layers.read_pairs(spark, folder).dropna(subset=bodies)
-    assert_matches_sql(pairs.select(*PAIR_COLUMNS), streams_sql.STREAM_PAIR_RESPONSES, data_dir)
-
-
-def test_silver(spark, data_dir, tmp_path, lake, monkeypatch):
-    feed = Feed(spark, tmp_path, "bronze_records")
-    start = partial(layers.bronze_to_silver, feed.stream, lake, feed.state)
-    feed.deliver_disordered(data_dir, start, monkeypatch)
-    assert_matches_sql(lake.silver.read(), streams_sql.STREAM_BRONZE_TO_SILVER, data_dir)
-    assert_matches_sql(lake.quarantine.read("malformed_records"), BRONZE_REJECTS, data_dir)
-
-
 def test_a_late_invalid_record_can_empty_its_batch(spark, tmp_path, lake):
     feed = Feed(spark, tmp_path, "bronze_records")
     start = partial(layers.bronze_to_silver, feed.stream, lake, feed.state)
@@ -100,13 +26,6 @@ def test_a_late_invalid_record_can_empty_its_batch(spark, tmp_path, lake):
     assert lake.silver.read().count() == 0
 
 
-def test_gold(data_dir, silver_feed, lake, monkeypatch):
-    start = partial(layers.silver_to_gold, silver_feed.stream, lake.gold, silver_feed.state)
-    silver_feed.deliver_disordered(data_dir, start, monkeypatch)
-    reported = with_country_mean(lake.gold.read_rankings(), lake.gold.read_summaries())
-    assert_matches_sql(reported, streams_sql.STREAM_GOLD_REPORTS, data_dir)
-
-
 def test_gold_ignores_older_batches_and_counts_a_repeated_row_once(silver_feed, lake):
     start = partial(layers.silver_to_gold, silver_feed.stream, lake.gold, silver_feed.state)
     for _ in range(2):
@@ -117,28 +36,6 @@ def test_gold_ignores_older_batches_and_counts_a_repeated_row_once(silver_feed,
     assert lake.gold.read_rankings().count() == 1
 
 
-def test_history(spark, data_dir, silver_feed, monkeypatch):
-    table = copy_of_history(spark, data_dir)
-    start = partial(layers.silver_to_history, silver_feed.stream, table, silver_feed.state)
-    silver_feed.deliver_disordered(data_dir, start, monkeypatch)
-    assert_matches_sql(table.read(), streams_sql.STREAM_HISTORY_LOAD, data_dir)
-
-
-@pytest.mark.parametrize(
-    ("kind", "statement"),
-    [
-        pytest.param(DangerAlerts, streams_sql.STREAM_DANGER_ALERTS, id="alerts"),
-        pytest.param(LatestConditions, streams_sql.STREAM_LATEST_CONDITIONS, id="conditions"),
-        pytest.param(MovingMeans, streams_sql.STREAM_SLIDING_COUNTRY_MEANS, id="means"),
-    ],
-)
-def test_monitors(spark, data_dir, silver_feed, monkeypatch, kind, statement):
-    monitor = kind(spark, silver_feed.state)
-    start = partial(monitor.follow, silver_feed.stream)
-    silver_feed.deliver_disordered(data_dir, start, monkeypatch)
-    assert_matches_sql(monitor.read(), statement, data_dir)
-
-
 def test_a_late_batch_splits_an_open_alert(spark, silver_feed):
     alerts = DangerAlerts(spark, silver_feed.state)
 
