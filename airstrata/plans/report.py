@@ -27,6 +27,7 @@ def publish_rankings(rows: DataFrame, gold: GoldStore) -> None:
 def publish_summaries(rows: DataFrame, gold: GoldStore) -> None:
     """Summarise the rows of each `report_date`, store the summaries and log a preview of each."""
     summaries = reports.summary(rows, gold.keys)
+    gold.clear_summaries(reports.dates_without_countries(rows))
     gold.write_summaries(summaries)
     _log_table("Summary preview", reports.preview(summaries).orderBy(*gold.keys, "row_index"))
 

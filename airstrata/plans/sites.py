@@ -1,8 +1,10 @@
 """Jobs over the file archives of many sites at once.
 
-Sites are many and small, so outputs name the site in a column and not in a folder of its own.
+Sites are many and small, so by default outputs name the site in a column and not in a folder.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,16 @@ ARCHIVED_RECORD = schema(**SOURCE, json_kind=TEXT, envelope=TEXT)
 
 
 def transform_newest_files(
-    archive: DataFrame, folder: str, quarantine: Quarantine, zone: str = DEFAULT_ZONE
+    archive: DataFrame,
+    folder: str,
+    quarantine: Quarantine,
+    zone: str = DEFAULT_ZONE,
+    folder_per_site: bool = False,
 ) -> None:
     """Add each site's newest bronze file to the silver CSV in `folder`, unless it is there.
 
-    An unreadable file fails its own site, and no older file takes its place. The rows of one
-    bronze file go into one CSV file, so a write that is cut short leaves no batch half stored.
+    An unreadable file fails its own site, and no older file takes its place.
+    With `folder_per_site`, each site has its own date folders below `site=<name>`.
     """
     newest = archives.newest_files(archives.bronze_files(archive), ["site"])
     with (
@@ -46,9 +52,18 @@ def transform_newest_files(
         days = cleaning.stamp_run_time(arrays, zone).select("batch_date")
         stored = keep_listed(read_site_silver(archive.sparkSession, folder), days)
         fresh = rows.join(stored.select(batch).distinct(), batch, "left_anti")
-        keyed = fresh.withColumns(date_keys("batch_date")).select(SITE_CSV.names)
-        writer = keyed.repartition("path").write.options(**files.CSV_WRITE_OPTIONS)
-        writer.partitionBy(*DAY_KEYS).csv(folder, mode="append")
+        _add_site_silver(fresh, folder, ["site"] if folder_per_site else [])
+
+
+def _add_site_silver(rows: DataFrame, folder: str, outer_keys: list[str]) -> None:
+    """Write below each date into a subfolder that no other run has, so that nothing is replaced.
+
+    The rows of one bronze file go into one CSV file, so a write that is cut short leaves no batch
+    half stored.
+    """
+    keyed = rows.withColumns(date_keys("batch_date")).select(SITE_CSV.names)
+    keyed = keyed.repartition("path").withColumn("run", F.lit(str(uuid.uuid4())))
+    files.write_arranged(keyed, folder, [*outer_keys, *DAY_KEYS, "run"], "csv")
 
 
 def read_site_silver(spark: SparkSession, folder: str) -> DataFrame:

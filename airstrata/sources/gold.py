@@ -41,6 +41,17 @@ class GoldStore:
         rows = self._in_order(summaries, "row_index")
         self._write("summary", rows.select(index, "country", *SUMMARY_MEASURES, *self.keys), "")
 
+    def clear_summaries(self, dates: DataFrame) -> None:
+        """Replace earlier summaries of these dates by a header alone.
+
+        Writing no rows would leave them in place, so the header is written as a line of text.
+        """
+        folder = f"{self.folder}/summary"
+        if files.exists(self.spark, folder):
+            header = ",".join([INDEX_HEADER, "country", *SUMMARY_MEASURES, *self.keys[:-1]])
+            lines = dates.select("report_date", F.lit(header).alias("line"))
+            files.write_arranged(lines, folder, ["report_date"], "text")
+
     def read_rankings(self) -> DataFrame:
         """Every stored ranking. A file is read by one task from top to bottom."""
         rows = self._read("ranking", RANKING_COLUMNS)

@@ -63,6 +63,14 @@ def test_a_rerun_replaces_only_its_own_date(spark, rows, lake):
     assert [row.city for row in ranked] == [*"BACDE", "Late"]
 
 
+def test_a_newer_batch_without_countries_leaves_a_summary_of_only_its_header(spark, rows, lake):
+    report.report(rows, lake.gold)
+    header = lines_of(lake.gold, "summary")[0]
+    report.report(rows.union(silver(spark, {"batch_id": 2, "country": None})), lake.gold)
+    assert lines_of(lake.gold, "summary") == [header]
+    assert lake.gold.read_summaries().isEmpty()
+
+
 def test_a_date_without_rows_gets_no_report(rows, lake):
     report.report(rows, lake.gold, [NEXT_DAY])
     assert data_files(lake.gold.folder) == {}
