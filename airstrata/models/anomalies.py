@@ -9,6 +9,7 @@ from airstrata.functions.numbers import finite
 from airstrata.models.linear import DECIMALS, present_in, product_sums
 from airstrata.operators.joins import lookup_join
 from airstrata.schemas import POLLUTANTS
+from airstrata.session import materialize
 
 # The measures scored, each with the noise it is assumed to have at least, which also keeps their
 # covariance invertible. Pollutants are scored on a logarithmic scale, so theirs is a ratio.
@@ -38,8 +39,10 @@ def observation_scores(silver: DataFrame, unusual_above: float = 3.0) -> DataFra
         *(value.alias(name) for name, value in zip(MEASURES, scaled)),
     )
     norms = _norms(rows.where("is_possible"))
-    deviations = lookup_join(rows, norms, ["city", "hour_of_day"], "left").withColumns(
-        {name: F.col(name) - F.col(f"norm_{name}") for name in MEASURES}
+    deviations = materialize(
+        lookup_join(rows, norms, ["city", "hour_of_day"], "left")
+        .withColumns({name: F.col(name) - F.col(f"norm_{name}") for name in MEASURES})
+        .select(rows.columns)
     )
     precisions = _precision_by_pattern(deviations.where("is_possible"))
     return (

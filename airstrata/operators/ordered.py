@@ -32,14 +32,17 @@ def with_weight_before(
     """
     value = F.col("value")
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * BUCKETS_PER_E_FOLD)
+
+    # Both sides of the join below read the same columns of this one shuffle, so Spark reuses it.
     rows = counts.withColumn("bucket", F.struct(*keys, bucket.alias("number")))
+    rows = rows.select("bucket", "value", "weight").repartition("bucket")
 
-    group = Window.partitionBy(*(f"bucket.{key}" for key in keys)).orderBy("bucket.number")
+    group = Window.partitionBy(*(f"bucket.{key}" for key in keys)).orderBy("least")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, start = F.col("size"), F.col("start")
     buckets = (
         rows.groupBy("bucket")
-        .agg(F.sum("weight").alias("size"))
+        .agg(F.sum("weight").alias("size"), F.min(value).alias("least"))
         .withColumns(
             {"start": F.sum(size).over(group) - size, "total": F.sum(size).over(whole_group)}
         )
@@ -49,8 +52,9 @@ def with_weight_before(
 
     inside = Window.partitionBy("bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     before = start + F.sum("weight").over(inside) - F.col("weight")
-    joined = rows.join(buckets.hint("merge"), "bucket")
-    return joined.select(*counts.columns, "total", before.alias("before"))
+    return rows.join(buckets.hint("merge"), "bucket").select(
+        *(f"bucket.{key}" for key in keys), "value", "weight", "total", before.alias("before")
+    )
 
 
 def values_at(counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:

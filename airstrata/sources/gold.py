@@ -28,7 +28,11 @@ class GoldStore:
     @property
     def keys(self) -> list[str]:
         """The columns that tell reports apart."""
-        return ["site", "report_date"] if self.by_site else ["report_date"]
+        return [*self._site, "report_date"]
+
+    @property
+    def _site(self) -> list[str]:
+        return ["site"] if self.by_site else []
 
     def write_rankings(self, rankings: DataFrame) -> None:
         """Replace the rankings of the dates given. A row's place is its position in the file."""
@@ -39,7 +43,8 @@ class GoldStore:
         """Replace the summaries of the dates given."""
         index = F.col("row_index").alias(INDEX_HEADER)
         rows = self._in_order(summaries, "row_index")
-        self._write("summary", rows.select(index, "country", *SUMMARY_MEASURES, *self.keys), "")
+        columns = (index, "country", *SUMMARY_MEASURES, *self.keys)
+        self._write("summary", rows.select(*columns), empty_text="")
 
     def clear_summaries(self, dates: DataFrame) -> None:
         """Replace earlier summaries of these dates by a header alone.
@@ -48,7 +53,7 @@ class GoldStore:
         """
         folder = f"{self.folder}/summary"
         if files.exists(self.spark, folder):
-            header = ",".join([INDEX_HEADER, "country", *SUMMARY_MEASURES, *self.keys[:-1]])
+            header = ",".join([INDEX_HEADER, "country", *SUMMARY_MEASURES, *self._site])
             lines = dates.select("report_date", F.lit(header).alias("line"))
             files.write_arranged(lines, folder, ["report_date"], "text")
 
@@ -67,7 +72,8 @@ class GoldStore:
         return rows.select(*self.keys, index, *columns)
 
     def _in_order(self, rows: DataFrame, position: str) -> DataFrame:
-        return rows.repartition(*self.keys).sortWithinPartitions(*reversed(self.keys), position)
+        whole_reports = rows.repartition(*self.keys)
+        return whole_reports.sortWithinPartitions("report_date", *self._site, position)
 
     def _write(self, report: str, rows: DataFrame, empty_text: str = '""') -> None:
         folder = f"{self.folder}/{report}"
