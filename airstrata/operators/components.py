@@ -1,41 +1,42 @@
 """Connected components of a graph given by its edges.
 
-The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020), which needs a logarithmic number of steps even on long chains.
-Once few enough edges are left, one task finishes them.
+The graph shrinks by randomised contraction until no edge is left (Bögeholz, Brand and Todor,
+"In-database connected component analysis", ICDE 2020), which needs a logarithmic number of steps
+even on long chains. Each random order serves two steps, because two steps finish any star.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.joins import salted_join
+from airstrata.operators.joins import split_join
 from airstrata.session import materialize
 
-MAX_EDGES_IN_ONE_TASK = 500_000
-
 
-def connected_components(
-    edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` that edges `a`, `b` link to another with its `component`'s lowest id."""
+    labels = component_labels(edges)
+    return relabel(labels, "component", materialize(labels.groupBy("component").agg(F.min("node"))))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """As `connected_components`, but the label is any one node of the component."""
     edges = materialize(_simplify(edges))
     contractions = []
-    while edges.count() > max_edges_in_one_task:
-        parents = materialize(_choose_parents(edges, seed=len(contractions)))
+    while not edges.isEmpty():
+        parents = materialize(_choose_parents(edges, seed=len(contractions) // 2))
         contractions.append(parents)
-        edges = materialize(_simplify(_relabel(_relabel(edges, "a", parents), "b", parents)))
+        edges = materialize(_simplify(relabel(relabel(edges, "a", parents), "b", parents)))
 
-    labels = _finish(edges)
-    if not contractions:
-        return labels
+    labels = contractions.pop() if contractions else edges
     for parents in reversed(contractions):
-        labels = materialize(_relabel(parents, "parent", labels).toDF("node", "component"))
-    lowest = labels.groupBy("component").agg(F.min("node"))
-    return _relabel(labels, "component", lowest)
+        labels = materialize(relabel(parents, "parent", labels))
+    return labels.toDF("node", "component")
+
+
+def relabel(rows: DataFrame, name: str, mapping: DataFrame) -> DataFrame:
+    """Replace the ids in one column by a stored mapping of two columns; unmapped ids stay."""
+    joined = split_join(rows, mapping.toDF(name, "new_id"), [name], "left")
+    return joined.withColumn(name, F.coalesce("new_id", name)).select(rows.columns)
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -48,27 +49,3 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
     parent = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
     return choices.groupBy("node").agg(parent.alias("parent"))
-
-
-def _relabel(rows: DataFrame, name: str, mapping: DataFrame) -> DataFrame:
-    """Replace the ids in one column by a mapping of two columns; unmapped ids stay."""
-    joined = salted_join(rows, mapping.toDF(name, "new_id"), [name], "left")
-    return joined.withColumn(name, F.coalesce("new_id", name)).drop("new_id")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not ends:
-            return
-        nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-        roots = np.arange(len(nodes))
-        a, b = indices.reshape(2, -1)
-        while (a != b).any():
-            np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            a, b = roots[a], roots[b]
-        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

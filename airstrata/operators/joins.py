@@ -11,7 +11,6 @@ from airstrata.operators.rows import spread
 from airstrata.session import broadcast_threshold, materialize
 
 MAX_LISTED_KEYS = 2_000
-MAX_HOT_KEYS = 200
 MIN_ROWS_PER_SLICE = 10_000
 
 
@@ -73,22 +72,39 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` with few rows per key.
 
-    One pass over the keys finds the hot ones. Their rows are dealt into slices by a hash of
+    Counting the keys finds all the hot ones. Their rows are dealt into slices by a hash of
     `spread_by` (all columns by default), and only their lookup rows are repeated per slice.
     Null keys match. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     key_hash = F.xxhash64(*keys)
-    slices_by_hash = _hot_key_slices(rows, key_hash)
-    if slices_by_hash:
-        entries = ", ".join(f"{key}L, {count}" for key, count in slices_by_hash.items())
-        slices = F.coalesce(F.expr(f"map({entries})")[key_hash], F.lit(1))
-        row_hash = F.xxhash64(*(rows.columns if spread_by is None else [spread_by]))
-        same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-        rows = rows.withColumn("_slice", (F.pmod(row_hash, slices) + 1).cast("int"))
-        lookup = lookup.withColumns(same_types)
-        lookup = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(1), slices)))
-        keys = [*keys, "_slice"]
-    return _join(rows, lookup, keys, how, "merge").drop("_slice")
+    hot = hot_key_slices(rows, key_hash)
+    if not hot:
+        return _join(rows, lookup, keys, how, "merge")
+
+    entries = ", ".join(f"({key}L, {count})" for key, count in hot.items())
+    listed = F.broadcast(rows.sparkSession.sql(f"VALUES {entries} AS hot(_hash, _slices)"))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        side = side.join(listed, key_hash == F.col("_hash"), "left")
+        return side.withColumn("_slice", number).drop("_hash", "_slices")
+
+    row_hash = F.xxhash64(*(rows.columns if spread_by is None else [spread_by]))
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    rows = sliced(rows, (F.pmod(row_hash, slices) + 1).cast("int"))
+    lookup = sliced(lookup.withColumns(same_types), F.explode(F.sequence(F.lit(1), slices)))
+    return _join(rows, lookup, [*keys, "_slice"], how, "merge").drop("_slice")
+
+
+def split_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As `salted_join` without its extra pass: adaptive execution splits what turns out hot.
+
+    It can do so only if both sides are shuffled for this join, so neither may come straight from an
+    aggregate or a window on the same keys. Null keys do not match.
+    """
+    return rows.join(lookup.hint("merge"), list(keys), how)
 
 
 def _join(
@@ -100,13 +116,18 @@ def _join(
     return joined.drop(*twins.values())
 
 
-def _hot_key_slices(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """How many slices each hot key needs for none to fill over a quarter of a partition."""
-    frequent = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS})")
-    total, counted = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), frequent).first()
+def hot_key_slices(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """How many slices each hot key needs for none to fill over a quarter of a partition.
+
+    So there can be at most four such keys for each shuffle partition.
+    """
+    total = rows.count()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(total / partitions / 4, MIN_ROWS_PER_SLICE)
-    return {key: math.ceil(count / slice_rows) for key, count in counted if count > slice_rows}
+    if total <= slice_rows:
+        return {}
+    hot = rows.groupBy(key_hash).count().where(F.col("count") > slice_rows)
+    return {key: math.ceil(count / slice_rows) for key, count in hot.collect()}
 
 
 def for_every_run(rows: DataFrame, runs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.functions import ColumnOrName
 from airstrata.functions.documents import is_valid, parse_document
 from airstrata.functions.numbers import nan_to_null
+from airstrata.session import materialize
 
 
 def top_per_key(
@@ -27,6 +28,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
+def numbered(rows: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
+    """Add each row's number, gapless from 0, in an order that should have few ties.
+
+    Ranges of the order are sorted by many tasks and stored. Only their sizes, one row for each
+    partition, meet in one place.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(local))
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("size") - F.col("first")
+    shifted = ranged.join(F.broadcast(sizes.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """NaN as null in every double column."""
     doubles = [name for name, data_type in rows.dtypes if data_type == "double"]

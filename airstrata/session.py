@@ -68,6 +68,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """As `materialize`, and free the disk that its shuffles took at once.
+
+    Spark otherwise keeps shuffle files until a garbage collection happens to notice them, so the
+    steps of a long job would add up.
+    """
+    own_plan = rows.select("*")
+    stored = materialize(own_plan)
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while a job feeds them to several sinks. Lost blocks are recomputed."""
