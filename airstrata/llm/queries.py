@@ -1,15 +1,22 @@
 """The corpus operators bound to a folder of tables, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.llm.byte_pairs import BytePairCodec
+from airstrata.llm.jaccard import JaccardJoin
 from airstrata.llm.packing import Limits, pack, segments_of
+from airstrata.llm.quality_network import QualityNetwork
+from airstrata.llm.quality_rules import COUNTS, NgramRegression, apply_rules
 from airstrata.llm.sharding import assign_shards, write_shards
 from airstrata.llm.tokenizing import ID, tokenizer_file
+from airstrata.llm.toxicity import ToxicityMachine
 from airstrata.operators.rows import spread
 from airstrata.session import scratch_folder
 
+# A score from here on counts as label 1.
+DECISION_THRESHOLD = 0.3
+
 SHARDS = 16
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -22,6 +29,11 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at 85 percent of four-word shingles."""
+    return JaccardJoin(spread(read_corpus(spark, data_dir)), width=4, percent=85).components()
+
+
 def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as 16 shards with the corpus's mixture, and list what each one holds."""
     sharded = assign_shards(read_corpus(spark, data_dir), SHARDS)
@@ -69,3 +81,48 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "offset",
         "loss_tokens",
     )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityNetwork:
+    """The quality network, trained without the fifth of the labels that is held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_held_out_for_quality())
+    return QualityNetwork.train(read_corpus(spark, data_dir), labels)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityMachine:
+    """The toxicity machine, trained without the quarter of the labels that is held out."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_held_out_for_toxicity())
+    return ToxicityMachine.train(read_corpus(spark, data_dir), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality, and whether its label was held out."""
+    score = quality_model(spark, data_dir).score("text")
+    return _scored(read_corpus(spark, data_dir), score, _held_out_for_quality())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether its label was held out."""
+    score = toxicity_model(spark, data_dir).score("text")
+    return _scored(read_corpus(spark, data_dir), score, _held_out_for_toxicity())
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether the quality rules keep it."""
+    documents = read_corpus(spark, data_dir)
+    model = NgramRegression.train(documents, read_corpus(spark, data_dir, "labels"))
+    judged = apply_rules(spread(documents), model)
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "probability")
+
+
+def _scored(documents: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    scored = spread(documents).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))
+
+
+def _held_out_for_quality() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _held_out_for_toxicity() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
