@@ -8,7 +8,9 @@ from airstrata.llm.jaccard import JaccardJoin
 from airstrata.llm.packing import Limits, pack, segments_of
 from airstrata.llm.quality_network import QualityNetwork
 from airstrata.llm.quality_rules import COUNTS, NgramRegression, apply_rules
+from airstrata.llm.secret_scan import SecretScanner
 from airstrata.llm.sharding import assign_shards, write_shards
+from airstrata.llm.starter_findings import starter_findings
 from airstrata.llm.tokenizing import ID, tokenizer_file
 from airstrata.llm.toxicity import ToxicityMachine
 from airstrata.operators.rows import spread
@@ -115,6 +117,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "probability")
 
 
+def secret_scanner(spark: SparkSession) -> SecretScanner:
+    """The secret scanner, trained on the starter findings, since the tables label no secrets."""
+    return SecretScanner.train(starter_findings(spark))
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without its credentials, and where they stood."""
+    scanned = secret_scanner(spark).scan(read_corpus(spark, data_dir))
+    return scanned.select("doc_id", "n_candidates", "secrets", "text")
+
+
 def _scored(documents: DataFrame, score: Column, held_out: Column) -> DataFrame:
     scored = spread(documents).select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))
