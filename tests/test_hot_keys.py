@@ -1,6 +1,7 @@
 """Queries give the same result when nothing may be broadcast and their hot keys are salted."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstrata.operators import joins
 from airstrata.queries.catalog import all_queries, sql_of
@@ -35,16 +36,25 @@ def folder(tmp_path_factory):
     ],
 )
 def test_salted_query(spark, folder, monkeypatch, name):
-    find_slices, found = joins._hot_key_slices, []
+    find_slices, found = joins.hot_key_slices, []
 
     def find_and_note(*arguments):
         found.append(find_slices(*arguments))
         return found[-1]
 
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SLICE", 1)
-    monkeypatch.setattr(joins, "_hot_key_slices", find_and_note)
+    monkeypatch.setattr(joins, "hot_key_slices", find_and_note)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     query = all_queries()[name]
     assert_matches_sql(query(session, folder), sql_of(query), folder)
     assert any(found)
+
+
+def test_every_hot_key_is_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SLICE", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = session.range(0, 30_000, numPartitions=2).selectExpr("id % 300 AS key")
+    slices = joins.hot_key_slices(rows, F.xxhash64("key"))
+    assert len(slices) == 300 and set(slices.values()) == {27}

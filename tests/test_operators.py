@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from airstrata.operators import joins, ordered
 from airstrata.operators.components import connected_components
-from airstrata.operators.rows import is_clustered
+from airstrata.operators.rows import is_clustered, numbered
 from tests.compare import assert_same_rows, lowest_linked
 from tests.samples import frame
 
@@ -86,9 +86,15 @@ def test_quantiles_equal_numpy(spark):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("max_edges", [0, 40, 10_000])
-def test_components_of_chains_stars_and_loops(spark, max_edges):
+def test_components_of_chains_stars_and_loops(spark):
     chain = np.random.default_rng(2).permutation(60).tolist()
     edges = [*zip(chain, chain[1:]), *((150, n) for n in range(100, 140)), (-2, -1), (-1, -2)]
-    result = connected_components(frame(spark, [*edges, (999, 999)], "a long, b long"), max_edges)
+    result = connected_components(frame(spark, [*edges, (999, 999)], "a long, b long"))
     assert_same_rows(result, lowest_linked(edges).items())
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(500).selectExpr("id * 7919 % 500 AS value")
+    assert_same_rows(numbered(rows, "number", F.desc("value")), [(v, 499 - v) for v in range(500)])
