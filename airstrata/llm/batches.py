@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,26 +98,32 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
 class WordMemo:
     """Remembers what a costly function of words gave for the words seen lately.
 
-    It holds two generations of about `capacity` short words each, and forgets the older one when
-    the newer is full. Forgetting costs time and changes no result.
+    Once it holds `max_bytes`, it forgets the half used longest ago. That costs time and changes no
+    result.
     """
 
-    LONGEST_WORD = 48
-
-    def __init__(self, compute: Callable[[list], Sequence], capacity: int = 340_000) -> None:
-        self._compute, self._capacity = compute, capacity
-        self._recent, self._older = {}, {}
-
-    def __call__(self, words: list) -> list:
-        if len(self._recent) + len(words) > self._capacity:
-            self._recent, self._older = {}, self._recent
-        values = list(map(self._recent.get, words))
-        missed = [index for index, value in enumerate(values) if value is None]
-        new = [words[index] for index in missed if words[index] not in self._older]
-        computed = dict(zip(new, self._compute(new)))
-        for index in missed:
-            word = words[index]
-            values[index] = computed[word] if word in computed else self._older[word]
-            if len(word) <= self.LONGEST_WORD:
-                self._recent[word] = values[index]
-        return values
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self._words = pa.array([], pa.string())
+        self._values, self._idle = compute(self._words), np.zeros(0, np.int32)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The values of distinct words."""
+        while self._words.nbytes + self._values.nbytes > self._max_bytes:
+            kept = np.argsort(self._idle, kind="stable")[: len(self._idle) // 2]
+            self._words, self._values = self._words.take(kept), self._values.take(kept)
+            self._idle = self._idle[kept]
+
+        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_as >= 0)
+        places = np.full(len(words), -1)
+        places[asked_as[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+
+        values = self._compute(words.take(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._values = pa.concat_arrays([self._values, values])
+        self._idle = np.pad(self._idle + 1, (0, len(new)))
+        self._idle[known] = 0
+        return self._values.take(places)

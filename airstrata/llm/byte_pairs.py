@@ -23,14 +23,13 @@ from airstrata.llm.batches import (
     unflatten,
     whole_text,
 )
-from airstrata.llm.tokenizing import ID, WordwiseTokenizer
+from airstrata.llm.tokenizing import ID, TOKENIZER_SLICE_BYTES, WordwiseTokenizer
 from airstrata.llm.words import starts_character
 
 # The pieces that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ENCODED = "ids binary, starts array<int>, ends array<int>"
-SLICE_BYTES = 1 << 20
 
 
 class BytePairCodec:
@@ -56,7 +55,7 @@ class BytePairCodec:
         def encode(texts: pa.Array) -> pa.Array:
             return struct_of(**vocabulary().encode(texts))
 
-        return over_slices(whole_text(text), encode, ENCODED, SLICE_BYTES)
+        return over_slices(whole_text(text), encode, ENCODED, TOKENIZER_SLICE_BYTES)
 
     def decode_bytes(self, ids: ColumnOrName) -> Column:
         """The exact bytes of packed ids: none for null, and those of U+FFFD for an unknown id.
@@ -82,7 +81,8 @@ class BytePairCodec:
             encoded = vocabulary().encode(texts)
             return struct_of(**encoded, decoded=vocabulary().decode(encoded["ids"]))
 
-        return over_slices(whole_text(text), round_trip, f"{ENCODED}, decoded binary", SLICE_BYTES)
+        fields = f"{ENCODED}, decoded binary"
+        return over_slices(whole_text(text), round_trip, fields, TOKENIZER_SLICE_BYTES)
 
 
 def byte_characters() -> str:
@@ -124,7 +124,7 @@ class _Vocabulary:
         self._encoder = WordwiseTokenizer(definition)
         to_bytes = {ord(character): byte for byte, character in enumerate(byte_characters())}
         ids = self._encoder.tokenizer.get_vocab()
-        tokens = ["�".encode()] * (max(ids.values()) + 2)
+        tokens = ["\ufffd".encode()] * (max(ids.values()) + 2)
         for token, token_id in ids.items():
             tokens[token_id] = token.translate(to_bytes).encode("latin-1")
         self._tokens = pa.array(tokens, pa.binary())

@@ -5,6 +5,7 @@ training code maps into memory, and `numpy.frombuffer(ids, "<u4")` unpacks it.
 """
 
 import os
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from airstrata.llm.words import is_space
 ID = np.dtype("<u4")
 
 # Large slices repeat more of their words.
-TOKENIZER_SLICE_BYTES = 1 << 21
+TOKENIZER_SLICE_BYTES = 1 << 22
 
 # The last bytes that any Unicode white space has in UTF-8.
 ENDS_SPACE = np.zeros(256, bool)
@@ -48,18 +49,16 @@ class WordwiseTokenizer:
         data, bounds = flatten(texts)
         cuts = _safe_cuts(data, bounds)
         words = unflatten(data, cuts, pa.string()).dictionary_encode()
-        distinct = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.binary())
-        ids, word_bounds = flatten(distinct.take(words.indices))
+        ids, word_bounds = flatten(self._ids_of(words.dictionary).take(words.indices))
         return unflatten(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def _encode_words(self, words: list[str], step: int = 1000) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID).tobytes()
-            for first in range(0, len(words), step)
-            for encoding in self.tokenizer.encode_batch_fast(
-                words[first : first + step], add_special_tokens=False
-            )
-        ]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids, bounds = [], [0]
+        for some in batched(words.to_pylist(), 100):
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                bounds.append(len(ids))
+        return unflatten(np.array(ids, ID), np.array(bounds) * ID.itemsize)
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

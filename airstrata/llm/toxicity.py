@@ -32,7 +32,7 @@ from airstrata.llm.string_kernel import Landmarks
 from airstrata.llm.training import SampleBound, calibration, labelled_sample, minimize, sigmoid
 
 SHARPNESS = 3.0
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -108,14 +108,14 @@ class ToxicityMachine:
         columns play no part.
         """
 
-        def word_margins(words: list[str]) -> list[float]:
-            return self.word_margins(pa.array(words, pa.string())).tolist()
+        def new_memo() -> WordMemo:
+            return WordMemo(lambda words: pa.array(self.word_margins(words)))
 
-        memo = once_per_worker(SparkSession.active(), lambda: WordMemo(word_margins))
+        memo = once_per_worker(SparkSession.active(), new_memo)
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = Sentences(texts)
-            by_word = np.array(memo()(sentences.vocabulary.to_pylist()))
+            by_word = memo()(sentences.vocabulary).to_numpy()
             return pa.array(sigmoid(self.slope * self._evidence(sentences, by_word) + self.shift))
 
         return over_slices(whole_text(text), score, "double", SLICE_BYTES)
