@@ -18,7 +18,7 @@ from airstrata.llm.forest import forest_expression
 from airstrata.session import materialize
 
 # Words that name a credential, and words that name something harmless which looks like one.
-SECRET_WORDS = "password|passwd|pwd|secret|token|key|credentials?|bearer|authorization"
+SECRET_WORDS = "password|passwd|pwd|secret|token|key|credentials?|bearer"
 HARMLESS_WORDS = "commit|revision|sha[0-9]*|md5|hash|checksum|digest|uuid|id|version|build|etag"
 
 # Parts of paths that tend to hold samples, and of those that tend to hold live settings.
@@ -40,9 +40,7 @@ DICTIONARY = """
 TOKEN_SIGNS = "+/_-"
 KEY_PREFIXES = "AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_live_"
 KEY_BLOCK = r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]*-----)?"
-ASSIGNED = (
-    rf"""(?<=[=:] ?["']?)(?<=(?i:{SECRET_WORDS})["']? ?[=:] ?["']?)[^\s"',;]{{6,}}+"""
-)
+ASSIGNED = rf"""(?<=[=:] ?["']?)(?<=(?i:{SECRET_WORDS})["']? ?[=:] ?["']?)[^\s"',;]{{6,}}+"""
 LONG_TOKEN = (
     rf"(?=[A-Za-z0-9{TOKEN_SIGNS}]{{16}})"
     rf"(?={KEY_PREFIXES}|(?=[A-Za-z{TOKEN_SIGNS}]*+[0-9])[0-9{TOKEN_SIGNS}]*+[A-Za-z])"
@@ -113,8 +111,9 @@ class SecretScanner:
             _split(documents.drop("n_candidates", "secrets"), path)
             .withColumn("described", F.transform(values, features))
             .withColumn("scores", F.expr(f"transform(described, features -> {self.forest})"))
+            .withColumns({"n_candidates": F.size(values), "secrets": secrets})
             .withColumn("document", F.col("document").withField("text", redacted))
-            .select("document.*", F.size(values).alias("n_candidates"), secrets.alias("secrets"))
+            .select("document.*", "n_candidates", "secrets")
         )
 
 

@@ -17,9 +17,8 @@ from airstrata.llm.sentences import Sentences, sorted_distinct
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
-# A cue's lead over the clean texts must be beyond chance: so many texts, and this share of all
-# toxic ones. Clean texts are weighted up if there are fewer than four for each toxic one.
-MIN_LEAD, MIN_LEAD_SHARE, MIN_CLEAN_RATIO = 3.5, 0.008, 4
+# Clean texts are weighted up if there are fewer than so many for each toxic one.
+MIN_CLEAN_RATIO = 4
 
 
 def label_sentences(sentences: Sentences, labels: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -41,7 +40,11 @@ def highest(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndarra
 
 
 def _cue_words(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
-    """Which words are cues or begin with one. A text vouches for a stem with at most two words."""
+    """Which words are cues or begin with one.
+
+    A text vouches for a stem with at most two words. The stem's lead in toxic texts must be one
+    that chance would give to none of the recurring stems.
+    """
     size = len(sentences.vocabulary)
     limits = pairwise(sentences.bounds[sentences.text_bounds])
     by_text = [sorted_distinct(sentences.words[first:end].copy()) for first, end in limits]
@@ -56,8 +59,10 @@ def _cue_words(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
     for stem in np.arange(size), *(p.dictionary_encode().indices.to_numpy() for p in prefixes):
         pairs, forms = np.unique(owners * size + stem[words], return_counts=True)
         support = np.bincount(pairs % size, np.minimum(forms, 2) * weights[pairs // size], size)
-        lead = support - np.bincount(stem, against, size)
-        has_cue |= lead[stem] >= max(MIN_LEAD, MIN_LEAD_SHARE * len(toxic))
+        opposition = np.bincount(stem, against, size)
+        recurring = np.count_nonzero(support + opposition > 3)
+        beyond_chance = np.log(recurring + 1) / -np.log(labels.mean())
+        has_cue |= (support - opposition)[stem] > max(beyond_chance, 2)
     return has_cue
 
 

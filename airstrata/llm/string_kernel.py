@@ -28,8 +28,9 @@ BLOCK_BYTES = 1 << 13
 
 
 def spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all words in a row, each word between end marks, and each symbol's word."""
-    data, bounds = flatten(pc.binary_join_element_wise("", words, "", " "))
+    """The words' letters as symbols, each word between end marks, and each symbol's word."""
+    letters = pc.replace_substring_regex(words, r"[^\pL\pM]+", "")
+    data, bounds = flatten(pc.binary_join_element_wise("", letters, "", " "))
     return SYMBOLS[data], owners_of(bounds)
 
 
