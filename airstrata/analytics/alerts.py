@@ -25,8 +25,10 @@ def find_alerts(
     """One row per alert, for cities that start clear. An open alert has no clearing batch.
 
     Clearing batches cut a city's history into stretches. A stretch has at most one alert,
-    which lasts from its first dangerous batch to its end.
+    which lasts from its first dangerous batch to its end. A level may stand for several `batches`,
+    which is how an alert that is already open goes on.
     """
+    weight = F.col("batches") if "batches" in levels.columns else F.lit(1)
     level, batch_id = F.col("pm2_5_level"), F.col("batch_id")
     from_the_end = Window.partitionBy("city").orderBy(batch_id.desc())
     stretch = Window.partitionBy("city", "cleared_batch_id")
@@ -38,5 +40,5 @@ def find_alerts(
         .withColumn("raised_batch_id", F.min(F.when(level > raise_above, batch_id)).over(stretch))
         .where(batch_id >= F.col("raised_batch_id"))
         .groupBy("city", "raised_batch_id", "cleared_batch_id")
-        .agg(F.count("*").alias("batches"), F.max(level).alias("peak_pm2_5"))
+        .agg(F.sum(weight).alias("batches"), F.max(level).alias("peak_pm2_5"))
     )

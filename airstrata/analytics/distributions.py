@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions import let
 from airstrata.functions.labels import DANGEROUS_PM25
 from airstrata.functions.numbers import finite
 from airstrata.operators.joins import lookup_join
 from airstrata.operators.ordered import quantiles, value_counts
 from airstrata.session import materialize
 
-MAX_VALUES_IN_ONE_ROW = 50_000
-BASELINE_COLUMNS = ("city", "readings", "kept", "rounds", "baseline", "spread")
+# A value that lies exactly on the limit must not be clipped for the rounding of a sum.
+ROUNDING_SLACK = 1 + 1e-12
 
 
 def pm25_percentiles(silver: DataFrame) -> DataFrame:
@@ -49,75 +48,13 @@ def temperature_outliers(silver: DataFrame, max_deviations: float = 5) -> DataFr
     )
 
 
-def clipped_baseline(
-    silver: DataFrame,
-    max_deviations: float = 3,
-    max_passes: int = 10,
-    max_values_in_one_row: int = MAX_VALUES_IN_ONE_ROW,
-) -> DataFrame:
+def clipped_baseline(silver: DataFrame, max_deviations: float = 3, max_passes: int = 10) -> DataFrame:
     """Each city's mean PM2.5 after repeatedly removing values far from the mean of the rest.
 
-    A city whose distinct values fit in one row does all its passes there, without further
-    shuffles. For any other city, every pass is a distributed aggregation.
+    What remains of a city is always a range of values, so only its two ends are carried on, and
+    every pass is one aggregation over the cities that have not settled.
     """
     values = silver.select("city", finite("pm2_5_level").alias("value")).dropna(subset="value")
-    counts = materialize(value_counts(values, ["city"], F.col("value")))
-    large = counts.groupBy("city").count().where(F.col("count") > max_values_in_one_row)
-    if large.isEmpty():
-        return _clip_in_one_row(counts, max_deviations, max_passes)
-    few = lookup_join(counts, large, ["city"], "left_anti")
-    many = materialize(lookup_join(values, large, ["city"], "left_semi"))
-    return _clip_in_one_row(few, max_deviations, max_passes).unionByName(
-        _clip_by_aggregation(many, max_deviations, max_passes)
-    )
-
-
-def _is_near(value: Column, mean: Column, spread: Column, max_deviations: float) -> Column:
-    return spread.isNull() | (F.abs(value - mean) <= spread * max_deviations)
-
-
-def _clip_in_one_row(counts: DataFrame, max_deviations: float, max_passes: int) -> DataFrame:
-    def describe(values: Column, passes: Column) -> Column:
-        # Sums are taken around one of the values, which keeps their squares small and exact.
-        origin = values[0]["value"]
-
-        def add(sums: Column, item: Column) -> Column:
-            offset, weight = item["value"] - origin, item["weight"]
-            moment = weight * offset
-            return F.array(sums[0] + weight, sums[1] + moment, sums[2] + moment * offset)
-
-        def finish(sums: Column) -> Column:
-            count, shift = sums[0], sums[1] / sums[0]
-            return F.struct(
-                values.alias("values"),
-                count.cast("bigint").alias("kept"),
-                passes.alias("rounds"),
-                (origin + shift).alias("baseline"),
-                F.sqrt(F.try_divide(sums[2] - sums[1] * shift, count - 1)).alias("spread"),
-            )
-
-        return F.aggregate(values, F.expr("CAST(array(0, 0, 0) AS array<double>)"), add, finish)
-
-    def clip(state: Column, _: Column) -> Column:
-        def stays(item: Column) -> Column:
-            return _is_near(item["value"], state["baseline"], state["spread"], max_deviations)
-
-        values = state["values"]
-        settled = stays(values[0]) & stays(F.element_at(values, -1))
-        clipped = let(F.filter(values, stays), lambda rest: describe(rest, state["rounds"] + 1))
-        return F.when(settled, state).otherwise(clipped)
-
-    cities = counts.groupBy("city").agg(
-        F.sum("weight").alias("readings"),
-        F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("values"),
-    )
-    passes = F.array_repeat(F.lit(0), max_passes)
-    final = F.aggregate(passes, describe(F.col("values"), F.lit(0)), clip)
-    return cities.select("city", "readings", F.inline(F.array(final))).select(*BASELINE_COLUMNS)
-
-
-def _clip_by_aggregation(values: DataFrame, max_deviations: float, max_passes: int) -> DataFrame:
-    """What remains of a city is always a range of values, so only its two ends are carried on."""
     value = F.col("value")
 
     def describe(remaining: DataFrame) -> DataFrame:
@@ -131,7 +68,8 @@ def _clip_by_aggregation(values: DataFrame, max_deviations: float, max_passes: i
         return materialize(state)
 
     def stays(candidate: Column) -> Column:
-        return _is_near(candidate, F.col("baseline"), F.col("spread"), max_deviations)
+        limit = F.col("spread") * max_deviations * ROUNDING_SLACK
+        return F.abs(candidate - F.col("baseline")) <= limit
 
     low, high = F.col("low"), F.col("high")
     states = latest = describe(values)

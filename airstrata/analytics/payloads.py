@@ -15,7 +15,7 @@ from airstrata.functions.text import strip
 from airstrata.operators.flatten import flatten
 from airstrata.operators.joins import broadcast_if_small
 from airstrata.operators.ordered import quantiles
-from airstrata.operators.rows import spread, top_per_key, with_costly_column, with_valid_document
+from airstrata.operators.rows import ready_to_parse, top_per_key, with_costly_column, with_valid_document
 from airstrata.session import materialize
 
 COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
@@ -32,7 +32,7 @@ NEXT_SCALAR = (
 def observation_ages(records: DataFrame, stale_after_seconds: int = 3600) -> DataFrame:
     """Per batch, how old the service's weather observations were when the run started."""
     observed = F.when(is_valid("document"), lookup("document", "weather_raw_data.dt", "variant"))
-    parsed = with_costly_column(spread(records), "document", parse_document("envelope"))
+    parsed = with_costly_column(ready_to_parse(records), "document", parse_document("envelope"))
     age = epoch_seconds("run_utc") - whole("observed")
     counts = materialize(
         with_costly_column(parsed, "observed", json_number(observed))
@@ -107,7 +107,7 @@ def schema_inventory(records: DataFrame) -> DataFrame:
         return pa.array(map(paths_of, shapes.to_pylist()), found_type)
 
     return (
-        spread(records)
+        ready_to_parse(records)
         .groupBy(F.regexp_replace("envelope", NEXT_SCALAR, r"$1$2\0$2").alias("shape"))
         .agg(
             F.count("*").alias("records"),

@@ -5,14 +5,18 @@ therefore parsed inside an array, ahead of a marker: only if the marker comes ou
 the text exactly one value. A *document* is the variant that holds this array.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airstrata.functions import ColumnOrName, column, let
 from airstrata.functions.clock import ISO_FORMAT
 from airstrata.functions.numbers import to_number
 
-END_MARKER = "_end_of_text"
+# Drawn anew by each application, so that no stored text can bring its own.
+END_MARKER = f"_end_{uuid.uuid4().hex}"
 
 # Options that make `from_json` and the JSON reader refuse what is not standard JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -27,6 +31,13 @@ KIND_BY_FIRST_CHARACTER = {
 }
 EMPTY_VALUE = r'^\s*+(?:null|false|""|\[\s*+\]|\{\s*+\}|-?0(?:\.0++)?(?:[eE][+-]?\d++)?)\s*+\z'
 
+# JSON's tokens. While text is checked, every string stands as U+0001 and every other value as 0.
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+SCALAR = r"true|false|null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+SPACE = r"[ \t\r\n]"
+FLAT_CONTAINER = r"\[(?:[0\x01](?:,[0\x01])*+)?\]|\{(?:\x01:[0\x01](?:,\x01:[0\x01])*+)?\}"
+MAX_DEPTH = 10_000
+
 
 def enclose(text: ColumnOrName) -> Column:
     """JSON text for an array of `text` and the end marker."""
@@ -57,28 +68,64 @@ def json_at(document: ColumnOrName, path: str) -> Column:
     return F.to_json(lookup(document, path, "variant"))
 
 
+def is_json(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one JSON value, whatever the session's settings. Never null."""
+    return F.when(is_valid(parse_document(text)), True).otherwise(follows_grammar(text))
+
+
+def follows_grammar(text: ColumnOrName) -> Column:
+    """As `is_json`, but by patterns alone: slower, and free of the limits of Spark's parser.
+
+    That parser refuses strings of over 20 million characters and nesting beyond 1,000 levels. Here
+    the innermost arrays and objects are replaced until one value is left, or none can be. Valid
+    nesting beyond `MAX_DEPTH` raises an error.
+    """
+
+    def collapse(forms: Column, _: Column) -> Column:
+        further = F.array(F.regexp_replace(forms[0], FLAT_CONTAINER, "0"), forms[0])
+        return F.when(forms[0] == forms[1], forms).otherwise(further)
+
+    def verdict(forms: Column) -> Column:
+        too_deep = F.raise_error(f"JSON is nested deeper than {MAX_DEPTH} levels.")
+        is_value = F.when(forms[0].isin("0", "\x01"), True)
+        return is_value.when(forms[0] == forms[1], False).otherwise(too_deep)
+
+    def reduce_outline(outline: Column) -> Column:
+        depth = F.least(F.regexp_count(outline, F.lit(r"[\]}]")), F.lit(MAX_DEPTH))
+        return F.aggregate(F.sequence(F.lit(0), depth), F.array(outline, F.lit("")), collapse, verdict)
+
+    outline = F.regexp_replace(F.regexp_replace(text, STRING, "\x01"), SCALAR, "0")
+    checked = let(F.regexp_replace(outline, f"{SPACE}++", ""), reduce_outline)
+    return F.when(~column(text).contains("\x01"), checked).otherwise(False)
+
+
 def array_elements(text: ColumnOrName) -> Column:
-    """The elements of a JSON array, each as JSON text; null unless the text is one array.
+    """The elements of a JSON array as they were written, less line breaks and indentation.
 
-    Splitting with `from_json` is several times faster than writing out variants, but strips the
-    quotes from strings. So it serves only arrays that hold nothing but objects. Either way a
-    fraction is kept to a double's precision, and one beyond its range becomes `"Infinity"`.
+    Null unless the text is one array. Its inside is cut after every bracket. An element of it ends
+    where as many brackets have closed as opened, and any scalars stand ahead of that element.
     """
-    marked = F.concat(F.lit('{"items":'), text, F.lit(f',"{END_MARKER}":[]}}'))
-    outline = F.from_json(marked, "map<string, array<struct<>>>", STRICT_JSON)
 
-    def only_objects(parts: Column) -> Column:
-        is_one_value = F.map_keys(parts) == F.lit(["items", END_MARKER])
-        return is_one_value & F.forall(parts["items"], lambda item: item.isNotNull())
+    def elements(chunks: Column) -> Column:
+        def ending_in(one: str, other: str) -> Column:
+            places = F.sequence(F.lit(0), F.size(chunks) - 1)
+            return F.filter(places, lambda i: chunks[i].endswith(one) | chunks[i].endswith(other))
+
+        def balanced(opened: Column) -> Column:
+            closed = ending_in("]", "}")
+            ends = F.filter(closed, lambda i, n: F.coalesce(F.get(opened, n + 1) > i, F.lit(True)))
+            return F.concat(F.array(F.lit(-1)), ends, F.array(F.size(chunks) - 1))
 
-    def written_out(document: Column) -> Column:
-        elements = F.transform(lookup(document, "", "array<variant>"), lambda v: F.to_json(v))
-        return F.when(is_valid(document), elements)
+        def between(before: Column, last: Column) -> Column:
+            run = F.array_join(F.slice(chunks, before + 2, F.coalesce(last - before, F.lit(0))), "")
+            return F.regexp_extract_all(run, F.lit(rf"(?s)[\[{{].*|{STRING}|{SCALAR}"), 0)
 
-    split = F.from_json(text, "array<string>", STRICT_JSON)
-    return F.when(let(outline, only_objects), split).otherwise(
-        let(parse_document(text), written_out)
-    )
+        ends = let(ending_in("[", "{"), balanced)
+        return F.flatten(let(ends, lambda e: F.zip_with(e, F.slice(e, 2, F.size(e)), between)))
+
+    inside = F.regexp_extract(F.regexp_replace(text, rf"[\r\n]{SPACE}*+", ""), r"(?s)\[(.*)\]", 1)
+    chunks = F.regexp_extract_all(inside, F.lit(rf'(?:[^\[\]{{}}"]++|{STRING})*+.?'), 0)
+    return F.when(column(text).rlike(rf"^{SPACE}*+\[") & is_json(text), let(chunks, elements))
 
 
 def json_number(variant: ColumnOrName) -> Column:
@@ -110,3 +157,17 @@ def json_object(fields: Column, **verbatim: ColumnOrName) -> Column:
         one_line = F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
         parts += [F.lit(f',"{name}":'), F.btrim(one_line, F.lit(" \t"))]
     return F.concat(*parts, F.lit("}"))
+
+
+def split_json_object(line: ColumnOrName, fields: StructType, verbatim: str) -> Column:
+    """The reverse of `json_object` with one verbatim member, which comes back as it was stored."""
+    key = f',"{verbatim}":'
+
+    def with_member(head: Column, parsed: Column) -> Column:
+        raw, first = column(line).cast("binary"), F.octet_length(head) + len(key) + 1
+        return parsed.withField(verbatim, F.substr(raw, first, F.length(raw) - first).cast("string"))
+
+    def split(head: Column) -> Column:
+        return let(F.from_json(F.concat(head, F.lit("}")), fields), lambda p: with_member(head, p))
+
+    return let(F.substring_index(line, key, 1), split)

@@ -1,6 +1,7 @@
 """Archives of small files from many sites: bronze JSON arrays and silver CSV files.
 
-An archive is a table with one row per file, so that files are chosen and parsed in parallel.
+An archive is a table with one row per file, so that files are chosen and parsed in parallel. It
+holds each file's `content`, or is a listing of folders from which chosen files are opened later.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 from airstrata.functions import documents
 from airstrata.functions.clock import to_wall_time
 from airstrata.functions.numbers import to_number, whole
-from airstrata.operators.joins import lookup_join
+from airstrata.operators.joins import is_small
 from airstrata.operators.rows import first_per_key, spread, with_costly_column
 from airstrata.schemas import DOUBLE, LONG, OBSERVATION, TEXT, TIME
+from airstrata.session import materialize
 
 SILVER_PATH = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/clean_weather_data_[^/]*\.csv\z"
 
-# A CSV record runs to the first line break outside double quotes. Blank lines match nothing.
-CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
-CSV_RECORD = rf"(?=[^\r\n]){CSV_FIELD}(?:,{CSV_FIELD})*+"
+# A CSV record runs to the first LF or CRLF outside double quotes. Blank lines match nothing.
+IN_QUOTES = r'(?:[^"]++|"")*+'
+CSV_FIELD = rf'(?:"{IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+CSV_RECORD = rf"(?!\r?\n|\z){CSV_FIELD}(?:,{CSV_FIELD})*+"
 
 CSV_READERS = {
     TEXT: lambda text: F.nullif(text, F.lit("")),
@@ -32,11 +35,15 @@ CSV_READERS = {
 def newest_files(files: DataFrame, keys: Sequence[str], *first: Column) -> DataFrame:
     """Each key's most recently modified file, whatever its name says; `first` orders before that.
 
-    The choice is made on metadata, so the contents of the other files are never sorted.
+    The other files' contents are never shuffled. A short list of the chosen paths is broadcast;
+    with a long one, each task passes on only its own newest file of a key.
     """
     order = [*first, F.desc("modified_utc"), F.desc("path")]
-    chosen = first_per_key(files.drop("content"), keys, *order).select("path")
-    return lookup_join(spread(files), chosen, ["path"], "left_semi")
+    if "content" in files.columns:
+        chosen = materialize(first_per_key(files.drop("content"), keys, *order).select("path"))
+        if is_small(chosen):
+            return spread(files).join(F.broadcast(chosen), "path", "left_semi")
+    return first_per_key(files, keys, *order)
 
 
 def bronze_files(files: DataFrame) -> DataFrame:
@@ -89,11 +96,19 @@ def csv_records(files: DataFrame) -> DataFrame:
     """
     kept = [name for name in files.columns if name != "content"]
     records = F.regexp_extract_all("content", F.lit(CSV_RECORD), 0)
-    as_text = ", ".join(f"{name} string" for name in OBSERVATION)
-    fields = F.from_csv("record", as_text, {"escape": '"', "charToEscapeQuoteEscaping": '"'})
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({CSV_FIELD})"), 1)
+    typed = (
+        CSV_READERS[kind](F.get("fields", position)).alias(name)
+        for position, (name, kind) in enumerate(OBSERVATION.items())
+    )
     return (
         files.select(*kept, F.posexplode(records).alias("line", "record"))
         .where(F.col("line") > 0)
-        .select(*kept, (F.col("line") - 1).alias("record_pos"), F.inline(F.array(fields)))
-        .withColumns({name: CSV_READERS[kind](name) for name, kind in OBSERVATION.items()})
+        .transform(with_costly_column, "fields", F.transform(fields, _unquote))
+        .select(*kept, (F.col("line") - 1).alias("record_pos"), *typed)
     )
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.regexp_replace(field, rf'^"({IN_QUOTES})"?\z', "$1")
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -19,6 +19,11 @@ def batch_ids_of(rows: DataFrame) -> list[int]:
     return sorted(batch_id for (batch_id,) in _collect(rows.select("batch_id").distinct()))
 
 
+def dates_of(rows: DataFrame, name: str = "batch_date") -> list[date]:
+    """The dates that have rows, oldest first."""
+    return sorted(day for (day,) in _collect(rows.select(name).distinct()))
+
+
 def partitions_of(rows: DataFrame) -> set[Partition]:
     """The partitions that have rows."""
     return _collect(rows.select("batch_date", "batch_id").distinct())

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from airstrata.functions import documents, let
 from airstrata.functions.numbers import finite, to_number, whole
-from airstrata.operators.rows import spread, with_costly_column
+from airstrata.operators.rows import ready_to_parse, with_costly_column
 from airstrata.schemas import DOUBLE, LONG, TEXT, schema
 
 W = "weather_raw_data"
@@ -77,7 +77,7 @@ def inspect(records: DataFrame, columns: Sequence[str] = tuple(FIELDS)) -> DataF
     regular = F.when(_fits_exactly(), _from_typed_parse(fields))
     irregular = let(documents.parse_document(envelope), lambda d: _from_document(d, fields))
     return (
-        with_costly_column(spread(records), "parsed", _typed_parse(envelope, fields))
+        with_costly_column(ready_to_parse(records), "parsed", _typed_parse(envelope, fields))
         .withColumn("regular", regular)
         .select(*records.columns, F.inline(F.array(F.coalesce("regular", irregular))))
         .withColumn("envelope", F.when(F.col("reason").isNotNull(), envelope))
@@ -167,7 +167,8 @@ def _first_fault(document: Column) -> Column:
     def is_no_object(path: str) -> Column:
         return F.isnull(documents.lookup(document, path, "struct<>"))
 
-    faults = [F.when(~documents.is_valid(document), "not_json")]
+    unparsed = F.when(documents.follows_grammar("envelope"), "beyond_parser_limits")
+    faults = [F.when(~documents.is_valid(document), unparsed.otherwise("not_json"))]
     faults.append(F.when(is_no_object(""), "not_object"))
     for section in SECTIONS:
         key = section.removesuffix("[0]")

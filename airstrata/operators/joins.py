@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions import ColumnOrName
+from airstrata.operators.batches import MAX_BATCHES
 from airstrata.operators.rows import spread
 from airstrata.session import broadcast_threshold, materialize
 
@@ -134,7 +135,10 @@ def for_every_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Repeat each row once per run, with the run's columns added.
 
     `runs` holds one narrow row per run. It grows with the calendar, by under 10,000 rows a year,
-    and not with the number of locations.
+    and not with the number of locations. It goes to every task, so its size is checked.
     """
-    calendar = runs.agg(F.collect_list(F.struct(*runs.columns))).scalar()
+    listed = F.collect_list(F.struct(*runs.columns))
+    too_many = F.raise_error(f"Found over {MAX_BATCHES} runs; batch_id must name a whole run.")
+    checked = F.when(F.count("*") <= MAX_BATCHES, listed).otherwise(too_many)
+    calendar = runs.limit(MAX_BATCHES + 1).agg(checked).scalar()
     return spread(rows).withColumn("_runs", calendar).select(*rows.columns, F.inline("_runs"))

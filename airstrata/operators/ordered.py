@@ -1,8 +1,8 @@
 """Exact ranks and quantiles that never sort a whole group in one task.
 
-Values are first counted, then laid into narrow buckets that preserve their order. A window over
-a group's bucket totals, of which there can be only so many, tells how many values lie before
-each bucket. Every bucket is then sorted on its own.
+Values are first counted, then dealt into ranges of about equal size, however close together they
+lie. A window over a group's totals, at most one for each range, tells how many values lie before
+each of its buckets. Every bucket is then sorted on its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Each bucket is under half a percent wide, and all finite doubles fit in 364,000 of them.
-BUCKETS_PER_E_FOLD = 256
+from airstrata.session import materialize
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -31,11 +30,8 @@ def with_weight_before(
     that hold one of them are sorted and returned.
     """
     value = F.col("value")
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * BUCKETS_PER_E_FOLD)
-
-    # Both sides of the join below read the same columns of this one shuffle, so Spark reuses it.
-    rows = counts.withColumn("bucket", F.struct(*keys, bucket.alias("number")))
-    rows = rows.select("bucket", "value", "weight").repartition("bucket")
+    bucket = F.struct(*keys, F.spark_partition_id().alias("number")).alias("bucket")
+    rows = materialize(counts.repartitionByRange(*keys, value).select(bucket, value, "weight"))
 
     group = Window.partitionBy(*(f"bucket.{key}" for key in keys)).orderBy("least")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

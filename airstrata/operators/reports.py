@@ -80,12 +80,6 @@ def summary(rows: DataFrame, keys: Sequence[str] = BY_DATE) -> DataFrame:
     return number_countries(round_measures(country_means(rows, keys)), keys)
 
 
-def dates_without_countries(rows: DataFrame) -> DataFrame:
-    """The dates that have rows, but none that a summary counts."""
-    dates = rows.groupBy("report_date").agg(F.count_if(F.col("country") != "").alias("counted"))
-    return dates.where(F.col("counted") == 0).select("report_date")
-
-
 def preview(summaries: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     """The first rows of each summary."""
     return summaries.where(F.col("row_index") < size)

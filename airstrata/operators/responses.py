@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.documents import is_empty_value, is_valid, json_object, parse_document
+from airstrata.functions.documents import is_empty_value, is_json, json_object
 from airstrata.operators.joins import broadcast_if_small, for_every_run
 from airstrata.operators.rows import spread, with_costly_column
 
@@ -22,7 +22,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("status").isNull(), "no_answer")
         .when(F.col("status") != 200, "bad_status")
-        .when(~is_valid(parse_document("body")), "invalid_body")
+        .when(~is_json("body"), "invalid_body")
         .when(is_empty_value("body"), "empty_body")
         .otherwise(ACCEPTED)
     )
@@ -67,7 +67,12 @@ def settle_calls(
 
 
 def complete_pairs(calls: DataFrame, locations: DataFrame) -> DataFrame:
-    """The settled calls of listed locations for which both endpoints succeeded."""
+    """The settled calls of listed locations for which both endpoints succeeded.
+
+    `city_metadata` is the location's `metadata` if it has that, or else its name and coordinates.
+    """
+    described = F.to_json(F.struct("name", "lat", "lon"), {"ignoreNullFields": "false"})
+    metadata = F.col("metadata") if "metadata" in locations.columns else described
     return (
         calls.where(both_accepted())
         .join(locations, "location_id")
@@ -77,6 +82,7 @@ def complete_pairs(calls: DataFrame, locations: DataFrame) -> DataFrame:
             "name",
             "lat",
             "lon",
+            metadata.alias("city_metadata"),
             *(F.col(f"{side}.response_id").alias(f"{side}_response_id") for side in SIDES),
             F.greatest("weather.received_at", "pollution.received_at").alias("completed_at"),
             *(F.col(f"{side}.body").alias(f"{side}_raw_data") for side in SIDES),
@@ -104,13 +110,16 @@ def skipped_locations(calls: DataFrame, locations: DataFrame, runs: DataFrame) -
     )
 
 
+def envelope_of_pair() -> Column:
+    """The JSON envelope of a row of `complete_pairs`."""
+    members = ("city_metadata", *(f"{side}_raw_data" for side in SIDES))
+    time = F.struct(F.col("completed_at").alias("ingestion_timestamp"))
+    return json_object(time, **{name: name for name in members})
+
+
 def to_bronze_records(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """Wrap each pair in an envelope. A location's id is its record's place in the batch."""
-    header = F.struct(
-        F.struct("name", "lat", "lon").alias("city_metadata"),
-        F.col("completed_at").alias("ingestion_timestamp"),
-    )
-    envelope = json_object(header, **{f"{side}_raw_data": f"{side}_raw_data" for side in SIDES})
+    envelope = envelope_of_pair()
     return pairs.join(broadcast_if_small(runs), "batch_id").select(
         F.col("location_id").alias("record_id"), "batch_id", "run_utc", envelope.alias("envelope")
     )

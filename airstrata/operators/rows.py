@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.functions import ColumnOrName
 from airstrata.functions.documents import is_valid, parse_document
 from airstrata.functions.numbers import nan_to_null
-from airstrata.session import materialize
+from airstrata.session import REPEATED_KEYS, materialize
 
 
 def top_per_key(
@@ -87,7 +87,13 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def ready_to_parse(rows: DataFrame) -> DataFrame:
+    """Rows of JSON text, spread over the cores, in a session that lets an object repeat a key."""
+    rows.sparkSession.conf.set(REPEATED_KEYS, "true")
+    return spread(rows)
+
+
 def with_valid_document(rows: DataFrame, text: str) -> DataFrame:
     """The rows whose column `text` is valid JSON, with its parsed `document`."""
-    parsed = with_costly_column(spread(rows), "document", parse_document(text))
+    parsed = with_costly_column(ready_to_parse(rows), "document", parse_document(text))
     return parsed.where(is_valid("document"))

@@ -39,9 +39,14 @@ def fetch(
     return files.read_folder(locations.sparkSession, folder, RESPONSES, subfolders=this_run)
 
 
-def ingest(responses: DataFrame, locations: DataFrame, lake: Lake) -> None:
-    """Store an envelope per run and location whose two calls succeeded, and report the rest."""
-    runs = materialize(run_times(responses))
+def ingest(
+    responses: DataFrame, locations: DataFrame, lake: Lake, runs: DataFrame | None = None
+) -> None:
+    """Store an envelope per run and location whose two calls succeeded, and report the rest.
+
+    `runs` has each run's `batch_id` and `run_utc`, by default of those that have responses.
+    """
+    runs = materialize(run_times(responses)) if runs is None else runs
     with cached(settle_calls(with_outcome(responses))) as calls:
         lake.bronze.write(to_bronze_records(complete_pairs(calls, locations), runs))
         skipped = skipped_locations(calls, locations, runs)

@@ -4,41 +4,42 @@ import logging
 from collections.abc import Collection, Iterable
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airstrata.operators import reports
-from airstrata.operators.batches import Partition, in_partitions, last_snapshots, newest_partitions
-from airstrata.session import cached
+from airstrata.operators.batches import Partition, last_snapshots
+from airstrata.session import cached, materialize
 from airstrata.sources.gold import GoldStore
 from airstrata.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_ROWS = 200
 
-
-def publish_rankings(rows: DataFrame, gold: GoldStore) -> None:
+def publish_rankings(rows: DataFrame, gold: GoldStore, replacing: DataFrame | None = None) -> None:
     """Rank the rows of each `report_date`, store the rankings and show them in the log."""
     rankings = reports.ranking(rows, gold.keys)
-    gold.write_rankings(rankings)
-    _log_table("Most polluted", rankings.orderBy(*gold.keys, "place"))
+    gold.write_rankings(rankings, rows if replacing is None else replacing)
+    _log_table("Most polluted", rankings, "place", gold)
+
 
+def publish_summaries(rows: DataFrame, gold: GoldStore, replacing: DataFrame | None = None) -> None:
+    """Summarise the rows of each `report_date`, store each summary and its preview, and log that."""
+    summaries = materialize(reports.summary(rows, gold.keys))
+    gold.write_summaries(summaries, rows if replacing is None else replacing)
+    _log_table("Summary preview", reports.preview(summaries), "row_index", gold)
 
-def publish_summaries(rows: DataFrame, gold: GoldStore) -> None:
-    """Summarise the rows of each `report_date`, store the summaries and log a preview of each."""
-    summaries = reports.summary(rows, gold.keys)
-    gold.clear_summaries(reports.dates_without_countries(rows))
-    gold.write_summaries(summaries)
-    _log_table("Summary preview", reports.preview(summaries).orderBy(*gold.keys, "row_index"))
 
+def publish(snapshots: DataFrame, gold: GoldStore, replacing: DataFrame | None = None) -> None:
+    """Replace both reports of every date in `snapshots`, which holds one batch per report.
 
-def publish(snapshots: DataFrame, gold: GoldStore) -> None:
-    """Replace both reports of every date in `snapshots`, which holds one batch per report."""
+    `replacing` lists the keys of those reports and of others, which are withdrawn.
+    """
     needed = {*gold.keys, "record_id", *reports.RANKING_COLUMNS, *reports.SUMMARY_MEASURES}
     dated = reports.by_report_date(snapshots)
     with cached(dated.select([name for name in dated.columns if name in needed])) as rows:
-        publish_rankings(rows, gold)
-        publish_summaries(rows, gold)
+        publish_rankings(rows, gold, replacing)
+        publish_summaries(rows, gold, replacing)
 
 
 def report(silver: DataFrame, gold: GoldStore, days: Collection[date] | None = None) -> None:
@@ -56,15 +57,23 @@ def report_stored(lake: Lake, days: Iterable[date]) -> None:
     publish(lake.silver.read(lake.silver.newest_partitions(days)), lake.gold)
 
 
-def refresh(silver: DataFrame, rebuilt: Collection[Partition], gold: GoldStore) -> list[date]:
-    """Rewrite the reports of the dates whose newest batch was rebuilt, and return those dates."""
-    touched = silver.where(silver["batch_date"].isin([day for day, _ in rebuilt]))
-    stale = newest_partitions(touched).intersection(rebuilt)
-    publish(in_partitions(silver, stale), gold)
-    return sorted(day for day, _ in stale)
+def refresh(lake: Lake, changed: Collection[Partition]) -> list[date]:
+    """Rewrite the reports that changes to some silver partitions made stale, and return their dates.
 
-
-def _log_table(title: str, rows: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        lines = [rows.columns, *rows.take(MAX_LOGGED_ROWS)]
+    A date is stale if its newest batch changed, or a newer one lost all its rows. A date that is left
+    without rows loses its reports.
+    """
+    newest = dict(lake.silver.newest_partitions(day for day, _ in changed))
+    stale = sorted({day for day, batch_id in changed if batch_id >= newest.get(day, batch_id)})
+    if stale:
+        snapshots = lake.silver.read((day, newest[day]) for day in stale if day in newest)
+        dates = snapshots.sparkSession.createDataFrame(pa.table({"report_date": stale}))
+        publish(snapshots, lake.gold, dates)
+    return stale
+
+
+def _log_table(title: str, rows: DataFrame, position: str, gold: GoldStore) -> None:
+    """A few rows for each date fit a log. The reports of many sites are only stored."""
+    if log.isEnabledFor(logging.INFO) and not gold.by_site:
+        lines = [rows.columns, *rows.orderBy("report_date", position).collect()]
         log.info("%s\n%s", title, "\n".join(" | ".join(map(str, line)) for line in lines))

@@ -1,111 +1,167 @@
 """Jobs over the file archives of many sites at once.
 
-Sites are many and small, so by default outputs name the site in a column and not in a folder.
+Each site has its own bronze and silver folders, which one stage writes and the next reads. Sites are
+many and small, so history and reports name the site in a column and not in a folder.
 """
 
-import uuid
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import DEFAULT_ZONE, date_from_keys, date_keys
-from airstrata.functions.documents import json_object, kind_of
-from airstrata.operators import archives, cleaning, flatten
-from airstrata.operators.joins import keep_listed
-from airstrata.operators.rows import spread
-from airstrata.plans import load, report
+from airstrata.functions.clock import DEFAULT_ZONE, date_folder, file_stamps, local_time
+from airstrata.functions.documents import json_object, kind_of, split_json_object
+from airstrata.operators import archives, cleaning, flatten, reports, responses
+from airstrata.operators.batches import dates_of
+from airstrata.operators.rows import spread, with_costly_column
+from airstrata.plans import ingest, load, report
 from airstrata.schemas import INT, OBSERVATION, SITE_SILVER, TEXT, schema
-from airstrata.session import cached
+from airstrata.session import cached, materialize
 from airstrata.sources import files
 from airstrata.sources.gold import GoldStore
 from airstrata.sources.quarantine import Quarantine
+from airstrata.sources.service import Service, call_service
+from airstrata.sources.site_folders import add_files, list_files, site_path, with_content
 from airstrata.sources.stored import Table
 
 SOURCE = {"site": TEXT, "path": TEXT, "record_pos": INT}
-DAY_KEYS = {"year": TEXT, "month": TEXT, "day": TEXT}
-SITE_CSV = schema(**OBSERVATION, **SOURCE, **DAY_KEYS)
-ARCHIVED_RECORD = schema(**SOURCE, json_kind=TEXT, envelope=TEXT)
 
 
-def transform_newest_files(
-    archive: DataFrame,
-    folder: str,
+def ingest_lists(
+    configs: DataFrame,
+    service: Service,
+    run_utc: datetime,
+    root: str,
     quarantine: Quarantine,
     zone: str = DEFAULT_ZONE,
-    folder_per_site: bool = False,
 ) -> None:
-    """Add each site's newest bronze file to the silver CSV in `folder`, unless it is there.
+    """Call the service for every entry of every site's list, and write one bronze file per site.
+
+    An envelope keeps its whole list entry. Sites without a usable list, skipped entries and sites
+    without any envelope are reported, and those sites get no file.
+    """
+    entries = ingest.build_locations(configs, quarantine)
+    positions = entries.select("location_id", "site", "entry_pos")
+    log = materialize(call_service(entries, service, run_utc, zone))
+    started = local_time(F.lit(run_utc.isoformat()).cast("timestamp_ntz"), zone)
+    with cached(responses.settle_calls(responses.with_outcome(log))) as calls:
+        skipped = responses.skipped_locations(calls, entries, responses.run_times(log))
+        skipped = skipped.join(positions, "location_id")
+        quarantine.add("skipped_entries", skipped.withColumn("batch_date", started.cast("date")))
+
+        pairs = responses.complete_pairs(calls, entries).join(positions, "location_id")
+        quarantine.write("sites_without_envelopes", configs.join(pairs, "site", "left_anti"))
+        envelopes = _joined_in_order(responses.envelope_of_pair(), "entry_pos", ",\n")
+        arrays = pairs.groupBy("site").agg(F.printf(F.lit("[\n%s\n]\n"), envelopes).alias("content"))
+        name = F.printf(F.lit("raw_weather_data_%s.json"), file_stamps(started)["bronze_stamp"])
+        add_files(arrays.withColumn("path", site_path(F.lit("bronze"), name)), root)
 
-    An unreadable file fails its own site, and no older file takes its place.
-    With `folder_per_site`, each site has its own date folders below `site=<name>`.
+
+def transform_newest_files(
+    archive: DataFrame, root: str, quarantine: Quarantine, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Add each site's newest bronze file to `<root>/<site>/silver` as CSV, and return its rows.
+
+    An unreadable file fails its own site, and no older file takes its place. A silver file is named
+    after its source, so a bronze file that has been transformed adds nothing.
     """
-    newest = archives.newest_files(archives.bronze_files(archive), ["site"])
+    newest = with_content(archives.newest_files(archives.bronze_files(archive), ["site"]))
     with (
         cached(archives.parse_arrays(newest)) as arrays,
         cached(flatten.inspect(archives.array_records(arrays))) as inspected,
     ):
-        quarantine.write("unreadable_files", archives.unreadable(arrays))
-        quarantine.write("malformed_elements", flatten.malformed(inspected, list(SOURCE)))
         rows = cleaning.to_silver(flatten.well_formed(inspected), zone, "path", "record_pos")
-
-        batch = ["path", "processed_timestamp"]
-        days = cleaning.stamp_run_time(arrays, zone).select("batch_date")
-        stored = keep_listed(read_site_silver(archive.sparkSession, folder), days)
-        fresh = rows.join(stored.select(batch).distinct(), batch, "left_anti")
-        _add_site_silver(fresh, folder, ["site"] if folder_per_site else [])
-
-
-def _add_site_silver(rows: DataFrame, folder: str, outer_keys: list[str]) -> None:
-    """Write below each date into a subfolder that no other run has, so that nothing is replaced.
-
-    The rows of one bronze file go into one CSV file, so a write that is cut short leaves no batch
-    half stored.
-    """
-    keyed = rows.withColumns(date_keys("batch_date")).select(SITE_CSV.names)
-    keyed = keyed.repartition("path").withColumn("run", F.lit(str(uuid.uuid4())))
-    files.write_arranged(keyed, folder, [*outer_keys, *DAY_KEYS, "run"], "csv")
-
-
-def read_site_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """What `transform_newest_files` has stored."""
-    rows = files.read_folder(spark, folder, SITE_CSV, "csv")
-    return rows.withColumn("batch_date", date_from_keys()).select(SITE_SILVER.names)
+        rows = materialize(rows.select(*SITE_SILVER.names, "modified_utc"))
+        dated = cleaning.stamp_run_time(inspected, zone)
+        fruitless = arrays.dropna(subset="elements").join(rows.select("path"), "path", "left_anti")
+        quarantine.write("unreadable_files", archives.unreadable(arrays))
+        quarantine.write("files_without_survivors", fruitless)
+        quarantine.add("malformed_elements", flatten.malformed(dated, [*SOURCE, "batch_date"]))
+    add_files(_as_silver_files(rows), root)
+    return rows.select(SITE_SILVER.names)
 
 
 def load_newest_files(archive: DataFrame, table: Table) -> int:
     """Append each site's newest silver file of its latest date, and return the rows loaded."""
     newest = archives.newest_files(archives.silver_files(archive), ["site"], F.desc("batch_date"))
-    return load.append(archives.csv_records(newest), table)
+    return load.append(archives.csv_records(with_content(newest)), table)
 
 
 def report_from_files(archive: DataFrame, folder: str) -> GoldStore:
-    """Write both reports for every site and date from that date's newest silver file."""
-    newest = archives.newest_files(archives.silver_files(archive), ["site", "batch_date"])
+    """Write both reports for every site and date from that date's newest silver file.
+
+    If that file has no records, the site has no report for the date. Other sites keep theirs.
+    """
+    silver = archives.silver_files(archive)
+    newest = with_content(archives.newest_files(silver, ["site", "batch_date"]))
+    rows = archives.csv_records(newest).withColumnRenamed("record_pos", "record_id")
     gold = GoldStore(archive.sparkSession, folder, by_site=True)
-    report.publish(archives.csv_records(newest).withColumnRenamed("record_pos", "record_id"), gold)
+    report.publish(rows, gold, replacing=reports.by_report_date(silver))
     return gold
 
 
+def bronze_to_gold(
+    archive: DataFrame,
+    root: str,
+    history: Table,
+    gold_folder: str,
+    quarantine: Quarantine,
+    zone: str = DEFAULT_ZONE,
+) -> GoldStore:
+    """Transform, load and report for the archive's sites, each stage from the files of the last.
+
+    Only the dates that the transform gave rows are loaded and reported, and no file is loaded twice.
+    """
+    dates = transform_newest_files(archive, root, quarantine, zone).select("site", "batch_date")
+    stored = archives.silver_files(list_files(archive.sparkSession, root, "silver"))
+    stored = materialize(stored.join(dates.distinct(), dates.columns, "left_semi"))
+
+    loaded = history.read(dates_of(stored)).select("path").distinct()
+    newest = archives.newest_files(stored, ["site"])
+    load_newest_files(newest.join(loaded, "path", "left_anti"), history)
+    return report_from_files(stored, gold_folder)
+
+
 def migrate_bronze(archive: DataFrame, folder: str, quarantine: Quarantine) -> DataFrame:
     """Convert all bronze arrays to JSON lines in the new `folder`, and return what it holds.
 
-    Every element is kept, however malformed, with its file, its position and its kind.
+    Every element is kept as it was written, however malformed, with its file, position and kind.
     """
-    with cached(archives.parse_arrays(spread(archives.bronze_files(archive)))) as arrays:
+    with cached(archives.parse_arrays(_opened(archives.bronze_files(archive)))) as arrays:
         header = F.struct(*SOURCE, kind_of("envelope").alias("json_kind"))
         lines = archives.array_records(arrays).select(json_object(header, envelope="envelope"))
         lines.write.text(folder)
         quarantine.write("unreadable_files", archives.unreadable(arrays))
 
-    # Read as text, a JSON string loses its quotes and JSON null becomes null.
-    envelope = F.when(F.col("json_kind") == "string", F.to_json(F.col("envelope").cast("variant")))
-    stored = files.read_folder(archive.sparkSession, folder, ARCHIVED_RECORD, "json")
-    return stored.withColumn("envelope", F.coalesce(envelope, "envelope", F.lit("null")))
+    record = split_json_object("value", schema(**SOURCE, json_kind=TEXT), "envelope")
+    stored = archive.sparkSession.read.text(folder)
+    return with_costly_column(stored, "record", record).select("record.*")
 
 
 def migrate_silver(archive: DataFrame, folder: str, quarantine: Quarantine) -> DataFrame:
     """Compact all silver files into one Parquet table partitioned by date, and return it."""
-    records = archives.csv_records(spread(archives.silver_files(archive)))
+    records = archives.csv_records(_opened(archives.silver_files(archive)))
     files.replace_partitions(records.select(SITE_SILVER.names), folder, ["batch_date"])
     quarantine.write("stray_files", archives.stray_files(archive))
     return files.read_folder(archive.sparkSession, folder, SITE_SILVER)
+
+
+def _opened(archive: DataFrame) -> DataFrame:
+    return spread(archive) if "content" in archive.columns else with_content(archive)
+
+
+def _as_silver_files(rows: DataFrame) -> DataFrame:
+    """The `path` and `content` of one CSV file per bronze file, whose size bounds its own."""
+    line = F.to_csv(F.struct(*OBSERVATION), files.CSV_WRITE_OPTIONS)
+    header = F.lit(",".join(OBSERVATION))
+    content = F.concat_ws("\n", header, _joined_in_order(line, "record_pos", "\n"), F.lit(""))
+    stamp = file_stamps("processed_timestamp")["silver_stamp"]
+    name = F.printf(F.lit("clean_weather_data_%s_%08x.csv"), stamp, F.hash("path", "modified_utc"))
+    sources = rows.groupBy("site", "path", "modified_utc", "batch_date", "processed_timestamp")
+    path = site_path(F.lit("silver"), date_folder("batch_date"), name)
+    return sources.agg(content.alias("content")).withColumn("path", path)
+
+
+def _joined_in_order(text: Column, position: str, separator: str) -> Column:
+    ordered = F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))
+    return F.array_join(ordered["text"], separator)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import DEFAULT_ZONE
 from airstrata.operators import cleaning, flatten
 from airstrata.operators.batches import Partition, newest_batch, partitions_of
+from airstrata.plans import report
 from airstrata.schemas import SILVER, TEXT
 from airstrata.session import cached
 from airstrata.sources.lake import Lake
@@ -53,6 +55,13 @@ def backfill(records: DataFrame, lake: Lake, zone: str = DEFAULT_ZONE) -> set[Pa
     return rebuilt
 
 
+def backfill_and_report(records: DataFrame, lake: Lake, zone: str = DEFAULT_ZONE) -> list[date]:
+    """Backfill, rewrite the reports that this makes stale, and return their dates."""
+    batch_ids = {batch_id for _, batch_id in backfill(records, lake, zone)}
+    changed = [stored for stored in lake.silver.partitions() if stored[1] in batch_ids]
+    return report.refresh(lake, changed)
+
+
 def clean_flat(flat: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Clean rows that were flattened elsewhere, reporting the batches that fail."""
     quarantine.write("failed_batches", cleaning.failed_batches(flat))

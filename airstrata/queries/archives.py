@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import let
 from airstrata.operators import archives
-from airstrata.operators.reports import with_country_mean
-from airstrata.operators.rows import spread
+from airstrata.operators.reports import with_country_mean, with_ranked_rows
+from airstrata.operators.rows import ready_to_parse, spread
 from airstrata.plans import sites
 from airstrata.schemas import SITE_SILVER
 from airstrata.session import scratch_folder
@@ -28,10 +28,9 @@ def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transform each site's newest bronze file, and return the silver CSV that was written."""
-    folder, archive = scratch_folder(spark), read_table(spark, data_dir, "bronze_files")
-    sites.transform_newest_files(archive, folder, Lake.scratch(spark).quarantine)
-    return sites.read_site_silver(spark, folder)
+    """Transform each site's newest bronze file, and return the rows of the silver CSV written."""
+    root, archive = scratch_folder(spark), read_table(spark, data_dir, "bronze_files")
+    return sites.transform_newest_files(archive, root, Lake.scratch(spark).quarantine)
 
 
 def load_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +47,28 @@ def gold_reports_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_country_mean(gold.read_rankings(), gold.read_summaries(), gold.keys)
 
 
+def sites_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every site from bronze to gold, and return its summaries beside the rows stored."""
+    lake, root = Lake.scratch(spark), scratch_folder(spark)
+    history = open_table(spark, scratch_folder(spark), SITE_SILVER)
+    archive = read_table(spark, data_dir, "bronze_files")
+    gold = sites.bronze_to_gold(archive, root, history, lake.gold.folder, lake.quarantine)
+
+    summaries = gold.read_summaries()
+    loaded = history.read().groupBy("site", "country").agg(F.count("*").alias("history_rows"))
+    counted = summaries.join(loaded, ["site", "country"], "left").fillna(0, "history_rows")
+    counted = counted.select(*summaries.columns, "history_rows")
+    return with_ranked_rows(counted, gold.read_rankings(), gold.keys)
+
+
 def migrate_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all bronze files to JSON lines, and return each line's kind, city and text."""
     archive = read_table(spark, data_dir, "bronze_files")
     records = sites.migrate_bronze(archive, scratch_folder(spark), Lake.scratch(spark).quarantine)
     name = F.try_variant_get(F.try_parse_json("envelope"), "$.city_metadata.name", "variant")
     text = let(name, lambda v: F.when(F.schema_of_variant(v) == "STRING", v.cast("string")))
-    return records.select(*sites.SOURCE, "json_kind", text.alias("city_name"), "envelope")
+    columns = (*sites.SOURCE, "json_kind", text.alias("city_name"), "envelope")
+    return ready_to_parse(records).select(*columns)
 
 
 def migrate_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:

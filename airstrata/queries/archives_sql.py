@@ -1,7 +1,7 @@
 """The results of the queries on the sites' file archives, stated in DuckDB's SQL."""
 
 from airstrata.queries.bronze_sql import survivors
-from airstrata.queries.gold_sql import ranking_with_means
+from airstrata.queries.gold_sql import ranking, ranking_with_means, summary
 from airstrata.queries.sql_parts import (
     CONTENT,
     OBSERVATION,
@@ -51,7 +51,7 @@ def _records(files: str) -> str:
             SELECT site, path, batch_date, unnest(records) AS record,
                 generate_subscripts(records, 1) AS line
             FROM (
-                SELECT *, regexp_extract_all(content, '(?:"[^"]*"|[^\r\n])+') AS records
+                SELECT *, regexp_extract_all(content, '(?:\r*(?:"[^"]*"|[^\r\n])|\r+$)+') AS records
                 FROM {files})))
     WHERE line > 1"""
 
@@ -91,3 +91,12 @@ GOLD_REPORTS_FROM_FILES = ranking_with_means(
     FROM ({_records(_newest(_SILVER_FILES, "site, batch_date"))}))""",
     "site, report_date",
 )
+
+SITES_BRONZE_TO_GOLD = f"""
+WITH shown AS (
+    SELECT * REPLACE (nullif(city, '') AS city), record_pos AS record_id, batch_date AS report_date
+    FROM ({TRANSFORM_LATEST_FILES}))
+SELECT s.*, (SELECT count(*) FROM shown WHERE site = s.site AND country = s.country) AS history_rows,
+    (SELECT count(*) FROM ({ranking("shown", "site")}) WHERE site = s.site AND country = s.country)
+        AS ranked_rows
+FROM ({summary("shown", "site, report_date")}) s"""

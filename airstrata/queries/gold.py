@@ -1,17 +1,19 @@
 """Queries on the daily reports, and the hourly run that ends in them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstrata.analytics.quality import count_rows
 from airstrata.operators import reports
-from airstrata.operators.batches import last_snapshots, partitions_of
+from airstrata.operators.batches import dates_of, last_snapshots
 from airstrata.operators.cleaning import stamp_run_time
-from airstrata.operators.joins import drop_listed
 from airstrata.operators.responses import run_times
 from airstrata.operators.rows import without_nan
-from airstrata.plans import report, transform
+from airstrata.plans import load, report, transform
 from airstrata.plans.hourly import HourlyRun
+from airstrata.schemas import OBSERVATION, schema
 from airstrata.session import materialize, scratch_folder
 from airstrata.sources.database import open_table
 from airstrata.sources.lake import Lake
@@ -71,23 +73,20 @@ def skip_empty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = Lake.scratch(spark).gold
     runs = stamp_run_time(read_table(spark, data_dir, "ingest_runs"))
     days = reports.by_report_date(runs).select("report_date").distinct()
-    report.report(read_silver(spark, data_dir), gold, [day for (day,) in days.collect()])
+    report.report(read_silver(spark, data_dir), gold, dates_of(days, "report_date"))
     written = count_rows("report_date", ranking=gold.read_rankings(), summary=gold.read_summaries())
     return days.join(written, "report_date", "left").fillna(0)
 
 
 def refresh_gold_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the reports that a backfill makes stale, and return their summaries, old and new."""
-    lake, silver = Lake.scratch(spark), read_silver(spark, data_dir)
+    lake, silver = Lake.scratch(spark, silver_format="parquet"), read_silver(spark, data_dir)
+    lake.silver.copy_from(silver)
     report.report(silver, lake.gold)
     old_level = F.col("pm2_5_level").alias("previous_pm2_5_level")
     previous = materialize(lake.gold.read_summaries().select("report_date", "country", old_level))
 
-    with transform.refined(read_table(spark, data_dir, "bronze_records"), lake.quarantine) as rows:
-        rebuilt = materialize(rows)
-    changed = drop_listed(silver, rebuilt.select("batch_id")).unionByName(rebuilt)
-    stale = report.refresh(changed, partitions_of(rebuilt), lake.gold)
-
+    stale = transform.backfill_and_report(read_table(spark, data_dir, "bronze_records"), lake)
     summaries = lake.gold.read_summaries().where(F.col("report_date").isin(stale))
     compared = summaries.join(previous, ["report_date", "country"], "left")
     return compared.select(*summaries.columns, "previous_pm2_5_level")
@@ -127,6 +126,22 @@ def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_into_existing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A history table of only the observation columns, after all logged runs are added to it."""
+    history = open_table(spark, scratch_folder(spark), schema(**OBSERVATION))
+    load.append(read_table(spark, data_dir, "weather_history"), history)
+    replace(_new_hourly_run(spark, data_dir), history=history).run()
+    return history.read()
+
+
+def run_warning_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perform all logged and all failed runs, and return each one's counts and warning."""
+    failed = read_table(spark, data_dir, "ingest_runs").where(F.col("ended_utc").isNull())
+    job = replace(_new_hourly_run(spark, data_dir), further_runs=failed)
+    job.run()
+    return job.lake.runs.read()
+
+
 def _new_hourly_run(spark: SparkSession, data_dir: str) -> HourlyRun:
     return HourlyRun(
         read_table(spark, data_dir, "api_responses"),

@@ -1,8 +1,17 @@
 """The results of the queries on the daily reports, stated in DuckDB's SQL."""
 
-from airstrata.queries.bronze_sql import BACKFILL_SILVER, survivors
+from airstrata.queries.bronze_sql import BACKFILL_SILVER, inspected, survivors
 from airstrata.queries.ingestion_sql import BRONZE_ENVELOPE, RUNS
-from airstrata.queries.sql_parts import LABELLED, SILVER, SUMMARISED, each, local, rounded
+from airstrata.queries.sql_parts import (
+    HISTORY,
+    LABELLED,
+    OBSERVATION,
+    SILVER,
+    SUMMARISED,
+    each,
+    local,
+    rounded,
+)
 
 
 def snapshots(silver: str) -> str:
@@ -66,7 +75,11 @@ FROM (SELECT DISTINCT {local("run_utc")}::DATE AS report_date FROM ingest_runs)
 LEFT JOIN {snapshots(SILVER)} USING (report_date) GROUP BY 1"""
 
 REFRESH_GOLD_AFTER_BACKFILL = f"""
-WITH stale AS (FROM {snapshots(f"({BACKFILL_SILVER})")} WHERE rebuilt)
+WITH changed AS ({BACKFILL_SILVER}),
+stale AS (
+    FROM {snapshots("changed")} WHERE rebuilt OR report_date IN (
+        SELECT report_date FROM {snapshots(SILVER)}
+        WHERE batch_id IN (SELECT batch_id FROM changed WHERE rebuilt)))
 SELECT renewed.*, earlier.pm2_5_level AS previous_pm2_5_level
 FROM ({summary("stale")}) renewed
 LEFT JOIN ({GOLD_COUNTRY_SUMMARY}) earlier USING (report_date, country)"""
@@ -90,3 +103,22 @@ SELECT batch_id, {local("run_utc")}::DATE AS report_date,
     (SELECT count(DISTINCT country) FROM shown WHERE batch_id = run.batch_id AND country <> '')
         AS summary_rows
 FROM {RUNS} run"""
+
+RUN_INTO_EXISTING_HISTORY = f"""
+WITH {_LAYERS} SELECT {OBSERVATION} FROM {HISTORY} UNION ALL SELECT {OBSERVATION} FROM silver"""
+
+RUN_WARNING_LOG = f"""
+WITH {_LAYERS}, judged AS {inspected("bronze")},
+counted AS (
+    SELECT batch_id, (SELECT count(*) FROM locations) AS listed,
+        (SELECT count(*) FROM judged WHERE batch_id = run.batch_id) AS envelopes,
+        (SELECT count(reason) FROM judged WHERE batch_id = run.batch_id) AS malformed,
+        (SELECT count(*) FROM silver WHERE batch_id = run.batch_id) AS kept
+    FROM (
+        SELECT batch_id FROM api_responses
+        UNION SELECT batch_id FROM ingest_runs WHERE ended_utc IS NULL) run)
+SELECT batch_id, listed, listed - envelopes AS skipped, malformed,
+    envelopes - malformed - kept AS filtered, kept, kept AS loaded,
+    CASE WHEN envelopes = 0 THEN 'no_envelopes' WHEN envelopes = malformed THEN 'no_valid_records'
+        WHEN kept = 0 THEN 'all_filtered' END AS warning
+FROM counted"""

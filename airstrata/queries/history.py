@@ -38,11 +38,12 @@ def jdbc_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new database table after the newest batch of the latest date is appended over JDBC.
 
     Without a scratch database, a single-process session uses the Derby library that ships with
-    Spark. A cluster's executors could not see that, so there a stored table takes its place.
+    Spark. A cluster's executors could not see that, so a cluster must name a database.
     """
-    embedded = "jdbc:derby:memory:airstrata;create=true"
-    fallback = embedded if runs_in_one_process(spark) else scratch_folder(spark)
-    table = _new_table(spark, spark.conf.get(SCRATCH_DATABASE, fallback))
+    url = spark.conf.get(SCRATCH_DATABASE, None)
+    if not (url or runs_in_one_process(spark)):
+        raise RuntimeError(f"Set {SCRATCH_DATABASE} to a JDBC URL that all executors can reach.")
+    table = _new_table(spark, url or "jdbc:derby:memory:airstrata;create=true")
     return _load_latest(read_silver(spark, data_dir), table)
 
 
@@ -72,7 +73,7 @@ def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table after silver is merged into it by city and processing time."""
     table = copy_of_history(spark, data_dir, outcome=TEXT)
     load.upsert(read_silver(spark, data_dir), table)
-    return table.read()
+    return table.read().fillna("kept", "outcome")
 
 
 def deduplicate_history(spark: SparkSession, data_dir: str) -> DataFrame:

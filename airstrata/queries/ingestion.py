@@ -21,7 +21,7 @@ PAIR_COLUMNS = (
 def locations_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations in every site's YAML list."""
     configs = read_table(spark, data_dir, "location_configs")
-    return ingest.build_locations(configs, Lake.scratch(spark).quarantine)
+    return ingest.build_locations(configs, Lake.scratch(spark).quarantine).drop("metadata")
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,9 @@ FLAT = schema(record_id=LONG, batch_id=LONG, **OBSERVATION | dict.fromkeys(UNTYP
 SILVER = schema(record_id=LONG, batch_id=LONG, batch_date=DATE, **OBSERVATION)
 SITE_SILVER = schema(site=TEXT, path=TEXT, record_pos=INT, batch_date=DATE, **OBSERVATION)
 
+RUN_COUNTS = ("listed", "skipped", "malformed", "filtered", "kept", "loaded")
+RUN_LOG = schema(batch_id=LONG, **dict.fromkeys(RUN_COUNTS, LONG), warning=TEXT)
+
 TABLES = {
     "ingest_runs": RUNS,
     "locations": LOCATIONS,

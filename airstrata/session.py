@@ -8,14 +8,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# JSON allows an object to repeat a key; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # JSON allows an object to repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    REPEATED_KEYS: "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

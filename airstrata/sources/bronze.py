@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airstrata.functions.documents import json_at, json_object, parse_document
-from airstrata.schemas import BRONZE, DOUBLE, TEXT, schema
+from airstrata.functions.documents import json_at, json_object, parse_document, split_json_object
+from airstrata.operators.rows import with_costly_column
+from airstrata.schemas import BRONZE, DOUBLE, LONG, TEXT, TIME, schema
 from airstrata.sources import files
 
+LINES = schema(line=TEXT, batch_id=LONG)
 ENVELOPE = schema(
     city_metadata=schema(name=TEXT, lat=DOUBLE, lon=DOUBLE),
     ingestion_timestamp=TEXT,
@@ -38,11 +40,11 @@ class BronzeStore:
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The records of some or all batches, each envelope as text."""
         subfolders = None if batch_ids is None else [f"batch_id={batch}" for batch in batch_ids]
-        return files.read_folder(self.spark, self.folder, BRONZE, "json", subfolders)
+        return _records(files.read_folder(self.spark, self.folder, LINES, "text", subfolders))
 
     def stream(self) -> DataFrame:
         """The records as a stream that picks up each new file."""
-        return files.stream_folder(self.spark, self.folder, BRONZE, ["batch_id"], "json")
+        return _records(files.stream_folder(self.spark, self.folder, LINES, ["batch_id"], "text"))
 
     def read_envelopes(self) -> DataFrame:
         """Every stored envelope opened up: its location, time and both payloads as JSON text."""
@@ -62,3 +64,9 @@ class BronzeStore:
             payload("weather_raw_data"),
             payload("pollution_raw_data"),
         )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    record = split_json_object("line", schema(record_id=LONG, run_utc=TIME), "envelope")
+    opened = with_costly_column(lines, "record", record).select("batch_id", "record.*")
+    return opened.select(BRONZE.names)

@@ -1,14 +1,12 @@
 """Folders on whichever file system Spark is configured for."""
 
+import uuid
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airstrata.schemas import SITE_FILES
-
 # CSV that other tools can read and that loses nothing: doubled quotes, padding kept, line breaks
 # inside quotes, and timestamps to the microsecond.
 CSV_DIALECT = {
@@ -23,8 +21,8 @@ CSV_DIALECT = {
 CSV_WRITE_OPTIONS = CSV_DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 # Null is written as nothing and empty text as "". Reading keeps them apart only if the reader's
-# spelling of null is something else, here a Unicode noncharacter.
-CSV_NULL = "\ufdd0"
+# spelling of null is something that no file holds.
+CSV_NULL = f"null_{uuid.uuid4().hex}"
 CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": "true", "nullValue": CSV_NULL}
 
 
@@ -40,6 +38,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def numbered_subfolders(spark: SparkSession, folder: str, key: str) -> list[int]:
     """The numbers of the entries named `<key>=<number>` in a folder, ascending."""
     return sorted(int(path.rpartition("=")[2]) for path in matching(spark, f"{folder}/{key}=*"))
@@ -108,23 +112,10 @@ def write_arranged(
     writer.partitionBy(*keys).save(folder, file_format)
 
 
-def read_site_files(spark: SparkSession, root: str, layer: str) -> DataFrame:
-    """The files below `<root>/<site>/<layer>` as a table, with paths relative to `root`.
-
-    Spark does not list files of zero bytes.
-    """
-    pattern = f"{root}/*/{layer}"
-    file_system, location = _resolve(spark, root)
-    depth = file_system.makeQualified(location).depth()
-    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup="true")
-    path = F.regexp_replace("path", rf"^[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
-    since_1970 = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("modificationTime")
-    return files.select(
-        path,
-        F.substring_index(path, "/", 1),
-        F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970,
-        F.col("content").cast("string"),
-    ).toDF(*SITE_FILES.names)
+def clear_partition(spark: SparkSession, folder: str, schema: StructType, file_format: str) -> None:
+    """Replace one partition by a file without rows, which as CSV is just the header."""
+    options = CSV_WRITE_OPTIONS | {"emptyValue": ""} if file_format == "csv" else {}
+    no_rows(spark, schema).write.save(folder, file_format, "overwrite", **options)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

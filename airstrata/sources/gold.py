@@ -1,16 +1,23 @@
-"""The gold layer: each date's ranking and summary as CSV, under `report_date=` folders."""
+"""The gold layer: each date's ranking, summary and preview as CSV, in `report_date=` folders."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airstrata.operators.reports import RANKING_COLUMNS, SUMMARY_MEASURES
+from airstrata.functions import ColumnOrName
+from airstrata.operators.batches import dates_of
+from airstrata.operators.reports import RANKING_COLUMNS, SUMMARY_MEASURES, preview
 from airstrata.schemas import DATE, OBSERVATION, TEXT, schema
+from airstrata.session import materialize
 from airstrata.sources import files
+from airstrata.sources.stored import Days
 
 # A summary file starts with its row numbers, under an empty header name.
 INDEX_HEADER = ""
+SUMMARY_COLUMNS = ("country", *SUMMARY_MEASURES)
 
 
 @dataclass(frozen=True)
@@ -19,6 +26,9 @@ class GoldStore:
 
     With `by_site`, a date holds the reports of many sites. A last column then names the site,
     and the sites are spread over several files, each site's report whole in one of them.
+
+    A write takes the `keys` of the reports that it is `replacing`. All other reports stay, and one
+    of those that gets no rows ceases to be: a date without any is left with a bare header.
     """
 
     spark: SparkSession
@@ -34,52 +44,65 @@ class GoldStore:
     def _site(self) -> list[str]:
         return ["site"] if self.by_site else []
 
-    def write_rankings(self, rankings: DataFrame) -> None:
-        """Replace the rankings of the dates given. A row's place is its position in the file."""
-        rows = self._in_order(rankings, "place")
-        self._write("ranking", rows.select(*RANKING_COLUMNS, *self.keys))
-
-    def write_summaries(self, summaries: DataFrame) -> None:
-        """Replace the summaries of the dates given."""
-        index = F.col("row_index").alias(INDEX_HEADER)
-        rows = self._in_order(summaries, "row_index")
-        columns = (index, "country", *SUMMARY_MEASURES, *self.keys)
-        self._write("summary", rows.select(*columns), empty_text="")
-
-    def clear_summaries(self, dates: DataFrame) -> None:
-        """Replace earlier summaries of these dates by a header alone.
-
-        Writing no rows would leave them in place, so the header is written as a line of text.
-        """
-        folder = f"{self.folder}/summary"
-        if files.exists(self.spark, folder):
-            header = ",".join([INDEX_HEADER, "country", *SUMMARY_MEASURES, *self._site])
-            lines = dates.select("report_date", F.lit(header).alias("line"))
-            files.write_arranged(lines, folder, ["report_date"], "text")
-
-    def read_rankings(self) -> DataFrame:
-        """Every stored ranking. A file is read by one task from top to bottom."""
-        rows = self._read("ranking", RANKING_COLUMNS)
+    def write_rankings(self, rankings: DataFrame, replacing: DataFrame) -> None:
+        """Store rankings. A row's place is its position in the file."""
+        self._replace("ranking", rankings, replacing, self.read_rankings, "place", RANKING_COLUMNS)
+
+    def write_summaries(self, summaries: DataFrame, replacing: DataFrame) -> None:
+        """Store summaries, and the first rows of each as its preview."""
+        columns = (F.col("row_index").alias(INDEX_HEADER), *SUMMARY_COLUMNS)
+        for report, rows in ("summary", summaries), ("preview", preview(summaries)):
+            read = partial(self._read_indexed, report)
+            self._replace(report, rows, replacing, read, "row_index", columns)
+
+    def read_rankings(self, days: Days = None) -> DataFrame:
+        """The stored rankings. A file is read by one task from top to bottom."""
+        rows = self._read("ranking", RANKING_COLUMNS, days)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("line"))
         numbered = rows.withColumn("line", F.monotonically_increasing_id())
         return numbered.select(*self.keys, place.alias("place"), *RANKING_COLUMNS)
 
-    def read_summaries(self) -> DataFrame:
-        """Every stored summary. The reader takes the empty header name for its null."""
-        columns = ("country", *SUMMARY_MEASURES)
-        rows = self._read("summary", (files.CSV_NULL, *columns))
-        index = F.col(files.CSV_NULL).cast("int").alias("row_index")
-        return rows.select(*self.keys, index, *columns)
-
-    def _in_order(self, rows: DataFrame, position: str) -> DataFrame:
-        whole_reports = rows.repartition(*self.keys)
-        return whole_reports.sortWithinPartitions("report_date", *self._site, position)
-
-    def _write(self, report: str, rows: DataFrame, empty_text: str = '""') -> None:
+    def read_summaries(self, days: Days = None) -> DataFrame:
+        """The stored summaries."""
+        return self._read_indexed("summary", days)
+
+    def read_previews(self, days: Days = None) -> DataFrame:
+        """The stored previews of the summaries."""
+        return self._read_indexed("preview", days)
+
+    def _replace(
+        self,
+        report: str,
+        rows: DataFrame,
+        replacing: DataFrame,
+        read: Callable[[Days], DataFrame],
+        position: str,
+        columns: Sequence[ColumnOrName],
+    ) -> None:
         folder = f"{self.folder}/{report}"
+        days = dates_of(replacing, "report_date") if files.exists(self.spark, folder) else []
+        stored = {day for day in days if files.exists(self.spark, f"{folder}/report_date={day}")}
+        if stored and self.by_site:
+            others = read(stored).join(replacing.select(self.keys).distinct(), self.keys, "left_anti")
+            rows = materialize(rows.unionByName(others))
+        emptied = stored.difference(dates_of(rows, "report_date")) if stored else ()
+
+        rows = rows.repartition(*self.keys).sortWithinPartitions("report_date", *self._site, position)
+        rows = rows.select(*columns, *self.keys)
+        empty_text = '""' if report == "ranking" else INDEX_HEADER
         files.write_arranged(rows, folder, ["report_date"], "csv", emptyValue=empty_text)
+        for day in emptied:
+            header = rows.drop("report_date").schema
+            files.clear_partition(self.spark, f"{folder}/report_date={day}", header, "csv")
+
+    def _read_indexed(self, report: str, days: Days) -> DataFrame:
+        """The reader takes the empty header name for its null."""
+        rows = self._read(report, (files.CSV_NULL, *SUMMARY_COLUMNS), days)
+        index = F.col(files.CSV_NULL).cast("int").alias("row_index")
+        return rows.select(*self.keys, index, *SUMMARY_COLUMNS)
 
-    def _read(self, report: str, columns: tuple[str, ...]) -> DataFrame:
+    def _read(self, report: str, columns: tuple[str, ...], days: Days) -> DataFrame:
         types = OBSERVATION | {"report_date": DATE}
         stored = schema(**{name: types.get(name, TEXT) for name in (*columns, *self.keys)})
-        return files.read_folder(self.spark, f"{self.folder}/{report}", stored, "csv")
+        subfolders = None if days is None else [f"report_date={day}" for day in days]
+        return files.read_folder(self.spark, f"{self.folder}/{report}", stored, "csv", subfolders)

@@ -4,8 +4,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from airstrata.schemas import RUN_LOG
 from airstrata.session import scratch_folder
 from airstrata.sources import files
 from airstrata.sources.bronze import BronzeStore
@@ -30,19 +33,45 @@ class Progress:
         for batch_id in batch_ids:
             files.touch(self.spark, self._marker(stage, batch_id))
 
+    def remember(self, topic: str, batch_id: int, count: int) -> int:
+        """Note a count for a batch unless one is noted already, and return the one that holds."""
+        folder = self._marker(topic, batch_id)
+        if noted := files.numbered_subfolders(self.spark, folder, "count"):
+            return noted[0]
+        files.touch(self.spark, f"{folder}/count={count}")
+        return count
+
     def _marker(self, stage: str, batch_id: int) -> str:
         return f"{self.folder}/{stage}/{batch_id}"
 
 
+@dataclass(frozen=True)
+class RunLog:
+    """What became of each run's locations, and the run's warning if it came to nothing."""
+
+    spark: SparkSession
+    folder: str
+
+    def write(self, entries: list[dict]) -> None:
+        """Store entries in place of earlier ones for the same runs."""
+        rows = self.spark.createDataFrame(pa.Table.from_pylist(entries, to_arrow_schema(RUN_LOG)))
+        files.write_arranged(rows.coalesce(1), self.folder, ["batch_id"], "parquet")
+
+    def read(self) -> DataFrame:
+        """One row per run."""
+        return files.read_folder(self.spark, self.folder, RUN_LOG)
+
+
 @dataclass(frozen=True)
 class Lake:
-    """The three layers, the quarantine and the record of progress."""
+    """The three layers, the quarantine, the record of progress and the log of runs."""
 
     bronze: BronzeStore
     silver: SilverStore
     gold: GoldStore
     quarantine: Quarantine
     progress: Progress
+    runs: RunLog
 
     @classmethod
     def under(
@@ -59,6 +88,7 @@ class Lake:
             GoldStore(spark, folder("gold")),
             Quarantine(spark, folder("quarantine")),
             Progress(spark, folder("progress")),
+            RunLog(spark, folder("runs")),
         )
 
     @classmethod

@@ -1,17 +1,35 @@
 """The locations to observe, from each site's YAML list."""
 
+import json
+import math
+import sys
+
 import pyarrow as pa
 import yaml
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from airstrata.operators.rows import spread, with_costly_column
+from airstrata.schemas import DOUBLE, INT, TEXT, schema
+from airstrata.sources import files
+
+# Tasks receive this module's code with their work, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARSED = "problem string, entries array<struct<entry_pos int, name string, lat double, lon double>>"
+ENTRY = schema(entry_pos=INT, name=TEXT, lat=DOUBLE, lon=DOUBLE, metadata=TEXT)
+PARSED = schema(problem=TEXT, entries=ArrayType(ENTRY))
 
 
 def read_configs(spark: SparkSession, pattern: str) -> DataFrame:
-    """YAML files as a table of `site` and `content`. A file's path stands for its site."""
+    """YAML files as a table of `site` and `content`. A file's path stands for its site.
+
+    A pattern that matches no file stands for one site whose list is missing.
+    """
+    if not files.count_matching(spark, pattern):
+        return spark.sql("SELECT :site AS site, string(NULL) AS content", {"site": pattern})
     documents = spark.read.text(pattern, wholetext=True)
     return documents.select("_metadata.file_path", "value").toDF("site", "content")
 
@@ -19,54 +37,66 @@ def read_configs(spark: SparkSession, pattern: str) -> DataFrame:
 def parse_configs(configs: DataFrame) -> DataFrame:
     """Per site, the `entries` of its `cities` list, or the `problem` that it has none."""
 
-    def number(value: object) -> float | None:
-        return float(value) if type(value) in (int, float) else None
-
-    def entry(position: int, item: dict) -> dict:
-        name = item.get("name")
-        return {
-            "entry_pos": position,
-            "name": name if isinstance(name, str) else None,
-            "lat": number(item.get("lat")),
-            "lon": number(item.get("lon")),
-        }
-
-    def parse(content: str | None) -> dict:
-        try:
-            document = yaml.load(content or "", getattr(yaml, "CSafeLoader", yaml.SafeLoader))
-            cities = document.get("cities") if isinstance(document, dict) else None
-            if not isinstance(cities, list):
-                return {"problem": "missing" if document is None else "no_cities_list"}
-            mappings = ((i, item) for i, item in enumerate(cities) if isinstance(item, dict))
-            return {"entries": [entry(position, item) for position, item in mappings]}
-        except (yaml.YAMLError, ValueError, LookupError, AttributeError, OverflowError):
-            # A scalar that does not fit its type, like the date 2026-13-45, raises a plain error.
-            return {"problem": "invalid"}
-
-    entry_type = pa.struct(
-        {"entry_pos": pa.int32(), "name": pa.string(), "lat": pa.float64(), "lon": pa.float64()}
-    )
-    parsed_type = pa.struct({"problem": pa.string(), "entries": pa.list_(entry_type)})
-
     @F.arrow_udf(PARSED)
     def parse_all(contents: pa.Array) -> pa.Array:
-        return pa.array(map(parse, contents.to_pylist()), parsed_type)
+        return pa.array(map(_parse, contents.to_pylist()), to_arrow_type(PARSED))
 
     parsed = with_costly_column(spread(configs), "parsed", parse_all("content"))
     return parsed.select("site", "parsed.*")
 
 
 def listed_locations(parsed: DataFrame) -> DataFrame:
-    """One row per list entry.
+    """One row per list entry, with all of it as JSON text in `metadata`.
 
     Ids count up in list order from a 63-bit hash of the site, so they are the same on a rerun
     and do not move when another site's list changes.
     """
     entries = parsed.select("site", F.inline("entries"))
     location_id = (F.shiftright(F.xxhash64("site"), 1) + F.col("entry_pos")).alias("location_id")
-    return entries.select("site", "entry_pos", location_id, "name", "lat", "lon")
+    return entries.select("site", "entry_pos", location_id, "name", "lat", "lon", "metadata")
 
 
 def faulty_sites(parsed: DataFrame) -> DataFrame:
     """The sites whose document is `missing`, `invalid` or has `no_cities_list`."""
     return parsed.where(F.col("problem").isNotNull()).select("site", "problem")
+
+
+def _parse(content: str | None) -> dict:
+    # The loader written in C is faster, but deep nesting crashes its whole process.
+    try:
+        document = yaml.load(content or "", yaml.SafeLoader)
+        cities = document.get("cities") if isinstance(document, dict) else None
+        if not isinstance(cities, list):
+            return {"problem": "missing" if document is None else "no_cities_list"}
+        mappings = ((i, item) for i, item in enumerate(cities) if isinstance(item, dict))
+        return {"entries": [_entry(position, item, len(content)) for position, item in mappings]}
+    except (yaml.YAMLError, ValueError, LookupError, AttributeError, OverflowError, RecursionError):
+        # A scalar that does not fit its type, like the date 2026-13-45, raises a plain error.
+        return {"problem": "invalid"}
+
+
+def _entry(position: int, item: dict, document_size: int) -> dict:
+    def number(value: object) -> float | None:
+        return float(value) if type(value) in (int, float) else None
+
+    # Only aliases that multiply can give an entry more values than its document has characters.
+    allowance = iter(range(document_size))
+
+    def plain(value: object, within: tuple[int, ...]) -> object:
+        if id(value) in within or next(allowance, None) is None:
+            return "(alias)"
+        if isinstance(value, dict):
+            return {str(key): plain(member, (*within, id(value))) for key, member in value.items()}
+        if isinstance(value, list | tuple):
+            return [plain(element, (*within, id(value))) for element in value]
+        fits = math.isfinite(value) if type(value) is float else isinstance(value, str | int | None)
+        return value if fits else str(value)
+
+    name = item.get("name")
+    return {
+        "entry_pos": position,
+        "name": name.encode(errors="replace").decode() if isinstance(name, str) else None,
+        "lat": number(item.get("lat")),
+        "lon": number(item.get("lon")),
+        "metadata": json.dumps(plain(item, ())),
+    }

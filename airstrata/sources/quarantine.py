@@ -1,12 +1,14 @@
 """Where jobs put what they set aside, so that nothing is dropped without a trace."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from airstrata.operators.batches import in_batches
-from airstrata.schemas import INT, LONG, TEXT, TIME, schema
+from airstrata.operators.batches import dates_of, in_batches
+from airstrata.schemas import DATE, INT, LONG, TEXT, TIME, schema
 from airstrata.sources import files
 from airstrata.sources.stored import StoredTable
 
@@ -25,9 +27,22 @@ JOB_REPORTS = {
     "failed_batches": schema(batch_id=LONG, unreadable=LONG, first_record_id=LONG),
     "unreadable_files": schema(site=TEXT, path=TEXT, modified_utc=TIME),
     "stray_files": schema(site=TEXT, path=TEXT, modified_utc=TIME),
-    "malformed_elements": schema(site=TEXT, path=TEXT, record_pos=INT, reason=TEXT, envelope=TEXT),
+    "files_without_survivors": schema(site=TEXT, path=TEXT, modified_utc=TIME),
+    "sites_without_envelopes": schema(site=TEXT),
     "removed_copies": schema(batch_id=LONG, rows_removed=LONG),
 }
+# Reports that grow: each run adds the entries that are not there yet.
+LASTING_REPORTS = {
+    "malformed_elements": schema(site=TEXT, path=TEXT, record_pos=INT, reason=TEXT, envelope=TEXT),
+    "skipped_entries": schema(
+        batch_id=LONG,
+        site=TEXT,
+        entry_pos=INT,
+        name=TEXT,
+        weather_outcome=TEXT,
+        pollution_outcome=TEXT,
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -42,6 +57,15 @@ class Quarantine:
         if entries := self._table(report).replace(rows):
             log.warning("The report %s has %d entries", self._folder(report), entries)
 
+    def add(self, report: str, rows: DataFrame) -> None:
+        """Extend a lasting report. Only entries of the rows' `batch_date` are looked up."""
+        table = self._table(report)
+        rows = rows.select(table.schema.names)
+        if files.exists(self.spark, table.folder):
+            rows = rows.subtract(table.read(dates_of(rows)))
+        if entries := table.append(rows):
+            log.warning("The report %s has %d new entries", table.folder, entries)
+
     def write_batches(self, report: str, rows: DataFrame, checked: DataFrame) -> None:
         """Store a report on the batches that have rows in `checked`.
 
@@ -56,15 +80,20 @@ class Quarantine:
         files.replace_partitions(rows, folder, ["batch_id"])
         log.info("Stored the %s in %s", report.replace("_", " "), folder)
 
-    def read(self, report: str) -> DataFrame:
-        """A stored report; empty if it was never written."""
-        if report in JOB_REPORTS:
-            return self._table(report).read()
-        rows = files.read_folder(self.spark, self._folder(report), BATCH_REPORTS[report])
+    def read(self, report: str, batch_ids: Collection[int] | None = None) -> DataFrame:
+        """A stored report, or some batches of one kept per batch; empty if it was never written."""
+        if report not in BATCH_REPORTS:
+            return self._table(report).read().drop("batch_date")
+        parts = None if batch_ids is None else [f"batch_id={batch_id}" for batch_id in batch_ids]
+        folder, columns = self._folder(report), BATCH_REPORTS[report]
+        rows = files.read_folder(self.spark, folder, columns, subfolders=parts)
         return rows.dropna("all", subset=rows.drop("batch_id").columns)
 
     def _folder(self, report: str) -> str:
         return f"{self.folder}/{report}"
 
     def _table(self, report: str) -> StoredTable:
-        return StoredTable(self.spark, self._folder(report), JOB_REPORTS[report])
+        if report in JOB_REPORTS:
+            return StoredTable(self.spark, self._folder(report), JOB_REPORTS[report])
+        dated = StructType([*LASTING_REPORTS[report], *schema(batch_date=DATE)])
+        return StoredTable(self.spark, self._folder(report), dated)

@@ -82,7 +82,8 @@ def call_service(
 ) -> DataFrame:
     """One response per location and endpoint.
 
-    Every action on the result calls the service anew, so store it before using it.
+    Every action on the result calls the service anew, so store it before using it. No call
+    is retried, so there is no order of attempts for `response_id` to show, and it is a hash.
     """
     batch_id = batch_id_of(run_utc)
     arrow_schema = to_arrow_schema(RESPONSES)

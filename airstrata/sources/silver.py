@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airstrata.functions.clock import date_from_keys, date_keys
 from airstrata.operators.batches import Partition, partitions_of
@@ -15,7 +15,9 @@ from airstrata.schemas import LONG, OBSERVATION, SILVER, TEXT, schema
 from airstrata.sources import files
 
 FOLDER_KEYS = {"year": TEXT, "month": TEXT, "day": TEXT, "batch_id": LONG}
+IN_FILES = schema(**OBSERVATION, record_id=LONG)
 STORED = schema(**OBSERVATION, record_id=LONG, **FOLDER_KEYS)
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 BATCH_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/day=(\d+)/batch_id=(-?\d+)$")
 
 
@@ -32,17 +34,19 @@ class SilverStore:
     ) -> None:
         """Store whole batches in place of their earlier versions. No rows, no files.
 
-        `emptied` are stored partitions whose new version has no rows. Each gets one blank row,
-        without a `record_id`, which every read leaves out. Rows that are `clustered` by batch
-        already, as those of a single batch are, need no shuffle.
+        `emptied` are stored partitions whose new version has no rows; each is left with an empty
+        file. Rows that are `clustered` by batch already, as those of one batch are, need no shuffle.
         """
-        rows = without_nan(rows.select(SILVER.names))
-        if emptied:
-            blanks = self.spark.createDataFrame(list(emptied), "batch_date date, batch_id bigint")
-            rows = rows.unionByName(blanks, allowMissingColumns=True)
-        keyed = rows.withColumns(date_keys("batch_date")).select(STORED.names)
         store = files.write_arranged if clustered else files.replace_partitions
-        store(keyed, self.folder, list(FOLDER_KEYS), self.file_format)
+        store(_as_stored(rows), self.folder, list(FOLDER_KEYS), self.file_format)
+        for day, batch_id in emptied:
+            folder = f"{self.folder}/{_day_folder(day)}/batch_id={batch_id}"
+            files.clear_partition(self.spark, folder, IN_FILES, self.file_format)
+
+    def extend(self, rows: DataFrame) -> None:
+        """Add further rows of some batches beside those already stored."""
+        writer = _as_stored(rows).hint("rebalance", *FOLDER_KEYS).write.partitionBy(*FOLDER_KEYS)
+        writer.save(self.folder, self.file_format, "append", **files.CSV_WRITE_OPTIONS)
 
     def copy_from(self, stored: DataFrame) -> None:
         """As `write` for the rows of another table, which mostly lie batch by batch."""
@@ -55,6 +59,11 @@ class SilverStore:
         numbers = (map(int, BATCH_FOLDER.search(folder).groups()) for folder in folders)
         return sorted((date(year, month, day), batch) for year, month, day, batch in numbers)
 
+    def existing(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of the partitions that have a folder. Only their dates are listed."""
+        days = {day for day, _ in partitions}
+        return {stored for day in days for stored in self.partitions(day) if stored in partitions}
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of some partitions or of all."""
         return _as_silver(self.read_stored(partitions))
@@ -64,8 +73,7 @@ class SilverStore:
         subfolders = None
         if partitions is not None:
             subfolders = [f"{_day_folder(day)}/batch_id={batch}" for day, batch in partitions]
-        rows = files.read_folder(self.spark, self.folder, STORED, self.file_format, subfolders)
-        return rows.where(F.col("record_id").isNotNull())
+        return files.read_folder(self.spark, self.folder, STORED, self.file_format, subfolders)
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one date, without listing the others."""
@@ -86,12 +94,23 @@ class SilverStore:
         """The rows as a stream that picks up each new file."""
         keys = list(FOLDER_KEYS)
         rows = files.stream_folder(self.spark, self.folder, STORED, keys, self.file_format)
-        return _as_silver(rows.where(F.col("record_id").isNotNull()))
+        return _as_silver(rows)
+
+    def stream_changes(self) -> DataFrame:
+        """A stream with the `batch_date` and `batch_id` of each new file, empty ones included."""
+        listing = StructType([*StructType.fromDDL(BINARY_FILE), *schema(**FOLDER_KEYS)])
+        new = files.stream_folder(self.spark, self.folder, listing, list(FOLDER_KEYS), "binaryFile")
+        return new.select(date_from_keys().alias("batch_date"), "batch_id")
 
 
 def _day_folder(day: date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 
+def _as_stored(rows: DataFrame) -> DataFrame:
+    keyed = without_nan(rows.select(SILVER.names)).withColumns(date_keys("batch_date"))
+    return keyed.select(STORED.names)
+
+
 def _as_silver(stored: DataFrame) -> DataFrame:
     return stored.withColumn("batch_date", date_from_keys()).select(SILVER.names)

@@ -1,69 +1,112 @@
 """A Parquet table whose writes appear whole or not at all, for use without a database."""
 
 import uuid
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
+from itertools import groupby
+from posixpath import basename, dirname
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstrata.sources import files
 
-COMMITTED = "_COMMITTED"
+# Some values of a table's `batch_date`, or None for the whole table.
+Days = Collection[date] | None
 
 
 class Table(Protocol):
     """What jobs need from a target table. A table that was never written has no rows."""
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
+    schema: StructType
+
+    def read(self, days: Days = None) -> DataFrame:
+        """The rows of some dates, or all rows."""
 
     def append(self, rows: DataFrame) -> int:
         """Add all of the rows or none, and return their number."""
 
-    def replace(self, rows: DataFrame) -> int:
-        """Swap the contents for these rows, which may derive from them, or change nothing."""
+    def replace(self, rows: DataFrame, days: Days = None) -> int:
+        """Swap some dates, or all, for these rows, which may derive from them, or change nothing."""
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Each write goes to a new numbered folder, which counts once it holds a marker file.
+    """Each write adds a numbered folder below every date it touches, and then one marker file.
 
-    The table is its last full write and the appends after it. Nothing is renamed or removed, so
-    this holds on object stores too, and a reader is never disturbed. One job writes at a time.
+    A date's rows are those of its last full write and of the appends after it, as far as they have
+    a marker. So work on one date opens no other. A date with over `max_parts` folders is compacted.
+    Nothing is replaced or removed, so a reader is never disturbed. One job writes at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    max_parts: int = 24
 
-    def read(self) -> DataFrame:
-        """The table's rows as they are now; later writes do not change the frame."""
-        parts = self.parts()
-        if not parts:
-            return files.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+    def read(self, days: Days = None) -> DataFrame:
+        """The rows as they are now; later writes do not change the frame."""
+        return self._read(self.parts(days))
 
     def append(self, rows: DataFrame) -> int:
         """Add all of the rows or none, and return their number."""
-        return self._write(rows, "append")
-
-    def replace(self, rows: DataFrame) -> int:
-        """Swap the contents for these rows, and return their number."""
-        return self._write(rows, "full")
-
-    def parts(self) -> list[str]:
-        """The folders that make up the table. A retention job may remove all others."""
-        markers = files.matching(self.spark, f"{self.folder}/*/{COMMITTED}")
-        parts = [marker.removesuffix(f"/{COMMITTED}") for marker in markers]
-        last_full = max((i for i, part in enumerate(parts) if part.endswith("-full")), default=0)
-        return parts[last_full:]
-
-    def _write(self, rows: DataFrame, kind: str) -> int:
-        numbers = (int(part.rpartition("/")[2].partition("-")[0]) for part in self.parts())
-        part = f"{self.folder}/{max(numbers, default=0) + 1:010d}-{uuid.uuid4().hex}-{kind}"
-        rows.select(self.schema.names).to(self.schema).write.parquet(part)
-        written = self.spark.read.schema(self.schema).parquet(part).count()
-        if written or kind == "full":
-            files.touch(self.spark, f"{part}/{COMMITTED}")
+        written, folders = self._write(rows, "append", [])
+        sizes = Counter(map(dirname, self._parts_in(folders)))
+        if crowded := [folder for folder, size in sizes.items() if size > self.max_parts]:
+            self._write(self._read(self._parts_in(crowded)).hint("rebalance"), "full", crowded)
         return written
+
+    def replace(self, rows: DataFrame, days: Days = None) -> int:
+        """Swap some dates, or all, for these rows of theirs, and return the number of rows."""
+        return self._write(rows, "full", set(map(dirname, self.parts(days))))[0]
+
+    def parts(self, days: Days = None) -> list[str]:
+        """The folders that make up the table. A retention job may remove the other `part=` ones."""
+        if days is None:
+            return self._parts_in([self._any_date])
+        return self._parts_in([f"{self.folder}/batch_date={day}" for day in set(days)])
+
+    @property
+    def _keys(self) -> list[str]:
+        return ["batch_date", "part"] if "batch_date" in self.schema.names else ["part"]
+
+    @property
+    def _any_date(self) -> str:
+        return "/".join([self.folder, *(f"{key}=*" for key in self._keys[:-1])])
+
+    def _parts_in(self, folders: Collection[str]) -> list[str]:
+        found = (path for folder in folders for path in files.matching(self.spark, f"{folder}/part=*"))
+        committed = (path for path in found if files.exists(self.spark, self._marker(path)))
+        current = []
+        for _, (*parts,) in groupby(committed, dirname):
+            last_full = max((i for i, part in enumerate(parts) if part.endswith("-full")), default=0)
+            current += parts[last_full:]
+        return current
+
+    def _marker(self, part: str) -> str:
+        return f"{self.folder}/_committed/{basename(part)}"
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return files.no_rows(self.spark, self.schema)
+        rows = self.spark.read.load(parts, "parquet", self.schema, basePath=self.folder)
+        return rows.select(self.schema.names)
+
+    def _write(self, rows: DataFrame, kind: str, replaced: Collection[str]) -> tuple[int, list[str]]:
+        """Store one part, and return its number of rows and the folders that hold it."""
+        number = files.count_matching(self.spark, self._marker("*"))
+        part = f"{number:010d}-{uuid.uuid4().hex}-{kind}"
+        rows = rows.select(self.schema.names).to(self.schema).withColumn("part", F.lit(part))
+        files.write_arranged(rows, self.folder, self._keys, "parquet")
+
+        paths = files.matching(self.spark, f"{self._any_date}/part={part}")
+        written = self._read(paths).count() if paths else 0
+        for folder in replaced:
+            files.touch(self.spark, f"{folder}/part={part}/_REPLACES")
+        if written or replaced:
+            files.touch(self.spark, self._marker(f"part={part}"))
+        return written, list(map(dirname, paths))

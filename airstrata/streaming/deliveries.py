@@ -1,7 +1,8 @@
 """What all streams share: starting one, and keeping what earlier deliveries brought."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from airstrata.sources.stored import StoredTable
 
 DELIVERY = StructField("delivery", LONG)
 
+# The ids of one day's batches differ only below this.
+IDS_PER_DAY = 1_000_000
+
 
 def start(
     stream: DataFrame,
@@ -40,7 +44,7 @@ def start(
 
 @dataclass(frozen=True)
 class Inbox:
-    """The rows received so far, one folder per delivery, indexed by its range of batches.
+    """The rows received so far, one folder per delivery, indexed by day and range of batches.
 
     Without a limit on lateness, Spark's state store would have to hold every batch forever.
     Here old rows rest on disk, and only deliveries that can hold a wanted batch are reopened.
@@ -55,33 +59,45 @@ class Inbox:
         numbered = rows.select(*self.schema.names, F.lit(delivery).alias(DELIVERY.name))
         files.write_arranged(numbered, f"{self.folder}/rows", [DELIVERY.name], "parquet")
         batch_ids = batch_ids_of(self._read([delivery]))
-        if batch_ids:
-            entry = f"{delivery}_{batch_ids[0]}_{batch_ids[-1]}"
-            files.touch(self.spark, f"{self.folder}/index/{entry}")
+        for day, (*own,) in groupby(batch_ids, lambda batch_id: batch_id // IDS_PER_DAY):
+            files.touch(self.spark, f"{self.folder}/index/day={day}/{delivery}_{own[0]}_{own[-1]}")
         return batch_ids
 
     def read(self, batch_ids: Collection[int]) -> DataFrame:
         """All that has arrived of these batches, with each row's `delivery`."""
         return in_batches(self._read(self.deliveries_with(batch_ids)), batch_ids)
 
+    def read_records(self, batch_ids: Collection[int]) -> DataFrame:
+        """As `read`, with each `record_id` of a batch once, as it was last delivered.
+
+        A batch that is rewritten upstream arrives again.
+        """
+        received = self.read(batch_ids)
+        if len(self.deliveries_with(batch_ids)) == 1:
+            return received
+        return first_per_key(received, ["batch_id", "record_id"], F.desc(DELIVERY.name))
+
     def read_from(self, batch_id: int) -> DataFrame:
         """All that has arrived of this batch and of newer ones."""
-        deliveries = [delivery for delivery, _, last in self._index() if last >= batch_id]
+        days = files.numbered_subfolders(self.spark, f"{self.folder}/index", "day")
+        entries = self._index(day for day in days if day >= batch_id // IDS_PER_DAY)
+        deliveries = {delivery for delivery, _, last in entries if last >= batch_id}
         return self._read(deliveries).where(F.col("batch_id") >= batch_id)
 
-    def deliveries_with(self, batch_ids: Collection[int]) -> list[int]:
+    def deliveries_with(self, batch_ids: Collection[int]) -> set[int]:
         """The deliveries that may hold rows of these batches."""
-        return [
+        return {
             delivery
-            for delivery, first, last in self._index()
+            for delivery, first, last in self._index({b // IDS_PER_DAY for b in batch_ids})
             if any(first <= batch_id <= last for batch_id in batch_ids)
-        ]
+        }
 
-    def _index(self) -> list[tuple[int, ...]]:
-        entries = files.matching(self.spark, f"{self.folder}/index/*")
-        return [tuple(map(int, entry.rpartition("/")[2].split("_"))) for entry in entries]
+    def _index(self, days: Iterable[int]) -> Iterator[tuple[int, ...]]:
+        for day in days:
+            for entry in files.matching(self.spark, f"{self.folder}/index/day={day}/*"):
+                yield tuple(map(int, entry.rpartition("/")[2].split("_")))
 
-    def _read(self, deliveries: list[int]) -> DataFrame:
+    def _read(self, deliveries: Iterable[int]) -> DataFrame:
         stored = StructType([*self.schema, DELIVERY])
         subfolders = [f"{DELIVERY.name}={delivery}" for delivery in deliveries]
         return files.read_folder(self.spark, f"{self.folder}/rows", stored, subfolders=subfolders)

@@ -1,6 +1,7 @@
 """Streams that carry data from one layer to the next."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.functions.clock import DEFAULT_ZONE
 from airstrata.operators import cleaning, flatten, responses
-from airstrata.operators.batches import in_partitions, newest_partitions, partitions_of
+from airstrata.operators.batches import Partition, in_partitions, newest_partitions, partitions_of
 from airstrata.operators.rows import first_per_key
 from airstrata.plans import load, report
 from airstrata.schemas import DOUBLE, LONG, SILVER, TEXT, TIME, schema
+from airstrata.session import cached
 from airstrata.sources import files
 from airstrata.sources.bronze import BronzeStore
 from airstrata.sources.gold import GoldStore
 from airstrata.sources.lake import Lake
 from airstrata.sources.stored import Table
 from airstrata.streaming.deliveries import DELIVERY, Inbox, start
+from airstrata.streaming.monitors import MovingMeans
 
 PAIRS = schema(
     batch_id=LONG,
@@ -79,25 +82,28 @@ def bronze_to_silver(
     every: str | None = None,
     zone: str = DEFAULT_ZONE,
 ) -> StreamingQuery:
-    """Rebuild the silver of each batch that receives records. An envelope is parsed only once.
+    """Extend the silver of each batch that receives records. An envelope is parsed only once.
 
     A late record can displace a stored repeat and then fail the checks itself, so a batch may
-    shrink, even to nothing.
+    shrink, even to nothing. Only such a batch is written anew.
     """
+    return start(stream, partial(_refine, lake, state_folder, zone), state_folder, every)
+
+
+def bronze_to_gold(
+    stream: DataFrame,
+    lake: Lake,
+    means: MovingMeans,
+    state_folder: str,
+    every: str | None = None,
+    zone: str = DEFAULT_ZONE,
+) -> StreamingQuery:
+    """As `bronze_to_silver`, and after each delivery bring reports and means level with silver."""
 
     def handle(rows: DataFrame, delivery: int) -> None:
-        inspected = flatten.inspect(rows)
-        inbox = Inbox(stream.sparkSession, f"{state_folder}/inbox", inspected.schema)
-        touched = set(inbox.add(inspected, delivery))
-        records = inbox.read(touched)
-        if len(inbox.deliveries_with(touched)) > 1:
-            records = _latest_copies(records)
-        malformed = flatten.malformed(records).distinct()
-        lake.quarantine.write_batches("malformed_records", malformed, records)
-
-        survivors = cleaning.to_silver(flatten.well_formed(records), zone)
-        stored = {partition for partition in lake.silver.partitions() if partition[1] in touched}
-        lake.silver.write(survivors, emptied=stored - partitions_of(survivors) if stored else ())
+        touched = _refine(lake, state_folder, zone, rows, delivery)
+        report.refresh(lake, touched)
+        means.revise(lake.silver.read(touched), {batch_id for _, batch_id in touched}, delivery)
 
     return start(stream, handle, state_folder, every)
 
@@ -121,7 +127,8 @@ def silver_to_gold(
         leading = [newest for newest in newest_partitions(rows) if is_newest_so_far(*newest)]
         if leading:
             received = inbox.read(inbox.add(in_partitions(rows, leading), delivery))
-            report.publish(in_partitions(_latest_copies(received), leading), gold)
+            latest = first_per_key(received, ["batch_id", "record_id"], F.desc(DELIVERY.name))
+            report.publish(in_partitions(latest, leading), gold)
 
     return start(stream, handle, state_folder, every)
 
@@ -140,6 +147,32 @@ def _usable_so_far(rows: DataFrame, delivery: int, state_folder: str) -> DataFra
     return inbox.read(inbox.add(usable, delivery))
 
 
-def _latest_copies(received: DataFrame) -> DataFrame:
-    """A batch that is rewritten upstream arrives again; each record counts as last delivered."""
-    return first_per_key(received, ["batch_id", "record_id"], F.desc(DELIVERY.name))
+def _refine(
+    lake: Lake, state_folder: str, zone: str, rows: DataFrame, delivery: int
+) -> set[Partition]:
+    """Take a delivery of bronze records into silver, and return the stored partitions it touched.
+
+    If a partition holds just those survivors that came earlier, the new ones are added to it. If
+    not, because one was displaced or this delivery was tried before, it is replaced.
+    """
+    inspected = flatten.inspect(rows)
+    inbox = Inbox(lake.silver.spark, f"{state_folder}/inbox", inspected.schema)
+    records = inbox.read_records(inbox.add(inspected, delivery))
+    malformed = flatten.malformed(records).distinct()
+    lake.quarantine.write_batches("malformed_records", malformed, records)
+
+    touched = partitions_of(cleaning.stamp_run_time(rows, zone))
+    survivors = cleaning.to_silver(flatten.well_formed(records), zone)
+    if stored := lake.silver.existing(touched):
+        with cached(survivors):
+            is_new = F.col(DELIVERY.name) == delivery
+            held = lake.silver.read(stored).select("batch_date", "batch_id", "record_id")
+            earlier = survivors.where(~is_new).select(held.columns)
+            outdated = partitions_of(earlier.subtract(held).union(held.subtract(earlier)))
+            if outdated:
+                rebuilt = in_partitions(survivors, outdated)
+                lake.silver.write(rebuilt, emptied=outdated - partitions_of(rebuilt))
+            lake.silver.extend(in_partitions(survivors.where(is_new), touched - outdated))
+    else:
+        lake.silver.write(survivors)
+    return lake.silver.existing(touched)

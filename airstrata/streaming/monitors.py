@@ -1,15 +1,20 @@
 """Streams that keep small tables current: latest conditions, moving means and alerts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.analytics.alerts import ALERTS, LEVELS, batch_levels, find_alerts
+from airstrata.functions.clock import hour_number, hour_start
 from airstrata.functions.numbers import finite
+from airstrata.operators.batches import in_batches, partitions_of
 from airstrata.operators.reports import with_labels
 from airstrata.operators.rows import with_country
 from airstrata.schemas import DATE, DOUBLE, LONG, OBSERVATION, SILVER, TEXT, TIME, schema
-from airstrata.sources.stored import StoredTable
+from airstrata.session import materialize
+from airstrata.sources.silver import SilverStore
 from airstrata.streaming.deliveries import Inbox, KeyedTable, start
 
 CONDITIONS = schema(
@@ -29,6 +34,25 @@ MOVING_MEANS = schema(
     peak_pm2_5=DOUBLE,
     mean_temperature_c=DOUBLE,
 )
+MEASURED = schema(
+    record_id=LONG,
+    batch_id=LONG,
+    country=TEXT,
+    processed_timestamp=TIME,
+    pm2_5_level=DOUBLE,
+    temperature_c=DOUBLE,
+)
+HOURLY_SUMS = schema(
+    batch_id=LONG,
+    country=TEXT,
+    hour=LONG,
+    **dict.fromkeys(("row_count", "levels", "temperatures"), LONG),
+    **dict.fromkeys(("level_sum", "temperature_sum", "peak_pm2_5"), DOUBLE),
+)
+CITY_STATES = schema(
+    city=TEXT, newest_batch_id=LONG, raised_batch_id=LONG, batches=LONG, peak_pm2_5=DOUBLE
+)
+ALERT_KEY = ["city", "raised_batch_id"]
 
 
 class LatestConditions:
@@ -54,73 +78,115 @@ class LatestConditions:
 class MovingMeans:
     """Each country's means over periods that start every hour.
 
-    The stream's state is one row per country and hour. It is never dropped, so that late rows
-    still count.
+    Sums are kept for each batch, country and hour. A batch that changes has its sums replaced, so
+    its rows count once however often it is extended or rewritten, and no row is too late.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 6) -> None:
         self._folder = folder
         self._hours = hours
-        keys = ["country", "period_start"]
-        self._table = KeyedTable(spark, f"{folder}/table", MOVING_MEANS, keys)
+        self._inbox = Inbox(spark, f"{folder}/inbox", MEASURED)
+        self._sums = KeyedTable(spark, f"{folder}/sums", HOURLY_SUMS, HOURLY_SUMS.names[:3])
+        self._table = KeyedTable(spark, f"{folder}/table", MOVING_MEANS, MOVING_MEANS.names[:2])
 
     def follow(self, silver: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Keep the table current from a stream that delivers each silver row once."""
-        period = F.window("processed_timestamp", f"{self._hours} hours", "1 hour")
-        means = (
-            with_country(silver)
-            .groupBy("country", period)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.avg(finite("pm2_5_level")).alias("mean_pm2_5"),
-                F.max(finite("pm2_5_level")).alias("peak_pm2_5"),
-                F.avg(finite("temperature_c")).alias("mean_temperature_c"),
-            )
-            .withColumns({"period_start": F.col("window.start"), "period_end": F.col("window.end")})
+        """Keep the table current from a stream of silver rows, which may arrive more than once."""
+
+        def handle(rows: DataFrame, delivery: int) -> None:
+            batch_ids = self._inbox.add(rows, delivery)
+            self.revise(self._inbox.read_records(batch_ids), batch_ids, delivery)
+
+        return start(silver.select(MEASURED.names), handle, self._folder, every)
+
+    def follow_store(self, silver: SilverStore, every: str | None = None) -> StreamingQuery:
+        """As `follow` for stored silver, where a row that a rewrite takes away stops counting."""
+
+        def handle(changes: DataFrame, delivery: int) -> None:
+            changed = partitions_of(changes)
+            self.revise(silver.read(changed), {batch_id for _, batch_id in changed}, delivery)
+
+        return start(silver.stream_changes(), handle, self._folder, every)
+
+    def revise(self, rows: DataFrame, batch_ids: Collection[int], delivery: int) -> None:
+        """Take `rows` as all that these batches now hold, and renew the periods that they touch."""
+        level, temperature, keys = finite("pm2_5_level"), finite("temperature_c"), HOURLY_SUMS.names[:3]
+        hourly = with_country(rows).withColumn("hour", hour_number("processed_timestamp"))
+        former = in_batches(self._sums.read(), batch_ids).select(keys)
+        sums = hourly.unionByName(former, allowMissingColumns=True).groupBy(keys).agg(
+            *map(F.count, ("processed_timestamp", level, temperature)),
+            *(F.sum(level), F.sum(temperature), F.max(level)),
         )
-        return start(means, self._table.upsert, self._folder, every)
+        self._sums.upsert(sums.toDF(*HOURLY_SUMS.names), delivery)
+
+        first_hour = F.explode(F.sequence(F.col("hour") - self._hours + 1, "hour"))
+        periods = self._sums.read().withColumn("first_hour", first_hour)
+        means = periods.groupBy("country", "first_hour").agg(
+            hour_start("first_hour").alias("period_start"),
+            hour_start(F.col("first_hour") + self._hours).alias("period_end"),
+            F.sum("row_count").alias("row_count"),
+            F.try_divide(F.sum("level_sum"), F.sum("levels")).alias("mean_pm2_5"),
+            F.max("peak_pm2_5").alias("peak_pm2_5"),
+            F.try_divide(F.sum("temperature_sum"), F.sum("temperatures")).alias("mean_temperature_c"),
+            F.bool_or(F.col("batch_id").isin(list(batch_ids))).alias("touched"),
+        )
+        self._table.upsert(means.where("touched"), delivery)
 
     def read(self) -> DataFrame:
-        """One row per country and period."""
-        return self._table.read()
+        """One row per country and period with a row."""
+        return self._table.read().where(F.col("row_count") > 0)
 
 
 class DangerAlerts:
     """Every alert that has been raised, open or cleared.
 
-    A late batch can raise, split or join alerts in the past. So a delivery reopens everything
-    from its earliest batch on, together with the alerts that were open at that point. When
-    batches arrive in order, that is just the open alerts.
+    Each city's newest batch and open alert are carried from one delivery to the next, so batches that
+    arrive in order need no earlier reading. A late batch can raise, split or join alerts in the past.
+    Only its city is then reopened, from the alert that was open at that batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._levels = Inbox(spark, f"{folder}/levels", LEVELS)
-        self._table = StoredTable(spark, f"{folder}/table", ALERTS)
+        self._cities = KeyedTable(spark, f"{folder}/cities", CITY_STATES, ["city"])
+        self._table = KeyedTable(spark, f"{folder}/table", ALERTS, ALERT_KEY)
 
     def follow(self, silver: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream of silver rows."""
-        readings = silver.select("city", "batch_id", finite("pm2_5_level").alias("pm2_5_level"))
-        return start(readings.dropna(), self._revise, self._folder, every)
+        return start(silver.select(LEVELS.names).dropna(), self._revise, self._folder, every)
 
     def read(self) -> DataFrame:
         """One row per alert."""
-        return self._table.read()
+        return self._table.read().where(F.col("batches").isNotNull())
 
     def _revise(self, readings: DataFrame, delivery: int) -> None:
-        batch_ids = self._levels.add(readings, delivery)
-        if not batch_ids:
+        """The cities are noted last, so a delivery that is repeated after that just counts as late."""
+        levels = materialize(batch_levels(readings))
+        if not self._levels.add(levels, delivery):
             return
-        earliest = batch_ids[0]
-        is_settled = F.coalesce(F.col("cleared_batch_id") < earliest, F.lit(False))
-        stored = self.read()
-        resumed = stored.where(~is_settled & (F.col("raised_batch_id") < earliest))
-        (oldest,) = resumed.agg(F.coalesce(F.min("raised_batch_id"), F.lit(earliest))).first()
-
-        reopened = (
-            batch_levels(self._levels.read_from(oldest))
-            .join(resumed.select("city", "raised_batch_id"), "city", "left")
-            .where(F.col("batch_id") >= F.coalesce("raised_batch_id", F.lit(earliest)))
-            .drop("raised_batch_id")
-        )
-        self._table.replace(stored.where(is_settled).unionByName(find_alerts(reopened)))
+        spans = levels.groupBy("city").agg(F.min("batch_id"), F.max("batch_id"))
+        spans = spans.toDF("city", "first_new", "last_new")
+        cities = materialize(spans.join(self._cities.read(), "city", "left"))
+        is_late = F.coalesce(F.col("first_new") <= F.col("newest_batch_id"), F.lit(False))
+
+        on_time = cities.where(~is_late)
+        carried = on_time.dropna().select("city", "raised_batch_id", "peak_pm2_5", "batches")
+        new = levels.join(on_time, "city", "left_semi").withColumn("batches", F.lit(1))
+        alerts = find_alerts(new.union(carried))
+        if not cities.where(is_late).isEmpty():
+            alerts = alerts.unionByName(self._reopened(cities.where(is_late)))
+        alerts = materialize(alerts)
+        self._table.upsert(alerts, delivery)
+
+        still_open = alerts.where(F.col("cleared_batch_id").isNull() & F.col("batches").isNotNull())
+        newest = F.greatest("last_new", "newest_batch_id").alias("newest_batch_id")
+        self._cities.upsert(cities.select("city", newest).join(still_open, "city", "left"), delivery)
+
+    def _reopened(self, late: DataFrame) -> DataFrame:
+        """The late cities' alerts found anew. One that no longer exists has only its key."""
+        late, first_new = late.select("city", "first_new"), F.col("first_new")
+        is_settled = F.coalesce(F.col("cleared_batch_id") < first_new, F.lit(False))
+        doubtful = self.read().join(late, "city").where(~is_settled).select(ALERT_KEY)
+        since = materialize(late.union(doubtful).groupBy("city").agg(F.min(first_new).alias("since")))
+        levels = self._levels.read_from(since.agg(F.min("since")).first()[0]).join(since, "city")
+        found = find_alerts(batch_levels(levels.where(F.col("batch_id") >= F.col("since"))))
+        return found.join(doubtful, ALERT_KEY, "full")

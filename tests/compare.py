@@ -2,14 +2,13 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airstrata.schemas import TABLES
-
 # Columns of JSON text, whose spacing, key order and number spelling are free.
 JSON_COLUMNS = {"envelope", "weather_raw_data", "pollution_raw_data"}
 
@@ -17,11 +16,10 @@ JSON_COLUMNS = {"envelope", "weather_raw_data", "pollution_raw_data"}
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", statement):
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from airstrata.schemas import POLLUTANTS
-from airstrata.session import build_session
+from airstrata.session import REPEATED_KEYS, build_session
 from airstrata.sources.lake import Lake
 from airstrata.sources.tables import read_silver
 from tests.samples import INF, NAN, silver, smoggy_days, write_tables
@@ -33,9 +33,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session without the library's recommended setting for JSON."""
+    session = spark.newSession()
+    session.conf.set(REPEATED_KEYS, "false")
+    return session
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake.under(spark, str(tmp_path / "lake"))

@@ -1,19 +1,20 @@
 """Every reader of JSON agrees with Python's parser on made-up, randomly damaged envelopes."""
 
 import json
-import math
 import random
 from collections import Counter
 
 import pytest
 
 from airstrata.analytics.payloads import schema_inventory
-from airstrata.functions.documents import array_elements
+from airstrata.functions.documents import array_elements, follows_grammar
 from airstrata.operators import flatten
+from airstrata.operators.responses import classify
 from tests.compare import assert_same_rows
-from tests.samples import bronze, envelope
+from tests.samples import ABSENT, bronze, envelope, responses
 
 INVALID = object()
+DEEP = "[" * 1_200 + "]" * 1_200
 SPLINTERS = [*'{}[],:"\\ \t\n0.-e', "", "", "null", "1.5", '"k":1,', "\\u12", "\f", "é"]
 KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
@@ -50,16 +51,40 @@ def test_both_ways_of_flattening_agree(spark, texts, monkeypatch):
     assert_same_rows(flatten.inspect(bronze(spark, *texts)), usual)
 
 
-def test_arrays_split_into_equal_elements(spark, texts):
-    def as_written(literal):
-        """Spark writes a number beyond the range of doubles as text."""
-        return float(literal) if math.isfinite(float(literal)) else json.dumps(float(literal))
+def test_the_grammar_check_accepts_exactly_the_valid_texts(spark, texts):
+    texts = [*texts, "", "0", "01", "1 2", '"\n"', "\x01", "[]]", "[,]", "{0:0}", "-", "nulltrue"]
+    judged = bronze(spark, *texts).select(follows_grammar("envelope")).collect()
+    assert [valid for (valid,) in judged] == [parse(text) is not INVALID for text in texts]
+
 
+def test_arrays_split_into_equal_elements(spark, texts):
     arrays = [f"[{text}]" for text in texts]
     split = bronze(spark, *arrays).select(array_elements("envelope")).collect()
     for text, (elements,) in zip(arrays, split):
-        parsed = INVALID if elements is None else list(map(parse, elements))
-        assert parsed == parse(text, as_written)
+        parsed = INVALID if elements is None else [parse(element, str) for element in elements]
+        assert parsed == parse(text, str)
+
+
+def test_elements_keep_their_own_text(plain_session):
+    written = ["1e999", '{"k":1e-999,"k":12345678901234567.25}', "null", '"], ["', DEEP, "[]", "-0"]
+    arrays = bronze(plain_session, f" [{' , '.join(written)}]\n", "[ ]", '{"a": []}', None)
+    split = arrays.select(array_elements("envelope")).collect()
+    assert [elements for (elements,) in split] == [written, [], None, None]
+
+
+def test_bodies_are_judged_by_the_standard_and_not_by_the_parser(plain_session):
+    valid = ['{"a":1,"a":2}', DEEP, f'"{"x" * 21_000_000}"', "1" * 2_000]
+    invalid = ['{"a":1},{"_end_of_text":1}] junk', "[" * 100_000, DEEP + "]"]
+    log = responses(plain_session, *({"body": body} for body in valid + invalid))
+    outcomes = ["accepted"] * len(valid) + ["invalid_body"] * len(invalid)
+    assert_same_rows(classify(log), list(enumerate(outcomes, 1)))
+
+
+def test_flattening_takes_repeated_keys_and_names_what_it_cannot_parse(plain_session):
+    repeated = '{"k":1,"k":2,' + envelope({"weather_raw_data.wind": ABSENT})[1:]
+    inspected = flatten.inspect(bronze(plain_session, repeated, f'{{"k":{DEEP}}}'))
+    reasons = inspected.select("record_id", "reason")
+    assert_same_rows(reasons, [(1, None), (2, "beyond_parser_limits")])
 
 
 def test_the_inventory_equals_a_walk_of_every_envelope(spark, texts):

@@ -1,13 +1,14 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from airstrata.plans.hourly import STAGES, HourlyRun
-from airstrata.schemas import LOCATIONS
+from airstrata.schemas import LOCATIONS, OBSERVATION, RUNS, schema
 from airstrata.sources.database import open_table
 from airstrata.sources.lake import Progress
 from tests.compare import assert_same_rows
-from tests.samples import DAY, both, data_files, frame, responses
+from tests.samples import DAY, NOON_UTC, both, data_files, frame, responses, silver
 
 
 @pytest.fixture
@@ -64,3 +65,36 @@ def test_a_run_that_dies_in_every_stage_is_completed_by_restarts(job, monkeypatc
     job.run(redo=True)
     assert data_files(job.lake.gold.folder).keys().isdisjoint(reports)
     assert_complete(job)
+
+
+def test_a_run_reads_only_its_own_date_of_history(spark, job, tmp_path):
+    job.history.append(silver(spark, {"batch_date": date(2026, 1, 4)}))
+    for file in (tmp_path / "history").rglob("*.parquet"):
+        file.write_text("Made up for the test: reading this file would fail.")
+    job.run()
+    assert job.history.read([DAY]).count() == 3
+
+
+def test_a_table_without_ids_gets_each_batch_once(spark, job, tmp_path):
+    history = open_table(spark, str(tmp_path / "plain"), schema(**OBSERVATION))
+    history.append(silver(spark, {}, {}))
+    for redo in (False, True):
+        replace(job, history=history).run(stop_after="load", redo=redo)
+        assert sorted(row.city for row in history.read().collect()) == ["Alba"] * 3 + ["Cima"] * 2
+
+
+def test_every_run_is_accounted_for_and_empty_ones_warn(spark, job, caplog):
+    calls = both(batch_id=2, body='{"main": null}') + both(batch_id=3, body='{"main": {"temp": 99}}')
+    silent = frame(spark, [(4, NOON_UTC, "scheduled", None)], RUNS)
+    replace(job, responses=responses(spark, *both(), *calls), further_runs=silent).run()
+    assert_same_rows(
+        job.lake.runs.read(),
+        [
+            (1, 2, 1, 0, 0, 1, 1, None),
+            (2, 2, 1, 1, 0, 0, 0, "no_valid_records"),
+            (3, 2, 1, 0, 1, 0, 0, "all_filtered"),
+            (4, 2, 2, 0, 0, 0, 0, "no_envelopes"),
+        ],
+    )
+    assert "Run 2: 1 of 2 locations skipped, 1 malformed" in caplog.text
+    assert "Run 4 stored no observation: no_envelopes" in caplog.text

@@ -9,6 +9,7 @@ import yaml
 from airstrata.plans import ingest
 from airstrata.queries.ingestion import locations_from_config
 from airstrata.schemas import LOCATION_CONFIGS, LOCATIONS
+from airstrata.sources.locations import read_configs
 from airstrata.sources.service import Service, http_get
 from airstrata.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -31,15 +32,22 @@ def test_faulty_lists_are_reported_and_harm_no_other_site(spark, lake):
         "comment": "# nothing yet",
         "cut": "cities: [{name: ",
         "bad date": "cities: [2026-13-45]",
+        "deep": "cities: " + "[" * 100_000,
         "other": "towns: []",
     }
     configs = frame(spark, list(documents.items()), LOCATION_CONFIGS)
-    built = ingest.build_locations(configs, lake.quarantine).drop("location_id")
+    built = ingest.build_locations(configs, lake.quarantine).drop("location_id", "metadata")
     assert_same_rows(built, [("good", 0, "Alba", 1.0, 2.5), ("good", 2, None, None, None)])
-    problems = ["missing", "missing", "invalid", "invalid", "no_cities_list"]
+    problems = ["missing", "missing", "invalid", "invalid", "invalid", "no_cities_list"]
     assert_same_rows(lake.quarantine.read("faulty_sites"), zip(list(documents)[1:], problems))
 
 
+def test_a_missing_list_gives_no_locations(spark, lake, tmp_path):
+    path = str(tmp_path / "cities.yaml")
+    assert ingest.build_locations(read_configs(spark, path), lake.quarantine).isEmpty()
+    assert_same_rows(lake.quarantine.read("faulty_sites"), [(path, "missing")])
+
+
 def test_sample_lists_equal_a_plain_parse_and_ids_are_stable(spark, data_dir):
     expected = []
     for site, content in read_table(spark, data_dir, "location_configs").collect():

@@ -1,10 +1,11 @@
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from airstrata.operators import reports
 from airstrata.plans import report
+from tests.compare import assert_same_rows
 from tests.samples import DAY, NAN, data_files, silver
 
 NEXT_DAY = date(2026, 1, 6)
@@ -76,11 +77,25 @@ def test_a_date_without_rows_gets_no_report(rows, lake):
     assert data_files(lake.gold.folder) == {}
 
 
-def test_only_a_rebuilt_newest_batch_makes_a_date_stale(rows, lake):
-    assert report.refresh(rows, {(DAY, 0)}, lake.gold) == []
+def test_only_a_change_to_the_newest_batch_makes_a_date_stale(rows, lake):
+    lake.silver.write(rows)
+    assert report.refresh(lake, {(DAY, 0)}) == []
     assert data_files(lake.gold.folder) == {}
-    assert report.refresh(rows, {(DAY, 1)}, lake.gold) == [DAY]
-    assert len(data_files(lake.gold.folder)) == 2
+    assert report.refresh(lake, {(DAY, 1)}) == [DAY]
+    assert len(data_files(lake.gold.folder)) == 3
+
+    for emptied, ranked in ((DAY, 1), 1), ((DAY, 0), 0):
+        lake.silver.write(rows.limit(0), emptied=[emptied])
+        assert report.refresh(lake, {emptied}) == [DAY]
+        assert [len(lines_of(lake.gold, name)) for name in ("ranking", "summary")] == [1 + ranked] * 2
+
+
+def test_every_summary_gets_its_preview_without_any_logging(spark, lake):
+    days = [{"batch_id": n, "batch_date": DAY + timedelta(n)} for n in range(60)]
+    rows = silver(spark, *(day | {"country": f"X{n}"} for day in days for n in range(7)))
+    report.publish_summaries(reports.by_report_date(rows), lake.gold)
+    expected = [(day["batch_date"], f"X{n}") for day in days for n in range(5)]
+    assert_same_rows(lake.gold.read_previews().select("report_date", "country"), expected)
 
 
 def test_the_ranking_is_cut_before_its_shuffle(rows, capsys):

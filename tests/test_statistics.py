@@ -1,15 +1,16 @@
-"""Sketches and samples keep their error bounds, and both ways of clipping agree."""
+"""Sketches and samples keep their error bounds, and clipping is exact."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from airstrata.analytics import distributions, payloads, sketches
+from airstrata.models.gaps import impute_pm25
 from airstrata.queries.statistics_sql import CLIPPED_PM25_BASELINE
 from airstrata.schemas import POLLUTANTS
 from airstrata.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import observations, write_tables
+from tests.samples import DAY, HOUR, observations, silver, write_tables
 
 
 def test_quantile_estimates_are_values_near_the_right_rank(odd_silver, odd_rows):
@@ -43,10 +44,10 @@ def test_frequent_danger_cities_are_found_by_an_overfull_sketch(spark, odd_silve
         "string(if(id % 2 = 0, id, int(ln(id)))) AS city",
         "60D AS pm2_5_level",
     )
-    silver = odd_silver.select(rare.columns).union(rare)
-    rows = silver.toPandas().query("55 < pm2_5_level < inf")
+    mixed = odd_silver.select(rare.columns).union(rare)
+    rows = mixed.toPandas().query("55 < pm2_5_level < inf")
     counts, totals = rows.value_counts(["batch_date", "city"]), rows.value_counts("batch_date")
-    found = {row[:2]: row[2:] for row in sketches.frequent_danger_cities(silver).collect()}
+    found = {row[:2]: row[2:] for row in sketches.frequent_danger_cities(mixed).collect()}
     assert {key for key, n in counts.items() if n >= 0.02 * totals[key[0]]} <= found.keys()
     for key, (estimate, total) in found.items():
         assert total == totals[key[0]]
@@ -67,8 +68,7 @@ def test_the_audit_sample_is_repeatable_and_unbiased(spark, data_dir):
     assert abs((sample.position / sample.batch_records).mean() - 0.5) < 1.5 / len(sample) ** 0.5
 
 
-@pytest.mark.parametrize("max_values_in_one_row", [0, 20, 10_000])
-def test_clipping_by_either_method(spark, tmp_path, max_values_in_one_row):
+def test_clipping(spark, tmp_path):
     cities = {
         "Single": [7.0],
         "Constant": [0.1] * 30,
@@ -79,6 +79,15 @@ def test_clipping_by_either_method(spark, tmp_path, max_values_in_one_row):
     }
     rows = [{"city": city, "pm2_5_level": v} for city, values in cities.items() for v in values]
     folder = write_tables(tmp_path, silver_observations=observations(*rows))
-    silver = read_table(spark, folder, "silver_observations")
-    result = distributions.clipped_baseline(silver, max_values_in_one_row=max_values_in_one_row)
+    result = distributions.clipped_baseline(read_table(spark, folder, "silver_observations"))
     assert_matches_sql(result, CLIPPED_PM25_BASELINE, folder)
+
+
+def test_values_exactly_three_deviations_out_are_kept(spark):
+    rows = silver(spark, *({"pm2_5_level": level} for level in (-0.3, *[0.0] * 17, 0.3)))
+    assert_same_rows(distributions.clipped_baseline(rows), [("Alba", 19, 19, 0, 0.0, 0.1)])
+
+
+def test_imputation_learns_from_readings_of_any_size(spark):
+    rows = silver(spark, *[{"pm2_5_level": 2e6}] * 3, {"batch_date": DAY + 24 * HOUR})
+    assert_same_rows(impute_pm25(rows).select("estimate"), [(2e6,)] * 4)

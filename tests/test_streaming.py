@@ -7,7 +7,7 @@ import pytest
 from airstrata.schemas import LONG, schema
 from airstrata.streaming import layers
 from airstrata.streaming.deliveries import KeyedTable
-from airstrata.streaming.monitors import DangerAlerts, LatestConditions
+from airstrata.streaming.monitors import DangerAlerts, LatestConditions, MovingMeans
 from tests.compare import assert_same_rows
 from tests.samples import DAY, Feed, bronze, data_files, envelope, frame, observations, records
 
@@ -24,6 +24,36 @@ def test_a_late_invalid_record_can_empty_its_batch(spark, tmp_path, lake):
     assert lake.silver.read().count() == 1
     feed.deliver(records(envelope(temp=99), first_id=1), start)
     assert lake.silver.read().count() == 0
+    assert [len(text.splitlines()) for text in data_files(lake.silver.folder).values()] == [1]
+
+
+@pytest.mark.parametrize("follower", ["rows", "store", "chain"])
+def test_a_batch_in_three_pieces_counts_once_in_the_means(spark, tmp_path, lake, follower):
+    feed, means = Feed(spark, tmp_path, "bronze_records"), MovingMeans(spark, f"{tmp_path}/means")
+
+    def start():
+        if follower == "chain":
+            return layers.bronze_to_gold(feed.stream, lake, means, feed.state)
+        layers.bronze_to_silver(feed.stream, lake, feed.state).awaitTermination()
+        if follower == "store":
+            return means.follow_store(lake.silver)
+        return means.follow(lake.silver.stream())
+
+    def counted():
+        return means.read().select("row_count", "mean_temperature_c")
+
+    feed.deliver(records(envelope(temp=10), first_id=5), start)
+    first_piece = data_files(lake.silver.folder)
+    feed.deliver(records(envelope(city="Cima", temp=20), first_id=6), start)
+    assert first_piece.items() < data_files(lake.silver.folder).items()
+    if follower == "rows":
+        feed.deliver(records(envelope(city="Cima", temp=30), first_id=6), start)
+        assert_same_rows(counted(), [(2, 20.0)] * 6)
+    else:
+        assert_same_rows(counted(), [(2, 15.0)] * 6)
+        assert lake.gold.read_rankings().count() == (2 if follower == "chain" else 0)
+        feed.deliver(records(envelope(temp=99), envelope(city="Cima", temp=99)), start)
+        assert counted().isEmpty() and lake.gold.read_rankings().isEmpty()
 
 
 def test_gold_ignores_older_batches_and_counts_a_repeated_row_once(silver_feed, lake):
@@ -49,6 +79,16 @@ def test_a_late_batch_splits_an_open_alert(spark, silver_feed):
     assert_same_rows(alerts.read(), [("Alba", 2, 4, 2, 60.0), ("Alba", 5, None, 1, 70.0)])
 
 
+def test_batches_in_order_extend_an_alert_without_older_readings(spark, silver_feed, tmp_path):
+    alerts = DangerAlerts(spark, silver_feed.state)
+    for batch_id, level in enumerate((70.0, 40.0, 20.0)):
+        rows = observations({"batch_id": batch_id, "pm2_5_level": level})
+        silver_feed.deliver(rows, partial(alerts.follow, silver_feed.stream))
+        for file in (tmp_path / "state/levels").rglob("*.parquet"):
+            file.write_text("Made up for the test: reading this file would fail.")
+    assert_same_rows(alerts.read(), [("Alba", 0, 2, 2, 70.0)])
+
+
 def test_running_streams_pick_up_batches_written_after_their_start(spark, lake, tmp_path):
     conditions, every = LatestConditions(spark, str(tmp_path / "conditions")), "200 milliseconds"
     queries = [

@@ -68,6 +68,7 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, lake):
     chance = random.Random(3)
     alphabet = ["a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "ñ", "NA", "\U0001f326"]
     texts = ["".join(chance.choices(alphabet, k=chance.randrange(6))) for _ in range(600)]
+    texts += ["\ufdd0", "\uffff"]
     changes = ({"city": text, "weather_desc": text or None, "co_level": 1 / 3} for text in texts)
     rows = silver(spark, *changes)
     lake.silver.write(rows)
