@@ -45,7 +45,7 @@ class BytePairCodec:
         self._vocabulary = once_per_worker(spark, lambda: _Vocabulary(definition))
 
     def encode(self, text: ColumnOrName) -> Column:
-        """A struct of the packed `ids` and each token's offsets in code points, `starts` and `ends`.
+        """A struct of the packed `ids`, and each token's `starts` and `ends` in code points.
 
         Tokens that share the bytes of one character all cover that character. There are no special
         tokens. A null or empty text has no tokens, and a long one is encoded whole.

@@ -6,8 +6,8 @@ digest out frees other cells, so peeling recovers the whole difference if the ta
 (Goodrich and Mitzenmacher, "Invertible Bloom lookup tables", 2011; Eppstein et al., "What's the
 difference?", 2011).
 
-All functions are column expressions: nothing is shuffled, repeated rows get equal results, and other
-columns play no part.
+All functions are column expressions: nothing is shuffled, repeated rows get equal results, and
+other columns play no part.
 """
 
 from pyspark.sql import Column
@@ -60,9 +60,9 @@ def compare_fingerprints(old: ColumnOrName, new: ColumnOrName) -> Column:
 def compare_versions(old: ColumnOrName, new: ColumnOrName) -> Column:
     """From two documents' digests: those `removed` and `added`, and the documents' `likeness`.
 
-    The first attempt subtracts the fingerprints. Whenever peeling fails, both tables are made again,
-    four times as large and with other hashes; `cells` is the size that succeeded. Likeness is the
-    share of all paragraphs that both have, and 1 if neither has any.
+    The first attempt subtracts the fingerprints. Whenever peeling fails, both tables are made
+    again, four times as large and with other hashes; `cells` is the size that succeeded. Likeness
+    is the share of all paragraphs that both have, and 1 if neither has any.
     """
 
     def reconcile(versions: Column) -> Column:
@@ -114,7 +114,10 @@ def _table(items: Column, width: Column) -> Column:
         places = F.sequence(F.lit(1), F.size(ordered))
         return F.filter(places, lambda place: F.element_at(ordered, place) % HALF == 0)
 
-    return let(items, lambda i: let(sort_in(i), lambda o: let(find_marks(o), lambda m: fill(i, o, m))))
+    def read_off(items: Column, ordered: Column) -> Column:
+        return let(find_marks(ordered), lambda marks: fill(items, ordered, marks))
+
+    return let(items, lambda bound: let(sort_in(bound), lambda ordered: read_off(bound, ordered)))
 
 
 def _peel(difference: Column) -> Column:
@@ -125,8 +128,10 @@ def _peel(difference: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def pure(cells: Column, sign: int) -> Column:
-        alone = F.filter(cells, lambda c: (c["count"] == sign) & (c["checks"] == _check(c["digests"])))
-        return F.array_distinct(alone["digests"])
+        def holds_one(cell: Column) -> Column:
+            return (cell["count"] == sign) & (cell["checks"] == _check(cell["digests"]))
+
+        return F.array_distinct(F.filter(cells, holds_one)["digests"])
 
     def take_out(now: Column, found: Column) -> Column:
         items = F.concat(_signed(found[0], 1), _signed(found[1], -1))

@@ -8,7 +8,7 @@ Three filters, none of which can lose a link, keep the pairs to be counted few:
 
 1. Documents with equal sets form a class, and one stands for all.
 2. The leading fragments are counted first. A set that has more n-grams there which nobody else has
-   than it could lack in any partner is out. Most sets are, and their other fragments are never made.
+   than it could lack in any partner is out. Most sets are, and need no other fragment.
 3. Two linked sets share one of their rarest n-grams, early enough for the rest to suffice (Xiao et
    al., "Efficient similarity joins for near duplicate detection", WWW 2008).
 """
@@ -71,8 +71,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between classes: their ids `a` and `b`, `n_shared` and `n_union`."""
-        apart = self._prefixes.withColumn("label", F.col("set_id"))
-        links = self._linked(self._pairs_across(apart))
+        links = self._linked(self._pairs_across(_self_labelled(self._prefixes)))
         ids = self._classes.select("set_id", "key.doc_id")
         for end in "a", "b":
             links = split_join(links, ids.toDF(end, f"{end}_id"), [end])
@@ -115,6 +114,7 @@ class JaccardJoin:
         frequencies = store(grams.groupBy("gram").count().where(F.col("count") > 1))
         shared = F.size("ranked")
         usable = shared - F.expr(f"(size * {self._percent} + 99) div 100") + 1
+        rarest = F.slice("ranked.gram", 1, usable.cast("int"))
         return (
             split_join(grams, frequencies, ["gram"])
             .groupBy("set_id", "size")
@@ -123,8 +123,7 @@ class JaccardJoin:
                 (1 - F.sum(1 - 1 / F.col("count")) / F.col("size")).alias("novelty"),
             )
             .where(usable > 0)
-            .withColumns({"shared": shared, "rarest": F.slice("ranked.gram", 1, usable.cast("int"))})
-            .select("set_id", "size", "novelty", "shared", F.posexplode("rarest"))
+            .select("set_id", "size", "novelty", shared.alias("shared"), F.posexplode(rarest))
             .selectExpr("col AS gram", "set_id", "size", "novelty", "shared - pos AS reach")
         )
 
@@ -135,17 +134,17 @@ class JaccardJoin:
         one pair each. Then all remaining candidates are counted, except those already connected.
         """
         near = component_labels(self._linked(self._pairs_with_hubs()))
-        prefixes = store(relabel(self._prefixes.withColumn("label", F.col("set_id")), "label", near))
+        prefixes = store(relabel(_self_labelled(self._prefixes), "label", near))
         bridges = self._linked(self._pairs_across(prefixes))
         far = component_labels(relabel(relabel(bridges, "a", near), "b", near))
 
-        classes = self._classes.withColumn("label", F.col("set_id"))
+        classes = _self_labelled(self._classes)
         classes = store(relabel(relabel(classes, "label", near), "label", far))
         lowest = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("leader")
         return split_join(classes, store(classes.groupBy("label").agg(lowest)), ["label"])
 
     def _pairs_with_hubs(self) -> DataFrame:
-        """Each set with the least novel one among those that are so for one of its n-grams."""
+        """An n-gram's hub is its least novel set. Each set is paired with its least novel hub."""
         entry = F.struct("novelty", "set_id", "size", "reach")
         hubs = store(self._prefixes.groupBy("gram").agg(F.min(entry).alias("hub")))
         return (
@@ -158,8 +157,9 @@ class JaccardJoin:
     def _pairs_across(self, prefixes: DataFrame) -> DataFrame:
         """All pairs with different labels that the rarest n-grams allow.
 
-        An n-gram's sets are dealt into blocks, and each pair of blocks meets under a key of its own.
-        Sets with the n-gram's commonest label fill the last blocks, which never meet each other.
+        An n-gram's sets are dealt into blocks, and each pair of blocks meets under a key of its
+        own. Sets with the n-gram's commonest label fill the last blocks, which never meet each
+        other.
         """
         count = F.col("count")
         mixed = (
@@ -187,7 +187,8 @@ class JaccardJoin:
         larger = dealt.toDF("gram", "column", "row", "large")
         return (
             split_join(smaller, larger, ["gram", "row", "column"])
-            .where((small["label"] != large["label"]) & self._may_link(small, large) & (small < large))
+            .where(small["label"] != large["label"])
+            .where(self._may_link(small, large) & (small < large))
             .select(small["set_id"].alias("a"), large["set_id"].alias("b"))
             .distinct()
         )
@@ -214,6 +215,10 @@ class JaccardJoin:
         return 100 * shared >= self._percent * union
 
 
+def _self_labelled(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("label", F.col("set_id"))
+
+
 def _row_key() -> Column:
     """Tells rows apart even if their ids are null or equal, unless their texts are equal too."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")

@@ -129,8 +129,8 @@ def _cut(doc_id: int | None, unscored: bytes, scored: bytes, limits: Limits) ->
     while start < total:
         first_scored = max(start, len(unscored) // width)
         end = min(total, start + limits.tokens, first_scored + limits.loss_tokens)
-        loss_tokens = max(end - first_scored, 0)
-        yield Piece(doc_id, start, end - start, loss_tokens, total, ids[start * width : end * width])
+        own_ids = ids[start * width : end * width]
+        yield Piece(doc_id, start, end - start, max(end - first_scored, 0), total, own_ids)
         start = end
 
 

@@ -54,8 +54,8 @@ class QualityNetwork(NamedTuple):
     ) -> Self:
         """Fit by Adam. Unless both labels occur, every text gets the smoothed share of label 1.
 
-        The share `scrambled` of the chunks has its alphabet permuted, so that a small sample teaches
-        the form of bad text and not its words. Set it to 0 if gibberish is to count as bad.
+        The share `scrambled` of the chunks has its alphabet permuted, so that a small sample
+        teaches the form of bad text and not its words. Set it to 0 if gibberish is to count as bad.
         """
         random = np.random.default_rng(seed)
         network = cls._untrained(random)

@@ -1,8 +1,8 @@
 """Quality rules: exact counts that rule out the worst texts, and a learned verdict on the rest.
 
 The verdict comes from a logistic regression on the frequencies of hashed word and character
-n-grams. Its log odds are calibrated on rows that it was not fitted on, so that fixed thresholds keep
-their meaning.
+n-grams. Its log odds are calibrated on rows that it was not fitted on, so that fixed thresholds
+keep their meaning.
 """
 
 import zlib
@@ -32,7 +32,14 @@ from airstrata.llm.training import (
     prior_logit,
     sigmoid,
 )
-from airstrata.llm.words import GOLDEN, Words, is_space, span_hashes, starts_character, window_hashes
+from airstrata.llm.words import (
+    GOLDEN,
+    Words,
+    is_space,
+    span_hashes,
+    starts_character,
+    window_hashes,
+)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -40,6 +47,7 @@ REPEAT_WINDOW = 5
 
 BUCKET_BITS = 18
 LONGEST_CHARACTER_GRAM = 3
+TRAINING_BLOCK_BYTES = 1 << 20
 
 # N-grams that would run from one text into the next go to a last bucket, which has no weight.
 NOWHERE = 1 << BUCKET_BITS
@@ -98,7 +106,8 @@ class NgramRegression:
 
     @classmethod
     def _regress(cls, texts: pa.Array, labels: np.ndarray, penalty: float) -> Self:
-        blocks = [(_frequencies(Words(texts[rows])), labels[rows]) for rows in slices(texts, 1 << 20)]
+        parts = slices(texts, TRAINING_BLOCK_BYTES)
+        blocks = [(_frequencies(Words(texts[rows])), labels[rows]) for rows in parts]
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             weights, bias = point[:-1], point[-1]
@@ -139,7 +148,8 @@ def apply_rules(
     fields = ", ".join(f"{name} bigint" for name in COUNTS)
     measures = over_slices(whole_text("text"), measure, f"{fields}, probability double")
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < thresholds.min_words) | (100 * repeated > thresholds.max_repeat_percent * words)
+    repetitive = 100 * repeated > thresholds.max_repeat_percent * words
+    failed = (words < thresholds.min_words) | repetitive
     return (
         documents.drop(*COUNTS, "probability")
         .select(F.struct("*").alias("document"), measures.alias("measures"))

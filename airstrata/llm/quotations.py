@@ -59,20 +59,22 @@ def link_replies(messages: DataFrame) -> DataFrame:
     `position`, from 0, in which each message is followed by its answers and theirs, by turn.
 
     A quoted paragraph or line is traced to the earliest message of the conversation that has it
-    unquoted, whatever its case and wrapping. A message answers the earlier one that it quotes at the
-    lowest level; of several, the one it quotes most, then the latest. Without quotes, a conversation
-    keeps the order of its turns.
+    unquoted, whatever its case and wrapping. A message answers the earlier one that it quotes at
+    the lowest level; of several, the one it quotes most, then the latest. Without quotes, a
+    conversation keeps the order of its turns.
 
     Rows equal in all four columns are one message. A null `conv_id` is a conversation of its own,
     null turns come last, and equal turns go by a hash of role and text. A null text becomes empty,
     and a long one is read whole. Other columns are dropped, and no rows give no rows.
     """
-    key = F.struct("conv_id", F.isnull("turn"), "turn", F.xxhash64(F.isnull("role"), "role", "text"))
+    digest = F.xxhash64(F.isnull("role"), "role", "text")
+    key = F.struct("conv_id", F.isnull("turn"), "turn", digest)
     keyed = messages.select(key.alias("key"), "role", "text")
     hashed = keyed.select("key", _passages(quoted_lines("text")).alias("passages"))
     index = numbered(hashed.dropDuplicates(["key"]), "message", "key")
 
-    tree = materialize(split_join(index.select("message", "key"), _parents(index), ["message"], "left"))
+    tree = split_join(index.select("message", "key"), _parents(index), ["message"], "left")
+    tree = materialize(tree)
     placed = split_join(tree, _reading_order(tree), ["message"])
     return split_join(keyed.dropDuplicates(["key"]), placed, ["key"]).select(
         "key.conv_id",

@@ -1,8 +1,8 @@
 """Finding and redacting credentials in texts, in Spark's own functions.
 
-A generous pattern finds candidates. Most are harmless: commit hashes, identifiers, placeholders.
-A random forest, trained on labelled findings, removes those by the candidate's length, its
-character transitions, how much of it is dictionary words, the document's path and the words beside it.
+A generous pattern finds candidates. Most are harmless: commit hashes, identifiers, placeholders. A
+random forest, trained on labelled findings, removes those by the candidate's length, its character
+transitions, how much of it is dictionary words, the document's path and the words beside it.
 """
 
 import re

@@ -1,8 +1,9 @@
 """Shards that each match the corpus's mixture of sources, by proportional interleaving.
 
 The rows of each source are shuffled by a seed and ranked. Row r of n stands at (r + phase) / n,
-where the phase, between 0 and 1, is the source's own. Sorting all rows by this fraction spaces every
-source evenly, so any stretch of the order has the corpus's mixture, and shards are cut from it.
+where the phase, between 0 and 1, is the source's own. Sorting all rows by this fraction spaces
+every source evenly, so any stretch of the order has the corpus's mixture, and shards are cut from
+it.
 
 Neither ranking sorts a source, or the corpus, in one task. Both the shuffle keys and the fractions
 are spread evenly, so equal ranges of them are counted first and then sorted each on its own.

@@ -18,9 +18,10 @@ SHINGLE_SET = "size bigint, digest binary, segments array<array<bigint>>"
 def shingle_set(text: ColumnOrName, width: int, fragments: int, wanted: int) -> Column:
     """A struct of the set's `size`, its 128-bit `digest`, and its first `wanted` `segments`.
 
-    A shingle is `width` consecutive words with A to Z in lower case, or all words of a shorter text.
-    Shingles are ordered by their 64-bit hashes, and that order is cut into `fragments` equal ranges,
-    which therefore hold equal shares of any corpus. A segment is a set's part in one fragment.
+    A shingle is `width` consecutive words with A to Z in lower case, or all words of a shorter
+    text. Shingles are ordered by their 64-bit hashes, and that order is cut into `fragments` equal
+    ranges, which therefore hold equal shares of any corpus. A segment is a set's part in one
+    fragment.
     """
 
     def compute(texts: pa.Array) -> pa.Array:

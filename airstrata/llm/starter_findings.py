@@ -23,6 +23,7 @@ NAMED_SECRET = (
 NAMED_HARMLESS = ("commit ", "sha256:", "checksum = ", '"id": "', "revision ", "ETag: ", "build ")
 PROSE = ("", "and then ", "as seen in ", "use ", "it was (", "my key is ", "the hash of ")
 FOLLOWING = ("", '"', '",', " and so on", ".", " # do not share", " is the id", " is the token")
+PLACEHOLDERS = ("<%s>", "$%s", "{{%s}}", "[%s]")
 
 ANY_PATHS = ("", "web", "forum/post", "src/main.py", "notes.txt")
 LIVE_PATHS = (*ANY_PATHS, ".env", "deploy/values.yaml", "app/settings.py", "docs/setup.md")
@@ -56,9 +57,9 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
         (uuid, elsewhere),
         (f"{word(1)} || initcap({word(2)}) || initcap({word(3)}) || id % 99", anywhere + elsewhere),
         (f"upper(concat_ws('_', {word(1)}, {word(2)}, {word(3)}, id % 9))", anywhere),
-        (f"concat_ws({_one_of('/-_')}, {word(1)}, {word(2)}, 1990 + id % 40, {word(3)})", elsewhere),
+        (f"concat_ws({_one_of('/-_')}, {word(1)}, {word(2)}, id % 2030, {word(3)})", elsewhere),
         (f"concat_ws({_one_of(('', '_', '-', '.'))}, {word(1)}, {word(2)})", NAMED_SECRET),
-        (f"format_string({_one_of(('<%s>', '$%s', '{{%s}}', '[%s]'))}, upper({word(1)}))", anywhere),
+        (f"format_string({_one_of(PLACEHOLDERS)}, upper({word(1)}))", anywhere),
         (f"repeat({_one_of('x*0X')}, 6 + id % 27)", NAMED_SECRET),
         (f"upper({word(1)}) || '-' || abs(xxhash64(id))", elsewhere),
     )

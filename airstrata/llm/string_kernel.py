@@ -35,7 +35,7 @@ def spell(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Landmarks:
-    """Words against which the kernel of any other is computed, through an index of their triples."""
+    """Words to compare others with, indexed by their triples."""
 
     def __init__(self, words: pa.Array) -> None:
         self.words = words

@@ -176,7 +176,7 @@ def _kernel_rows(
     disguised: Sequence[int],
     random: Generator,
 ) -> np.ndarray:
-    """The chosen sentences' kernels with the landmarks, with a letter put into `disguised` words."""
+    """The chosen sentences' kernels with the landmarks, after disguising some words."""
     rows = []
     for part in np.array_split(chosen, len(chosen) // 200 + 1):
         own = [sentences.words[sentences.bounds[i] : sentences.bounds[i + 1]] for i in part]

@@ -42,7 +42,8 @@ def labelled_sample(
 
     size = F.octet_length("text")
     so_far = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    fits = (F.sum(size).over(so_far) <= bound.text_bytes) & (F.count("*").over(so_far) <= bound.rows)
+    rows, text_bytes = F.count("*").over(so_far), F.sum(size).over(so_far)
+    fits = (rows <= bound.rows) & (text_bytes <= bound.text_bytes)
     texts = texts.where(size <= bound.text_bytes // 16).distinct().withColumn("fits", fits)
     sample = texts.where("fits").select("text", "label").toArrow()
     return sample["text"].combine_chunks(), sample["label"].to_numpy().astype(np.int64)

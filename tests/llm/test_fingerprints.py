@@ -33,7 +33,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     for _, old, new, found in results:
         old, new = set(old), set(new)
         assert found.complete
-        assert (sorted(found.removed), sorted(found.added)) == (sorted(old - new), sorted(new - old))
+        assert sorted(found.removed) == sorted(old - new)
+        assert sorted(found.added) == sorted(new - old)
         assert found.likeness == (len(old & new) / len(old | new) if old | new else 1)
 
     small_change, large_change = (found.cells for *_, found in results[:2])

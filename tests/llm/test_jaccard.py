@@ -14,7 +14,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, odd_documents, pro
 
 def shingles(text, width):
     words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-    return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))) - {()}
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))} - {()}
 
 
 def edited(rng, text, edits):

@@ -41,9 +41,9 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, vocabulary, ids_of):
 
     expected = Counter()
     for doc_id, text in rows.select("doc_id", "text").collect():
-        ids = [*ids_of(text), END]
+        ids = np.array([*ids_of(text), END], ID)
         for start in range(0, len(ids), 2048):
-            expected[doc_id, start, len(ids), np.array(ids[start : start + 2048], ID).tobytes()] += 1
+            expected[doc_id, start, len(ids), ids[start : start + 2048].tobytes()] += 1
     assert Counter((s.doc_id, s.start, s.doc_tokens, bytes(s.ids)) for s in segments) == expected
 
     filled = Counter()

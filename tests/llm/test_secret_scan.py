@@ -85,7 +85,7 @@ def test_candidates_can_be_labelled_and_trained_on(spark):
 def test_the_expression_votes_as_the_trained_tree(spark):
     features = F.array(F.col("id") % 7 / 1e9, -F.col("id") % 11)
     label = (F.col("id") % 7 > 2) != (F.col("id") % 11 > 7)
-    examples = spark.range(300, numPartitions=1).select(features.alias("features"), label.alias("label"))
+    examples = spark.range(300, numPartitions=1).select(features, label).toDF("features", "label")
     vectors = examples.select(array_to_vector("features"), F.col("label").cast("int"), "features")
     learner = RandomForestClassifier(numTrees=1, maxDepth=3, seed=0, featuresCol="vector")
     vectors = vectors.toDF("vector", "label", "features")

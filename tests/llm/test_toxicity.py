@@ -48,7 +48,8 @@ def test_the_kernel_and_its_features_equal_the_definition():
 
 
 def test_sentences_undo_disguises():
-    found = Sentences(pa.array(["You N.I.T-w1t! b u f f oon\na b, cd cd", "", "w " * 2 + "ab " * 31]))
+    texts = ["You N.I.T-w1t! b u f f oon\na b, cd cd", "", "w " * 2 + "ab " * 31]
+    found = Sentences(pa.array(texts))
     words = found.vocabulary.take(found.words).to_pylist()
     assert [set(words[first:end]) for first, end in pairwise(found.bounds)] == [
         {"you", "nitwt"},
@@ -67,13 +68,15 @@ def test_held_out_rows(spark, machine):
 
 def test_gapped_and_padded_insults_are_caught(spark, machine):
     rng = random.Random(3)
-    disguises = ("n i t w i t", "B.U.F.F.O.O.N", "dim*wit", "scouundrel", "blockxhead", "nit\u200bwit")
+    disguises = ["n i t w i t", "B.U.F.F.O.O.N", "dim*wit", "nit\u200bwit"]
+    disguises += ["scouundrel", "blockxhead"]
     assert min(scores(spark, machine, [insulting(rng, [word]) for word in disguises])) >= 0.3
 
 
 def test_an_insult_at_the_end_of_a_long_text_and_odd_texts(spark, machine):
     long = prose(random.Random(4), 50_000)
-    *clean, toxic, again = scores(spark, machine, [*corpus.ODD_TEXTS, long, *[f"{long} nitwit"] * 2])
+    texts = [*corpus.ODD_TEXTS, long, f"{long} nitwit", f"{long} nitwit"]
+    *clean, toxic, again = scores(spark, machine, texts)
     assert 0 <= clean[0] == clean[1] == min(clean) and max(clean) < 0.3 < toxic == again
     assert scores(spark, machine, []) == []
 
