@@ -48,7 +48,9 @@ def temperature_outliers(silver: DataFrame, max_deviations: float = 5) -> DataFr
     )
 
 
-def clipped_baseline(silver: DataFrame, max_deviations: float = 3, max_passes: int = 10) -> DataFrame:
+def clipped_baseline(
+    silver: DataFrame, max_deviations: float = 3, max_passes: int = 10
+) -> DataFrame:
     """Each city's mean PM2.5 after repeatedly removing values far from the mean of the rest.
 
     What remains of a city is always a range of values, so only its two ends are carried on, and

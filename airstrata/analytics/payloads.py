@@ -15,7 +15,12 @@ from airstrata.functions.text import strip
 from airstrata.operators.flatten import flatten
 from airstrata.operators.joins import broadcast_if_small
 from airstrata.operators.ordered import quantiles
-from airstrata.operators.rows import ready_to_parse, top_per_key, with_costly_column, with_valid_document
+from airstrata.operators.rows import (
+    ready_to_parse,
+    top_per_key,
+    with_costly_column,
+    with_valid_document,
+)
 from airstrata.session import materialize
 
 COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")

@@ -92,7 +92,8 @@ def follows_grammar(text: ColumnOrName) -> Column:
 
     def reduce_outline(outline: Column) -> Column:
         depth = F.least(F.regexp_count(outline, F.lit(r"[\]}]")), F.lit(MAX_DEPTH))
-        return F.aggregate(F.sequence(F.lit(0), depth), F.array(outline, F.lit("")), collapse, verdict)
+        newest_and_former = F.array(outline, F.lit(""))
+        return F.aggregate(F.sequence(F.lit(0), depth), newest_and_former, collapse, verdict)
 
     outline = F.regexp_replace(F.regexp_replace(text, STRING, "\x01"), SCALAR, "0")
     checked = let(F.regexp_replace(outline, f"{SPACE}++", ""), reduce_outline)
@@ -165,7 +166,8 @@ def split_json_object(line: ColumnOrName, fields: StructType, verbatim: str) ->
 
     def with_member(head: Column, parsed: Column) -> Column:
         raw, first = column(line).cast("binary"), F.octet_length(head) + len(key) + 1
-        return parsed.withField(verbatim, F.substr(raw, first, F.length(raw) - first).cast("string"))
+        member = F.substr(raw, first, F.length(raw) - first)
+        return parsed.withField(verbatim, member.cast("string"))
 
     def split(head: Column) -> Column:
         return let(F.from_json(F.concat(head, F.lit("}")), fields), lambda p: with_member(head, p))

@@ -111,4 +111,5 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'^"({IN_QUOTES})"?\z', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), undoubled).otherwise(field)

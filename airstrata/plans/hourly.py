@@ -140,9 +140,10 @@ def _log_entry(
     batch_id: int, listed: int, skipped: int, malformed: int, kept: int, loaded: int
 ) -> dict:
     envelopes = listed - skipped
-    left = {"no_envelopes": envelopes, "no_valid_records": envelopes - malformed, "all_filtered": kept}
+    valid = envelopes - malformed
+    left = {"no_envelopes": envelopes, "no_valid_records": valid, "all_filtered": kept}
     warning = next((warning for warning, rows in left.items() if not rows), None)
-    counts = (listed, skipped, malformed, envelopes - malformed - kept, kept, loaded)
+    counts = (listed, skipped, malformed, valid - kept, kept, loaded)
     return dict(zip(RUN_LOG.names, (batch_id, *counts, warning)))
 
 

@@ -24,7 +24,7 @@ def publish_rankings(rows: DataFrame, gold: GoldStore, replacing: DataFrame | No
 
 
 def publish_summaries(rows: DataFrame, gold: GoldStore, replacing: DataFrame | None = None) -> None:
-    """Summarise the rows of each `report_date`, store each summary and its preview, and log that."""
+    """Summarise the rows of each `report_date`, store the summaries and log their previews."""
     summaries = materialize(reports.summary(rows, gold.keys))
     gold.write_summaries(summaries, rows if replacing is None else replacing)
     _log_table("Summary preview", reports.preview(summaries), "row_index", gold)
@@ -58,10 +58,10 @@ def report_stored(lake: Lake, days: Iterable[date]) -> None:
 
 
 def refresh(lake: Lake, changed: Collection[Partition]) -> list[date]:
-    """Rewrite the reports that changes to some silver partitions made stale, and return their dates.
+    """Rewrite the reports that changed silver partitions made stale, and return their dates.
 
-    A date is stale if its newest batch changed, or a newer one lost all its rows. A date that is left
-    without rows loses its reports.
+    A date is stale if its newest batch changed, or a newer one lost all its rows. A date that is
+    left without rows loses its reports.
     """
     newest = dict(lake.silver.newest_partitions(day for day, _ in changed))
     stale = sorted({day for day, batch_id in changed if batch_id >= newest.get(day, batch_id)})

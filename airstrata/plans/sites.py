@@ -1,7 +1,7 @@
 """Jobs over the file archives of many sites at once.
 
-Each site has its own bronze and silver folders, which one stage writes and the next reads. Sites are
-many and small, so history and reports name the site in a column and not in a folder.
+Each site has its own bronze and silver folders, which one stage writes and the next reads. Sites
+are many and small, so history and reports name the site in a column and not in a folder.
 """
 
 from datetime import datetime
@@ -52,7 +52,8 @@ def ingest_lists(
         pairs = responses.complete_pairs(calls, entries).join(positions, "location_id")
         quarantine.write("sites_without_envelopes", configs.join(pairs, "site", "left_anti"))
         envelopes = _joined_in_order(responses.envelope_of_pair(), "entry_pos", ",\n")
-        arrays = pairs.groupBy("site").agg(F.printf(F.lit("[\n%s\n]\n"), envelopes).alias("content"))
+        content = F.printf(F.lit("[\n%s\n]\n"), envelopes)
+        arrays = pairs.groupBy("site").agg(content.alias("content"))
         name = F.printf(F.lit("raw_weather_data_%s.json"), file_stamps(started)["bronze_stamp"])
         add_files(arrays.withColumn("path", site_path(F.lit("bronze"), name)), root)
 
@@ -110,7 +111,8 @@ def bronze_to_gold(
 ) -> GoldStore:
     """Transform, load and report for the archive's sites, each stage from the files of the last.
 
-    Only the dates that the transform gave rows are loaded and reported, and no file is loaded twice.
+    Only the dates that the transform gave rows are loaded and reported, and no file is loaded
+    twice.
     """
     dates = transform_newest_files(archive, root, quarantine, zone).select("site", "batch_date")
     stored = archives.silver_files(list_files(archive.sparkSession, root, "silver"))

@@ -96,7 +96,8 @@ SITES_BRONZE_TO_GOLD = f"""
 WITH shown AS (
     SELECT * REPLACE (nullif(city, '') AS city), record_pos AS record_id, batch_date AS report_date
     FROM ({TRANSFORM_LATEST_FILES}))
-SELECT s.*, (SELECT count(*) FROM shown WHERE site = s.site AND country = s.country) AS history_rows,
+SELECT s.*,
+    (SELECT count(*) FROM shown WHERE site = s.site AND country = s.country) AS history_rows,
     (SELECT count(*) FROM ({ranking("shown", "site")}) WHERE site = s.site AND country = s.country)
         AS ranked_rows
 FROM ({summary("shown", "site, report_date")}) s"""

@@ -83,11 +83,12 @@ class GoldStore:
         days = dates_of(replacing, "report_date") if files.exists(self.spark, folder) else []
         stored = {day for day in days if files.exists(self.spark, f"{folder}/report_date={day}")}
         if stored and self.by_site:
-            others = read(stored).join(replacing.select(self.keys).distinct(), self.keys, "left_anti")
-            rows = materialize(rows.unionByName(others))
+            renewed = replacing.select(self.keys).distinct()
+            rows = materialize(rows.unionByName(read(stored).join(renewed, self.keys, "left_anti")))
         emptied = stored.difference(dates_of(rows, "report_date")) if stored else ()
 
-        rows = rows.repartition(*self.keys).sortWithinPartitions("report_date", *self._site, position)
+        whole_reports = rows.repartition(*self.keys)
+        rows = whole_reports.sortWithinPartitions("report_date", *self._site, position)
         rows = rows.select(*columns, *self.keys)
         empty_text = '""' if report == "ranking" else INDEX_HEADER
         files.write_arranged(rows, folder, ["report_date"], "csv", emptyValue=empty_text)

@@ -4,12 +4,13 @@ import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airstrata.functions.clock import date_from_keys, date_keys
-from airstrata.operators.batches import Partition, partitions_of
+from airstrata.operators.batches import Partition
 from airstrata.operators.rows import is_clustered, without_nan
 from airstrata.schemas import LONG, OBSERVATION, SILVER, TEXT, schema
 from airstrata.sources import files
@@ -35,7 +36,8 @@ class SilverStore:
         """Store whole batches in place of their earlier versions. No rows, no files.
 
         `emptied` are stored partitions whose new version has no rows; each is left with an empty
-        file. Rows that are `clustered` by batch already, as those of one batch are, need no shuffle.
+        file. Rows that are `clustered` by batch already, as those of one batch are, need no
+        shuffle.
         """
         store = files.write_arranged if clustered else files.replace_partitions
         store(_as_stored(rows), self.folder, list(FOLDER_KEYS), self.file_format)
@@ -82,13 +84,10 @@ class SilverStore:
     def newest_partitions(self, days: Iterable[date]) -> list[Partition]:
         """The newest partition with rows of each date that has one. Older ones stay unopened."""
         newest = []
-        candidates = [stored for day in set(days) if (stored := self.partitions(day))]
-        while candidates:
-            tried = [stored.pop() for stored in candidates]
-            filled = partitions_of(self.read(tried))
-            newest += filled
-            candidates = [c for c, last in zip(candidates, tried) if c and last not in filled]
-        return sorted(newest)
+        for day in sorted(set(days)):
+            filled = (p for p in reversed(self.partitions(day)) if not self.read([p]).isEmpty())
+            newest += islice(filled, 1)
+        return newest
 
     def stream(self) -> DataFrame:
         """The rows as a stream that picks up each new file."""

@@ -41,7 +41,8 @@ def list_files(spark: SparkSession, root: str, layer: str) -> DataFrame:
         store, base = _connect(root)
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
             site = re.sub(f"^{DOT}", ".", folder).replace(SLASH, "/")
-            below = fs.FileSelector(f"{base}/{folder}/{layer}", allow_not_found=True, recursive=True)
+            top = f"{base}/{folder}/{layer}"
+            below = fs.FileSelector(top, allow_not_found=True, recursive=True)
             for file in store.get_file_info(below):
                 if file.is_file:
                     path = file.path.removeprefix(f"{base}/")

@@ -31,7 +31,7 @@ class Table(Protocol):
         """Add all of the rows or none, and return their number."""
 
     def replace(self, rows: DataFrame, days: Days = None) -> int:
-        """Swap some dates, or all, for these rows, which may derive from them, or change nothing."""
+        """Swap some dates, or all, for rows that may derive from them, or change nothing."""
 
 
 @dataclass(frozen=True)
@@ -79,12 +79,13 @@ class StoredTable:
         return "/".join([self.folder, *(f"{key}=*" for key in self._keys[:-1])])
 
     def _parts_in(self, folders: Collection[str]) -> list[str]:
-        found = (path for folder in folders for path in files.matching(self.spark, f"{folder}/part=*"))
+        patterns = (f"{folder}/part=*" for folder in folders)
+        found = (path for pattern in patterns for path in files.matching(self.spark, pattern))
         committed = (path for path in found if files.exists(self.spark, self._marker(path)))
         current = []
         for _, (*parts,) in groupby(committed, dirname):
-            last_full = max((i for i, part in enumerate(parts) if part.endswith("-full")), default=0)
-            current += parts[last_full:]
+            full_writes = (i for i, part in enumerate(parts) if part.endswith("-full"))
+            current += parts[max(full_writes, default=0) :]
         return current
 
     def _marker(self, part: str) -> str:
@@ -96,7 +97,9 @@ class StoredTable:
         rows = self.spark.read.load(parts, "parquet", self.schema, basePath=self.folder)
         return rows.select(self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, replaced: Collection[str]) -> tuple[int, list[str]]:
+    def _write(
+        self, rows: DataFrame, kind: str, replaced: Collection[str]
+    ) -> tuple[int, list[str]]:
         """Store one part, and return its number of rows and the folders that hold it."""
         number = files.count_matching(self.spark, self._marker("*"))
         part = f"{number:010d}-{uuid.uuid4().hex}-{kind}"

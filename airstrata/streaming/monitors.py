@@ -47,11 +47,13 @@ HOURLY_SUMS = schema(
     country=TEXT,
     hour=LONG,
     **dict.fromkeys(("row_count", "levels", "temperatures"), LONG),
-    **dict.fromkeys(("level_sum", "temperature_sum", "peak_pm2_5"), DOUBLE),
+    **dict.fromkeys(("level_sum", "degree_sum", "peak_pm2_5"), DOUBLE),
 )
 CITY_STATES = schema(
     city=TEXT, newest_batch_id=LONG, raised_batch_id=LONG, batches=LONG, peak_pm2_5=DOUBLE
 )
+MEANS_KEY = ["country", "period_start"]
+SUMS_KEY = ["batch_id", "country", "hour"]
 ALERT_KEY = ["city", "raised_batch_id"]
 
 
@@ -86,8 +88,8 @@ class MovingMeans:
         self._folder = folder
         self._hours = hours
         self._inbox = Inbox(spark, f"{folder}/inbox", MEASURED)
-        self._sums = KeyedTable(spark, f"{folder}/sums", HOURLY_SUMS, HOURLY_SUMS.names[:3])
-        self._table = KeyedTable(spark, f"{folder}/table", MOVING_MEANS, MOVING_MEANS.names[:2])
+        self._sums = KeyedTable(spark, f"{folder}/sums", HOURLY_SUMS, SUMS_KEY)
+        self._table = KeyedTable(spark, f"{folder}/table", MOVING_MEANS, MEANS_KEY)
 
     def follow(self, silver: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the table current from a stream of silver rows, which may arrive more than once."""
@@ -109,14 +111,20 @@ class MovingMeans:
 
     def revise(self, rows: DataFrame, batch_ids: Collection[int], delivery: int) -> None:
         """Take `rows` as all that these batches now hold, and renew the periods that they touch."""
-        level, temperature, keys = finite("pm2_5_level"), finite("temperature_c"), HOURLY_SUMS.names[:3]
+        level, temperature = finite("pm2_5_level"), finite("temperature_c")
         hourly = with_country(rows).withColumn("hour", hour_number("processed_timestamp"))
-        former = in_batches(self._sums.read(), batch_ids).select(keys)
-        sums = hourly.unionByName(former, allowMissingColumns=True).groupBy(keys).agg(
-            *map(F.count, ("processed_timestamp", level, temperature)),
-            *(F.sum(level), F.sum(temperature), F.max(level)),
+
+        # An hour that a batch no longer has stays with a count of 0, so its periods are renewed.
+        former = in_batches(self._sums.read(), batch_ids).select(SUMS_KEY)
+        sums = hourly.unionByName(former, allowMissingColumns=True).groupBy(SUMS_KEY).agg(
+            F.count("processed_timestamp").alias("row_count"),
+            F.count(level).alias("levels"),
+            F.count(temperature).alias("temperatures"),
+            F.sum(level).alias("level_sum"),
+            F.sum(temperature).alias("degree_sum"),
+            F.max(level).alias("peak_pm2_5"),
         )
-        self._sums.upsert(sums.toDF(*HOURLY_SUMS.names), delivery)
+        self._sums.upsert(sums, delivery)
 
         first_hour = F.explode(F.sequence(F.col("hour") - self._hours + 1, "hour"))
         periods = self._sums.read().withColumn("first_hour", first_hour)
@@ -126,7 +134,7 @@ class MovingMeans:
             F.sum("row_count").alias("row_count"),
             F.try_divide(F.sum("level_sum"), F.sum("levels")).alias("mean_pm2_5"),
             F.max("peak_pm2_5").alias("peak_pm2_5"),
-            F.try_divide(F.sum("temperature_sum"), F.sum("temperatures")).alias("mean_temperature_c"),
+            F.try_divide(F.sum("degree_sum"), F.sum("temperatures")).alias("mean_temperature_c"),
             F.bool_or(F.col("batch_id").isin(list(batch_ids))).alias("touched"),
         )
         self._table.upsert(means.where("touched"), delivery)
@@ -139,9 +147,9 @@ class MovingMeans:
 class DangerAlerts:
     """Every alert that has been raised, open or cleared.
 
-    Each city's newest batch and open alert are carried from one delivery to the next, so batches that
-    arrive in order need no earlier reading. A late batch can raise, split or join alerts in the past.
-    Only its city is then reopened, from the alert that was open at that batch.
+    Each city's newest batch and open alert are carried from one delivery to the next, so batches
+    that arrive in order need no earlier reading. A late batch can raise, split or join alerts in
+    the past. Only its city is then reopened, from the alert that was open at that batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -159,7 +167,7 @@ class DangerAlerts:
         return self._table.read().where(F.col("batches").isNotNull())
 
     def _revise(self, readings: DataFrame, delivery: int) -> None:
-        """The cities are noted last, so a delivery that is repeated after that just counts as late."""
+        """The cities are noted last, so a delivery repeated after that just counts as late."""
         levels = materialize(batch_levels(readings))
         if not self._levels.add(levels, delivery):
             return
@@ -179,14 +187,16 @@ class DangerAlerts:
 
         still_open = alerts.where(F.col("cleared_batch_id").isNull() & F.col("batches").isNotNull())
         newest = F.greatest("last_new", "newest_batch_id").alias("newest_batch_id")
-        self._cities.upsert(cities.select("city", newest).join(still_open, "city", "left"), delivery)
+        states = cities.select("city", newest).join(still_open, "city", "left")
+        self._cities.upsert(states, delivery)
 
     def _reopened(self, late: DataFrame) -> DataFrame:
         """The late cities' alerts found anew. One that no longer exists has only its key."""
         late, first_new = late.select("city", "first_new"), F.col("first_new")
         is_settled = F.coalesce(F.col("cleared_batch_id") < first_new, F.lit(False))
         doubtful = self.read().join(late, "city").where(~is_settled).select(ALERT_KEY)
-        since = materialize(late.union(doubtful).groupBy("city").agg(F.min(first_new).alias("since")))
+        since = late.union(doubtful).groupBy("city").agg(F.min(first_new).alias("since"))
+        since = materialize(since)
         levels = self._levels.read_from(since.agg(F.min("since")).first()[0]).join(since, "city")
         found = find_alerts(batch_levels(levels.where(F.col("batch_id") >= F.col("since"))))
         return found.join(doubtful, ALERT_KEY, "full")

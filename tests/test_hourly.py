@@ -84,7 +84,8 @@ def test_a_table_without_ids_gets_each_batch_once(spark, job, tmp_path):
 
 
 def test_every_run_is_accounted_for_and_empty_ones_warn(spark, job, caplog):
-    calls = both(batch_id=2, body='{"main": null}') + both(batch_id=3, body='{"main": {"temp": 99}}')
+    calls = both(batch_id=2, body='{"main": null}')
+    calls += both(batch_id=3, body='{"main": {"temp": 99}}')
     silent = frame(spark, [(4, NOON_UTC, "scheduled", None)], RUNS)
     replace(job, responses=responses(spark, *both(), *calls), further_runs=silent).run()
     assert_same_rows(

@@ -87,7 +87,7 @@ def test_only_a_change_to_the_newest_batch_makes_a_date_stale(rows, lake):
     for emptied, ranked in ((DAY, 1), 1), ((DAY, 0), 0):
         lake.silver.write(rows.limit(0), emptied=[emptied])
         assert report.refresh(lake, {emptied}) == [DAY]
-        assert [len(lines_of(lake.gold, name)) for name in ("ranking", "summary")] == [1 + ranked] * 2
+        assert {len(lines_of(lake.gold, name)) for name in ("ranking", "summary")} == {1 + ranked}
 
 
 def test_every_summary_gets_its_preview_without_any_logging(spark, lake):
