@@ -20,6 +20,12 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 # Clean texts are weighted up if there are fewer than so many for each toxic one.
 MIN_CLEAN_RATIO = 4
 
+# A cue with so many times the lead of another explains the texts that hold both.
+FAR_STRONGER = 5
+
+# A stem that owes more than this to one word says nothing about its other words.
+MAX_SHARE_OF_STEM = 0.7
+
 
 def label_sentences(sentences: Sentences, labels: np.ndarray) -> tuple[np.ndarray, ...]:
     """Which sentences are toxic and which clean, and the words that tell them apart, best first."""
@@ -43,7 +49,8 @@ def _cue_words(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
     """Which words are cues or begin with one.
 
     A text vouches for a stem with at most two words. The stem's lead in toxic texts must be one
-    that chance would give to none of the recurring stems.
+    that chance would give to none of the recurring stems, even without the texts that hold a far
+    stronger cue.
     """
     size = len(sentences.vocabulary)
     limits = pairwise(sentences.bounds[sentences.text_bounds])
@@ -55,15 +62,27 @@ def _cue_words(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
     weights = _text_weights(sentences, np.flatnonzero(labels))
     words, owners = np.concatenate(toxic), np.repeat(np.arange(len(toxic)), list(map(len, toxic)))
     prefixes = (pc.utf8_slice_codeunits(sentences.vocabulary, 0, n) for n in STEM_LENGTHS)
-    has_cue = np.zeros(size, bool)
-    for stem in np.arange(size), *(p.dictionary_encode().indices.to_numpy() for p in prefixes):
-        pairs, forms = np.unique(owners * size + stem[words], return_counts=True)
-        support = np.bincount(pairs % size, np.minimum(forms, 2) * weights[pairs // size], size)
-        opposition = np.bincount(stem, against, size)
+    stems = [prefix.dictionary_encode().indices.to_numpy() for prefix in prefixes]
+
+    def clear_lead(support: np.ndarray, opposition: np.ndarray) -> np.ndarray:
         recurring = np.count_nonzero(support + opposition > 3)
-        beyond_chance = np.log(recurring + 1) / -np.log(labels.mean())
-        has_cue |= (support - opposition)[stem] > max(beyond_chance, 2)
-    return has_cue
+        beyond_chance = max(np.log(recurring + 1) / -np.log(labels.mean()), 2)
+        return np.where(support - opposition > beyond_chance, support - opposition, 0)
+
+    def leads(words: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        by_word = np.bincount(words, weights[owners], size)
+        best = clear_lead(by_word, against)
+        for stem in stems:
+            pairs, forms = np.unique(owners * size + stem[words], return_counts=True)
+            support = np.bincount(pairs % size, np.minimum(forms, 2) * weights[pairs // size], size)
+            support[stem[by_word > MAX_SHARE_OF_STEM * support[stem]]] = 0
+            best = np.maximum(best, clear_lead(support, np.bincount(stem, against, size))[stem])
+        return best
+
+    lead, strongest = leads(words, owners)[words], np.zeros(len(toxic))
+    np.maximum.at(strongest, owners, lead)
+    unexplained = lead * FAR_STRONGER >= strongest[owners]
+    return leads(words[unexplained], owners[unexplained]) > 0
 
 
 def _text_weights(sentences: Sentences, texts: np.ndarray) -> np.ndarray:
