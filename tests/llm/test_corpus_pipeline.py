@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import documents, labelled, odd_documents, prose
+from tests.together import run_together
 
+STAGES = dict(corpus_pipeline.STAGES)
 SECRET = "password=5f1c9e07ab34d268c1"
 ROWS = labelled(random.Random(1), 300)
 ORIGINAL = prose(random.Random(2), 300)
@@ -48,11 +50,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, monkeypatch)
     assert redacted.n_chars == len(redacted.text)
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_odd_rows_clashing_columns_and_no_rows(spark, folder, name, stage):
-    extras = dict.fromkeys(("score", "key", "document", "secrets", "ids"), F.lit("mine"))
-    rows = odd_documents(spark).union(documents(spark, [ORIGINAL], [77])).withColumns(extras)
-    result = stage(spark, rows, folder)
-    assert name == "packing" or result.dtypes == rows.dtypes
-    assert 77 in {row.doc_id for row in result.collect()}
-    assert stage(spark, documents(spark, []), folder).collect() == []
+@pytest.fixture(scope="module")
+def checks(request, spark, folder):
+    def check(name):
+        stage = STAGES[name]
+        extras = dict.fromkeys(("score", "key", "document", "secrets", "ids"), F.lit("mine"))
+        rows = odd_documents(spark).union(documents(spark, [ORIGINAL], [77])).withColumns(extras)
+        result = stage(spark, rows, folder)
+        assert name == "packing" or result.dtypes == rows.dtypes
+        assert 77 in {row.doc_id for row in result.collect()}
+        assert stage(spark, documents(spark, []), folder).collect() == []
+
+    yield from run_together(request, check)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_odd_rows_clashing_columns_and_no_rows(checks, name):
+    checks(name=name).result()
