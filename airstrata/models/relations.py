@@ -1,6 +1,6 @@
 """How weather and pollutants move together: correlation, regression and principal components."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +25,20 @@ SINGULAR = 1e-12
 
 def weather_correlations(silver: DataFrame) -> DataFrame:
     """Per country, Pearson's coefficient of each weather measure with each pollutant."""
-    x, y = F.col("x"), F.col("y")
-    is_pair = finite(x).isNotNull() & concentration(y).isNotNull()
-    correlation = F.try_divide(F.covar_pop(x, y), _spread(x) * _spread(y))
-    return (
-        with_country(silver)
-        .unpivot(["country", *POLLUTANTS], WEATHER_MEASURES, "weather_measure", "x")
-        .unpivot(["country", "weather_measure", "x"], POLLUTANTS, "pollutant", "y")
-        .withColumns({"x": F.when(is_pair, x), "y": F.when(is_pair, y)})
-        .groupBy("country", "weather_measure", "pollutant")
-        .agg(F.count(x).alias("pairs"), correlation.alias("correlation"))
-    )
+
+    def describe(measure: str, pollutant: str) -> Column:
+        is_pair = finite(measure).isNotNull() & concentration(pollutant).isNotNull()
+        x, y = (F.when(is_pair, F.col(name)) for name in (measure, pollutant))
+        return F.struct(
+            F.lit(measure).alias("weather_measure"),
+            F.lit(pollutant).alias("pollutant"),
+            F.count(x).alias("pairs"),
+            F.try_divide(F.covar_pop(x, y), _spread(x) * _spread(y)).alias("correlation"),
+        )
+
+    described = F.array(*(describe(*pair) for pair in product(WEATHER_MEASURES, POLLUTANTS)))
+    countries = with_country(silver).groupBy("country").agg(described.alias("described"))
+    return countries.select("country", F.inline("described"))
 
 
 def weather_regressions(silver: DataFrame, min_readings: int = 30) -> DataFrame:

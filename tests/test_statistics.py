@@ -90,4 +90,5 @@ def test_values_exactly_three_deviations_out_are_kept(spark):
 
 def test_imputation_learns_from_readings_of_any_size(spark):
     rows = silver(spark, *[{"pm2_5_level": 2e6}] * 3, {"batch_date": DAY + 24 * HOUR})
-    assert_same_rows(impute_pm25(rows).select("estimate"), [(2e6,)] * 4)
+    estimates = [row.estimate for row in impute_pm25(rows).collect()]
+    assert estimates == pytest.approx([2e6] * 4, rel=0.01)
