@@ -113,14 +113,18 @@ class HourlyRun:
 
     def _report(self, batches: list[Partition]) -> None:
         entries = self._account_for(batches)
-        self.lake.runs.write(entries)
         for entry in entries:
             if entry["skipped"] or entry["malformed"]:
                 log.warning(LOSSES, entry)
             if entry["warning"]:
                 log.warning("Run %(batch_id)d stored no observation: %(warning)s", entry)
         filled = {entry["batch_id"] for entry in entries if entry["kept"]}
-        report.report_stored(self.lake, (day for day, batch_id in batches if batch_id in filled))
+        days = [day for day, batch_id in batches if batch_id in filled]
+        side_by_side(
+            self.responses.sparkSession,
+            lambda: self.lake.runs.write(entries),
+            lambda: report.report_stored(self.lake, days),
+        )
 
     def _account_for(self, batches: list[Partition]) -> list[dict]:
         """Count what the stages have stored, so that the log is right after any restart too."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from airstrata.operators import reports
 from airstrata.operators.batches import Partition, last_snapshots
-from airstrata.session import cached, materialize
+from airstrata.session import cached, materialize, side_by_side
 from airstrata.sources.gold import GoldStore
 from airstrata.sources.lake import Lake
 
@@ -38,8 +38,11 @@ def publish(snapshots: DataFrame, gold: GoldStore, replacing: DataFrame | None =
     needed = {*gold.keys, "record_id", *reports.RANKING_COLUMNS, *reports.SUMMARY_MEASURES}
     dated = reports.by_report_date(snapshots)
     with cached(dated.select([name for name in dated.columns if name in needed])) as rows:
-        publish_rankings(rows, gold, replacing)
-        publish_summaries(rows, gold, replacing)
+        side_by_side(
+            gold.spark,
+            lambda: publish_rankings(rows, gold, replacing),
+            lambda: publish_summaries(rows, gold, replacing),
+        )
 
 
 def report(silver: DataFrame, gold: GoldStore, days: Collection[date] | None = None) -> None:

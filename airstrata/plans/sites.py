@@ -16,7 +16,7 @@ from airstrata.operators.batches import dates_of
 from airstrata.operators.rows import spread, with_costly_column
 from airstrata.plans import ingest, load, report
 from airstrata.schemas import INT, OBSERVATION, SITE_SILVER, TEXT, schema
-from airstrata.session import cached, materialize
+from airstrata.session import cached, materialize, side_by_side
 from airstrata.sources import files
 from airstrata.sources.gold import GoldStore
 from airstrata.sources.quarantine import Quarantine
@@ -74,11 +74,15 @@ def transform_newest_files(
         rows = cleaning.to_silver(flatten.well_formed(inspected), zone, "path", "record_pos")
         rows = materialize(rows.select(*SITE_SILVER.names, "modified_utc"))
         dated = cleaning.stamp_run_time(inspected, zone)
+        rejects = flatten.malformed(dated, [*SOURCE, "batch_date"])
         fruitless = arrays.dropna(subset="elements").join(rows.select("path"), "path", "left_anti")
-        quarantine.write("unreadable_files", archives.unreadable(arrays))
-        quarantine.write("files_without_survivors", fruitless)
-        quarantine.add("malformed_elements", flatten.malformed(dated, [*SOURCE, "batch_date"]))
-    add_files(_as_silver_files(rows), root)
+        side_by_side(
+            archive.sparkSession,
+            lambda: quarantine.write("unreadable_files", archives.unreadable(arrays)),
+            lambda: quarantine.write("files_without_survivors", fruitless),
+            lambda: quarantine.add("malformed_elements", rejects),
+            lambda: add_files(_as_silver_files(rows), root),
+        )
     return rows.select(SITE_SILVER.names)
 
 

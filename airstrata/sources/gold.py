@@ -11,7 +11,7 @@ from airstrata.functions import ColumnOrName
 from airstrata.operators.batches import dates_of
 from airstrata.operators.reports import RANKING_COLUMNS, SUMMARY_MEASURES, preview
 from airstrata.schemas import DATE, OBSERVATION, TEXT, schema
-from airstrata.session import materialize
+from airstrata.session import materialize, side_by_side
 from airstrata.sources import files
 from airstrata.sources.stored import Days
 
@@ -51,9 +51,13 @@ class GoldStore:
     def write_summaries(self, summaries: DataFrame, replacing: DataFrame) -> None:
         """Store summaries, and the first rows of each as its preview."""
         columns = (F.col("row_index").alias(INDEX_HEADER), *SUMMARY_COLUMNS)
-        for report, rows in ("summary", summaries), ("preview", preview(summaries)):
+
+        def writing(report: str, rows: DataFrame) -> Callable[[], None]:
             read = partial(self._read_indexed, report)
-            self._replace(report, rows, replacing, read, "row_index", columns)
+            return partial(self._replace, report, rows, replacing, read, "row_index", columns)
+
+        steps = writing("summary", summaries), writing("preview", preview(summaries))
+        side_by_side(self.spark, *steps)
 
     def read_rankings(self, days: Days = None) -> DataFrame:
         """The stored rankings. A file is read by one task from top to bottom."""

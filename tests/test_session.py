@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from airstrata.session import materialize, shared_folder
+from airstrata.queries.history import jdbc_append_sink
+from airstrata.session import materialize, shared_folder, side_by_side
 
 
 def session(master, checkpoint_dir=None):
@@ -32,3 +33,15 @@ def test_a_single_process_gets_a_temporary_folder():
 
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
+
+
+def test_a_cluster_must_name_where_to_append():
+    with pytest.raises(RuntimeError, match="JDBC URL"):
+        jdbc_append_sink(session("yarn"), "unused")
+
+
+def test_steps_side_by_side_all_finish_before_a_failure_is_raised(spark):
+    done = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
+    assert done == [3]
