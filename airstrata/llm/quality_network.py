@@ -22,7 +22,7 @@ CHUNK, OVERLAP = 256, 16
 EMBEDDING, FILTER_WIDTH, FILTERS, HIDDEN = 8, 5, 32, 32
 PADDING = 256
 CHUNKS_AT_ONCE = 32
-LEARNING_RATE, WEIGHT_DECAY = 0.01, 0.3
+LEARNING_RATE, WEIGHT_DECAY = 0.01, 0.1
 
 
 class QualityNetwork(NamedTuple):
@@ -48,8 +48,8 @@ class QualityNetwork(NamedTuple):
         cls,
         texts: pa.Array,
         labels: np.ndarray,
-        steps: int = 600,
-        scrambled: float = 0.5,
+        steps: int = 800,
+        scrambled: float = 0.9,
         seed: int = 0,
     ) -> Self:
         """Fit by Adam. Unless both labels occur, every text gets the smoothed share of label 1.
