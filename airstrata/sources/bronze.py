@@ -39,7 +39,8 @@ class BronzeStore:
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The records of some or all batches, each envelope as text."""
-        subfolders = None if batch_ids is None else [f"batch_id={batch}" for batch in batch_ids]
+        wanted = self.batch_ids() if batch_ids is None else batch_ids
+        subfolders = [f"batch_id={batch_id}" for batch_id in wanted]
         return _records(files.read_folder(self.spark, self.folder, LINES, "text", subfolders))
 
     def stream(self) -> DataFrame:
