@@ -6,12 +6,15 @@ every source evenly, so any stretch of the order has the corpus's mixture, and s
 it.
 
 Neither ranking sorts a source, or the corpus, in one task. Both the shuffle keys and the fractions
-are spread evenly, so equal ranges of them are counted first and then sorted each on its own.
+are spread evenly, so equal ranges of them are counted first and then sorted each on its own. The
+keys are ranked without their rows, which tells each row its range of fractions, so a text is
+shuffled only once. If there are too many sources to broadcast that, it is shuffled twice.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.operators.joins import is_small, split_join
 from airstrata.session import materialize
 
 
@@ -32,30 +35,24 @@ def assign_shards(
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.drop("shard", "slot").select(
         F.struct("*").alias("document"),
-        F.struct(F.col(source).alias("source")).alias("stratum"),
+        F.xxhash64(F.lit(seed), source).alias("stratum"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    rows = rows.withColumn("cell", _range_of(_unit_interval(F.col("draw")), ranges))
-    cells = _with_offsets(rows.groupBy("stratum", "cell").count(), ["stratum"], "cell")
-    cells = materialize(cells)
+    rows = rows.withColumn("cell", _range_of(_unit_interval("draw"), ranges))
+    runs = materialize(_runs(materialize(rows.drop("document")), ranges))
 
-    def fraction(rank_in_cell: Column) -> Column:
-        phase = _unit_interval(F.xxhash64(F.lit(seed), "stratum"))
-        return (F.col("before") + rank_in_cell - 1 + phase) / F.col("total")
-
-    # Which fractions occur follows from the counts alone. There are at most `ranges` stretches.
-    ranks = cells.withColumn("rank", F.explode(F.sequence(F.lit(1), "count")))
-    stretches = ranks.groupBy(_range_of(fraction(F.col("rank")), ranges).alias("stretch")).count()
+    # There are at most `ranges` stretches.
+    stretches = runs.groupBy("stretch").agg(F.sum("count").alias("count"))
     stretches = F.broadcast(_with_offsets(stretches, [], "stretch"))
 
-    in_cell = F.row_number().over(Window.partitionBy("stratum", "cell").orderBy("draw"))
+    in_run = F.rank().over(Window.partitionBy("stretch", "stratum", "cell").orderBy("draw"))
     in_stretch = F.row_number().over(Window.partitionBy("stretch").orderBy("fraction", "stratum"))
     return (
-        rows.join(cells.hint("merge"), ["stratum", "cell"])
-        .select("document", "stratum", fraction(in_cell).alias("fraction"))
-        .withColumn("stretch", _range_of(F.col("fraction"), ranges))
-        .join(stretches, "stretch")
+        rows.join(runs.hint("broadcast" if is_small(runs) else "merge"), ["stratum", "cell"])
+        .where(F.col("draw").between(F.col("first_draw"), F.col("last_draw")))
         .repartitionById(ranges, "stretch")
+        .withColumn("fraction", _fraction(F.col("first_rank") + in_run - 1))
+        .join(stretches, "stretch")
         .withColumn("position", F.col("before") + in_stretch - 1)
         .withColumn("shard", F.expr(f"int(position * {shards} div total)"))
         .withColumn("slot", F.expr(f"position - (shard * total + {shards - 1}) div {shards}"))
@@ -73,8 +70,30 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
-def _unit_interval(hashed: Column) -> Column:
-    return hashed / 2.0**64 + 0.5
+def _runs(draws: DataFrame, ranges: int) -> DataFrame:
+    """For each source and range of keys, the runs of keys that share a `stretch` of fractions."""
+    cells = _with_offsets(draws.groupBy("stratum", "cell").count(), ["stratum"], "cell")
+    in_cell = F.rank().over(Window.partitionBy("stratum", "cell").orderBy("draw"))
+    return (
+        split_join(draws, cells.withColumnRenamed("total", "stratum_size"), ["stratum", "cell"])
+        .withColumn("rank", F.col("before") + in_cell - 1)
+        .withColumn("stretch", _range_of(_fraction(F.col("rank")), ranges))
+        .groupBy("stratum", "cell", "stretch", "stratum_size")
+        .agg(
+            F.min("draw").alias("first_draw"),
+            F.max("draw").alias("last_draw"),
+            F.min("rank").alias("first_rank"),
+            F.count("*").alias("count"),
+        )
+    )
+
+
+def _fraction(rank: Column) -> Column:
+    return (rank + _unit_interval("stratum")) / F.col("stratum_size")
+
+
+def _unit_interval(hashed: str) -> Column:
+    return F.col(hashed) / 2.0**64 + 0.5
 
 
 def _range_of(fraction: Column, ranges: int) -> Column:

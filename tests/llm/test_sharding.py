@@ -1,5 +1,6 @@
 """Shards are even, match the mixture, and do not depend on partitioning."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -35,11 +36,25 @@ def test_the_seed_decides_and_partitioning_does_not(spark, mixed):
 
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "3")
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     first = places(mixed, 1)
     assert first == places(other.createDataFrame(mixed.toArrow()).repartition(5), 1)
     assert first != places(mixed, 2)
 
 
+def test_the_rows_are_shuffled_once(mixed):
+    """The second exchange is that of the stretches' sizes."""
+    plan = assign_shards(mixed, 7)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange \w+\((?:direct_shuffle_partition_id\()?stretch", plan)) == 2
+    assert "SortMergeJoin" not in plan
+
+
+def test_many_repeats_of_one_row_leave_no_gap(spark):
+    rows = documents(spark, ["a"] * 60 + list("bcdefghijklmnopqrstu"), ids=[1] * 80)
+    placed = assign_shards(rows, 4).select("shard", "slot")
+    assert_same_rows(placed, [(shard, slot) for shard in range(4) for slot in range(20)])
+
+
 def test_files_are_in_slot_order(mixed, tmp_path):
     write_shards(assign_shards(mixed, 2), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
