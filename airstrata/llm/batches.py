@@ -1,5 +1,6 @@
 """Running NumPy code over Arrow batches of texts, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -89,6 +90,9 @@ def once_per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[
 
     def get():
         if not holder.value:
+            # What the worker built for an earlier job may still be waiting to be freed.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             holder.value.append(build())
         return holder.value[0]
 
@@ -102,7 +106,7 @@ class WordMemo:
     result.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
         self._words = pa.array([], pa.string())
         self._values, self._idle = compute(self._words), np.zeros(0, np.int32)

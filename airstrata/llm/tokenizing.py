@@ -5,6 +5,8 @@ training code maps into memory, and `numpy.frombuffer(ids, "<u4")` unpacks it.
 """
 
 import os
+from array import array
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -17,7 +19,7 @@ from airstrata.llm.words import is_space
 ID = np.dtype("<u4")
 
 # Large slices repeat more of their words.
-TOKENIZER_SLICE_BYTES = 1 << 22
+TOKENIZER_SLICE_BYTES = 3 << 20
 
 # The last bytes that any Unicode white space has in UTF-8.
 ENDS_SPACE = np.zeros(256, bool)
@@ -42,7 +44,7 @@ class WordwiseTokenizer:
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self._ids_of = WordMemo(self._encode_words)
+        self._ids_of = WordMemo(partial(_encode_words, self.tokenizer))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's packed ids."""
@@ -52,13 +54,14 @@ class WordwiseTokenizer:
         ids, word_bounds = flatten(self._ids_of(words.dictionary).take(words.indices))
         return unflatten(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, bounds = [], [0]
-        for some in batched(words.to_pylist(), 100):
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                bounds.append(len(ids))
-        return unflatten(np.array(ids, ID), np.array(bounds) * ID.itemsize)
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    ids, bounds = array("I"), [0]
+    for some in batched(words.to_pylist(), 100):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            bounds.append(len(ids))
+    return unflatten(np.array(ids, ID), np.array(bounds) * ID.itemsize)
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
