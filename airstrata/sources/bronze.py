@@ -29,9 +29,11 @@ class BronzeStore:
 
     def write(self, records: DataFrame) -> None:
         """Store whole batches of records whose envelopes are valid JSON."""
-        line = json_object(F.struct("record_id", "run_utc"), envelope="envelope")
-        lines = records.select("batch_id", line.alias("line"))
-        files.replace_partitions(lines, self.folder, ["batch_id"], "text")
+        files.replace_partitions(_lines(records), self.folder, ["batch_id"], "text")
+
+    def extend(self, records: DataFrame) -> None:
+        """Add further records of some batches beside those already stored."""
+        files.extend_partitions(_lines(records), self.folder, ["batch_id"], "text")
 
     def batch_ids(self) -> list[int]:
         """The stored batches, oldest first, from the folder names alone."""
@@ -67,6 +69,11 @@ class BronzeStore:
         )
 
 
+def _lines(records: DataFrame) -> DataFrame:
+    line = json_object(F.struct("record_id", "run_utc"), envelope="envelope")
+    return records.select("batch_id", line.alias("line"))
+
+
 def _records(lines: DataFrame) -> DataFrame:
     record = split_json_object("line", schema(record_id=LONG, run_utc=TIME), "envelope")
     opened = with_costly_column(lines, "record", record).select("batch_id", "record.*")

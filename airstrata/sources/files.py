@@ -102,6 +102,15 @@ def replace_partitions(
     write_arranged(rows.hint("rebalance", *keys), folder, keys, file_format)
 
 
+def extend_partitions(
+    rows: DataFrame, folder: str, keys: Sequence[str], file_format: str = "parquet"
+) -> None:
+    """As `replace_partitions`, but the rows go beside those already stored."""
+    options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
+    writer = rows.hint("rebalance", *keys).write.partitionBy(*keys)
+    writer.save(folder, file_format, "append", **options)
+
+
 def write_arranged(
     rows: DataFrame, folder: str, keys: Sequence[str], file_format: str, **options: str
 ) -> None:

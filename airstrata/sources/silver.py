@@ -47,8 +47,7 @@ class SilverStore:
 
     def extend(self, rows: DataFrame) -> None:
         """Add further rows of some batches beside those already stored."""
-        writer = _as_stored(rows).hint("rebalance", *FOLDER_KEYS).write.partitionBy(*FOLDER_KEYS)
-        writer.save(self.folder, self.file_format, "append", **files.CSV_WRITE_OPTIONS)
+        files.extend_partitions(_as_stored(rows), self.folder, FOLDER_KEYS, self.file_format)
 
     def copy_from(self, stored: DataFrame) -> None:
         """As `write` for the rows of another table, which mostly lie batch by batch."""

@@ -1,5 +1,6 @@
 """Streams that carry data from one layer to the next."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -9,7 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.functions.clock import DEFAULT_ZONE
 from airstrata.operators import cleaning, flatten, responses
-from airstrata.operators.batches import Partition, in_partitions, newest_partitions, partitions_of
+from airstrata.operators.batches import (
+    Partition,
+    batch_ids_of,
+    in_batches,
+    in_partitions,
+    newest_partitions,
+    partitions_of,
+)
+from airstrata.operators.joins import lookup_join
 from airstrata.operators.rows import first_per_key
 from airstrata.plans import load, report
 from airstrata.schemas import DOUBLE, LONG, SILVER, TEXT, TIME, schema
@@ -43,13 +52,19 @@ def pair_responses(
     state_folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store both bodies of a run and location as soon as both endpoints have answered well."""
-
-    def handle(rows: DataFrame, delivery: int) -> None:
-        received = _usable_so_far(rows, delivery, state_folder)
-        pairs = responses.complete_pairs(responses.settle_calls(received), locations)
-        files.replace_partitions(pairs, pairs_folder, ["batch_id"])
+    """Store both bodies of a run and location as soon as both endpoints have answered well.
 
+    A delivery adds the pairs that it completes. Only a batch in which a late response displaces a
+    stored one is written anew.
+    """
+    place = {"folder": pairs_folder, "keys": ["batch_id"]}
+    handle = partial(
+        _store_completed,
+        build=lambda calls, _: responses.complete_pairs(calls, locations),
+        replace=partial(files.replace_partitions, **place),
+        extend=partial(files.extend_partitions, **place),
+        state_folder=state_folder,
+    )
     return start(stream, handle, state_folder, every)
 
 
@@ -67,11 +82,16 @@ def responses_to_bronze(
 ) -> StreamingQuery:
     """As `pair_responses`, but storing each pair as an envelope for the next stream to pick up."""
 
-    def handle(rows: DataFrame, delivery: int) -> None:
-        received = _usable_so_far(rows, delivery, state_folder)
-        pairs = responses.complete_pairs(responses.settle_calls(received), locations)
-        bronze.write(responses.to_bronze_records(pairs, responses.run_times(received)))
+    def records(calls: DataFrame, runs: DataFrame) -> DataFrame:
+        return responses.to_bronze_records(responses.complete_pairs(calls, locations), runs)
 
+    handle = partial(
+        _store_completed,
+        build=records,
+        replace=bronze.write,
+        extend=bronze.extend,
+        state_folder=state_folder,
+    )
     return start(stream, handle, state_folder, every)
 
 
@@ -140,11 +160,44 @@ def silver_to_history(
     return start(stream, lambda rows, _: load.load_missing_rows(rows, table), state_folder, every)
 
 
-def _usable_so_far(rows: DataFrame, delivery: int, state_folder: str) -> DataFrame:
-    """File a delivery's accepted responses, and return all that their batches have so far."""
+def _store_completed(
+    rows: DataFrame,
+    delivery: int,
+    *,
+    build: Callable[[DataFrame, DataFrame], DataFrame],
+    replace: Callable[[DataFrame], None],
+    extend: Callable[[DataFrame], None],
+    state_folder: str,
+) -> None:
+    """File a delivery of responses, and store what `build` makes of settled calls and run times.
+
+    Only the locations that the delivery names are settled again. If it was tried before, some of
+    its pairs may be stored already, so its batches are replaced.
+    """
+    spark, marker = rows.sparkSession, f"{state_folder}/tried/{delivery}"
+    tried_before = files.exists(spark, marker)
+    files.touch(spark, marker)
+
     usable = responses.accepted(rows).drop("elapsed_ms", "status", "error")
-    inbox = Inbox(rows.sparkSession, f"{state_folder}/inbox", usable.schema)
-    return inbox.read(inbox.add(usable, delivery))
+    inbox = Inbox(spark, f"{state_folder}/inbox", usable.schema)
+    batch_ids = set(inbox.add(usable, delivery))
+    received = inbox.read(batch_ids)
+    runs = responses.run_times(received)
+    if tried_before or inbox.deliveries_with(batch_ids) <= {delivery}:
+        replace(build(responses.settle_calls(received), runs))
+        return
+
+    keys, is_new = ["batch_id", "location_id"], F.col(DELIVERY.name) == delivery
+    named = received.where(is_new).select(keys).distinct()
+    with cached(lookup_join(received, named, keys, "left_semi")) as touched:
+        before = responses.settle_calls(touched.where(~is_new)).where(responses.both_accepted())
+        after = responses.settle_calls(touched)
+        outdated = set(batch_ids_of(before.subtract(after)))
+        if outdated:
+            replace(build(responses.settle_calls(in_batches(received, outdated)), runs))
+        if growing := batch_ids - outdated:
+            completed = after.join(before.select(keys), keys, "left_anti")
+            extend(build(in_batches(completed, growing), runs))
 
 
 def _refine(

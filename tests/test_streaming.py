@@ -3,13 +3,27 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from airstrata.schemas import LONG, schema
+from airstrata.schemas import LOCATIONS, LONG, schema
+from airstrata.sources import files
 from airstrata.streaming import layers
 from airstrata.streaming.deliveries import KeyedTable
 from airstrata.streaming.monitors import DangerAlerts, LatestConditions, MovingMeans
 from tests.compare import assert_same_rows
-from tests.samples import DAY, Feed, bronze, data_files, envelope, frame, observations, records
+from tests.samples import (
+    DAY,
+    Feed,
+    both,
+    bronze,
+    calls,
+    data_files,
+    envelope,
+    frame,
+    observations,
+    records,
+)
 
 
 @pytest.fixture
@@ -17,6 +31,47 @@ def silver_feed(spark, tmp_path):
     return Feed(spark, tmp_path, "silver_observations")
 
 
+@pytest.fixture
+def locations(spark):
+    return frame(spark, [(1, "Alba", 1.5, 2.0), (2, "Cima", 5.0, 6.0)], LOCATIONS)
+
+
+def test_bronze_is_rewritten_only_when_a_response_is_displaced(spark, tmp_path, lake, locations):
+    feed = Feed(spark, tmp_path, "api_responses")
+    start = partial(layers.responses_to_bronze, feed.stream, locations, lake.bronze, feed.state)
+    late, *log = calls({"body": '{"called":"first"}'}, *both(), *both(location_id=2))
+
+    def stored():
+        is_late = F.col("envelope").contains(late["body"])
+        return lake.bronze.read().select("record_id", is_late)
+
+    feed.deliver(log[:3], start)
+    first_piece = data_files(lake.bronze.folder)
+    feed.deliver([log[0], log[3]], start)
+    assert first_piece.items() < data_files(lake.bronze.folder).items()
+    assert_same_rows(stored(), [(1, False), (2, False)])
+    feed.deliver([late], start)
+    assert_same_rows(stored(), [(1, True), (2, False)])
+
+
+def test_pairs_added_just_before_a_crash_are_stored_once(spark, tmp_path, locations, monkeypatch):
+    feed, folder = Feed(spark, tmp_path, "api_responses"), str(tmp_path / "pairs")
+    start = partial(layers.pair_responses, feed.stream, locations, folder, feed.state)
+    log, extend = calls(*both(), *both(location_id=2)), files.extend_partitions
+
+    def extend_and_crash(*arguments, **options):
+        extend(*arguments, **options)
+        raise OSError("stopped after the write")
+
+    feed.deliver(log[:3], start)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "extend_partitions", extend_and_crash)
+        with pytest.raises(StreamingQueryException, match="stopped after the write"):
+            feed.deliver(log[3:], start)
+    start().awaitTermination()
+    assert_same_rows(layers.read_pairs(spark, folder).select("location_id"), [(1,), (2,)])
+
+
 def test_a_late_invalid_record_can_empty_its_batch(spark, tmp_path, lake):
     feed = Feed(spark, tmp_path, "bronze_records")
     start = partial(layers.bronze_to_silver, feed.stream, lake, feed.state)
