@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 # JSON allows an object to repeat a key; the last value counts.
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+# Spark otherwise keeps a query's shuffle files until a garbage collection notices them.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -84,6 +87,18 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """As `materialize_and_release`, but as Parquet, so later steps read only their own columns."""
+    spark = rows.sparkSession
+    folder, setting = scratch_folder(spark), spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, setting)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while a job feeds them to several sinks. Lost blocks are recomputed."""
