@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from airstrata.functions import ColumnOrName, let
 from airstrata.operators.joins import split_join
-from airstrata.operators.rows import numbered
-from airstrata.session import materialize
+from airstrata.operators.rows import numbered, with_costly_column
+from airstrata.session import materialize_columns as store
 
 QUOTE_MARKS = r"^[ \t>]*"
 
+# A run of white space other than one plain space.
+UNEVEN_SPACE = r"(?U)(?: \s|[^ -~\S])\s*"
+
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish.
 ATTRIBUTION = r"(?i)\b(?:wrote|writes|schrieb(?: [^:]{1,80})?|a écrit|escribió) ?:\s*$"
 
@@ -31,7 +34,7 @@ def quoted_lines(text: ColumnOrName) -> Column:
 
     def parse(line: Column) -> Column:
         marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        spaced = F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), r"(?U)\s+", " ")
+        spaced = F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), UNEVEN_SPACE, " ")
         level = F.length(F.translate(marks, " \t", "")).alias("level")
         return F.struct(level, line.alias("line"), F.lower(F.trim(spaced)).alias("words"))
 
@@ -47,8 +50,7 @@ def quoted_lines(text: ColumnOrName) -> Column:
 
 def without_quotes(text: ColumnOrName) -> Column:
     """What the author wrote: no quoted lines, no lines that introduce them, no blank ends."""
-    own = F.filter(quoted_lines(text), lambda line: line["level"] == 0)
-    return F.btrim(F.array_join(own["line"], "\n"), F.lit("\n"))
+    return _own_text(quoted_lines(text))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -67,24 +69,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     null turns come last, and equal turns go by a hash of role and text. A null text becomes empty,
     and a long one is read whole. Other columns are dropped, and no rows give no rows.
     """
-    digest = F.xxhash64(F.isnull("role"), "role", "text")
-    key = F.struct("conv_id", F.isnull("turn"), "turn", digest)
-    keyed = messages.select(key.alias("key"), "role", "text")
-    hashed = keyed.select("key", _passages(quoted_lines("text")).alias("passages"))
-    index = numbered(hashed.dropDuplicates(["key"]), "message", "key")
-
-    tree = split_join(index.select("message", "key"), _parents(index), ["message"], "left")
-    tree = materialize(tree)
-    placed = split_join(tree, _reading_order(tree), ["message"])
-    return split_join(keyed.dropDuplicates(["key"]), placed, ["key"]).select(
-        "key.conv_id",
-        "position",
-        "key.turn",
-        "reply_to",
-        "depth",
-        "role",
-        without_quotes("text").alias("text"),
-    )
+    parsed = store(_parsed(messages))
+    distinct = parsed.groupBy("key").agg(F.min("row").alias("row"))
+    index = numbered(distinct, "message", "key").select("row", "message", "key.conv_id", "key.turn")
+
+    tree = store(split_join(index, _parents(parsed, index), ["message"], "left"))
+    placed = store(split_join(tree, _reading_order(tree), ["message"]))
+    linked = split_join(parsed.select("row", "role", "text"), placed, ["row"])
+    return linked.select("conv_id", "position", "turn", "reply_to", "depth", "role", "text")
 
 
 def as_conversations(linked: DataFrame, max_messages: int = 256) -> DataFrame:
@@ -97,6 +89,31 @@ def as_conversations(linked: DataFrame, max_messages: int = 256) -> DataFrame:
     return parts.agg(F.sort_array(F.collect_list(message)).alias("messages"))
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each `row` with its own text, the digests of what it has `written`, and what it `quotes`.
+
+    This is the only pass over the input, and quoted text goes no further than here.
+    """
+    digest = F.xxhash64(F.isnull("role"), "role", "text")
+    key = F.struct("conv_id", F.isnull("turn"), "turn", digest)
+    rows = messages.select(key.alias("key"), "role", "text")
+    rows = with_costly_column(rows, "lines", quoted_lines("text"))
+    rows = with_costly_column(rows, "passages", _passages(F.col("lines")))
+    return rows.select(
+        F.monotonically_increasing_id().alias("row"),
+        "key",
+        "role",
+        _own_text(F.col("lines")).alias("text"),
+        F.filter("passages", lambda passage: passage["level"] == 0)["digest"].alias("written"),
+        F.filter("passages", lambda passage: passage["level"] > 0).alias("quotes"),
+    )
+
+
+def _own_text(lines: Column) -> Column:
+    own = F.filter(lines, lambda line: line["level"] == 0)
+    return F.btrim(F.array_join(own["line"], "\n"), F.lit("\n"))
+
+
 def _passages(lines: Column) -> Column:
     """The `level`, `digest` and `size` of every line, and of every paragraph of several lines."""
 
@@ -122,16 +139,17 @@ def _passages(lines: Column) -> Column:
     return let(lines, of_lines)
 
 
-def _parents(index: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame, index: DataFrame) -> DataFrame:
     """For each message with a traceable quote, its `parent` message and that one's turn."""
-    scope = F.struct("key.conv_id").alias("scope")
-    passages = index.select(scope, "message", "key.turn", F.inline("passages"))
-    originals = passages.where(F.col("level") == 0).groupBy("scope", "digest")
+    index = index.select("row", "message", "turn", F.struct("conv_id").alias("scope"))
+    written = split_join(parsed.select("row", "written"), index, ["row"])
+    originals = written.withColumn("digest", F.explode("written")).groupBy("scope", "digest")
     originals = originals.agg(F.min("message").alias("parent"), F.min("turn").alias("reply_to"))
-    quotes = passages.where(F.col("level") > 0)
+    quotes = split_join(parsed.select("row", "quotes"), index, ["row"])
+    quotes = quotes.select("scope", "message", F.inline("quotes"))
     best = F.max(F.struct(-F.col("level"), "quoted", "parent", "reply_to")).alias("best")
     return (
-        split_join(quotes, materialize(originals), ["scope", "digest"])
+        split_join(quotes, store(originals), ["scope", "digest"])
         .where(F.col("parent") < F.col("message"))
         .groupBy("message", "parent", "reply_to", "level")
         .agg(F.sum("size").alias("quoted"))
@@ -149,7 +167,7 @@ def _reading_order(tree: DataFrame) -> DataFrame:
     and depth the number of those not yet left.
     """
     message, seat = F.col("message"), F.col("seat")
-    families = tree.select("message", F.struct("key.conv_id", "parent").alias("family"))
+    families = tree.select("message", F.struct("conv_id", "parent").alias("family"))
     seated = numbered(families, "seat", "family", "message")
     elders = seated.select("family", (seat + 1).alias("seat"), message.alias("elder"))
     youngest = tree.groupBy("parent").agg(F.max(message)).toDF("message", "youngest")
@@ -161,7 +179,7 @@ def _reading_order(tree: DataFrame) -> DataFrame:
             2 * message + 1, coalesce(2 * youngest + 1, 2 * message),    0L, 1L
         ) AS (step, before, entered, exited)"""
     )
-    entries = _totals_along(materialize(steps)).where(F.col("step") % 2 == 0)
+    entries = _totals_along(store(steps)).where(F.col("step") % 2 == 0)
     return entries.selectExpr(
         "step div 2 AS message", "entered - 1 AS position", "entered - exited - 1 AS depth"
     )
@@ -182,7 +200,7 @@ def _totals_along(steps: DataFrame) -> DataFrame:
                 if(before IS NULL, step, NULL), before, entered, exited, asker IS NULL
             ) AS (step, before, entered, exited, done)"""
         )
-        jumped = materialize(jumped.where(F.col("step").isNotNull()))
+        jumped = store(jumped.where(F.col("step").isNotNull()))
         finished.append(jumped.where("done").drop("done"))
         steps = jumped.where("NOT done").drop("done")
     return reduce(DataFrame.union, finished, steps)

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from airstrata.llm.quotations import as_conversations, link_replies
+from airstrata.llm.quotations import as_conversations, link_replies, quoted_lines, without_quotes
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT
 from tests.samples import frame
@@ -75,6 +75,29 @@ def test_random_reply_trees_come_out_depth_first_in_bounded_parts(spark):
     assert_same_rows(opened.select("conv_id", "part", "pos", "col.*"), expected)
 
 
+def test_any_run_of_white_space_counts_as_one_space_but_is_kept_in_the_text(spark):
+    gaps = (" ", "  ", "\t", " \t ", "\u00a0", " \u2003", "\u3000 ", "\r", "\x0c")
+    rows = frame(spark, [(f"> q\nÉ{gap}~b",) for gap in gaps], "text string")
+    assert_same_rows(
+        rows.select(quoted_lines("text")[1]["words"].alias("words"), without_quotes("text")),
+        [("é ~b", f"É{gap}~b") for gap in gaps],
+    )
+
+
+def test_the_messages_are_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = frame(spark, [(1, 0, "a", "Hello"), (1, 1, "b", "> Hello\nHi")], MESSAGES)
+    linked = link_replies(rows.withColumn("text", counted("text")))
+    assert_same_rows(linked.select("reply_to", "text"), [(None, "Hello"), (0, "Hi")])
+    assert reads.value == 2
+
+
 def test_equal_turns_are_both_kept_and_no_rows_give_no_rows(spark):
     rows = [(1, 0, "a", None), (1, 0, None, "a")]
     assert_same_rows(link_replies(frame(spark, rows, MESSAGES)).select("position"), [(0,), (1,)])
