@@ -18,8 +18,8 @@ from airstrata.session import materialize_columns as store
 
 QUOTE_MARKS = r"^[ \t>]*"
 
-# A run of white space other than one plain space.
-UNEVEN_SPACE = r"(?U)(?: \s|[^ -~\S])\s*"
+# White space other than the plain space. Ruling out printable ASCII first makes the search quick.
+OTHER_SPACE = r"(?U)[^ -~\S]"
 
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish.
 ATTRIBUTION = r"(?i)\b(?:wrote|writes|schrieb(?: [^:]{1,80})?|a écrit|escribió) ?:\s*$"
@@ -34,7 +34,8 @@ def quoted_lines(text: ColumnOrName) -> Column:
 
     def parse(line: Column) -> Column:
         marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        spaced = F.regexp_replace(F.regexp_replace(line, QUOTE_MARKS, ""), UNEVEN_SPACE, " ")
+        bare = F.regexp_replace(line, QUOTE_MARKS, "")
+        spaced = F.regexp_replace(F.regexp_replace(bare, OTHER_SPACE, " "), "  +", " ")
         level = F.length(F.translate(marks, " \t", "")).alias("level")
         return F.struct(level, line.alias("line"), F.lower(F.trim(spaced)).alias("words"))
 
@@ -44,7 +45,8 @@ def quoted_lines(text: ColumnOrName) -> Column:
         introduces = (below["level"] > line["level"]) & line["words"].rlike(ATTRIBUTION)
         return F.when(introduces, line.withField("level", F.lit(-1))).otherwise(line)
 
-    parsed = F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
+    whole = F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    parsed = F.transform(F.split(whole, "\n"), parse)
     return let(parsed, lambda all_: F.transform(all_, lambda x, i: mark_attribution(all_, x, i)))
 
 
