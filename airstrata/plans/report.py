@@ -60,13 +60,17 @@ def report_stored(lake: Lake, days: Iterable[date]) -> None:
     publish(lake.silver.read(lake.silver.newest_partitions(days)), lake.gold)
 
 
-def refresh(lake: Lake, changed: Collection[Partition]) -> list[date]:
+def refresh(
+    lake: Lake, changed: Collection[Partition], filled: Collection[Partition] = ()
+) -> list[date]:
     """Rewrite the reports that changed silver partitions made stale, and return their dates.
 
     A date is stale if its newest batch changed, or a newer one lost all its rows. A date that is
-    left without rows loses its reports.
+    left without rows loses its reports. Partitions known to be `filled` are not probed for rows.
     """
-    newest = dict(lake.silver.newest_partitions(day for day, _ in changed))
+    last_folders = (lake.silver.partitions(day)[-1] for day in {day for day, _ in filled})
+    newest = dict(partition for partition in last_folders if partition in filled)
+    newest.update(lake.silver.newest_partitions(day for day, _ in changed if day not in newest))
     stale = sorted({day for day, batch_id in changed if batch_id >= newest.get(day, batch_id)})
     if stale:
         snapshots = lake.silver.read((day, newest[day]) for day in stale if day in newest)

@@ -54,11 +54,14 @@ class Inbox:
     folder: str
     schema: StructType
 
-    def add(self, rows: DataFrame, delivery: int) -> list[int]:
-        """File a delivery in place of an earlier attempt at it, and return its batches."""
+    def add(self, rows: DataFrame, delivery: int, listed: DataFrame | None = None) -> list[int]:
+        """File a delivery in place of an earlier attempt at it, and return its batches.
+
+        A caller that has `listed` the batches of the rows already passes them to save a scan.
+        """
         numbered = rows.select(*self.schema.names, F.lit(delivery).alias(DELIVERY.name))
         files.write_arranged(numbered, f"{self.folder}/rows", [DELIVERY.name], "parquet")
-        batch_ids = batch_ids_of(self._read([delivery]))
+        batch_ids = batch_ids_of(self._read([delivery]) if listed is None else listed)
         for day, (*own,) in groupby(batch_ids, lambda batch_id: batch_id // IDS_PER_DAY):
             files.touch(self.spark, f"{self.folder}/index/day={day}/{delivery}_{own[0]}_{own[-1]}")
         return batch_ids

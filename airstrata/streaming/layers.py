@@ -121,8 +121,8 @@ def bronze_to_gold(
     """As `bronze_to_silver`, and after each delivery bring reports and means level with silver."""
 
     def handle(rows: DataFrame, delivery: int) -> None:
-        touched = _refine(lake, state_folder, zone, rows, delivery)
-        report.refresh(lake, touched)
+        touched, filled = _refine(lake, state_folder, zone, rows, delivery)
+        report.refresh(lake, touched, filled)
         means.revise(lake.silver.read(touched), {batch_id for _, batch_id in touched}, delivery)
 
     return start(stream, handle, state_folder, every)
@@ -202,30 +202,45 @@ def _store_completed(
 
 def _refine(
     lake: Lake, state_folder: str, zone: str, rows: DataFrame, delivery: int
-) -> set[Partition]:
-    """Take a delivery of bronze records into silver, and return the stored partitions it touched.
+) -> tuple[set[Partition], set[Partition]]:
+    """Take a delivery of bronze records into silver.
 
     If a partition holds just those survivors that came earlier, the new ones are added to it. If
     not, because one was displaced or this delivery was tried before, it is replaced.
+
+    Returns the stored partitions that the delivery touched, and those of them that have rows.
     """
     inspected = flatten.inspect(rows)
     inbox = Inbox(lake.silver.spark, f"{state_folder}/inbox", inspected.schema)
-    records = inbox.read_records(inbox.add(inspected, delivery))
-    malformed = flatten.malformed(records).distinct()
-    lake.quarantine.write_batches("malformed_records", malformed, records)
+    dated = cleaning.stamp_run_time(rows, zone).select("batch_date", "batch_id")
+    with cached(dated.distinct()) as partitions:
+        # There is one row per run and date, so one task can read them without a further shuffle.
+        listed = partitions.coalesce(1)
+        touched = partitions_of(listed)
+        records = inbox.read_records(inbox.add(inspected, delivery, listed))
+        malformed = flatten.malformed(records).distinct()
+        lake.quarantine.write_batches("malformed_records", malformed, listed)
 
-    touched = partitions_of(cleaning.stamp_run_time(rows, zone))
     survivors = cleaning.to_silver(flatten.well_formed(records), zone)
-    if stored := lake.silver.existing(touched):
-        with cached(survivors):
-            is_new = F.col(DELIVERY.name) == delivery
-            held = lake.silver.read(stored).select("batch_date", "batch_id", "record_id")
-            earlier = survivors.where(~is_new).select(held.columns)
-            outdated = partitions_of(earlier.subtract(held).union(held.subtract(earlier)))
-            if outdated:
-                rebuilt = in_partitions(survivors, outdated)
-                lake.silver.write(rebuilt, emptied=outdated - partitions_of(rebuilt))
-            lake.silver.extend(in_partitions(survivors.where(is_new), touched - outdated))
-    else:
+    stored = lake.silver.existing(touched)
+    if not stored:
         lake.silver.write(survivors)
-    return lake.silver.existing(touched)
+        written = lake.silver.existing(touched)
+        return written, written
+
+    with cached(survivors):
+        is_new, filled = F.col(DELIVERY.name) == delivery, partitions_of(survivors)
+        held = lake.silver.read(stored).select("batch_date", "batch_id", "record_id")
+        earlier = survivors.where(~is_new).select(held.columns)
+        outdated = partitions_of(_on_one_side(earlier, held))
+        if outdated:
+            lake.silver.write(in_partitions(survivors, outdated), emptied=outdated - filled)
+        lake.silver.extend(in_partitions(survivors.where(is_new), touched - outdated))
+    return lake.silver.existing(touched), touched & filled
+
+
+def _on_one_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The different rows that only one of two frames has, reading each once. Nulls match."""
+    sides = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
+    compared = sides.groupBy(left.columns).agg((F.min("side") == F.max("side")).alias("alone"))
+    return compared.where("alone").drop("alone")

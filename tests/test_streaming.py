@@ -12,8 +12,10 @@ from airstrata.streaming import layers
 from airstrata.streaming.deliveries import KeyedTable
 from airstrata.streaming.monitors import DangerAlerts, LatestConditions, MovingMeans
 from tests.compare import assert_same_rows
+from tests.reads import scans
 from tests.samples import (
     DAY,
+    NOON_UTC,
     Feed,
     both,
     bronze,
@@ -111,6 +113,36 @@ def test_a_batch_in_three_pieces_counts_once_in_the_means(spark, tmp_path, lake,
         assert counted().isEmpty() and lake.gold.read_rankings().isEmpty()
 
 
+def test_a_further_piece_of_a_batch_repeats_no_scan(spark, tmp_path, lake):
+    """The inbox serves quarantine and silver; silver serves its check, the reports and means."""
+    feed, means = Feed(spark, tmp_path, "bronze_records"), MovingMeans(spark, f"{tmp_path}/means")
+    start = partial(layers.bronze_to_gold, feed.stream, lake, means, feed.state)
+    feed.deliver(records(envelope(), None), start)
+    with scans(spark) as scanned:
+        feed.deliver(records(envelope(city="Cima"), first_id=3), start)
+    folders = (f"{feed.state}/inbox", lake.silver.folder)
+    assert [sum(folder in scan for scan in scanned) for folder in folders] == [2, 3]
+
+
+def test_null_repeated_and_corrected_records_count_once(spark, tmp_path, lake):
+    feed, means = Feed(spark, tmp_path, "bronze_records"), MovingMeans(spark, f"{tmp_path}/means")
+    start = partial(layers.bronze_to_gold, feed.stream, lake, means, feed.state)
+    without_id = (None, 1, NOON_UTC, envelope())
+    first = records(None, envelope(city=None)) * 2 + records(envelope(), batch_id=2, first_id=8)
+    feed.deliver([without_id, *first], start)
+    assert lake.quarantine.read("malformed_records").count() == 1
+    older_batch = {path for path in data_files(lake.silver.folder) if "batch_id=1" in path}
+
+    feed.deliver([], start)
+    displacing = records(envelope(temp=99), batch_id=2, first_id=7)
+    feed.deliver(records(envelope(city="Cima")) * 2 + displacing, start)
+    assert older_batch < data_files(lake.silver.folder).keys()
+    assert_same_rows(lake.silver.read().select("record_id", "city"), [(None, "Alba"), (1, "Cima")])
+    assert_same_rows(lake.gold.read_rankings().select("city"), [("Alba",), ("Cima",)])
+    assert_same_rows(means.read().select("row_count"), [(2,)] * 6)
+    assert lake.quarantine.read("malformed_records").isEmpty()
+
+
 def test_gold_ignores_older_batches_and_counts_a_repeated_row_once(silver_feed, lake):
     start = partial(layers.silver_to_gold, silver_feed.stream, lake.gold, silver_feed.state)
     for _ in range(2):
