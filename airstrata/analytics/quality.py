Shuffle row contents once in replayed_batches

Symptom: replayed_batches wrote and read 264 MB of shuffle for 39 MB of silver.
Evidence: All 14 content columns were shuffled twice, 132 MB each time, and the first shuffle only reduced 1,876,354 rows to 1,869,160.
Fix: Count copies in the window that compares neighbouring batches. The pass that lists the batches now also finds crowded hash buckets, and only their rows are combined first, so a frequent content does not fill one task. Contents are still compared in full.
Effect: at 1 GB of input CPU 229 -> 221 s, shuffle 2.73 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 202 MB; at 6 GB of input CPU 895 -> 617 s, shuffle 16.40 -> 7.90 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 3.58 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 839 -> 151 MB; with hot keys, at 1 GB of input CPU 240 -> 194 s, shuffle 2.68 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 202 MB.

@@ -15,6 +15,7 @@ from airstrata.functions.clock import (
 )
 from airstrata.functions.numbers import finite
 from airstrata.operators.batches import batch_ids_of, calendar
+from airstrata.operators.joins import MIN_ROWS_PER_SLICE
 from airstrata.operators.rows import without_nan
 from airstrata.schemas import DOUBLE, LONG, OBSERVATION
 from airstrata.session import materialize
@@ -22,6 +23,7 @@ from airstrata.session import materialize
 NUMERIC_COLUMNS = [name for name, data_type in OBSERVATION.items() if data_type in (DOUBLE, LONG)]
 CONTENT_COLUMNS = [name for name in OBSERVATION if name != "processed_timestamp"]
 READING_MEASURES = ("temperature_c", "humidity_pct", "pm2_5_level")
+BUCKETS_PER_PARTITION = 8
 
 
 def count_rows(key: str, **layers: DataFrame) -> DataFrame:
@@ -75,20 +77,26 @@ def coverage_gaps(silver: DataFrame, runs: DataFrame) -> DataFrame:
 def replayed_batches(silver: DataFrame) -> DataFrame:
     """How many rows each batch shares with the one before, and whether it merely repeats it.
 
-    Contents are compared in full, not by hash. Each looks back to the last batch that had it.
+    Contents are compared in full, not by hash, after one shuffle. A content's first row in a batch
+    sets the copies in that batch against those in the batch before.
     """
-    appearances = Window.partitionBy(*CONTENT_COLUMNS).orderBy("batch_id")
-    in_previous = F.when(F.col("last_seen_in") == F.col("previous_batch_id"), F.col("common"))
-    shared_rows = F.zeroifnull(F.sum(in_previous))
+    # Adding zero turns -0.0 into 0.0, so that the two fall into one window.
+    zeroed = {name: F.col(name) + 0.0 for name in CONTENT_COLUMNS if OBSERVATION[name] == DOUBLE}
+    contents = without_nan(silver).withColumns(zeroed).select("batch_id", *CONTENT_COLUMNS)
+    contents, batch_ids = _with_frequent_combined(contents)
+    runs = calendar(silver.sparkSession, batch_ids)
+
+    appearances = Window.partitionBy(*CONTENT_COLUMNS).orderBy("number")
+    here = F.sum("copies").over(appearances.rangeBetween(0, 0))
+    before = F.sum("copies").over(appearances.rangeBetween(-1, -1))
+    follows_previous = F.lag("number").over(appearances) == F.col("number") - 1
     batches = materialize(
-        without_nan(silver)
-        .groupBy("batch_id", *CONTENT_COLUMNS)
-        .count()
-        .withColumn("last_seen_in", F.lag("batch_id").over(appearances))
-        .withColumn("common", F.least("count", F.lag("count").over(appearances)))
-        .join(calendar(silver.sparkSession, batch_ids_of(silver)), "batch_id")
-        .groupBy("batch_id", "previous_batch_id")
-        .agg(F.sum("count").alias("row_count"), shared_rows.alias("shared_rows"))
+        contents.join(runs, "batch_id")
+        .withColumn("common", F.when(follows_previous, F.least(here, before)))
+        .groupBy("number")
+        .agg(F.sum("copies").alias("row_count"), F.zeroifnull(F.sum("common")).alias("shared_rows"))
+        .join(runs, "number")
+        .select("batch_id", "previous_batch_id", "row_count", "shared_rows")
     )
     sizes = batches.select("batch_id", "row_count").toDF("previous_batch_id", "previous_count")
     is_replay = F.col("shared_rows") == F.greatest("row_count", "previous_count")
@@ -145,3 +153,24 @@ def numeric_profile(silver: DataFrame) -> DataFrame:
             F.max(usable).alias("max_value"),
         )
     )
+
+
+def _with_frequent_combined(contents: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The rows with the number of `copies` that each stands for, and the ids of their batches.
+
+    Combining copies takes a shuffle of its own, which pays only where they would crowd one task.
+    So the pass that lists the batches also counts rows by hash bucket, and copies are combined in
+    the buckets that would fill over a quarter of a shuffle partition.
+    """
+    partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*CONTENT_COLUMNS), BUCKETS_PER_PARTITION * partitions)
+    keys = contents.select("batch_id", bucket.alias("bucket"))
+    sizes = materialize(keys.groupingSets([["batch_id"], ["bucket"]], *keys.columns).count())
+    batch_ids = batch_ids_of(sizes.where(F.col("bucket").isNull()))
+    loads = dict(sizes.select("bucket", "count").dropna().collect())
+    most = max(sum(loads.values()) / partitions / 4, MIN_ROWS_PER_SLICE)
+
+    is_crowded = bucket.isin([number for number, load in loads.items() if load > most])
+    crowded, others = contents.where(is_crowded), contents.where(~is_crowded)
+    combined = crowded.groupBy(contents.columns).agg(F.count("*").alias("copies"))
+    return others.withColumn("copies", F.lit(1)).unionByName(combined), batch_ids
