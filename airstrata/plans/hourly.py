@@ -52,12 +52,19 @@ class HourlyRun:
         batch_ids: Collection[int] | None = None,
         stop_after: str = STAGES[-1],
         redo: bool = False,
-    ) -> None:
+        runs: DataFrame | None = None,
+    ) -> DataFrame:
         """Run the unfinished stages of some batches, or of all. A stage that fails ends the run.
 
         With `redo`, finished stages run again too, but no batch is loaded into history twice.
+
+        Returns the `batch_id` and `run_utc` of the batches, which takes a scan of the responses. A
+        further attempt at the same responses saves that scan by passing them back as `runs`.
         """
-        runs = self._runs(batch_ids)
+        if runs is None:
+            runs = self._runs(batch_ids)
+        elif batch_ids is not None:
+            runs = in_batches(runs, batch_ids)
         steps = (partial(self._ingest, runs), self._transform, self._load, self._report)
         steps = dict(zip(STAGES, steps))
         batches = sorted(partitions_of(stamp_run_time(runs, self.zone)))
@@ -68,6 +75,7 @@ class HourlyRun:
             if waiting:
                 steps[stage]([batch for batch in batches if batch[1] in waiting])
                 self.lake.progress.finish(stage, waiting)
+        return runs
 
     def _runs(self, batch_ids: Collection[int] | None) -> DataFrame:
         runs = run_times(self.responses)

@@ -9,7 +9,6 @@ from airstrata.analytics.quality import count_rows
 from airstrata.operators import reports
 from airstrata.operators.batches import dates_of, last_snapshots
 from airstrata.operators.cleaning import stamp_run_time
-from airstrata.operators.responses import run_times
 from airstrata.operators.rows import without_nan
 from airstrata.plans import load, report, transform
 from airstrata.plans.hourly import HourlyRun
@@ -102,13 +101,13 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the hourly run twice, finish it, repeat it, and count what each batch has stored."""
     job = _new_hourly_run(spark, data_dir)
-    job.run(stop_after="transform")
-    job.run(stop_after="load")
-    job.run()
-    job.run(redo=True)
+    logged = job.run(stop_after="transform")
+    job.run(stop_after="load", runs=logged)
+    job.run(runs=logged)
+    job.run(redo=True, runs=logged)
 
     lake = job.lake
-    runs = reports.by_report_date(stamp_run_time(run_times(job.responses)))
+    runs = reports.by_report_date(stamp_run_time(logged))
     stored = count_rows(
         "batch_id", bronze=lake.bronze.read(), silver=lake.silver.read(), history=job.history.read()
     )

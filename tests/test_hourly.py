@@ -4,11 +4,23 @@ from datetime import date, datetime
 import pytest
 
 from airstrata.plans.hourly import STAGES, HourlyRun
+from airstrata.queries.gold import resume_stopped_runs
 from airstrata.schemas import LOCATIONS, OBSERVATION, RUNS, schema
 from airstrata.sources.database import open_table
 from airstrata.sources.lake import Progress
 from tests.compare import assert_same_rows
-from tests.samples import DAY, NOON_UTC, both, data_files, frame, responses, silver
+from tests.reads import scans
+from tests.samples import (
+    DAY,
+    NOON_UTC,
+    both,
+    calls,
+    data_files,
+    frame,
+    responses,
+    silver,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -67,6 +79,16 @@ def test_a_run_that_dies_in_every_stage_is_completed_by_restarts(job, monkeypatc
     assert_complete(job)
 
 
+def test_restarts_list_the_runs_once_and_keep_those_without_rows(spark, tmp_path):
+    """One scan of the responses lists the runs, and each of the two ingests takes another."""
+    log = calls(*both(), *both(batch_id=2, body=None), *both(batch_id=3, location_id=None))
+    folder = write_tables(tmp_path, api_responses=log * 2, locations=[(1, "Alba", 1.0, 1.0)])
+    with scans(spark) as scanned:
+        counted = sorted(map(tuple, resume_stopped_runs(spark, folder).collect()))
+    assert counted == [(1, DAY, 1, 1, 1, 1, 1), (2, DAY, 0, 0, 0, 0, 0), (3, DAY, 0, 0, 0, 0, 0)]
+    assert sum("api_responses.parquet" in scan for scan in scanned) == 3
+
+
 def test_a_run_reads_only_its_own_date_of_history(spark, job, tmp_path):
     job.history.append(silver(spark, {"batch_date": date(2026, 1, 4)}))
     for file in (tmp_path / "history").rglob("*.parquet"):
